@@ -1,0 +1,73 @@
+"""Comparing Spark results with DuckDB's."""
+
+import math
+import os
+from collections.abc import Sequence
+from datetime import datetime, timezone
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from marketmill import schemas
+
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
+
+
+def data_folder(name: str) -> str:
+    """A folder of tables under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def connect(data_dir: str):
+    """A DuckDB connection with a view for each table in the folder."""
+    connection = duckdb.connect()
+    for name in schemas.TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB returns for the SQL."""
+    return connect(data_dir).sql(sql).fetchall()
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, with timestamps as UTC clock times."""
+
+    def plain(value):
+        return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    return [tuple(map(plain, row)) for row in frame.collect()]
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
+    return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
+
+
+def _same(left, right) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    return left == right
+
+
+def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered: bool = False) -> None:
+    """Equal rows, equally often; doubles may differ in their last digits."""
+    assert len(actual) == len(expected)
+    if not ordered:
+        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    differing = [(left, right) for left, right in zip(actual, expected) if not all(map(_same, left, right))]
+    assert not differing, f"{len(differing)} rows differ, first: {differing[0]}"
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """The same columns, types and rows as the SQL gives, and the same order if the SQL ends in one."""
+    connection = connect(data_dir)
+    described = connection.execute(f"DESCRIBE {sql}").fetchall()
+    types = [(name, kind.lower().replace(" ", "")) for name, kind, *_ in described]
+    assert frame.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]
+    ordered = sql.rstrip().splitlines()[-1].startswith(("ORDER BY", "LIMIT"))
+    assert_same_rows(rows_of(frame), connection.sql(sql).fetchall(), ordered)
