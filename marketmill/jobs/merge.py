@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from marketmill import schemas
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import distinct_dates
-from marketmill.operators.joins import replace_by_key, splittable_join
+from marketmill.operators.joins import splittable_join
 from marketmill.plans.cleaning import CleaningRules
 from marketmill.sources.scratch import checkpointed
 from marketmill.sources.updatable import PartitionedTable, Snapshot
@@ -30,14 +30,14 @@ def upsert(table: PartitionedTable, incoming: DataFrame, key: str, latest: str |
     incoming = checkpointed(incoming.select(table.schema.names))
     matches = splittable_join(table.read().select(key, day), incoming.select(key), key, "left_semi")
     matches = checkpointed(matches.distinct())
+    known = matches.select(key).distinct()
     dates = distinct_dates(matches.select(day).union(incoming.select(day)), day)
     if dates:
         stored, winners = table.read(dates), incoming
         if latest:
-            rivals = splittable_join(stored, incoming.select(key), key, "left_semi")
-            winners = checkpointed(keep_latest(incoming.unionByName(rivals), key, latest))
-        table.rewrite(replace_by_key(stored, winners, key), dates)
-    replaced = matches.select(key, F.lit("replaced").alias("merge_action")).distinct()
+            winners = keep_latest(incoming.unionByName(splittable_join(stored, known, key, "left_semi")), key, latest)
+        table.rewrite(splittable_join(stored, known, key, "left_anti").unionByName(winners), dates)
+    replaced = known.withColumn("merge_action", F.lit("replaced"))
     return incoming.select(key).join(replaced, key, "left").fillna({"merge_action": "inserted"})
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketmill import schemas
 from marketmill.jobs import tables
@@ -45,10 +44,8 @@ def refresh_touched_dates(
     new_orders, new_parcels = checkpointed(new_orders), checkpointed(new_parcels)
     dates = distinct_dates(summary.touched_dates(orders, parcels, new_orders, new_parcels), "order_date")
     touched_orders = replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id")
-    # Narrowing the parcels first keeps all their history out of the shuffles when few orders are touched.
-    their_parcels = parcels.join(touched_orders.select(F.col("transaction_id")), "transaction_id", "left_semi")
     table.recover()
-    table.rewrite(summary.daily_summary(touched_orders, replace_by_key(their_parcels, new_parcels, "shipment_id")), dates)
+    table.rewrite(summary.daily_summary(touched_orders, replace_by_key(parcels, new_parcels, "shipment_id")), dates)
     return dates
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.frames import cached
+from marketmill.operators.joins import join_groups
 
 Centres = list[list[float]]
 
@@ -92,8 +93,9 @@ def describe(points: DataFrame, coordinates: Sequence[str], clusterings: Sequenc
         for index, centre in enumerate(centres)
     ]
     as_rows = F.from_json(F.lit(json.dumps(listed)), "array<struct<k: int, cluster_id: int, centre: array<double>>>")
+    every_centre = points.sparkSession.range(1, numPartitions=1).select(F.inline(as_rows))
     totals = assign(points, coordinates, clusterings).groupBy("k", "cluster_id").agg(
         F.count("*").alias("size"), F.sum("squared_distance").alias("squared_error")
     )
-    every_centre = points.sparkSession.range(1, numPartitions=1).select(F.inline(as_rows))
-    return every_centre.join(totals, ["k", "cluster_id"], "left").fillna(0)
+    # A plain join would add a not-null filter on cluster_id, which computes all distances over again.
+    return join_groups(every_centre, totals, ["k", "cluster_id"], "left").fillna(0)

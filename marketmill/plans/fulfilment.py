@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
-from marketmill.operators.joins import join_groups
+from marketmill.operators.joins import side_by_side
 
 ROUTE = ("courier", "origin_province", "dest_province")
 
@@ -65,7 +65,7 @@ def courier_performance(shipments: DataFrame) -> DataFrame:
             m.percent(F.sum("on_time"), F.sum("promised")).alias("on_time_pct"),
         )
     )
-    return join_groups(parcels, delivery, ROUTE)
+    return side_by_side(parcels, delivery, ROUTE)
 
 
 def join_integrity(transactions: DataFrame, shipments: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import estimated_distinct
+from marketmill.operators.cube import exact_cube
 from marketmill.operators.joins import join_groups
 from marketmill.operators.ranking import top_per_group
 
@@ -149,16 +150,10 @@ def sales_rollup(transactions: DataFrame) -> DataFrame:
 
     ``rollup_level`` adds 4 where the month is left out, 2 for the category and 1 for the province.
     """
-    dimensions = ["order_month", "category", "province"]
-    return (
-        transactions.withColumn("order_month", F.trunc("order_date", "month"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            m.distinct_orders().alias("order_count"),
-            m.distinct_buyers().alias("unique_buyers"),
-            m.gmv().alias("gmv"),
-            m.completed_gmv().alias("completed_gmv"),
-        )
-        .select("rollup_level", *dimensions, "order_count", "unique_buyers", "gmv", "completed_gmv")
+    return exact_cube(
+        transactions.withColumn("order_month", F.trunc("order_date", "month")),
+        ["order_month", "category", "province"],
+        distinct={"order_count": "transaction_id", "unique_buyers": "buyer_id"},
+        sums={"gmv": m.gmv(), "completed_gmv": m.completed_gmv()},
+        level_as="rollup_level",
     )

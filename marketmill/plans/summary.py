@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from marketmill import schemas
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
-from marketmill.operators.joins import join_groups, splittable_join
+from marketmill.operators.joins import side_by_side, splittable_join
 from marketmill.plans.sales import REPORT_LIMIT
 
+GROUP = ("order_date", "category", "buyer_province", "payment_method")
 DEFAULT_PERIOD_DAYS = 30
 
 # The groupings that a sales report accepts, and the summary column behind each.
 REPORT_GROUPINGS = {"category": "category", "province": "buyer_province", "buyer_province": "buyer_province"}
 
 
-def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True) -> DataFrame:
-    """Orders and their parcels by date, category, buyer province and payment method.
+def _summarised_orders(transactions: DataFrame) -> DataFrame:
+    known_status = transactions.where(F.col("status").isin(*schemas.ORDER_STATUSES))
+    return known_status.withColumnRenamed("province", "buyer_province")
 
-    The standard summary measures pairs of order row and parcel, so an order sent in two parcels counts
-    twice in revenue. ``count_per_parcel=False`` counts it once. The pairs are never built either way:
-    parcels are reduced to one row per order, and their number serves as a weight.
+
+def _with_parcels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """One row per order and ``GROUP`` with the totals of its order rows and of its parcels.
+
+    Both sides are reduced before the join. The pairs of order row and parcel are thus never built, and an
+    id that fills a third of either table reaches the join as at most one row per group.
     """
     days = F.datediff("actual_arrival", "pickup_date")
     parcels = shipments.groupBy("transaction_id").agg(
@@ -31,25 +36,44 @@ def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parce
         F.count(days).alias("timed_parcels"),
         F.sum("shipping_cost").alias("shipping_cost"),
     )
-    orders = transactions.where(F.col("status").isin(*schemas.ORDER_STATUSES))
-    weight = F.coalesce("parcels", F.lit(1)) if count_per_parcel else F.lit(1)
-    amount = F.col("total_amount") * weight if count_per_parcel else F.col("total_amount")
-    gmv, completed_gmv = m.money_sum(amount), m.money_sum(F.when(m.is_completed(), amount))
-    return (
-        splittable_join(orders, parcels, "transaction_id", "left")
-        .groupBy("order_date", "category", F.col("province").alias("buyer_province"), "payment_method")
+    per_order = orders.groupBy("transaction_id", *GROUP).agg(
+        F.count("*").alias("order_rows"),
+        F.sum("total_amount").alias("amount"),
+        F.sum(F.when(m.is_completed(), F.col("total_amount"))).alias("completed_amount"),
+        F.max("created_at").alias("created_at"),
+    )
+    return per_order.join(parcels, "transaction_id", "left").fillna({"parcels": 1})
+
+
+def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True) -> DataFrame:
+    """Orders and their parcels by date, category, buyer province and payment method.
+
+    The standard summary measures pairs of order row and parcel, so an order sent in two parcels counts
+    twice in revenue. ``count_per_parcel=False`` counts it once.
+    """
+    orders = _summarised_orders(transactions)
+    order_rows, weight = F.col("order_rows"), F.col("parcels") if count_per_parcel else F.lit(1)
+    gmv, completed_gmv = m.money_sum(weight * F.col("amount")), m.money_sum(weight * F.col("completed_amount"))
+
+    def over_pairs(parcel_total: str) -> Column:
+        return F.sum(order_rows * F.col(parcel_total))
+
+    totals = (
+        _with_parcels(orders, shipments)
+        .groupBy(*GROUP)
         .agg(
-            m.distinct_orders().alias("order_count"),
-            m.distinct_buyers().alias("unique_buyers"),
+            F.count("transaction_id").alias("order_count"),
             gmv.alias("gmv"),
             completed_gmv.alias("completed_gmv"),
-            m.ratio(gmv, F.sum(weight)).alias("aov"),
+            m.ratio(gmv, F.sum(order_rows * weight)).alias("aov"),
             m.rounded_percent(completed_gmv, gmv).alias("completion_rate_pct"),
-            m.ratio(F.sum("delivery_days"), F.sum("timed_parcels")).alias("avg_delivery_days"),
-            F.sum("shipping_cost").cast(schemas.MONEY_TOTAL).alias("total_shipping_cost"),
+            m.ratio(over_pairs("delivery_days"), over_pairs("timed_parcels")).alias("avg_delivery_days"),
+            over_pairs("shipping_cost").cast(schemas.MONEY_TOTAL).alias("total_shipping_cost"),
             F.max("created_at").alias("last_updated"),
         )
     )
+    buyers = orders.groupBy(*GROUP).agg(m.distinct_buyers().alias("unique_buyers"))
+    return side_by_side(totals, buyers, GROUP).select(schemas.DAILY_SUMMARY.names)
 
 
 def touched_dates(orders: DataFrame, parcels: DataFrame, new_orders: DataFrame, new_parcels: DataFrame) -> DataFrame:
@@ -68,14 +92,10 @@ def touched_dates(orders: DataFrame, parcels: DataFrame, new_orders: DataFrame,
     return stored.select("order_date").union(new_orders.select("order_date"))
 
 
-def _totals_by(summary: DataFrame, group_by: str, first: date | Column, last: date | Column) -> DataFrame:
+def _dimension(group_by: str) -> Column:
     if group_by not in REPORT_GROUPINGS:
         raise ValueError(f"cannot group a sales report by {group_by!r}; use one of {', '.join(REPORT_GROUPINGS)}")
-    return (
-        summary.where(F.col("order_date").between(first, last))
-        .groupBy(F.col(REPORT_GROUPINGS[group_by]).alias("dimension"))
-        .agg(F.sum("order_count").alias("order_count"), m.money_sum("gmv").alias("gmv"), F.avg("aov").alias("aov"))
-    )
+    return F.col(REPORT_GROUPINGS[group_by]).alias("dimension")
 
 
 def sales_report(
@@ -91,25 +111,39 @@ def sales_report(
     the plain mean of the summary rows' means; ``weighted_sales_report`` has the true one.
     """
     end = F.lit(last) if last else summary.agg(F.max("order_date")).scalar()
-    totals = _totals_by(summary, group_by, first or F.date_sub(end, DEFAULT_PERIOD_DAYS), end)
-    return totals.orderBy(F.desc("gmv"), F.asc_nulls_last("dimension")).limit(limit)
+    return (
+        summary.where(F.col("order_date").between(first or F.date_sub(end, DEFAULT_PERIOD_DAYS), end))
+        .groupBy(_dimension(group_by))
+        .agg(F.sum("order_count").alias("order_count"), m.money_sum("gmv").alias("gmv"), F.avg("aov").alias("aov"))
+        .orderBy(F.desc("gmv"), F.asc_nulls_last("dimension"))
+        .limit(limit)
+    )
 
 
 def weighted_sales_report(
-    per_order: DataFrame, per_parcel: DataFrame, first: date, last: date, group_by: str = "category"
+    transactions: DataFrame, shipments: DataFrame, first: date, last: date, group_by: str = "category"
 ) -> DataFrame:
-    """True revenue and order value beside the standard report's, from the two forms of the summary."""
-    reported = _totals_by(per_parcel, group_by, first, last).select(
-        "dimension", F.col("gmv").alias("reported_gmv"), F.col("aov").alias("reported_aov")
-    )
-    return join_groups(_totals_by(per_order, group_by, first, last), reported, ["dimension"]).select(
-        "dimension",
-        "order_count",
-        "gmv",
-        m.ratio(F.col("gmv"), F.col("order_count")).alias("aov_weighted"),
-        "reported_gmv",
-        "reported_aov",
-        (F.col("reported_gmv") - F.col("gmv")).cast(schemas.MONEY_TOTAL).alias("gmv_overstated"),
+    """True revenue and order value beside the standard report's, both from one join of orders and parcels."""
+    orders = _summarised_orders(transactions).where(F.col("order_date").between(first, last))
+    parcels, gmv, reported_gmv = F.col("parcels"), m.money_sum("gmv"), m.money_sum("reported_gmv")
+    return (
+        _with_parcels(orders, shipments)
+        .groupBy(*GROUP)
+        .agg(
+            F.count("transaction_id").alias("order_count"),
+            m.money_sum("amount").alias("gmv"),
+            m.money_sum(parcels * F.col("amount")).alias("reported_gmv"),
+            F.sum(parcels * F.col("order_rows")).alias("pairs"),
+        )
+        .groupBy(_dimension(group_by))
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            gmv.alias("gmv"),
+            m.ratio(gmv, F.sum("order_count")).alias("aov_weighted"),
+            reported_gmv.alias("reported_gmv"),
+            F.avg(m.ratio(F.col("reported_gmv"), F.col("pairs"))).alias("reported_aov"),
+            (reported_gmv - gmv).cast(schemas.MONEY_TOTAL).alias("gmv_overstated"),
+        )
     )
 
 

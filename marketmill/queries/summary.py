@@ -50,9 +50,7 @@ def sales_report_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_report_weighted(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """True revenue and order value per category, beside the standard report's figures."""
-    stored = _orders_and_parcels(spark, data_dir)
-    per_order, per_parcel = summary.daily_summary(*stored, count_per_parcel=False), summary.daily_summary(*stored)
-    return summary.weighted_sales_report(per_order, per_parcel, *period)
+    return summary.weighted_sales_report(*_orders_and_parcels(spark, data_dir), *period)
 
 
 def summary_buyer_sketches(spark: SparkSession, data_dir: str) -> DataFrame:

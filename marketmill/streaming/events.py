@@ -21,32 +21,36 @@ PAYLOAD = schemas.as_text(schemas.USER_EVENTS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _payload_text(payload: Column) -> Column:
-    is_base64 = (F.octet_length(payload) % 4 == 0) & parsing.has_form(payload, "[A-Za-z0-9+/]*+={0,2}")
-    return F.when(is_base64, F.try_validate_utf8(F.try_to_binary(payload, F.lit("base64")).cast("string")))
+def _with_text(records: DataFrame) -> DataFrame:
+    """Add the payload's ``text``, null unless the payload is padded base64 of valid UTF-8.
+
+    Spark's decoder skips white space and does without padding. Both show in the lengths.
+    """
+    payload, content = F.col("payload"), F.col("content")
+    padding = F.when(payload.endswith("=="), 2).when(payload.endswith("="), 1).otherwise(0)
+    is_strict = (F.octet_length(content) + padding).cast("bigint") * 4 == F.octet_length(payload).cast("bigint") * 3
+    decoded = records.withColumn("content", F.try_to_binary(payload, F.lit("base64")))
+    return decoded.withColumn("text", F.when(is_strict, F.try_validate_utf8(content.cast("string"))))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add the payload's ``text`` and its ``fields``, null unless the text is exactly one JSON object.
+def _with_fields(texts: DataFrame) -> DataFrame:
+    """Add the text's ``fields``, null unless it is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of
     an array whose second is a seal, the record's own hash: trailing content breaks the array or the seal.
     """
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "text", F.lit(',{"event_id":"'), seal, F.lit('"}]'))
-    values = F.from_json(sealed, T.ArrayType(PAYLOAD), _STRICT_JSON)
-    parsed = computed_once(computed_once(records, text=_payload_text(F.col("payload"))), values=values)
+    parsed = texts.withColumn("values", F.from_json(sealed, T.ArrayType(PAYLOAD), _STRICT_JSON))
     intact = (F.size("values") == 2) & (F.get("values", 1)["event_id"] == seal)
-    return computed_once(parsed, fields=F.when(intact, F.get("values", 0)))
+    return parsed.withColumn("fields", F.when(intact, F.get("values", 0)))
 
 
 def _judged(records: DataFrame) -> DataFrame:
     """Records with their ``fields``, typed ``amount`` and ``event_time``, and a ``reason`` if unreadable."""
     amount, timestamp = F.col("fields.amount"), F.col("fields.event_timestamp")
-    typed = computed_once(
-        _with_fields(records),
-        amount=parsing.parse_decimal(amount, schemas.MONEY),
-        event_time=parsing.parse_iso_time(timestamp),
+    typed = _with_fields(_with_text(records)).withColumns(
+        {"amount": parsing.parse_decimal(amount, schemas.MONEY), "event_time": parsing.parse_iso_time(timestamp)}
     )
     reason = (
         F.when(F.isnull("text"), "encoding")
@@ -54,7 +58,7 @@ def _judged(records: DataFrame) -> DataFrame:
         .when(amount.isNotNull() & F.isnull("amount"), "amount")
         .when(timestamp.isNotNull() & F.isnull("event_time"), "timestamp")
     )
-    return typed.withColumn("reason", reason)
+    return computed_once(typed, reason=reason)
 
 
 def unreadable_records(records: DataFrame) -> DataFrame:
