@@ -13,6 +13,10 @@ class SchemaMismatch(MarketmillError):
     """A data set lacks a declared column or holds it with another type."""
 
 
+class InvalidRequest(MarketmillError, ValueError):
+    """A parameter, statement or request is not acceptable."""
+
+
 class NotEnoughData(MarketmillError):
     """The input is too small for the result to mean anything."""
 

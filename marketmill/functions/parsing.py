@@ -63,9 +63,17 @@ def parse_date(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO-8601 date or time as an instant. Without an offset it is UTC, whatever the session's zone."""
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    missing_part = F.when(F.length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.when(has_form(text, _ISO_TIME), F.concat(text, missing_part).try_cast("timestamp"))
+    # The offset is applied here because Spark's cast refuses those beyond 18 hours.
+    has_offset = (F.length(text) > 10) & F.substring(text, -6, 1).isin("+", "-")
+    offset_minutes = F.when(has_offset, F.substring(text, -6, 6).try_cast("interval hour to minute").cast("bigint"))
+    clock = (
+        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00")))
+        .when(has_offset, F.left(text, F.length(text) - 6))
+        .otherwise(F.rtrim(text, F.lit("Z")))
+    )
+    clock_micros = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
+    instant = F.timestamp_micros(clock_micros - F.coalesce(offset_minutes, F.lit(0)) * 60_000_000)
+    return F.when(has_form(text, _ISO_TIME), instant)
 
 
 def written_date(iso_time: Column) -> Column:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from marketmill import schemas
 from marketmill.errors import NotEnoughData, StepFailed
 from marketmill.functions.measures import or_zero
-from marketmill.jobs import clean, features, load, summary, tables, views
+from marketmill.jobs import clean, features, load, summary, tables
+from marketmill.jobs.attach import attach
 from marketmill.jobs.parallel import run_together
 from marketmill.jobs.run_log import RunLog
 from marketmill.operators.frames import no_rows
@@ -81,7 +82,7 @@ class BatchRun:
         if request_rules.validate_requests(requests, bucket_prefix, key_prefixes).where("valid").isEmpty():
             log.warning("no valid request, so the batch does not start")
             return False
-        self._declare_tables()
+        attach(self._warehouse, processed="register" in self._log.finished_steps())
         if not self._log.has_succeeded():
             self._log.record("ExecutionStarted")
             try:
@@ -111,12 +112,6 @@ class BatchRun:
             add("load_features", table.name, table.name, partial(self._warehouse.read, table))
         return reduce(DataFrame.union, lines, no_rows(self._spark, CONTROL_TOTALS))
 
-    def _declare_tables(self) -> None:
-        """Make the tables of earlier attempts known, in case the catalog did not outlive their session."""
-        self._warehouse.create_namespaces()
-        for table in (*tables.STAGING, tables.DAILY_SUMMARY, *tables.FEATURES):
-            self._warehouse.create(table)
-
     def _run_steps(self, only: Collection[str]) -> bool:
         """Run what can run, and tell whether every step is finished."""
         step = partial(self._step, only)
@@ -169,8 +164,6 @@ class BatchRun:
     def _refresh_summary(self) -> None:
         orders, parcels = self._warehouse.read(tables.TRANSACTIONS), self._warehouse.read(tables.SHIPMENTS)
         summary.refresh_summary(self._warehouse, orders, parcels).check()
-        for view in views.VIEWS:
-            views.publish_view(self._warehouse, view)
 
     def _score_sellers(self) -> None:
         orders, profiles = self._cleaned["transactions"], self._cleaned["sellers"]

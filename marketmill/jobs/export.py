@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.errors import InvalidRequest
 from marketmill.sources.csv import write_csv
 from marketmill.sources.scratch import checkpointed
 
@@ -26,5 +27,5 @@ def analyst_query(spark: SparkSession, statement: str, parameters: Mapping[str,
     try:
         spark.sql(f"DESCRIBE QUERY (\n{statement.rstrip().rstrip(';')}\n)", bound)
     except ParseException as error:
-        raise ValueError(f"not a single SQL query: {error}") from error
+        raise InvalidRequest(f"not a single SQL query: {error}") from error
     return spark.sql(statement, bound)

@@ -48,3 +48,5 @@ USER_SEGMENTS = _features("user_segments", schemas.USER_SEGMENTS, sort_key="segm
 FEATURES = (SELLER_SCORES, USER_SEGMENTS)
 
 DAILY_SUMMARY = TableDefinition("reporting", "daily_summary", schemas.DAILY_SUMMARY, sort_key="order_date")
+
+ALL = (*STAGING, DAILY_SUMMARY, *FEATURES)

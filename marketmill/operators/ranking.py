@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.errors import InvalidRequest
 from marketmill.sources.scratch import checkpointed
 
 # monotonically_increasing_id() holds the row's position in its partition in this many low bits.
@@ -43,7 +44,7 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], rank_as: str = "
 def equal_group(rank: Column, total: int, groups: int) -> Column:
     """The group of a rank, from 0, as ``ntile`` cuts: sizes differ by at most one, larger groups first."""
     if groups < 1:
-        raise ValueError(f"the number of groups must be at least 1, not {groups}")
+        raise InvalidRequest(f"the number of groups must be at least 1, not {groups}")
     size, larger_groups = divmod(total, groups)
     among_larger = F.floor((rank - 1) / (size + 1))
     among_smaller = F.floor((rank - 1 - larger_groups) / max(size, 1))

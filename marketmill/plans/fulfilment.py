@@ -4,35 +4,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
-from marketmill.operators.joins import side_by_side
+from marketmill.operators.joins import side_by_side, splittable_join
 
 ROUTE = ("courier", "origin_province", "dest_province")
 
 
-def order_fulfilment(transactions: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each order's parcels, how many are delivered, and the days until the last one arrived.
-
-    Every step is keyed by ``transaction_id``, so tables bucketed by it are not shuffled at all.
-    """
-    orders = transactions.groupBy("transaction_id").agg(F.min("order_date").alias("order_date"))
+def _parcels_per_order(shipments: DataFrame) -> DataFrame:
     parcels = shipments.groupBy("transaction_id", "shipment_id").agg(
         F.bool_or(F.col("status") == "DELIVERED").alias("delivered"),
         F.min("pickup_date").alias("pickup"),
         F.max("actual_arrival").alias("arrival"),
     )
-    per_order = parcels.groupBy("transaction_id").agg(
+    return parcels.groupBy("transaction_id").agg(
         F.count("shipment_id").alias("parcels"),
         F.count_if("delivered").alias("delivered_parcels"),
         F.min("pickup").alias("first_pickup"),
         F.max("arrival").alias("last_arrival"),
     )
+
+
+def order_fulfilment(transactions: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each order's parcels, how many are delivered, and the days until the last one arrived.
+
+    Every step is keyed by ``transaction_id``, so tables bucketed by it are not shuffled at all.
+    """
     return (
-        orders.join(per_order, "transaction_id", "left")
+        transactions.groupBy("transaction_id")
+        .agg(F.min("order_date").alias("order_date"))
+        .join(_parcels_per_order(shipments), "transaction_id", "left")
         .fillna(0, ["parcels", "delivered_parcels"])
         .withColumn("days_to_arrival", F.datediff("last_arrival", "order_date"))
     )
 
 
+def seller_delivery(transactions: DataFrame, shipments: DataFrame) -> DataFrame:
+    """How many of each seller's completed orders were shipped and fully delivered, and how fast.
+
+    An order counts once for a seller, from its earliest date. Days to delivery run to its last parcel's arrival.
+    """
+    sold = transactions.where(m.is_completed()).groupBy("transaction_id", "seller_id")
+    orders = sold.agg(F.min("order_date").alias("order_date"))
+    delivered = F.col("delivered_parcels") == F.col("parcels")
+    return (
+        splittable_join(orders, _parcels_per_order(shipments), "transaction_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("completed_orders"),
+            F.count("parcels").alias("shipped_orders"),
+            F.count_if(delivered).alias("delivered_orders"),
+            F.avg(F.datediff("first_pickup", "order_date")).alias("avg_days_to_pickup"),
+            F.avg(F.when(delivered, F.datediff("last_arrival", "order_date"))).alias("avg_days_to_delivery"),
+        )
+    )
+
+
 def courier_performance(shipments: DataFrame) -> DataFrame:
     """Parcels, returns, cost, delivery time and punctuality of each courier on each route.
 

@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill import schemas
+from marketmill.errors import InvalidRequest
 from marketmill.functions import measures as m
-from marketmill.functions.clock import shifted, utc_hour_start
+from marketmill.functions.clock import seconds_between, shifted, utc_hour_start
 from marketmill.operators.frames import distinct_dates, on_dates
 from marketmill.sources.scratch import checkpointed
 
@@ -17,6 +18,9 @@ COUNTER_LIFETIME = timedelta(hours=48)
 # The counters of each hour, by report column. ACTIVE_USERS counts events of any type, not people.
 COUNTERS = {"gmv": "GMV", "order_count": "ORDER_COUNT", "active_users": "ACTIVE_USERS"}
 
+# The bands of the lateness profile, and the hours from event to arrival at which each begins.
+LATENESS_BANDS = {"under_1h": 0, "1h_to_6h": 1, "6h_to_24h": 6, "24h_to_48h": 24, "48h_or_more": 48}
+
 
 def is_purchase() -> Column:
     """Whether an event is a purchase."""
@@ -70,6 +74,17 @@ def utc_hourly_metrics(events: DataFrame) -> DataFrame:
     return events.groupBy(hour_start).agg(*event_totals(), F.count_distinct("user_id").alias("distinct_users"))
 
 
+def lateness_profile(events: DataFrame) -> DataFrame:
+    """Each shard's events and revenue by how late they arrived, which tells what an allowed delay loses.
+
+    Events stamped after their arrival are in the band ``future``.
+    """
+    hours_late = seconds_between(F.col("event_time"), F.col("arrived_at")) / 3600
+    band = m.threshold_label(hours_late, LATENESS_BANDS, "future").alias("lateness")
+    share = m.percent(F.col("event_count"), F.sum("event_count").over(Window.partitionBy("shard")))
+    return events.groupBy("shard", band).agg(*event_totals()).withColumn("share_pct", share)
+
+
 def _counter_sum(column: str) -> Column:
     return m.money_sum(F.when(F.col("sk") == COUNTERS[column], F.col("metric_value")))
 
@@ -87,7 +102,7 @@ def counters_by_hour(counters: DataFrame) -> DataFrame:
 def look_up(counters: DataFrame, day: date, hour: int | None = None) -> DataFrame:
     """A day's counters as whole numbers, one row for each hour or for the given one. Missing ones are 0."""
     if hour is not None and hour not in range(24):
-        raise ValueError(f"the hour must be from 0 to 23, not {hour}")
+        raise InvalidRequest(f"the hour must be from 0 to 23, not {hour}")
     first, last = (0, 23) if hour is None else (hour, hour)
     hours = counters.sparkSession.range(first, last + 1, numPartitions=1).toDF("metric_hour")
     found = counters_by_hour(counters.where(F.col("metric_date") == day))

@@ -88,16 +88,42 @@ def step_reliability(events: DataFrame, block_size: int = 100_000) -> DataFrame:
 
 
 def run_statuses(events: DataFrame) -> DataFrame:
-    """Each run's status and times. Its last closing event decides; without one it is ``RUNNING``."""
-    outcome = F.array_position(F.lit(list(CLOSING_STATUS)), F.col("event_type"))
-    closing_seq = F.when(outcome > 0, F.col("seq"))
+    """Each run's status, times, current step and last error.
+
+    The last closing event decides the status; without one it is ``RUNNING``. A task's error says more than
+    the run's own, so it is preferred. A run that succeeded on a retry still shows it.
+    """
+    kind, seq = F.col("event_type"), F.col("seq")
+    outcome = F.array_position(F.lit(list(CLOSING_STATUS)), kind)
+    closing_seq = F.when(outcome > 0, seq)
     return events.groupBy("run_id").agg(
         label_at(or_zero(F.max_by(outcome, closing_seq)), ["RUNNING", *CLOSING_STATUS.values()]).alias("status"),
         F.min("event_time").alias("started_at"),
         F.max_by("event_time", closing_seq).alias("stopped_at"),
+        F.max_by("step_name", F.when(kind.isin(*ENTERED), seq)).alias("current_step"),
+        F.coalesce(*(F.max_by("error_text", F.when(kind == failure, seq)) for failure in FAILED)).alias("last_error"),
     )
 
 
 def recent_runs(events: DataFrame, limit: int = DEFAULT_RUNS_LISTED) -> DataFrame:
     """The most recently started runs, newest first, at most ``MAX_RUNS_LISTED``."""
-    return run_statuses(events).orderBy(F.desc("started_at"), F.desc("run_id")).limit(min(limit, MAX_RUNS_LISTED))
+    listed = run_statuses(events).select("run_id", "status", "started_at", "stopped_at")
+    return listed.orderBy(F.desc("started_at"), F.desc("run_id")).limit(min(limit, MAX_RUNS_LISTED))
+
+
+def request_outcomes(checked_requests: DataFrame, events: DataFrame) -> DataFrame:
+    """What became of requests, by their first error or ``valid``: ``NOT_RUN`` or the status of their run.
+
+    ``run_seconds`` is the time that their closed runs took, which for invalid requests was wasted.
+    """
+    verdict = F.coalesce(F.get("errors", 0), F.lit("valid")).alias("verdict")
+    return (
+        checked_requests.select(F.col("request_id").alias("run_id"), verdict)
+        .join(run_statuses(events), "run_id", "left")
+        .fillna({"status": "NOT_RUN"})
+        .groupBy("verdict", "status")
+        .agg(
+            F.count("*").alias("requests"),
+            or_zero(F.sum(seconds_between(F.col("started_at"), F.col("stopped_at")))).alias("run_seconds"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill import schemas
+from marketmill.errors import InvalidRequest
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
 from marketmill.operators.joins import side_by_side, splittable_join
@@ -94,7 +95,7 @@ def touched_dates(orders: DataFrame, parcels: DataFrame, new_orders: DataFrame,
 
 def _dimension(group_by: str) -> Column:
     if group_by not in REPORT_GROUPINGS:
-        raise ValueError(f"cannot group a sales report by {group_by!r}; use one of {', '.join(REPORT_GROUPINGS)}")
+        raise InvalidRequest(f"cannot group a sales report by {group_by!r}; use one of {', '.join(REPORT_GROUPINGS)}")
     return F.col(REPORT_GROUPINGS[group_by]).alias("dimension")
 
 

@@ -10,6 +10,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketmill import schemas
 from marketmill.functions import parsing
@@ -25,36 +26,49 @@ _FITS_TYPE = {
     "timestamp": lambda text: parsing.parse_iso_time(text).isNotNull(),
 }
 
+# The records of a file above this size are shuffled before they are parsed.
+LARGE_FILE_BYTES = 2**20
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Each file's ``dataset``, ``header`` fields (null without lines) and unsplit ``records``."""
-    return files.select("object_key", csv_lines(F.col("csv_text")).alias("lines")).select(
-        "object_key",
-        F.substring_index("object_key", "/", 1).alias("dataset"),
-        csv_fields(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
-    )
+
+def _dataset() -> Column:
+    return F.substring_index("object_key", "/", 1)
+
+
+def _lines(files: DataFrame, about_header: Column) -> DataFrame:
+    """One row per record with its ``fields``, and one per file with null ``fields`` for the file itself.
+
+    Each has the ``object_key`` and ``about_header``, which is worked out once per file from the ``header``
+    fields. Most files are parsed by the task that reads them. The lines of a large one are dealt out to all
+    tasks, so that it holds none of them up.
+    """
+
+    def unparsed(chosen: DataFrame) -> DataFrame:
+        records = F.array_append(F.slice("lines", 2, F.size("lines")), F.lit(None).cast("string"))
+        return (
+            chosen.withColumn("lines", csv_lines(F.col("csv_text")))
+            .withColumn("header", csv_fields(F.get("lines", 0)))
+            .select("object_key", about_header, records.alias("records"))
+            .withColumn("record", F.explode_outer("records"))
+            .drop("records")
+        )
+
+    large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = unparsed(files.where(~large)).union(unparsed(files.where(large)).repartition(tasks))
+    return lines.withColumn("fields", csv_fields(F.col("record")))
 
 
-def read_records(files: DataFrame, dataset: str) -> DataFrame:
-    """All records in a data set's folder, with their ``object_key`` and the data set's columns as text.
+def read_records(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """All records of the files, with their ``object_key`` and the schema's columns as text.
 
     A column is null where the file's header lacks it, the line is too short or the field is empty.
     """
-    names = schemas.UPLOADED[dataset].names
-    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-    records = (
-        _split_files(files.where(F.col("object_key").startswith(f"{dataset}/")))
-        .withColumn("places", places)
-        .select("object_key", "places", F.explode_outer("records").alias("record"))
-        .where(F.isnotnull("record"))
-        .withColumn("fields", csv_fields(F.col("record")))
-    )
+    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in schema.names))
     values = (
         parsing.empty_to_null(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(names)
+        for index, name in enumerate(schema.names)
     )
-    return records.select("object_key", *values)
+    return _lines(files, places.alias("places")).where(F.isnotnull("record")).select("object_key", *values)
 
 
 def discover_schemas(files: DataFrame) -> DataFrame:
@@ -63,13 +77,10 @@ def discover_schemas(files: DataFrame) -> DataFrame:
     Values come from all records as wide as their header, so a single odd one widens the type. Where a
     header repeats a name, the first column of that name counts.
     """
-    # The added null line stands for the file itself, so that a header without records is counted too.
-    lines = _split_files(files).select(
-        "dataset", "header", F.explode(F.array_append("records", F.lit(None).cast("string"))).alias("record")
-    )
     fields, value = F.col("fields"), F.col("value")
     cells = (
-        lines.select("dataset", "header", csv_fields(F.col("record")).alias("fields"))
+        _lines(files, F.col("header"))
+        .select(_dataset().alias("dataset"), "header", fields)
         .select("*", F.posexplode_outer("header").alias("place", "column_name"))
         .where(F.array_position("header", F.col("column_name")) == F.col("place") + 1)
         .withColumn("field", F.when(F.size(fields) == F.size("header"), F.get(fields, "place")))
@@ -90,7 +101,7 @@ def discover_schemas(files: DataFrame) -> DataFrame:
 def _header_state() -> Column:
     header = F.col("header")
     expected = F.coalesce(
-        *(F.when(F.col("dataset") == name, F.lit(schema.names)) for name, schema in schemas.UPLOADED.items())
+        *(F.when(_dataset() == name, F.lit(schema.names)) for name, schema in schemas.UPLOADED.items())
     )
     return (
         F.when(header.isNull(), "none")
@@ -102,12 +113,12 @@ def _header_state() -> Column:
 
 def audit_files(files: DataFrame, valid_requests: DataFrame) -> DataFrame:
     """One row per landed or requested file: whether it exists, who asked for it and what shape it is in."""
-    ragged = F.filter("records", lambda record: F.size(csv_fields(record)) != F.size("header"))
-    landed = _split_files(files).select(
-        "object_key",
-        F.size("records").cast("bigint").alias("record_count"),
-        F.size(ragged).cast("bigint").alias("ragged_records"),
-        _header_state().alias("header_state"),
+    shape = F.struct(_header_state().alias("header_state"), F.size("header").alias("width")).alias("shape")
+    ragged = F.isnotnull("record") & (F.size("fields") != F.col("shape.width"))
+    landed = (
+        _lines(files, shape)
+        .groupBy("object_key", F.col("shape.header_state").alias("header_state"))
+        .agg(F.count("record").alias("record_count"), F.count_if(ragged).alias("ragged_records"))
     )
     return landed.join(valid_requests.groupBy("object_key").count(), "object_key", "full").select(
         "object_key",

@@ -9,16 +9,12 @@ from marketmill.jobs import features, load, tables
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.frames import no_rows
 from marketmill.plans import buyers, cleaning, segments, sellers
-from marketmill.queries.ingest import cleaned_upload
+from marketmill.queries.inputs import cleaned_upload, read_tables, scores_and_segments
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_parquet, read_table, table_path
 from marketmill.sources.scratch import new_folder
 
 
-def _orders_and_sellers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "sellers")
-
-
 def _score_sellers(spark: SparkSession, data_dir: str, output: str) -> features.FeatureReport | None:
     return features.score_sellers(spark, table_path(data_dir, "transactions"), table_path(data_dir, "sellers"), output)
 
@@ -27,12 +23,6 @@ def _segment_buyers(spark: SparkSession, data_dir: str, output: str) -> features
     return features.segment_buyers(spark, table_path(data_dir, "transactions"), output)
 
 
-def scores_and_segments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The seller scores and the buyer segments, computed side by side and not stored."""
-    orders, profiles = _orders_and_sellers(spark, data_dir)
-    return run_together(spark, [partial(sellers.seller_scores, orders, profiles), partial(buyers.user_segments, orders)])
-
-
 def seller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every seller, store the feature data set and read it back."""
     output = new_folder(spark, "seller-scores")
@@ -50,12 +40,12 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled revenue, completion and growth behind each seller's score."""
-    return sellers.score_inputs(*_orders_and_sellers(spark, data_dir))
+    return sellers.score_inputs(*read_tables(spark, data_dir, "transactions", "sellers"))
 
 
 def seller_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller scores as they stood in each month, beside the segment of the month before."""
-    return sellers.score_history(*_orders_and_sellers(spark, data_dir))
+    return sellers.score_history(*read_tables(spark, data_dir, "transactions", "sellers"))
 
 
 def feature_tables_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +84,8 @@ def user_recommendations(
 
 def seller_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sellers and the mean score of each segment."""
-    return segments.seller_segment_summary(sellers.seller_scores(*_orders_and_sellers(spark, data_dir)))
+    scores = sellers.seller_scores(*read_tables(spark, data_dir, "transactions", "sellers"))
+    return segments.seller_segment_summary(scores)
 
 
 def user_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

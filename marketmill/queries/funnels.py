@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.jobs.export import export_csv
 from marketmill.plans import buyers, funnels
+from marketmill.queries.inputs import read_tables
 from marketmill.queries.periods import DAY
 from marketmill.schemas import ALL
 from marketmill.sources.parquet import read_table
@@ -41,5 +42,4 @@ def funnel_by_user_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's views, carts and abandoned carts beside its completed revenue."""
-    events, transactions = read_table(spark, data_dir, "user_events"), read_table(spark, data_dir, "transactions")
-    return funnels.product_conversion(events, transactions)
+    return funnels.product_conversion(*read_tables(spark, data_dir, "user_events", "transactions"))

@@ -5,26 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill import schemas
 from marketmill.jobs import clean
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.frames import union_all
 from marketmill.plans import cleaning, uploads
 from marketmill.plans.cleaning import BATCH_UPLOAD, CleaningRules
 from marketmill.plans.requests import validate_requests
+from marketmill.queries.inputs import raw_upload
 from marketmill.sources.parquet import read_parquet, read_table
 from marketmill.sources.scratch import new_folder
 
 
-def raw_upload(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The uploaded rows of a data set, all text."""
-    return read_table(spark, data_dir, f"raw_{rules.name}")
-
-
-def cleaned_upload(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    """The uploaded rows of a data set after cleaning."""
-    return cleaning.clean(raw_upload(spark, data_dir, rules), rules)
-
-
 def validate_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request for a batch run, with all that is wrong with it."""
     checked = validate_requests(read_table(spark, data_dir, "ingest_requests"))
@@ -33,7 +25,8 @@ def validate_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_uploads_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all landed order files as text, each read under its own file's header."""
-    return uploads.read_records(read_table(spark, data_dir, "upload_files"), "transactions")
+    files = read_table(spark, data_dir, "upload_files").where(F.col("object_key").startswith("transactions/"))
+    return uploads.read_records(files, schemas.TRANSACTIONS)
 
 
 def upload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +67,10 @@ def etl_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, output = cleaning.USER_EVENTS, new_folder(spark, "user-events")
     clean.write_cleaned(read_table(spark, data_dir, "user_events"), rules, output)
     return clean.read_cleaned(spark, rules, output).select(rules.schema.names)
+
+
+def etl_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed order files, each under its own header, into day folders and read them back."""
+    rules, output = cleaning.TRANSACTIONS, new_folder(spark, "landed-orders")
+    clean.write_cleaned(csv_uploads_read(spark, data_dir), rules, output)
+    return clean.read_cleaned(spark, rules, output).select(rules.schema.names)

@@ -3,26 +3,27 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.plans import live
+from marketmill.queries.inputs import retained_events
 from marketmill.queries.periods import DAY
 from marketmill.sources.parquet import read_parquet, read_table, table_path, write_parquet
 from marketmill.sources.scratch import new_folder
 from marketmill.streaming.archive import DeadLetters, EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
-from marketmill.streaming.events import decode_events
 from marketmill.streaming.expiry import ExpiringCounters
 from marketmill.streaming.job import StreamJob
 from marketmill.streaming.records import record_stream, replay_in_arrival_order
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_stream(spark, table_path(data_dir, "stream_records"))
+def _started(job: StreamJob, data_dir: str) -> StreamingQuery:
+    return job.start(record_stream(job.stream_session, table_path(data_dir, "stream_records")))
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    job.catch_up(_stream(job.spark, data_dir))
+    _started(job, data_dir).awaitTermination()
     return job.read()
 
 
@@ -31,11 +32,6 @@ def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def retained_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of all stream records, decoded in batch."""
-    return decode_events(read_table(spark, data_dir, "stream_records"))
-
-
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live revenue, order and activity counters of every hour."""
     return _caught_up(HourlyCounters(spark, new_folder(spark, "counters")), data_dir).drop("metric_date")
@@ -82,7 +78,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are diverted as unreadable while the others go on to the archive."""
     letters = DeadLetters(spark, new_folder(spark, "dead-letters"))
     archive = EventArchive(spark, new_folder(spark, "events"))
-    for query in [job.start(_stream(spark, data_dir)) for job in (letters, archive)]:
+    for query in [_started(job, data_dir) for job in (letters, archive)]:
         query.awaitTermination()
     return letters.read()
 
@@ -98,3 +94,8 @@ def live_vs_booked_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counters' daily revenue and orders against the completed orders on record."""
     counters = live.hourly_counters(retained_events(spark, data_dir))
     return live.live_vs_booked(counters, read_table(spark, data_dir, "transactions"))
+
+
+def stream_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each shard's events and revenue arrive, to choose how long an hour stays open."""
+    return live.lateness_profile(retained_events(spark, data_dir))

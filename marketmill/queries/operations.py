@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.plans import dashboard, live, runs, summary
-from marketmill.queries.features import scores_and_segments
-from marketmill.queries.live import retained_events
+from marketmill.plans.requests import validate_requests
+from marketmill.queries.inputs import read_tables, retained_events, scores_and_segments
 from marketmill.queries.periods import DAY, HOUR, YEAR
 from marketmill.sources.parquet import read_table
 from marketmill.sources.scratch import new_folder
@@ -21,6 +21,17 @@ def run_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.step_reliability(read_table(spark, data_dir, "run_events"))
 
 
+def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch run's status, times, current step and last error."""
+    return runs.run_statuses(read_table(spark, data_dir, "run_events"))
+
+
+def request_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests led to which runs, and how much run time the invalid ones cost."""
+    requests, events = read_tables(spark, data_dir, "ingest_requests", "run_events")
+    return runs.request_outcomes(validate_requests(requests), events)
+
+
 def recent_runs(spark: SparkSession, data_dir: str, limit: int = runs.DEFAULT_RUNS_LISTED) -> DataFrame:
     """The most recently started batch runs with their status and times."""
     return runs.recent_runs(read_table(spark, data_dir, "run_events"), limit)
@@ -28,7 +39,7 @@ def recent_runs(spark: SparkSession, data_dir: str, limit: int = runs.DEFAULT_RU
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the figures of all five dashboard widgets, store them for serving and read them back."""
-    orders, parcels = read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "shipments")
+    orders, parcels = read_tables(spark, data_dir, "transactions", "shipments")
     seller_scores, user_segments = scores_and_segments(spark, data_dir)
     sources = dashboard.DashboardSources(
         counters=live.hourly_counters(retained_events(spark, data_dir)),

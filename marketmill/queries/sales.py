@@ -8,6 +8,7 @@ from marketmill import schemas
 from marketmill.jobs import views
 from marketmill.jobs.export import analyst_query, export_csv
 from marketmill.plans import fulfilment, sales
+from marketmill.queries.inputs import read_tables
 from marketmill.queries.periods import MONTH, YEAR, Period
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_table, table_path
@@ -48,13 +49,12 @@ def daily_gmv_by_category(spark: SparkSession, data_dir: str, period: Period = M
 
 def top_sellers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers with the highest completed revenue."""
-    return sales.top_sellers(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "sellers"))
+    return sales.top_sellers(*read_tables(spark, data_dir, "transactions", "sellers"))
 
 
 def top_sellers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten leading sellers and their share of its completed revenue."""
-    transactions, sellers = read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "sellers")
-    return sales.top_sellers_per_category(transactions, sellers)
+    return sales.top_sellers_per_category(*read_tables(spark, data_dir, "transactions", "sellers"))
 
 
 def sales_report_by_seller(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
@@ -87,6 +87,11 @@ def courier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFram
     return fulfilment.courier_performance(read_table(spark, data_dir, "shipments"))
 
 
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each seller's completed orders were shipped and delivered, and how fast."""
+    return fulfilment.seller_delivery(*read_tables(spark, data_dir, "transactions", "shipments"))
+
+
 def _published(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     relations = {name: views.parquet_relation(table_path(data_dir, name)) for name in ("transactions", "sellers")}
     return views.publish_view(Warehouse.scratch(spark), view, **relations)

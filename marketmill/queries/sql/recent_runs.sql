@@ -1,17 +1,4 @@
-SELECT
-    run_id,
-    coalesce(arg_max(outcome, seq) FILTER (outcome IS NOT NULL), 'RUNNING') AS status,
-    min(event_time) AS started_at,
-    arg_max(event_time, seq) FILTER (outcome IS NOT NULL) AS stopped_at
-FROM (
-    SELECT *, CASE event_type
-        WHEN 'ExecutionSucceeded' THEN 'SUCCEEDED'
-        WHEN 'ExecutionFailed' THEN 'FAILED'
-        WHEN 'ExecutionAborted' THEN 'ABORTED'
-        WHEN 'ExecutionTimedOut' THEN 'TIMED_OUT'
-    END AS outcome
-    FROM run_events
-)
-GROUP BY run_id
+SELECT run_id, status, started_at, stopped_at
+FROM (${run_status_report})
 ORDER BY started_at DESC, run_id DESC
 LIMIT 10

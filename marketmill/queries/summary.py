@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.jobs import summary as summary_jobs
 from marketmill.jobs import tables
 from marketmill.plans import cleaning, summary
-from marketmill.queries.ingest import cleaned_upload
+from marketmill.queries.inputs import cleaned_upload, read_tables
 from marketmill.queries.periods import YEAR, Period
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_table
 from marketmill.sources.scratch import new_folder
 
 
-def _orders_and_parcels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "shipments")
+def _orders_and_parcels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "transactions", "shipments")
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

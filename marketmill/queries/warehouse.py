@@ -11,7 +11,7 @@ from marketmill.operators.conform import rule_violations
 from marketmill.operators.frames import union_all
 from marketmill.operators.joins import splittable_join
 from marketmill.plans import cleaning, fulfilment
-from marketmill.queries.ingest import cleaned_upload, raw_upload
+from marketmill.queries.inputs import cleaned_upload, raw_upload, read_tables
 from marketmill.queries.periods import HOLIDAY_SEASON, Period
 from marketmill.sources import parquet
 from marketmill.sources.catalog import Warehouse
@@ -57,7 +57,7 @@ def staging_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def join_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the reports' joins silently lose or multiply."""
-    return fulfilment.join_integrity(*(read_table(spark, data_dir, table.name) for table in tables.STAGING))
+    return fulfilment.join_integrity(*read_tables(spark, data_dir, "transactions", "shipments", "sellers"))
 
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,5 @@ def partitioned_range_read(spark: SparkSession, data_dir: str, period: Period =
 def order_shipment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket orders and shipments by their shared key, and derive each order's fulfilment from there."""
     warehouse = Warehouse.scratch(spark)
-    layout.store_bucketed(warehouse, read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "shipments"))
+    layout.store_bucketed(warehouse, *read_tables(spark, data_dir, "transactions", "shipments"))
     return layout.stored_fulfilment(warehouse)

@@ -31,3 +31,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     local = _single_machine_settings(local_cores) if local_cores else {}
     chosen = {**SETTINGS, **local, **(settings or {})}
     return SparkSession.builder.appName("marketmill").config(map=chosen).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in these settings. The given session keeps its own."""
+    if all(spark.conf.get(key) == value for key, value in settings.items()):
+        return spark
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session

@@ -55,10 +55,14 @@ class Warehouse:
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION :path"
         self.spark.sql(statement, {"path": self.path(table.namespace, table.name)})
 
+    def has(self, namespace: str, table: str) -> bool:
+        """Whether the catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self.name(namespace, table))
+
     def drop(self, namespace: str, table: str) -> None:
         """Forget a table if it exists. Refuses a managed table, whose files Spark would delete."""
         name = self.name(namespace, table)
-        if self.spark.catalog.tableExists(name):
+        if self.has(namespace, table):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise MarketmillError(f"{name} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")

@@ -17,12 +17,21 @@ from marketmill.schemas import BIGINT, DATE, FUNNEL_STAGES, INT, MONEY_TOTAL, TE
 from marketmill.sources.updatable import PartitionedTable
 from marketmill.streaming.live_table import AdditiveLiveTable
 
+# The state has a row for every key ever seen, so it is kept on disk and only its changes are checkpointed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class SessionFunnel(AdditiveLiveTable):
     """The exact number of sessions at each funnel stage, per day and platform."""
 
     schema = schema_of(event_date=DATE, platform=TEXT, **dict.fromkeys(funnels.STAGE_COLUMNS.values(), BIGINT))
     keys = ("event_date", "platform")
+    settings = _LARGE_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         # Events that count for no stage share one key, which only makes their day and platform appear.
@@ -53,6 +62,7 @@ class DeduplicatedMetrics(AdditiveLiveTable):
 
     schema = schema_of(metric_date=DATE, metric_hour=INT, gmv=MONEY_TOTAL, order_count=BIGINT, event_count=BIGINT)
     keys = ("metric_date", "metric_hour")
+    settings = _LARGE_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         event_key = F.coalesce(

@@ -1,10 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketmill.session import with_settings
+
 
 class StreamJob(ABC):
     """A streaming query and the folder that it keeps up to date.
@@ -12,10 +16,17 @@ class StreamJob(ABC):
     Its progress and state lie in that folder too, so a new job on the same path continues the old one.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    @cached_property
+    def stream_session(self) -> SparkSession:
+        """The session to read the input stream with, so that the ``settings`` for this job's state apply."""
+        return with_settings(self.spark, self.settings)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The rows stored so far."""

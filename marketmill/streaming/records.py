@@ -38,4 +38,4 @@ def replay_in_arrival_order(records: DataFrame, job: StreamJob, batches: int = 3
         if until is not None:
             batch = batch.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))
         batch.write.mode("append").parquet(inbox)
-        job.catch_up(record_stream(spark, inbox, batch_bytes=None))
+        job.catch_up(record_stream(job.stream_session, inbox, batch_bytes=None))
