@@ -144,7 +144,7 @@ def recent_runs(spark: SparkSession, warehouse: str, limit: int) -> DataFrame:
 def run_status(spark: SparkSession, warehouse: str, run_id: int, steps: bool) -> DataFrame:
     """Where a batch run stands and what last went wrong in it."""
     events = _run_events(spark, warehouse).where(F.col("run_id") == run_id)
-    return runs.step_states(events) if steps else runs.run_statuses(events)
+    return runs.step_states(events, named_failures=True) if steps else runs.run_statuses(events)
 
 
 @report(

@@ -8,7 +8,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill import schemas
-from marketmill.sources.files import Folder
+from marketmill.sources.files import Folder, opening
 
 
 class RunLog:
@@ -61,4 +61,5 @@ class RunLog:
 
 def read_run_events(spark: SparkSession, root: str) -> DataFrame:
     """The events of all runs logged under ``root``."""
-    return spark.read.json(root, schemas.RUN_EVENTS, recursiveFileLookup=True).dropna(subset="event_type")
+    with opening("run logs", root):
+        return spark.read.json(root, schemas.RUN_EVENTS, recursiveFileLookup=True).dropna(subset="event_type")

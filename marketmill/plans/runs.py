@@ -21,7 +21,7 @@ DEFAULT_RUNS_LISTED = 10
 MAX_RUNS_LISTED = 20
 
 
-def _step_history(events: DataFrame, block_size: int) -> DataFrame:
+def _step_history(events: DataFrame, named_failures: bool, block_size: int) -> DataFrame:
     """One row per run and step: its final ``state``, whether it ``is_current``, and its ``seconds``.
 
     A failure names no step and belongs to the one entered last. A window over a whole run would find that
@@ -31,13 +31,14 @@ def _step_history(events: DataFrame, block_size: int) -> DataFrame:
     """
     kind, seq, step = F.col("event_type"), F.col("seq"), F.col("step_name")
     entered, exited, failed = kind.isin(*ENTERED), kind.isin(*EXITED), kind.isin(*FAILED)
+    named = F.when(~failed, F.coalesce(step, F.lit(""))).when(F.lit(named_failures), step)
     in_block = Window.partitionBy("run_id", "block").orderBy(seq)
     blocks = (
         events.where(kind.isin(*ENTERED, *EXITED, *FAILED))
-        .select("run_id", seq, kind, "event_time", F.coalesce(step, F.lit("")).alias("step_name"))
+        .select("run_id", seq, kind, "event_time", named.alias("step_name"))
         .distinct()
         .withColumn("block", F.floor(seq / block_size))
-        .withColumn("step_name", F.when(failed, F.last(F.when(entered, step), True).over(in_block)).otherwise(step))
+        .withColumn("step_name", F.coalesce(step, F.last(F.when(entered, step), True).over(in_block)))
         .groupBy("run_id", "block", step)
         .agg(
             F.min(F.when(entered, seq)).alias("first_entered"),
@@ -65,16 +66,20 @@ def _step_history(events: DataFrame, block_size: int) -> DataFrame:
     return steps.select("run_id", step, state.alias("state"), is_current.alias("is_current"), "seconds")
 
 
-def step_states(events: DataFrame, block_size: int = 100_000) -> DataFrame:
-    """Each step's latest state in each run, ``running``, ``success`` or ``failed``, and the current step."""
-    return _step_history(events, block_size).drop("seconds")
+def step_states(events: DataFrame, named_failures: bool = False, block_size: int = 100_000) -> DataFrame:
+    """Each step's latest state in each run, ``running``, ``success`` or ``failed``, and the current step.
+
+    A failure is put on the step entered last, which among parallel steps may be the wrong one. The log of a
+    ``BatchRun`` names the step that failed; ``named_failures`` goes by that name where there is one.
+    """
+    return _step_history(events, named_failures, block_size).drop("seconds")
 
 
-def step_reliability(events: DataFrame, block_size: int = 100_000) -> DataFrame:
+def step_reliability(events: DataFrame, named_failures: bool = False, block_size: int = 100_000) -> DataFrame:
     """Over all runs, how often each step ends in each state and how long it takes, retries included."""
     state = F.col("state")
     return (
-        _step_history(events, block_size)
+        _step_history(events, named_failures, block_size)
         .groupBy("step_name")
         .agg(
             F.count("*").alias("runs"),

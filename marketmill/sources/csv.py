@@ -1,15 +1,12 @@
 """UTF-8 CSV files with a header line."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill import schemas
-from marketmill.errors import UnreadableInput
 from marketmill.operators.conform import select_declared
-from marketmill.sources.files import Folder
+from marketmill.sources.files import Folder, opening
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 DIALECT = {
@@ -32,10 +29,8 @@ def read_upload(spark: SparkSession, path: str, schema: T.StructType, multi_line
     The header may have the columns in any order and others besides. ``multi_line`` allows line breaks
     inside quotes, at the price that each file is read by a single task.
     """
-    try:
+    with opening("CSV files", path):
         rows = spark.read.options(**_reader_options(multi_line)).csv(path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise UnreadableInput(f"cannot read CSV files at {path}: {error}") from error
     return select_declared(rows, schemas.as_text(schema), path)
 
 
@@ -44,7 +39,8 @@ def stream_uploads(
 ) -> DataFrame:
     """Files as they land in a folder, all as text. Their header must be the schema's columns in order."""
     reader = spark.readStream.schema(schemas.as_text(schema)).options(**_reader_options(multi_line))
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(path)
+    with opening("CSV files", path):
+        return reader.option("maxFilesPerTrigger", files_per_batch).csv(path)
 
 
 def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +48,8 @@ def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
     This feeds ``plans.uploads``, for many files of moderate size whose headers differ.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    with opening("landed files", root):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     key = F.substr("path", F.lit(len(Folder(spark, root).qualified_path()) + 2))
     return files.select(key.alias("object_key"), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
 

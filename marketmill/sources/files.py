@@ -1,9 +1,24 @@
-"""Small control files on whichever file system Spark writes to."""
+"""Paths and small control files on whichever file system Spark uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from marketmill.errors import UnreadableInput
+
+
+@contextmanager
+def opening(content: str, path: str) -> Iterator[None]:
+    """Report Spark's failure to open an input as ``UnreadableInput``, naming the path."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise UnreadableInput(f"cannot read {content} at {path}: {error}") from error
+
 
 class Folder:
     """A folder of any Hadoop-compatible file system. It need not exist yet."""

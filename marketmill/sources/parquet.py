@@ -2,23 +2,19 @@
 
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill import schemas
-from marketmill.errors import UnreadableInput
 from marketmill.operators.conform import select_declared
+from marketmill.sources.files import opening
 
 DAY_FOLDERS = ("_year", "_month", "_day")
 
 # The folder value under which Spark files the rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_SMALL_OUTPUT_BYTES = 32 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
@@ -35,10 +31,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
     Timestamps stored without a zone are taken as UTC. Raises ``UnreadableInput`` naming the path.
     """
-    try:
+    with opening("Parquet data", path):
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise UnreadableInput(f"cannot read Parquet data at {path}: {error}") from error
     zoneless = [column.name for column in schema or rows.schema if column.dataType == T.TimestampNTZType()]
     if not zoneless:
         return rows
@@ -57,14 +51,22 @@ def write_parquet(rows: DataFrame, path: str, *folders: str) -> None:
     writer.partitionBy(*folders).parquet(path)
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate is well within what it would give a single task anyway."""
+    spark = rows.sparkSession
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= task_bytes / 2
+
+
 def spread_over_folders(rows: DataFrame, *folders: str) -> DataFrame:
     """Distribute rows so that each output folder gets few, well-sized files.
 
     Rebalancing joins small folders in one task and splits a crowded one over many. It would also put a
-    small output into a single task, which then opens hundreds of files one after another. An output
-    estimated to be that small is dealt out to all cores instead.
+    small output into a single task, which then opens hundreds of files one after another. The folders of
+    such an output are dealt out to all cores instead.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_OUTPUT_BYTES:
+    if _fits_one_task(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
     return rows.hint("rebalance", *folders)
 
