@@ -43,6 +43,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(map(plain, row)) for row in frame.collect()]
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """One column's value, or a tuple of several, for each value of a unique key."""
+    rows = rows_of(frame.select(key, *columns))
+    found = {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
@@ -54,12 +62,16 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _same_row(left: tuple, right: tuple) -> bool:
+    return len(left) == len(right) and all(map(_same, left, right))
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered: bool = False) -> None:
     """Equal rows, equally often; doubles may differ in their last digits."""
     assert len(actual) == len(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    differing = [(left, right) for left, right in zip(actual, expected) if not all(map(_same, left, right))]
+    differing = [(left, right) for left, right in zip(actual, expected) if not _same_row(left, right)]
     assert not differing, f"{len(differing)} rows differ, first: {differing[0]}"
 
 
