@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from marketmill import schemas
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import distinct_dates
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.joins import dates_of_keys, splittable_join
 from marketmill.plans.cleaning import CleaningRules
 from marketmill.sources.scratch import checkpointed
 from marketmill.sources.updatable import PartitionedTable, Snapshot
@@ -28,8 +28,7 @@ def upsert(table: PartitionedTable, incoming: DataFrame, key: str, latest: str |
     table.recover()
     day = table.partition_column
     incoming = checkpointed(incoming.select(table.schema.names))
-    matches = splittable_join(table.read().select(key, day), incoming.select(key), key, "left_semi")
-    matches = checkpointed(matches.distinct())
+    matches = checkpointed(dates_of_keys(table.read(), incoming, key, day))
     known = matches.select(key).distinct()
     dates = distinct_dates(matches.select(day).union(incoming.select(day)), day)
     if dates:
@@ -70,4 +69,4 @@ def stored_by_load(spark: SparkSession, schema: T.StructType, path: str) -> Part
 
 def append_load(table: PartitionedTable, rows: DataFrame, load_no: int) -> None:
     """Add rows as a numbered load. Submitting the number again replaces that load and touches no other."""
-    table.overwrite_partitions(rows.withColumn("load_no", F.lit(load_no)))
+    table.overwrite_partitions(rows.withColumn("load_no", F.lit(load_no)), [load_no])

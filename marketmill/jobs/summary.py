@@ -1,12 +1,14 @@
 """Keeping the stored daily summaries up to date."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill import schemas
 from marketmill.jobs import tables
 from marketmill.jobs.load import Outcome, outcome_of
+from marketmill.jobs.parallel import run_together
 from marketmill.operators.frames import distinct_dates, on_dates
 from marketmill.operators.joins import replace_by_key
 from marketmill.plans import summary
@@ -41,11 +43,13 @@ def refresh_touched_dates(
 
     ``orders`` and ``parcels`` are the stored rows before the upload is merged into them.
     """
-    new_orders, new_parcels = checkpointed(new_orders), checkpointed(new_parcels)
-    dates = distinct_dates(summary.touched_dates(orders, parcels, new_orders, new_parcels), "order_date")
+    uploads = [partial(checkpointed, rows) for rows in (new_orders, new_parcels)]
+    new_orders, new_parcels = run_together(table.spark, uploads)
+    replaced = checkpointed(summary.replaced_parcels(parcels, new_parcels))
+    dates = distinct_dates(summary.touched_dates(orders, new_orders, new_parcels, replaced), "order_date")
     touched_orders = replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id")
-    table.recover()
-    table.rewrite(summary.daily_summary(touched_orders, replace_by_key(parcels, new_parcels, "shipment_id")), dates)
+    all_parcels = parcels.unionByName(new_parcels.select(parcels.columns))
+    table.overwrite_partitions(summary.daily_summary(touched_orders, all_parcels, withdrawn=replaced), dates)
     return dates
 
 

@@ -35,6 +35,16 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
+def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataFrame:
+    """Each of the keys that the rows hold, once for every ``day`` on which they hold it, null included.
+
+    Every task reduces a key to its set of days, which the calendar bounds, and the join reuses that shuffle.
+    If the keys are few enough to broadcast, Spark filters the rows by them first.
+    """
+    days = rows.groupBy(key).agg(F.collect_set(F.struct(day)).alias("_days"))
+    return days.join(keys.select(key), key, "left_semi").select(key, F.inline_outer("_days"))
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """All incoming rows, plus the stored rows of every other key."""
     kept = splittable_join(stored, incoming.select(key), key, "left_anti")

@@ -9,7 +9,8 @@ from marketmill import schemas
 from marketmill.errors import InvalidRequest
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
-from marketmill.operators.joins import side_by_side, splittable_join
+from marketmill.operators.frames import union_all
+from marketmill.operators.joins import dates_of_keys, side_by_side, splittable_join
 from marketmill.plans.sales import REPORT_LIMIT
 
 GROUP = ("order_date", "category", "buyer_province", "payment_method")
@@ -18,39 +19,59 @@ DEFAULT_PERIOD_DAYS = 30
 # The groupings that a sales report accepts, and the summary column behind each.
 REPORT_GROUPINGS = {"category": "category", "province": "buyer_province", "buyer_province": "buyer_province"}
 
+_PARCEL_COLUMNS = ("transaction_id", "shipping_cost", "pickup_date", "actual_arrival")
+
 
 def _summarised_orders(transactions: DataFrame) -> DataFrame:
     known_status = transactions.where(F.col("status").isin(*schemas.ORDER_STATUSES))
     return known_status.withColumnRenamed("province", "buyer_province")
 
 
-def _with_parcels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+def _parcel_totals(shipments: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """The sums over each order's shipments rows, less those over its ``withdrawn`` ones."""
+    signed = shipments.select(*_PARCEL_COLUMNS, F.lit(1).alias("sign"))
+    if withdrawn is not None:
+        signed = signed.union(withdrawn.select(*_PARCEL_COLUMNS, F.lit(-1)))
+    sign, cost, days = F.col("sign"), F.col("shipping_cost"), F.datediff("actual_arrival", "pickup_date")
+
+    def rows_with(value: Column) -> Column:
+        return F.sum(F.when(value.isNotNull(), sign))
+
+    return (
+        signed.groupBy("transaction_id")
+        .agg(
+            F.sum(sign).alias("parcels"),
+            F.sum(sign * days).alias("delivery_days"),
+            rows_with(days).alias("timed_parcels"),
+            F.when(rows_with(cost) > 0, F.sum(F.when(sign > 0, cost).otherwise(-cost))).alias("shipping_cost"),
+        )
+        .where(F.col("parcels") > 0)
+    )
+
+
+def _with_parcels(orders: DataFrame, parcel_totals: DataFrame) -> DataFrame:
     """One row per order and ``GROUP`` with the totals of its order rows and of its parcels.
 
     Both sides are reduced before the join. The pairs of order row and parcel are thus never built, and an
     id that fills a third of either table reaches the join as at most one row per group.
     """
-    days = F.datediff("actual_arrival", "pickup_date")
-    parcels = shipments.groupBy("transaction_id").agg(
-        F.count("*").alias("parcels"),
-        F.sum(days).alias("delivery_days"),
-        F.count(days).alias("timed_parcels"),
-        F.sum("shipping_cost").alias("shipping_cost"),
-    )
     per_order = orders.groupBy("transaction_id", *GROUP).agg(
         F.count("*").alias("order_rows"),
         F.sum("total_amount").alias("amount"),
         F.sum(F.when(m.is_completed(), F.col("total_amount"))).alias("completed_amount"),
         F.max("created_at").alias("created_at"),
     )
-    return per_order.join(parcels, "transaction_id", "left").fillna({"parcels": 1})
+    return per_order.join(parcel_totals, "transaction_id", "left").fillna({"parcels": 1})
 
 
-def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True) -> DataFrame:
+def daily_summary(
+    transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """Orders and their parcels by date, category, buyer province and payment method.
 
     The standard summary measures pairs of order row and parcel, so an order sent in two parcels counts
-    twice in revenue. ``count_per_parcel=False`` counts it once.
+    twice in revenue. ``count_per_parcel=False`` counts it once. ``withdrawn`` are rows of the shipments that
+    no longer count; subtracting them spares the shuffle of all shipments that an anti-join would take.
     """
     orders = _summarised_orders(transactions)
     order_rows, weight = F.col("order_rows"), F.col("parcels") if count_per_parcel else F.lit(1)
@@ -60,7 +81,7 @@ def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parce
         return F.sum(order_rows * F.col(parcel_total))
 
     totals = (
-        _with_parcels(orders, shipments)
+        _with_parcels(orders, _parcel_totals(shipments, withdrawn))
         .groupBy(*GROUP)
         .agg(
             F.count("transaction_id").alias("order_count"),
@@ -77,19 +98,19 @@ def daily_summary(transactions: DataFrame, shipments: DataFrame, count_per_parce
     return side_by_side(totals, buyers, GROUP).select(schemas.DAILY_SUMMARY.names)
 
 
-def touched_dates(orders: DataFrame, parcels: DataFrame, new_orders: DataFrame, new_parcels: DataFrame) -> DataFrame:
+def replaced_parcels(parcels: DataFrame, new_parcels: DataFrame) -> DataFrame:
+    """What the summary has counted of the stored parcels that an upload replaces."""
+    replaced = splittable_join(parcels, new_parcels.select("shipment_id"), "shipment_id", "left_semi")
+    return replaced.select(*_PARCEL_COLUMNS)
+
+
+def touched_dates(orders: DataFrame, new_orders: DataFrame, *changed_parcels: DataFrame) -> DataFrame:
     """The ``order_date`` values whose summary rows an upload can change, possibly repeated.
 
     These are the old and new dates of uploaded orders, and the dates of orders that gain or lose a parcel.
     """
-    replaced_parcels = splittable_join(parcels, new_parcels.select("shipment_id"), "shipment_id", "left_semi")
-    changed = (
-        new_orders.select("transaction_id")
-        .union(new_parcels.select("transaction_id"))
-        .union(replaced_parcels.select("transaction_id"))
-        .distinct()
-    )
-    stored = splittable_join(orders, changed, "transaction_id", "left_semi")
+    changed = union_all(rows.select("transaction_id") for rows in (new_orders, *changed_parcels)).distinct()
+    stored = dates_of_keys(orders, changed, "transaction_id", "order_date")
     return stored.select("order_date").union(new_orders.select("order_date"))
 
 
@@ -128,7 +149,7 @@ def weighted_sales_report(
     orders = _summarised_orders(transactions).where(F.col("order_date").between(first, last))
     parcels, gmv, reported_gmv = F.col("parcels"), m.money_sum("gmv"), m.money_sum("reported_gmv")
     return (
-        _with_parcels(orders, shipments)
+        _with_parcels(orders, _parcel_totals(shipments))
         .groupBy(*GROUP)
         .agg(
             F.count("transaction_id").alias("order_count"),

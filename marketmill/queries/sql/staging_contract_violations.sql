@@ -1,20 +1,21 @@
+-- Each table gets a row of nulls, so that the length rules of an empty table are listed too.
 WITH cells AS (
     SELECT 'transactions' AS table_name, column_name, strlen(value) AS bytes
-    FROM transactions UNPIVOT INCLUDE NULLS (
+    FROM (FROM transactions UNION ALL BY NAME SELECT NULL AS transaction_id) UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (
             transaction_id, seller_id, buyer_id, product_id, category, province, payment_method, status
         )
     )
     UNION ALL
     SELECT 'shipments' AS table_name, column_name, strlen(value) AS bytes
-    FROM shipments UNPIVOT INCLUDE NULLS (
+    FROM (FROM shipments UNION ALL BY NAME SELECT NULL AS shipment_id) UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (
             shipment_id, transaction_id, courier, origin_province, dest_province, status
         )
     )
     UNION ALL
     SELECT 'sellers' AS table_name, column_name, strlen(value) AS bytes
-    FROM sellers UNPIVOT INCLUDE NULLS (
+    FROM (FROM sellers UNION ALL BY NAME SELECT NULL AS seller_id) UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (
             seller_id, seller_name, tier, province
         )

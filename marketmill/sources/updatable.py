@@ -6,7 +6,7 @@ a noted change first. A table takes one writer at a time; any Parquet reader can
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marketmill.operators.frames import no_rows
 from marketmill.sources.files import Folder, StagingFolder
-from marketmill.sources.parquet import NULL_PARTITION, spread_over_folders, write_parquet
+from marketmill.sources.parquet import NULL_PARTITION, read_parquet, spread_over_folders, write_parquet
 
 PartitionValue = date | int | str | None
 
@@ -46,21 +46,18 @@ class PartitionedTable:
         """Replace the whole table with rows that are not read from it."""
         write_parquet(self._arranged(rows), self.path, self.partition_column)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. Enough for rows that can be produced again."""
-        writer = self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_column).parquet(self.path)
-
-    def rewrite(self, rows: DataFrame, partitions: Collection[PartitionValue], batch_id: int | None = None) -> None:
-        """Make the rows, which may derive from the table itself, the new content of these partitions.
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[PartitionValue]) -> None:
+        """Make rows that are not read from the table the new content of these partitions.
 
-        A listed partition without rows ends up empty. Call ``recover`` before reading the table for this.
+        A listed partition without rows ends up empty. After an interruption, do the same again.
         """
-        staging, filled = StagingFolder(self.spark, self.path), Observation()
-        values = F.collect_set(F.array(self.partition_column)).alias("values")
-        write_parquet(rows.to(self.schema).observe(filled, values), staging.path)
-        emptied = set(partitions) - {value for (value,) in filled.get["values"]}
-        change = {"staged": staging.name, "emptied": sorted(map(self._folder_name, emptied)), "batch": batch_id}
+        self._swap_in(rows, map(self._folder_name, partitions))
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[PartitionValue], batch_id: int | None = None) -> None:
+        """Like ``overwrite_partitions``, for rows that derive from the table. Call ``recover`` before reading it."""
+        staging = StagingFolder(self.spark, self.path)
+        write_parquet(rows.to(self.schema), staging.path)
+        change = {"staged": staging.name, "folders": list(map(self._folder_name, partitions)), "batch": batch_id}
         self._folder.write_text(_STARTED, json.dumps(change))
         self._publish(change)
         staging.discard()
@@ -73,11 +70,17 @@ class PartitionedTable:
         return (started or finished).get("batch")
 
     def _publish(self, change: dict) -> None:
-        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{self.path}/{change['staged']}"))
-        for name in change["emptied"]:
+        self._swap_in(read_parquet(self.spark, f"{self.path}/{change['staged']}", self.schema), change["folders"])
+        self._folder.write_text(_FINISHED, json.dumps(change))
+
+    def _swap_in(self, rows: DataFrame, folders: Iterable[str]) -> None:
+        filled = Observation()
+        observed = self._arranged(rows).observe(filled, F.collect_set(F.array(self.partition_column)).alias("values"))
+        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition_column).parquet(self.path)
+        for name in set(folders) - {self._folder_name(value) for (value,) in filled.get["values"]}:
             if self._folder.exists(name):
                 write_parquet(no_rows(self.spark, self.schema).drop(self.partition_column), f"{self.path}/{name}")
-        self._folder.write_text(_FINISHED, json.dumps(change))
 
     def _noted(self, name: str) -> dict:
         """A noted change; nothing if the note is missing or was cut off while being written."""

@@ -46,13 +46,13 @@ def test_a_moved_order_leaves_nothing_behind_and_other_dates_stay_unwritten(spar
 
 
 def test_a_merge_that_died_while_swapping_folders_loses_no_row(spark, stored, tmp_path, monkeypatch):
-    def die_after_emptying_a_date(table, rows):
+    def die_after_emptying_a_date(table, rows, folders):
         rows.limit(0).drop("order_date").write.mode("overwrite").parquet(f"{table.path}/order_date={TODAY}")
         raise OSError("connection lost")
 
     upload = _orders(spark, order("moves"), order("new"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "overwrite_partitions", die_after_emptying_a_date)
+        patch.setattr(PartitionedTable, "_swap_in", die_after_emptying_a_date)
         merge.upsert(stored, upload, KEY)
     restarted = merge.stored_by_date(spark, cleaning.TRANSACTIONS, str(tmp_path))
     merge.upsert(restarted, upload, KEY)
