@@ -8,6 +8,7 @@ from marketmill.errors import InvalidRequest
 from marketmill.jobs import features
 from marketmill.jobs.batch_run import BatchRun
 from marketmill.jobs.clean import quarantine, write_cleaned
+from marketmill.jobs.incremental import History
 from marketmill.plans import cleaning
 from marketmill.plans.requests import BUCKET_PREFIX, KEY_PREFIXES
 from marketmill.plans.uploads import read_records
@@ -94,6 +95,16 @@ def run_batch(
     run.control_totals().show(truncate=False)
 
 
+@command(
+    argument("cleaned", "folder with the cleaned folders transactions, shipments and sellers"),
+    argument("history", "root folder of the merged tables"),
+)
+def merge_upload(spark: SparkSession, cleaned: str, history: str) -> None:
+    """Merge a cleaned upload into all earlier ones and refresh the summary dates that it touches."""
+    upload = (read_checked(spark, f"{cleaned}/{rules.name}", rules.schema) for rules in cleaning.BATCH_UPLOAD)
+    History(spark, history).apply(*upload)
+
+
 @command(
     argument("job", "what to keep", choices=STREAM_JOBS),
     argument("records", "folder in which Parquet files of stream records arrive"),
@@ -113,4 +124,4 @@ def ingest(spark: SparkSession, dataset: str, source: str, table: str, multi_lin
     UploadIngest(spark, table, DATASETS[dataset]).start(landed, every).awaitTermination()
 
 
-COMMANDS = (run_batch, clean, score_sellers, segment_buyers, stream, ingest)
+COMMANDS = (run_batch, clean, score_sellers, segment_buyers, merge_upload, stream, ingest)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.errors import InvalidRequest
@@ -26,6 +26,6 @@ def analyst_query(spark: SparkSession, statement: str, parameters: Mapping[str,
     bound = dict(parameters or {})
     try:
         spark.sql(f"DESCRIBE QUERY (\n{statement.rstrip().rstrip(';')}\n)", bound)
-    except ParseException as error:
-        raise InvalidRequest(f"not a single SQL query: {error}") from error
+    except AnalysisException as error:
+        raise InvalidRequest(f"not a single valid query: {error}") from error
     return spark.sql(statement, bound)

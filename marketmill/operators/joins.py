@@ -26,15 +26,6 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
-def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The figures of two aggregates over the same groups, in one row per group.
-
-    Both are partitioned by their keys already. A union keeps that, where a null-safe join would shuffle.
-    """
-    stacked = left.unionByName(right, allowMissingColumns=True)
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
-
-
 def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataFrame:
     """Each of the keys that the rows hold, once for every ``day`` on which they hold it, null included.
 

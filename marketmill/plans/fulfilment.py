@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
-from marketmill.operators.joins import side_by_side, splittable_join
+from marketmill.operators.aggregates import side_by_side
+from marketmill.operators.joins import splittable_join
 
 ROUTE = ("courier", "origin_province", "dest_province")
 
@@ -90,7 +91,7 @@ def courier_performance(shipments: DataFrame) -> DataFrame:
             m.percent(F.sum("on_time"), F.sum("promised")).alias("on_time_pct"),
         )
     )
-    return side_by_side(parcels, delivery, ROUTE)
+    return side_by_side(ROUTE, parcels, delivery)
 
 
 def join_integrity(transactions: DataFrame, shipments: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import estimated_distinct
+from marketmill.operators.aggregates import Distinct, aggregate
 from marketmill.operators.cube import exact_cube
 from marketmill.operators.joins import join_groups
 from marketmill.operators.ranking import top_per_group
@@ -22,37 +23,32 @@ REPORT_LIMIT = 50
 
 def daily_gmv_by_category(transactions: DataFrame, first: date, last: date) -> DataFrame:
     """Orders, buyers, revenue and its completed share per day and category, both dates included."""
-    return (
-        transactions.where(F.col("order_date").between(first, last))
-        .groupBy("order_date", "category")
-        .agg(
-            m.distinct_orders().alias("total_orders"),
-            m.distinct_buyers().alias("unique_buyers"),
-            m.gmv().alias("gmv"),
-            m.mean_order_value().alias("avg_order_value"),
-            m.completed_gmv().alias("completed_gmv"),
-            m.rounded_percent(m.completed_gmv(), m.gmv()).alias("completion_rate_pct"),
-        )
-        .orderBy("order_date", F.desc("gmv"), F.asc_nulls_last("category"))
-    )
+    return aggregate(
+        transactions.where(F.col("order_date").between(first, last)),
+        ["order_date", "category"],
+        total_orders=Distinct("transaction_id"),
+        unique_buyers=Distinct("buyer_id"),
+        gmv=m.gmv(),
+        avg_order_value=m.mean_order_value(),
+        completed_gmv=m.completed_gmv(),
+        completion_rate_pct=m.rounded_percent(m.completed_gmv(), m.gmv()),
+    ).orderBy("order_date", F.desc("gmv"), F.asc_nulls_last("category"))
 
 
 def category_performance(transactions: DataFrame) -> DataFrame:
     """Categories by revenue, with their orders, sellers, buyers, order values and completed share."""
-    return (
-        transactions.groupBy("category")
-        .agg(
-            m.distinct_orders().alias("total_orders"),
-            F.count_distinct("seller_id").alias("unique_sellers"),
-            m.distinct_buyers().alias("unique_buyers"),
-            m.gmv().alias("total_gmv"),
-            m.mean_order_value().alias("avg_order_value"),
-            F.min("total_amount").alias("min_order_value"),
-            F.max("total_amount").alias("max_order_value"),
-            m.rounded_percent(m.completed_gmv(), m.gmv()).alias("completion_rate_pct"),
-        )
-        .orderBy(F.desc("total_gmv"), F.asc_nulls_last("category"))
-    )
+    return aggregate(
+        transactions,
+        ["category"],
+        total_orders=Distinct("transaction_id"),
+        unique_sellers=Distinct("seller_id"),
+        unique_buyers=Distinct("buyer_id"),
+        total_gmv=m.gmv(),
+        avg_order_value=m.mean_order_value(),
+        min_order_value=F.min("total_amount"),
+        max_order_value=F.max("total_amount"),
+        completion_rate_pct=m.rounded_percent(m.completed_gmv(), m.gmv()),
+    ).orderBy(F.desc("total_gmv"), F.asc_nulls_last("category"))
 
 
 def estimated_category_performance(transactions: DataFrame) -> DataFrame:
@@ -68,19 +64,16 @@ def estimated_category_performance(transactions: DataFrame) -> DataFrame:
 
 def province_heatmap(transactions: DataFrame) -> DataFrame:
     """Completed revenue per buyer province, as a share of the value of all orders of any status."""
-    all_orders_value = transactions.agg(m.gmv()).scalar()
-    return (
-        transactions.where(m.is_completed())
-        .groupBy("province")
-        .agg(
-            m.distinct_orders().alias("total_orders"),
-            m.distinct_buyers().alias("unique_buyers"),
-            m.gmv().alias("total_gmv"),
-            m.mean_order_value().alias("avg_order_value"),
-        )
-        .withColumn("gmv_percentage", m.rounded_percent(F.col("total_gmv"), all_orders_value))
-        .orderBy(F.desc("total_gmv"), F.asc_nulls_last("province"))
+    provinces = aggregate(
+        transactions.where(m.is_completed()),
+        ["province"],
+        total_orders=Distinct("transaction_id"),
+        unique_buyers=Distinct("buyer_id"),
+        total_gmv=m.gmv(),
+        avg_order_value=m.mean_order_value(),
     )
+    share = m.rounded_percent(F.col("total_gmv"), transactions.agg(m.gmv()).scalar())
+    return provinces.withColumn("gmv_percentage", share).orderBy(F.desc("total_gmv"), F.asc_nulls_last("province"))
 
 
 def top_sellers(transactions: DataFrame, sellers: DataFrame, limit: int = 10) -> DataFrame:

@@ -9,8 +9,9 @@ from marketmill import schemas
 from marketmill.errors import InvalidRequest
 from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
+from marketmill.operators.aggregates import side_by_side
 from marketmill.operators.frames import union_all
-from marketmill.operators.joins import dates_of_keys, side_by_side, splittable_join
+from marketmill.operators.joins import dates_of_keys, splittable_join
 from marketmill.plans.sales import REPORT_LIMIT
 
 GROUP = ("order_date", "category", "buyer_province", "payment_method")
@@ -95,7 +96,7 @@ def daily_summary(
         )
     )
     buyers = orders.groupBy(*GROUP).agg(m.distinct_buyers().alias("unique_buyers"))
-    return side_by_side(totals, buyers, GROUP).select(schemas.DAILY_SUMMARY.names)
+    return side_by_side(GROUP, totals, buyers).select(schemas.DAILY_SUMMARY.names)
 
 
 def replaced_parcels(parcels: DataFrame, new_parcels: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ FROM (
         upper(trim(nullif(dest_province, ''), ' ')) AS dest_province,
         if(regexp_full_match(trim(weight_kg, ' '), ${decimal_form}), try_cast(weight_kg AS DECIMAL(6, 2)), NULL)
             AS weight_kg,
-        if(regexp_full_match(trim(shipping_cost, ' '), ${decimal_form}), try_cast(shipping_cost AS DECIMAL(10, 2)), NULL)
-            AS shipping_cost,
+        if(
+            regexp_full_match(trim(shipping_cost, ' '), ${decimal_form}),
+            try_cast(shipping_cost AS DECIMAL(10, 2)), NULL
+        ) AS shipping_cost,
         if(regexp_full_match(pickup_date, ${date_form}), try_cast(pickup_date AS DATE), NULL) AS pickup_date,
         if(regexp_full_match(estimated_arrival, ${date_form}), try_cast(estimated_arrival AS DATE), NULL)
             AS estimated_arrival,

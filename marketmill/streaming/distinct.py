@@ -102,7 +102,7 @@ class DeduplicatedMetrics(AdditiveLiveTable):
         """The copies that stood for these events until now: the first counted, or one that overtook it."""
         noted = overtaking.select("event_key", "standing", F.lit(batch_id).cast(BIGINT).alias("batch_id"))
         history = PartitionedTable(self.spark, f"{self.path}/_overtaking", noted.schema, "batch_id")
-        history.overwrite_partitions(noted)
+        history.overwrite_partitions(noted, [batch_id])
         earlier = history.read().where(F.col("batch_id") < batch_id).join(overtaking, "event_key", "left_semi")
         candidates = earlier.drop("batch_id").union(overtaking.select("event_key", "first_counted"))
         return candidates.groupBy("event_key").agg(F.min("standing").alias("standing"))

@@ -23,19 +23,16 @@ def record_stream(spark: SparkSession, path: str, batch_bytes: int | None = DEFA
 
 
 def replay_in_arrival_order(records: DataFrame, job: StreamJob, batches: int = 3) -> None:
-    """Feed retained records to a new job in about equal batches of rising ``arrived_at``.
+    """Feed retained records to a new job, in batches that cover equal spans of ``arrived_at``.
 
     A folder's files come in no particular order, which matters to jobs that expire or close hours.
     """
-    spark, arrival = records.sparkSession, F.unix_micros("arrived_at")
-    shares = [place / batches for place in range(1, batches + 1)]
-    cuts = (records.agg(F.percentile_approx(arrival, shares)).first()[0] or [])[:-1]
-    inbox = new_folder(spark, "replay")
-    for after, until in pairwise([None, *sorted(set(cuts)), None]):
-        batch = records
-        if after is not None:
-            batch = batch.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            batch = batch.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))
-        batch.write.mode("append").parquet(inbox)
+    arrived_at = F.col("arrived_at")
+    first, last = records.agg(F.unix_micros(F.min(arrived_at)), F.unix_micros(F.max(arrived_at))).first()
+    if first is None:
+        return
+    cuts = sorted({first + (last + 1 - first) * place // batches for place in range(batches + 1)})
+    inbox = new_folder(records.sparkSession, "replay")
+    for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
+        records.where((arrived_at >= start) & (arrived_at < end)).write.mode("append").parquet(inbox)
         job.catch_up(record_stream(job.stream_session, inbox, batch_bytes=None))

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.shuffle.compress": "false",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -29,7 +29,7 @@ _TIMES = (*map(hours_on, (0, 0, 0.001, -30)), datetime(2024, 3, 10, 2, 30), date
 _AMOUNTS = ("10", "10", "20", "0.01", "33.33", "0", "-10", "1234567.89")
 _STAGES = (*schemas.FUNNEL_STAGES * 4, "purchase", " CHECKOUT", "", None)
 
-_NUMBER_TEXTS = (" 7 ", "+3", "1.005", "0.004", "4.995", "5.005", ".5", "2.", "1e2", "1E-2", "1e30", "1,5", "NaN", "3\t")
+_NUMERALS = (" 7 ", "+3", "1.005", "0.004", "4.995", "5.005", ".5", "2.", "1e2", "1E-2", "1e30", "1,5", "NaN", "3\t")
 _DATE_TEXTS = ("2024-02-30", "2024-6-1", " 2024-06-15", "2024-06-15T00:00:00", "15/06/2024", "2024")
 _TIME_TEXTS = (
     "2024-06-15",
@@ -124,7 +124,7 @@ def _uploaded(chance: random.Random, pools: Pools, count: int) -> list[dict]:
             return chance.choice(_TIME_TEXTS)
         if chance.random() < 0.9:
             return value
-        return chance.choice((None, "", "  ", f" {value} ", f"{value}\t", "YES", *_NUMBER_TEXTS, *_DATE_TEXTS))
+        return chance.choice((None, "", "  ", f" {value} ", f"{value}\t", "YES", *_NUMERALS, *_DATE_TEXTS))
 
     rows = [{name: written(name, value) for name, value in row.items()} for row in _draw(chance, pools, count)]
     return _with_repeats(chance, rows)

@@ -8,7 +8,16 @@ import pytest
 from marketmill import cli, schemas
 from marketmill.sources.catalog import NAMESPACES
 from tests.support.compare import by_key
-from tests.support.rows import event, order, record, request, write_batch_upload, write_csv_file, write_parquet_file
+from tests.support.rows import (
+    TODAY,
+    event,
+    order,
+    record,
+    request,
+    write_batch_upload,
+    write_csv_file,
+    write_parquet_file,
+)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -78,6 +87,11 @@ def test_feature_jobs_run_on_their_own(spark, root, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("scores", "segments")] == [2, 5]
 
 
+def test_a_cleaned_upload_is_merged_into_the_history(spark, root, tmp_path):
+    run("merge-upload", root / "processed", tmp_path)
+    assert by_key(spark.read.parquet(f"{tmp_path}/daily_summary"), "order_date", "gmv") == {TODAY: 160, None: 60}
+
+
 def test_files_with_their_own_headers_are_cleaned_and_quarantined(spark, tmp_path):
     write_csv_file(tmp_path / "in/1.csv", schemas.TRANSACTIONS.names, [order("a"), order("bad", status="LOST")])
     write_csv_file(tmp_path / "in/late/2.csv", ["status", "total_amount", "transaction_id"], [order("b")])

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from marketmill.functions.sketches import estimated_distinct
-from marketmill.queries import buyers, expand_sql, live, sales, sql_definition, summary
+from marketmill.queries import buyers, live, sales, sql_definition, summary
 from marketmill.schemas import BUYER_SEGMENTS
 from tests.support.compare import rows_of, sql_rows
 
@@ -49,8 +49,7 @@ def test_a_large_estimate_is_close_and_ignores_repeats_and_partitioning(spark):
 
 
 def test_estimated_segments_follow_the_score_and_are_nearly_equal_in_size(spark, data_dir):
-    sql = expand_sql("SELECT user_id, recency_days, frequency, monetary, round(rfm_score, 9) FROM (${buyer_rfm_zscores})")
-    scores = {row[:4]: row[4] for row in sql_rows(data_dir, sql)}
+    scores = {row[:4]: round(row[-1], 9) for row in sql_rows(data_dir, sql_definition("buyer_rfm_zscores"))}
     rows = rows_of(buyers.user_segments_approx(spark, data_dir))
     assert sorted(row[:4] for row in rows) == sorted(scores)
     assert all(label == BUYER_SEGMENTS[cluster] for *_, cluster, label in rows)

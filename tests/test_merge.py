@@ -1,15 +1,18 @@
 """Updating stored tables, also when a job dies midway."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketmill import schemas
 from marketmill.jobs import merge
+from marketmill.jobs.incremental import History
 from marketmill.jobs.summary import refresh_touched_dates, summary_by_date
 from marketmill.plans import cleaning
 from marketmill.plans.summary import daily_summary
 from marketmill.sources.updatable import PartitionedTable, Snapshot
-from tests.support.compare import by_key, rows_of
+from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.rows import TODAY, data_files, days_ago, frame, hours_on, order, parcel, seller
 
 KEY = "transaction_id"
@@ -121,3 +124,20 @@ def test_an_incremental_refresh_by_an_empty_upload_changes_nothing(spark, tmp_pa
     before = data_files(tmp_path)
     assert refresh_touched_dates(table, orders, parcels, _orders(spark), parcels) == []
     assert data_files(tmp_path) == before
+
+
+def test_an_upload_applied_again_after_a_failure_leaves_summary_and_orders_in_step(spark, tmp_path, monkeypatch):
+    history, sellers = History(spark, str(tmp_path)), frame(spark, schemas.SELLERS, [seller()])
+    parcels = frame(spark, schemas.SHIPMENTS, [parcel("h1"), parcel("h2", shipping_cost=None, pickup_date=None)])
+    history.apply(_orders(spark, order("t1", order_date=days_ago(1)), order("t2")), parcels, sellers)
+
+    corrections = _orders(spark, order("t1", order_date=days_ago(2)))
+    rerouted = frame(spark, schemas.SHIPMENTS, [parcel("h1", transaction_id="t2")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(history.parcels, "rewrite", Mock(side_effect=OSError("disk full")))
+        history.apply(corrections, rerouted, sellers)
+    history.apply(corrections, rerouted, sellers)
+
+    stored = history.daily_summary.read()
+    assert by_key(stored, "order_date", "total_shipping_cost") == {days_ago(2): None, TODAY: 2}
+    assert_same_rows(rows_of(stored), rows_of(daily_summary(history.orders.read(), history.parcels.read())))

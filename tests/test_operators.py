@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmill.errors import InvalidRequest
+from marketmill.operators.aggregates import Distinct, aggregate, crowded_values
 from marketmill.operators.cube import exact_cube
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import on_dates
@@ -59,6 +60,18 @@ def test_exact_cube_equals_a_plain_cube(table, dimensions):
     assert_same_rows(rows_of(found), rows_of(expected.select(found.columns)))
 
 
+def test_separate_distinct_counts_equal_one_aggregate(table):
+    found = aggregate(table.repartition(4), ["day"], keys=Distinct("key"), top=F.max("size"), labels=Distinct("label"))
+    expected = table.groupBy("day").agg(F.count_distinct("key"), F.max("size"), F.count_distinct("label"))
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def test_crowded_values_are_found_among_many_rare_ones(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
+    assert sorted(crowded_values(rows, "key", share=0.01)) == [-2, -1]
+    assert crowded_values(rows.limit(0), "key", share=0.01) == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splittable_join_equals_a_plain_join(table, how):
     lookup = table.where(F.isnull("key") | (F.col("key") < "f")).groupBy("key").count()

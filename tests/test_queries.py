@@ -2,9 +2,12 @@
 
 import pytest
 
+from marketmill import schemas
+from marketmill.errors import NotEnoughData
 from marketmill.queries import sql_definition
 from marketmill.queries.listing import all_queries
 from tests.support.compare import assert_matches_sql
+from tests.support.rows import write_parquet_file
 
 # Their errors are bounded in test_estimates.py and test_models.py. Any other query needs a definition.
 WITHOUT_SQL = {
@@ -18,6 +21,29 @@ WITHOUT_SQL = {
     "buyer_repurchase_model",
 }
 
+# These rest on the buyer segments, which take at least four buyers.
+NEED_BUYERS = {
+    "user_segments",
+    "user_segments_approx",
+    "user_segment_summary",
+    "user_segment_migration",
+    "user_recommendations",
+    "rfm_kmeans",
+    "segment_gmv_matrix",
+    "funnel_by_user_segment",
+    "feature_tables_reload",
+    "feature_table_truncate_reload",
+    "dashboard_snapshot",
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in schemas.TABLES.items():
+        write_parquet_file(folder / f"{name}.parquet", schema, [])
+    return str(folder)
+
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
 def test_query_equals_its_sql_and_stays_distributed(spark, event_log, name, data_dir):
@@ -25,3 +51,15 @@ def test_query_equals_its_sql_and_stays_distributed(spark, event_log, name, data
         assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, sql_definition(name))
     assert activity.operators
     assert not activity.unscalable_operators()
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_over_empty_tables(spark, empty_dir, name):
+    query = all_queries()[name]
+    if name in NEED_BUYERS:
+        with pytest.raises(NotEnoughData):
+            query(spark, empty_dir)
+    elif name in WITHOUT_SQL:
+        assert query(spark, empty_dir).count() == 0
+    else:
+        assert_matches_sql(query(spark, empty_dir), empty_dir, sql_definition(name))
