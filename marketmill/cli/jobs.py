@@ -15,7 +15,7 @@ from marketmill.plans.uploads import read_records
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.csv import read_landing_area, read_upload, stream_uploads
 from marketmill.sources.parquet import read_checked
-from marketmill.streaming.archive import DeadLetters, EventArchive
+from marketmill.streaming.archive import EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
 from marketmill.streaming.expiry import ExpiringCounters
@@ -31,7 +31,6 @@ STREAM_JOBS = {
     "active-users": ActiveUsers,
     "funnel": SessionFunnel,
     "archive": EventArchive,
-    "dead-letters": DeadLetters,
 }
 
 _DATASET = argument("dataset", "what the files hold", choices=DATASETS)
@@ -52,7 +51,13 @@ _EVERY = argument("--every", "keep running at an interval such as '1 minute'; ot
     argument("--rejects", "folder for the invalid rows"),
 )
 def clean(
-    spark: SparkSession, dataset: str, source: str, output: str, multi_line: bool, own_headers: bool, rejects: str
+    spark: SparkSession,
+    dataset: str,
+    source: str,
+    output: str,
+    multi_line: bool,
+    own_headers: bool,
+    rejects: str | None,
 ) -> None:
     """Type, validate and deduplicate an upload into day folders."""
     if own_headers:
@@ -113,8 +118,7 @@ def merge_upload(spark: SparkSession, cleaned: str, history: str) -> None:
 )
 def stream(spark: SparkSession, job: str, records: str, table: str, every: str | None) -> None:
     """Keep a table up to date from the live event stream."""
-    chosen = STREAM_JOBS[job](spark, table)
-    chosen.start(record_stream(chosen.stream_session, records), every).awaitTermination()
+    STREAM_JOBS[job](spark, table).start(record_stream(spark, records), every).awaitTermination()
 
 
 @command(_DATASET, _CSV_FILES, _TABLE, _MULTI_LINE, _EVERY)

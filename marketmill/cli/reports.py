@@ -21,6 +21,7 @@ from marketmill.queries.listing import all_queries
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.csv import write_csv
 from marketmill.sources.parquet import read_checked
+from marketmill.streaming.archive import EventArchive
 
 
 def report(*arguments: Argument) -> Callable[[Callable[..., DataFrame]], Command]:
@@ -127,6 +128,12 @@ def counters(spark: SparkSession, table: str, day: date, hour: int | None) -> Da
     return live.look_up(read_checked(spark, table, schemas.LIVE_COUNTERS), day, hour)
 
 
+@report(argument("table", "folder kept by the archive stream"))
+def dead_letters(spark: SparkSession, table: str) -> DataFrame:
+    """The stream records that could not be read, and why."""
+    return EventArchive(spark, table).dead_letters()
+
+
 @report(
     _WAREHOUSE,
     argument("--limit", f"length, up to {runs.MAX_RUNS_LISTED}", type=int, default=runs.DEFAULT_RUNS_LISTED),
@@ -167,4 +174,16 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return all_queries()[name](spark, data_dir)
 
 
-COMMANDS = (sales, seller_sales, recommend, segment_sizes, funnel, counters, recent_runs, run_status, sql, query)
+COMMANDS = (
+    sales,
+    seller_sales,
+    recommend,
+    segment_sizes,
+    funnel,
+    counters,
+    dead_letters,
+    recent_runs,
+    run_status,
+    sql,
+    query,
+)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketmill import schemas
 from marketmill.functions.measures import or_zero
@@ -16,7 +15,6 @@ from marketmill.sources.csv import read_upload
 
 log = logging.getLogger(__name__)
 
-AUDIT_COLUMNS = schemas.schema_of(etl_timestamp=schemas.INSTANT, data_source=schemas.TEXT)
 DATA_SOURCE = "batch_upload"
 
 
@@ -68,7 +66,7 @@ def write_cleaned(raw: DataFrame, rules: CleaningRules, output_path: str) -> Cle
 
 def read_cleaned(spark: SparkSession, rules: CleaningRules, path: str) -> DataFrame:
     """A cleaned data set with its audit columns."""
-    schema = T.StructType([*rules.schema, *AUDIT_COLUMNS])
+    schema = schemas.extended(rules.schema, etl_timestamp=schemas.INSTANT, data_source=schemas.TEXT)
     return parquet.read_parquet(spark, path, schema).select(schema.names)
 
 

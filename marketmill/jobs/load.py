@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmill import schemas
 from marketmill.jobs import tables
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.conform import TableDefinition, split_by_rules
@@ -65,7 +66,7 @@ def refill(warehouse: Warehouse, table: TableDefinition, rows: DataFrame) -> Non
 
 def refused_rows(warehouse: Warehouse, table: TableDefinition) -> DataFrame:
     """The rows that the table's last load refused, with their ``reasons``."""
-    schema = T.StructType([*table.schema, T.StructField("reasons", T.ArrayType(T.StringType()))])
+    schema = schemas.extended(table.schema, reasons=T.ArrayType(schemas.TEXT))
     return read_parquet(warehouse.spark, _refused_path(warehouse, table), schema)
 
 

@@ -64,7 +64,7 @@ def upsert_snapshot(snapshot: Snapshot, incoming: DataFrame, key: str) -> DataFr
 
 def stored_by_load(spark: SparkSession, schema: T.StructType, path: str) -> PartitionedTable:
     """An append-only table with one folder per ``load_no``."""
-    return PartitionedTable(spark, path, T.StructType([*schema, T.StructField("load_no", schemas.INT)]), "load_no")
+    return PartitionedTable(spark, path, schemas.extended(schema, load_no=schemas.INT), "load_no")
 
 
 def append_load(table: PartitionedTable, rows: DataFrame, load_no: int) -> None:

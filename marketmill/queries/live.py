@@ -3,14 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.plans import live
 from marketmill.queries.inputs import retained_events
 from marketmill.queries.periods import DAY
 from marketmill.sources.parquet import read_parquet, read_table, table_path, write_parquet
 from marketmill.sources.scratch import new_folder
-from marketmill.streaming.archive import DeadLetters, EventArchive
+from marketmill.streaming.archive import EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
 from marketmill.streaming.expiry import ExpiringCounters
@@ -18,12 +17,12 @@ from marketmill.streaming.job import StreamJob
 from marketmill.streaming.records import record_stream, replay_in_arrival_order
 
 
-def _started(job: StreamJob, data_dir: str) -> StreamingQuery:
-    return job.start(record_stream(job.stream_session, table_path(data_dir, "stream_records")))
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_stream(spark, table_path(data_dir, "stream_records"))
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    _started(job, data_dir).awaitTermination()
+    job.catch_up(_stream(job.spark, data_dir))
     return job.read()
 
 
@@ -76,11 +75,9 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are diverted as unreadable while the others go on to the archive."""
-    letters = DeadLetters(spark, new_folder(spark, "dead-letters"))
     archive = EventArchive(spark, new_folder(spark, "events"))
-    for query in [_started(job, data_dir) for job in (letters, archive)]:
-        query.awaitTermination()
-    return letters.read()
+    archive.catch_up(_stream(spark, data_dir))
+    return archive.dead_letters()
 
 
 def hourly_metrics_replay(spark: SparkSession, data_dir: str) -> DataFrame:

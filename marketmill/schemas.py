@@ -31,6 +31,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """The schema with further columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 def as_text(schema: T.StructType) -> T.StructType:
     """The same columns as they arrive in a CSV upload: all text."""
     return schema_of(**dict.fromkeys(schema.names, TEXT))
@@ -103,8 +108,6 @@ TYPED_EVENTS = schema_of(
 
 STREAM_RECORDS = schema_of(sequence_no=BIGINT, shard=TEXT, arrived_at=INSTANT, payload=TEXT)
 
-DEAD_LETTERS = T.StructType([*STREAM_RECORDS, *schema_of(reason=TEXT)])
-
 STREAM_EVENTS = schema_of(
     sequence_no=BIGINT,
     shard=TEXT,

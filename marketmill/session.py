@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,7 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # By default Hadoop writes a checksum file beside each local file and starts processes to rename one.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpointFileManagerClass": (
@@ -41,12 +43,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("marketmill").config(map=chosen).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster that differs in these settings. The given session keeps its own."""
-    if all(spark.conf.get(key) == value for key, value in settings.items()):
-        return spark
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -98,6 +98,5 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType, first: date,
 
     A filter on the date column would not prune these folders, so the range is put on the folders.
     """
-    folders = [T.StructField(folder, schemas.INT) for folder in DAY_FOLDERS]
-    stored = read_parquet(spark, path, T.StructType([*schema, *folders]))
+    stored = read_parquet(spark, path, schemas.extended(schema, **dict.fromkeys(DAY_FOLDERS, schemas.INT)))
     return stored.where(folder_date().between(first, last)).select(schema.names)

@@ -1,4 +1,4 @@
-"""Append-only outputs of the stream. Spark's file sink commits each batch exactly once."""
+"""The append-only record of the stream: typed events by date, and dead letters."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,27 +6,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marketmill import schemas
 from marketmill.sources.parquet import read_parquet
-from marketmill.streaming.events import decode_events, unreadable_records
+from marketmill.streaming.events import decode_records
 from marketmill.streaming.job import StreamJob
 
+_EVENT, _DEAD_LETTER = "event", "dead_letter"
+_STORED = schemas.extended(schemas.STREAM_EVENTS, payload=schemas.TEXT, reason=schemas.TEXT, kind=schemas.TEXT)
+
 
 class EventArchive(StreamJob):
-    """Every readable record as a typed event, in folders by ``event_date``."""
+    """Readable records go to ``kind=event`` in folders by ``event_date``, the others to ``kind=dead_letter``.
+
+    One query writes both, so a record is decoded once and Spark's file sink commits it to exactly one of them.
+    """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return decode_events(stream).writeStream.format("parquet").partitionBy("event_date").option("path", self.path)
+        kind = F.when(F.isnull("reason"), _EVENT).otherwise(_DEAD_LETTER)
+        writer = decode_records(stream).withColumn("kind", kind).writeStream
+        return writer.format("parquet").partitionBy("kind", "event_date").option("path", self.path)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, schemas.STREAM_EVENTS).select(schemas.STREAM_EVENTS.names)
-
+        return self._stored(_EVENT).select(schemas.STREAM_EVENTS.names)
 
-class DeadLetters(StreamJob):
-    """Every record that the other jobs skip as unreadable, unchanged and with the reason."""
+    def dead_letters(self) -> DataFrame:
+        """Each unreadable record once and unchanged, with the ``reason`` and the number of its ``deliveries``."""
+        letters = self._stored(_DEAD_LETTER).groupBy(*schemas.STREAM_RECORDS.names, "reason")
+        return letters.agg(F.count("*").alias("deliveries"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return unreadable_records(stream).writeStream.format("parquet").option("path", self.path)
-
-    def read(self) -> DataFrame:
-        """Each rejected record once, with the number of its ``deliveries``."""
-        letters = read_parquet(self.spark, self.path, schemas.DEAD_LETTERS)
-        return letters.groupBy(letters.columns).agg(F.count("*").alias("deliveries"))
+    def _stored(self, kind: str) -> DataFrame:
+        return read_parquet(self.spark, self.path, _STORED).where(F.col("kind") == kind)

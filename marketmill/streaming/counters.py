@@ -20,17 +20,12 @@ from marketmill.streaming.live_table import LiveTable
 # No time zone's clock is further ahead of UTC.
 _GREATEST_OFFSET = timedelta(hours=14)
 
-# The state is a few rows per hour at any volume, and every partition of it writes a file in every batch.
-# Decoding and partial sums come before the shuffle and keep the parallelism of the input.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 class HourlyCounters(LiveTable):
     """The live counters by ``pk`` and ``sk``. Every readable record counts, however late; none expires."""
 
     schema = schemas.LIVE_COUNTERS
     keys = ("metric_date", "pk", "sk")
-    settings = _SMALL_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         return live.hourly_counters(events)
@@ -41,7 +36,6 @@ class ActiveUsers(LiveTable):
 
     schema = schema_of(metric_date=DATE, metric_hour=INT, event_count=BIGINT, active_users=BIGINT)
     keys = ("metric_date", "metric_hour")
-    settings = _SMALL_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         return events.groupBy(*live.hour_keys()).agg(
@@ -61,7 +55,6 @@ class WatermarkedMetrics(LiveTable):
         metric_date=DATE, metric_hour=INT, open_hour=INSTANT, gmv=MONEY_TOTAL, order_count=BIGINT, event_count=BIGINT
     )
     keys = ("metric_date", "metric_hour", "open_hour")
-    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta = timedelta(hours=48)):
         super().__init__(spark, path)

@@ -31,7 +31,7 @@ class SessionFunnel(AdditiveLiveTable):
 
     schema = schema_of(event_date=DATE, platform=TEXT, **dict.fromkeys(funnels.STAGE_COLUMNS.values(), BIGINT))
     keys = ("event_date", "platform")
-    settings = _LARGE_STATE
+    state_settings = _LARGE_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         # Events that count for no stage share one key, which only makes their day and platform appear.
@@ -62,7 +62,7 @@ class DeduplicatedMetrics(AdditiveLiveTable):
 
     schema = schema_of(metric_date=DATE, metric_hour=INT, gmv=MONEY_TOTAL, order_count=BIGINT, event_count=BIGINT)
     keys = ("metric_date", "metric_hour")
-    settings = _LARGE_STATE
+    state_settings = _LARGE_STATE
 
     def changes(self, events: DataFrame) -> DataFrame:
         event_key = F.coalesce(

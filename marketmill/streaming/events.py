@@ -61,12 +61,20 @@ def _judged(records: DataFrame) -> DataFrame:
     return computed_once(typed, reason=reason)
 
 
-def unreadable_records(records: DataFrame) -> DataFrame:
-    """The records that hold no event, unchanged, with the first ``reason`` that applies.
+def _event_columns() -> dict[str, Column]:
+    """The event of a judged record that is readable."""
 
-    That is ``encoding``, ``json``, ``amount`` or ``timestamp``.
-    """
-    return _judged(records).where(F.isnotnull("reason")).select(*schemas.STREAM_RECORDS.names, "reason")
+    def fields(*names: str) -> dict[str, Column]:
+        return {name: F.coalesce(f"fields.{name}", F.lit(DEFAULTS.get(name))) for name in names}
+
+    timestamp, arrived_at = F.col("fields.event_timestamp"), F.col("arrived_at")
+    return {
+        **fields("event_id", "user_id", "event_type", "platform", "session_id", "product_id"),
+        "event_time": F.coalesce("event_time", arrived_at),
+        "event_date": F.coalesce(parsing.written_date(timestamp), utc_date(arrived_at)),
+        "event_hour": F.coalesce(parsing.written_hour(timestamp), utc_hour(arrived_at)),
+        "amount": F.coalesce("amount", F.lit(DEFAULTS["amount"])),
+    }
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -74,23 +82,16 @@ def decode_events(records: DataFrame) -> DataFrame:
 
     ``event_time`` is the instant. ``event_date`` and ``event_hour`` are as written, on the shopper's clock.
     """
+    readable = _judged(records).where(F.isnull("reason"))
+    return readable.withColumns(_event_columns()).select(schemas.STREAM_EVENTS.names)
 
-    def field(name: str) -> Column:
-        return F.coalesce(f"fields.{name}", F.lit(DEFAULTS.get(name))).alias(name)
 
-    timestamp, arrived_at = F.col("fields.event_timestamp"), F.col("arrived_at")
-    return (
-        _judged(records)
-        .where(F.isnull("reason"))
-        .select(
-            "sequence_no",
-            "shard",
-            arrived_at,
-            *map(field, ("event_id", "user_id", "event_type")),
-            F.coalesce("event_time", arrived_at).alias("event_time"),
-            F.coalesce(parsing.written_date(timestamp), utc_date(arrived_at)).alias("event_date"),
-            F.coalesce(parsing.written_hour(timestamp), utc_hour(arrived_at)).alias("event_hour"),
-            *map(field, ("platform", "session_id", "product_id")),
-            F.coalesce("amount", F.lit(DEFAULTS["amount"])).alias("amount"),
-        )
-    )
+def decode_records(records: DataFrame) -> DataFrame:
+    """Every record with either its event, or its unchanged ``payload`` and the ``reason`` why it holds none.
+
+    That is the first that applies of ``encoding``, ``json``, ``amount`` and ``timestamp``.
+    """
+    readable = F.isnull("reason")
+    columns = {name: F.when(readable, value) for name, value in _event_columns().items()}
+    columns["payload"] = F.when(~readable, F.col("payload"))
+    return _judged(records).withColumns(columns).select(*schemas.STREAM_EVENTS.names, "payload", "reason")

@@ -2,31 +2,26 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketmill.session import with_settings
+from marketmill.session import default_settings
 
 
 class StreamJob(ABC):
     """A streaming query and the folder that it keeps up to date.
 
-    Its progress and state lie in that folder too, so a new job on the same path continues the old one.
+    Its progress and state lie in that folder too, so a new job on the same path continues the old one. The
+    query starts with the job's ``state_settings``, except where the session has its own.
     """
 
-    settings: Mapping[str, str] = {}
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    @cached_property
-    def stream_session(self) -> SparkSession:
-        """The session to read the input stream with, so that the ``settings`` for this job's state apply."""
-        return with_settings(self.spark, self.settings)
-
     @abstractmethod
     def read(self) -> DataFrame:
         """The rows stored so far."""
@@ -38,7 +33,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in new input at an interval such as ``"1 minute"``; without one, stop when none is left."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.path}/_checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        with default_settings(stream.sparkSession, self.state_settings):
+            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that is there and not processed yet."""

@@ -35,4 +35,4 @@ def replay_in_arrival_order(records: DataFrame, job: StreamJob, batches: int = 3
     inbox = new_folder(records.sparkSession, "replay")
     for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
         records.where((arrived_at >= start) & (arrived_at < end)).write.mode("append").parquet(inbox)
-        job.catch_up(record_stream(job.stream_session, inbox, batch_bytes=None))
+        job.catch_up(record_stream(job.spark, inbox, batch_bytes=None))

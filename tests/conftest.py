@@ -15,7 +15,7 @@ from tests.support.compare import data_folder
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -113,6 +113,12 @@ def test_live_counters_are_kept_and_looked_up(column, tmp_path, job):
     assert column("gmv", "counters", tmp_path / "table", "2024-06-15", "--hour", 12) == ["9"]
 
 
+def test_dead_letters_are_listed_from_the_archive(column, tmp_path):
+    write_parquet_file(tmp_path / "in/1.parquet", schemas.STREAM_RECORDS, [record(event()), record("[]")])
+    run("stream", "archive", tmp_path / "in", tmp_path / "table")
+    assert column("reason", "dead-letters", tmp_path / "table") == ["json"]
+
+
 def test_funnel_and_ready_made_queries_print_their_rows(tmp_path, capsys):
     events = write_parquet_file(tmp_path / "user_events.parquet", schemas.USER_EVENTS, [event(platform="KIOSK")])
     for words in (["funnel", events, "2024-06-15", "--platform", "KIOSK"], ["query", "session_funnel_daily", tmp_path]):

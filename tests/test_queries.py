@@ -1,12 +1,16 @@
-"""Every ready-made query with an exact result against its definition in SQL."""
+"""Every ready-made query against its definition in SQL, on lifelike, awkward and empty tables."""
+
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from marketmill import schemas
 from marketmill.errors import NotEnoughData
+from marketmill.jobs.parallel import run_together
 from marketmill.queries import sql_definition
 from marketmill.queries.listing import all_queries
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, data_folder
 from tests.support.rows import write_parquet_file
 
 # Their errors are bounded in test_estimates.py and test_models.py. Any other query needs a definition.
@@ -45,21 +49,31 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
-def test_query_equals_its_sql_and_stays_distributed(spark, event_log, name, data_dir):
-    with event_log.watch() as activity:
-        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, sql_definition(name))
-    assert activity.operators
-    assert not activity.unscalable_operators()
+def _assert_equals_sql(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, sql_definition(name))
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_over_empty_tables(spark, empty_dir, name):
-    query = all_queries()[name]
+def _assert_handles_no_rows(spark, name: str, empty_dir: str) -> None:
     if name in NEED_BUYERS:
         with pytest.raises(NotEnoughData):
-            query(spark, empty_dir)
+            all_queries()[name](spark, empty_dir)
     elif name in WITHOUT_SQL:
-        assert query(spark, empty_dir).count() == 0
+        assert all_queries()[name](spark, empty_dir).count() == 0
     else:
-        assert_matches_sql(query(spark, empty_dir), empty_dir, sql_definition(name))
+        _assert_equals_sql(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_equals_its_sql_and_stays_distributed(spark, event_log, awkward_dir, empty_dir, name):
+    checks = {empty_dir: _assert_handles_no_rows}
+    if name not in WITHOUT_SQL:
+        checks |= dict.fromkeys((data_folder("sf0.01"), awkward_dir), _assert_equals_sql)
+    with event_log.watch() as activity:
+        run_together(spark, [partial(check, spark.newSession(), name, folder) for folder, check in checks.items()])
+    assert activity.operators
+    assert not activity.unscalable_operators()
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in listed] == []

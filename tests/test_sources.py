@@ -8,7 +8,7 @@ import pytest
 
 from marketmill import schemas
 from marketmill.errors import MarketmillError, SchemaMismatch, UnreadableInput
-from marketmill.session import with_settings
+from marketmill.session import default_settings
 from marketmill.sources import parquet
 from marketmill.sources.csv import read_landing_area, read_upload, write_csv
 from marketmill.sources.scratch import checkpointed, new_folder, shared_folder
@@ -91,9 +91,9 @@ def test_a_cluster_gets_no_temporary_folder(master):
         shared_folder(cluster)
 
 
-def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "1m"})
-    derived = with_settings(spark, {"spark.sql.shuffle.partitions": "11"})
-    assert derived.conf.get("spark.sql.shuffle.partitions") == "11"
-    assert derived.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
-    assert spark.conf.get("spark.sql.shuffle.partitions") != "11"
+def test_default_settings_yield_to_those_of_the_session(spark):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile")
+    before = list(map(spark.conf.get, keys))
+    with default_settings(spark, dict.fromkeys(keys, "11")):
+        assert list(map(spark.conf.get, keys)) == [before[0], "11"]
+    assert list(map(spark.conf.get, keys)) == before

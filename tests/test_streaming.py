@@ -13,10 +13,10 @@ from marketmill.plans import cleaning, live
 from marketmill.queries import sql_definition
 from marketmill.sources.csv import stream_uploads
 from marketmill.sources.parquet import read_table
-from marketmill.streaming.archive import DeadLetters, EventArchive
+from marketmill.streaming.archive import EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
-from marketmill.streaming.events import decode_events, unreadable_records
+from marketmill.streaming.events import decode_events, decode_records
 from marketmill.streaming.expiry import ExpiringCounters
 from marketmill.streaming.records import record_stream
 from marketmill.streaming.uploads import UploadIngest
@@ -49,7 +49,7 @@ def feed(spark, tmp_path):
             arrived = len(list(tmp_path.glob("in/*")))
             write_parquet_file(tmp_path / "in" / f"{arrived}.parquet", schemas.STREAM_RECORDS, batch)
             job = new_job(spark, f"{tmp_path}/table")
-            job.catch_up(record_stream(job.stream_session, f"{tmp_path}/in"))
+            job.catch_up(record_stream(spark, f"{tmp_path}/in"))
         return job
 
     return run
@@ -73,7 +73,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
     }
     expected = {payload: reason for reason, listed in payloads.items() for payload in listed}
     records = frame(spark, schemas.STREAM_RECORDS, (record({}, payload=payload) for payload in expected))
-    assert by_key(unreadable_records(records), "payload", "reason") == expected
+    assert by_key(decode_records(records), "payload", "reason") == expected
     assert decode_events(records).count() == 0
 
 
@@ -106,23 +106,40 @@ def test_a_crash_between_write_and_commit_changes_nothing(spark, awkward_dir, tm
     records.where(early).write.parquet(inbox)
     crashing = _crashing_after_each_write(job_class)(spark, table)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        crashing.catch_up(record_stream(crashing.stream_session, inbox))
+        crashing.catch_up(record_stream(spark, inbox))
 
     records.where(~early).write.mode("append").parquet(inbox)
     restarted = job_class(spark, table)
-    restarted.catch_up(record_stream(restarted.stream_session, inbox))
+    restarted.catch_up(record_stream(spark, inbox))
     stored = restarted.read()
     result = stored.drop("metric_date") if "pk" in stored.columns else stored
     assert_matches_sql(result, awkward_dir, sql_definition(definition))
 
 
-@pytest.mark.parametrize(("job_class", "rows"), [(EventArchive, 2), (DeadLetters, 1)])
-def test_a_restarted_archive_appends_only_what_is_new(feed, job_class, rows):
-    assert feed(job_class, [record({}, 1), record("?", 2)], [record({}, 3)]).read().count() == rows
+def test_the_archive_takes_each_record_once_across_restarts(feed, tmp_path):
+    feed(EventArchive, [record({}, 1), record("?", 2)])
+    # Without its commit marker, the first batch is delivered again.
+    (tmp_path / "table/_checkpoint/commits/0").unlink()
+    archive = feed(EventArchive, [record(_purchase(1, hours=-24), 3), record("?", 2)])
+    assert by_key(archive.read(), "sequence_no", "event_date") == {1: TODAY, 3: days_ago(1)}
+    assert rows_of(archive.dead_letters()) == [(2, "a", NOON, encoded("?"), "json", 2)]
+    assert (tmp_path / f"table/kind=event/event_date={TODAY}").is_dir()
+
+
+def test_unbounded_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, tmp_path):
+    records = write_parquet_file(tmp_path / "records.parquet", schemas.STREAM_RECORDS, [record(event())])
+    before = spark.conf.getAll
+    query = SessionFunnel(spark, f"{tmp_path}/table").start(record_stream(spark, records), "1 second")
+    try:
+        query.processAllAvailable()
+        assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize("job_class", [HourlyCounters, ExpiringCounters, DeduplicatedMetrics, EventArchive])
-def test_a_stream_of_unreadable_records_gives_an_empty_table(feed, job_class):
+def test_a_stream_of_decode_records_gives_an_empty_table(feed, job_class):
     assert feed(job_class, [record("?")]).read().count() == 0
 
 
