@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketmill import schemas
 from marketmill.cli.command import Argument, Command, argument, command
+from marketmill.errors import UnreadableInput
 from marketmill.jobs import tables
 from marketmill.jobs.attach import attach
 from marketmill.jobs.export import analyst_query
@@ -20,6 +21,7 @@ from marketmill.plans.sales import sales_by_seller
 from marketmill.queries.listing import all_queries
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.csv import write_csv
+from marketmill.sources.files import Folder
 from marketmill.sources.parquet import read_checked
 from marketmill.streaming.archive import EventArchive
 
@@ -161,6 +163,8 @@ def run_status(spark: SparkSession, warehouse: str, run_id: int, steps: bool) ->
 )
 def sql(spark: SparkSession, warehouse: str, statement: str, bind: list[tuple[str, str]]) -> DataFrame:
     """An analyst's own SQL query."""
+    if not Folder(spark, warehouse).exists():
+        raise UnreadableInput(f"no warehouse at {warehouse}")
     attach(Warehouse(spark, warehouse), processed=True)
     return analyst_query(spark, statement, dict(bind))
 

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs. Results are the same in any other session."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this encoding has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a stream that runs for months would keep the intermediate results of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Generated code is compiled once and then shared by all steps, batches and streaming queries.
@@ -20,10 +23,15 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Throughput before short pauses, and a cheap start for the chmod process that Hadoop runs for each local file.
+_LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,6 @@
 """Named tables in Spark's catalog. All are external, so dropping one never touches its files."""
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +14,16 @@ from marketmill.sources.scratch import new_folder
 NAMESPACES = ("processed", "staging", "analytics", "reporting")
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """The ``NAMESPACES`` and their tables, stored under ``root``.
 
     ``prefix`` goes before each namespace's name, so that several warehouses can share a catalog.
     """
 
-    spark: SparkSession
-    root: str
-    prefix: str = ""
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prefix = prefix
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -37,13 +36,12 @@ class Warehouse:
 
     def path(self, *parts: str) -> str:
         """A path under the warehouse's root."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        return "/".join([self.root, *parts])
 
     def create_namespaces(self) -> None:
         """Create the namespaces that are absent."""
         for namespace in NAMESPACES:
-            statement = f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION :path"
-            self.spark.sql(statement, {"path": self.path(namespace)})
+            self._declare(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{namespace}`", self.path(namespace))
 
     def create(self, table: TableDefinition) -> None:
         """Declare a table if it is absent. Files that an earlier session left in its folder are served."""
@@ -52,8 +50,8 @@ class Warehouse:
             for column in table.schema
         )
         name = self.name(table.namespace, table.name)
-        statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION :path"
-        self.spark.sql(statement, {"path": self.path(table.namespace, table.name)})
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+        self._declare(statement, self.path(table.namespace, table.name))
 
     def has(self, namespace: str, table: str) -> bool:
         """Whether the catalog knows a table or view."""
@@ -78,6 +76,7 @@ class Warehouse:
         """
         name = self.name(table.namespace, table.name)
         declared = select_declared(rows, table.schema, f"rows for {name}")
+        Folder(self.spark, self.path(table.namespace, table.name)).create()
         declared.sortWithinPartitions(table.sort_key).write.insertInto(name, overwrite=True)
 
     def register(self, table: str, path: str) -> None:
@@ -89,7 +88,7 @@ class Warehouse:
             raise UnreadableInput(f"cannot register {table}: nothing at {path}")
         name = self.name("processed", table)
         self.drop("processed", table)
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", {"path": path})
+        self._declare(f"CREATE TABLE {name} USING parquet", path)
         if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
             self.spark.catalog.recoverPartitions(name)
 
@@ -98,3 +97,7 @@ class Warehouse:
         served = self.spark.table(self.name("processed", table))
         counts = served.groupBy(folder_date().alias("partition_date")).agg(F.count("*").alias("row_count"))
         return counts.select(F.lit(table).alias("table_name"), "*")
+
+    def _declare(self, statement: str, path: str) -> None:
+        # The catalog would resolve a relative path against its own folder, not the one that files are written from.
+        self.spark.sql(f"{statement} LOCATION :path", {"path": Folder(self.spark, path).qualified_path()})

@@ -39,6 +39,11 @@ class Folder:
         """Whether the named entry exists or, without a name, the folder itself."""
         return self._system.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder if it is absent."""
+        if not self.exists():
+            self._system.mkdirs(self._entry())
+
     def read_text(self, name: str) -> str:
         """The text of a small file, empty if there is no such file."""
         if not self.exists(name):

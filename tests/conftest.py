@@ -14,18 +14,18 @@ from tests.support.compare import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, on which no result may depend."""
+    scratch = tmp_path_factory.getbasetemp()
+    (scratch / "event-log").mkdir(exist_ok=True)
     session = build_session(
         local_cores=8,
         settings={
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.shuffle.compress": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("event-log")),
+            "spark.eventLog.dir": str(scratch / "event-log"),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.excludedPatterns": ",".join(EventLog.UNUSED_EVENTS),

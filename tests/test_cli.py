@@ -1,6 +1,7 @@
 """The command line, from CSV uploads to served reports."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -33,8 +34,8 @@ def run(*words) -> None:
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
-    """A warehouse after one batch run."""
-    folder = tmp_path_factory.mktemp("cli")
+    """A warehouse after one batch run, under a relative path with a space in it."""
+    folder = Path(os.path.relpath(tmp_path_factory.mktemp("cli")), "shop data")
     requests = write_parquet_file(folder / "requests", schemas.INGEST_REQUESTS, [request(bucket_name="lake-1")])
     uploads = write_batch_upload(folder / "uploads")
     run("run-batch", requests, uploads, folder / "warehouse", "--run-id", 4, "--bucket-prefix", "lake-")
@@ -130,6 +131,6 @@ def test_a_failure_is_a_message_and_an_exit_status(tmp_path, capsys):
     requests = write_parquet_file(tmp_path / "requests", schemas.INGEST_REQUESTS, [request(object_key="")])
     assert cli.main(["run-batch", requests, "uploads", f"{tmp_path}/warehouse", "--run-id", "1"]) == 1
     assert "no valid request" in capsys.readouterr().err
-    for command in ("sales", "recent-runs"):
-        assert cli.main([command, f"{tmp_path}/warehouse"]) == 1
+    for command, *rest in (["sales"], ["recent-runs"], ["sql", "SELECT 1"]):
+        assert cli.main([command, f"{tmp_path}/warehouse", *rest]) == 1
         assert f"{tmp_path}/warehouse" in capsys.readouterr().err
