@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.jobs.parallel import run_together
-from marketmill.operators.aggregates import crowded_values
+from marketmill.operators.skew import crowded_keys, shuffle_tasks
 from marketmill.plans.fulfilment import order_fulfilment
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import spread_over_folders
@@ -21,9 +21,9 @@ ORDERS, SHIPMENTS = "transactions_by_order", "shipments_by_order"
 
 def store_bucketed(warehouse: Warehouse, orders: DataFrame, shipments: DataFrame, buckets: int | None = None) -> None:
     """Replace both tables, with as many buckets as the session has shuffle partitions unless told otherwise."""
-    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_tasks(orders)
     # An id is crowded if it would fill a bucket on its own. Both routes give the same result for any id.
-    crowded_ids = crowded_values(orders.select(KEY).union(shipments.select(KEY)), KEY, 1 / max(buckets, 10))
+    crowded_ids = [key for rows in (orders, shipments) for key in crowded_keys(rows, KEY, 1 / max(buckets, 10))]
     crowded = F.when(F.col(KEY).isin(crowded_ids), 1).otherwise(0)
 
     def store(rows: DataFrame, table: str, sort_key: str) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 from marketmill import schemas
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import distinct_dates
-from marketmill.operators.joins import dates_of_keys, splittable_join
+from marketmill.operators.joins import dates_of_keys
+from marketmill.operators.skew import crowded_keys, salted_join
 from marketmill.plans.cleaning import CleaningRules
 from marketmill.sources.scratch import checkpointed
 from marketmill.sources.updatable import PartitionedTable, Snapshot
@@ -33,9 +34,11 @@ def upsert(table: PartitionedTable, incoming: DataFrame, key: str, latest: str |
     dates = distinct_dates(matches.select(day).union(incoming.select(day)), day)
     if dates:
         stored, winners = table.read(dates), incoming
+        crowded = crowded_keys(stored, key)
         if latest:
-            winners = keep_latest(incoming.unionByName(splittable_join(stored, known, key, "left_semi")), key, latest)
-        table.rewrite(splittable_join(stored, known, key, "left_anti").unionByName(winners), dates)
+            rivals = salted_join(stored, known, key, "left_semi", crowded)
+            winners = keep_latest(incoming.unionByName(rivals), key, latest)
+        table.rewrite(salted_join(stored, known, key, "left_anti", crowded).unionByName(winners), dates)
     replaced = known.withColumn("merge_action", F.lit("replaced"))
     return incoming.select(key).join(replaced, key, "left").fillna({"merge_action": "inserted"})
 

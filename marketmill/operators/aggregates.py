@@ -1,4 +1,4 @@
-"""Aggregates with several exact distinct counts, and the search for crowded values."""
+"""Aggregates with several exact distinct counts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,9 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How often a value with the sought share is expected in the sample that finds it.
-_EXPECTED_SIGHTINGS = 200
-
 
 @dataclass(frozen=True)
 class Distinct:
@@ -40,14 +37,3 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **figures: Column | Disti
     if others := [figure.alias(name) for name, figure in figures.items() if name not in counted]:
         parts.append(groups.agg(*others))
     return side_by_side(keys, *parts).select(*keys, *figures)
-
-
-def crowded_values(rows: DataFrame, column: str, share: float) -> list:
-    """The values that fill about ``share`` of the rows or more, so that they can be routed apart.
-
-    A sample finds them without a shuffle of the table. The list holds at most about ``2 / share`` values.
-    """
-    total = rows.count()
-    fraction = min(_EXPECTED_SIGHTINGS / max(share * total, 1), 1.0)
-    sightings = rows.select(column).sample(fraction, seed=0).dropna().groupBy(column).count()
-    return [row[0] for row in sightings.where(F.col("count") > share * total * fraction / 2).collect()]

@@ -1,22 +1,11 @@
-"""Equi-joins for hot keys and for null keys."""
+"""Joins of aggregates with null groups, and of stored rows with the keys of an upload."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def splittable_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many facts to one lookup row per key, such that a hot key is spread over many tasks.
-
-    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle and
-    the next operator does not reuse the join's partitioning. A lookup that was just aggregated by the key,
-    or a grouping by it afterwards, silently rules the split out. Joining on the key and its hash gives the
-    join shuffles of its own. Spark still broadcasts a lookup that it finds small enough.
-    """
-    route = F.xxhash64(key)
-    joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", key], how)
-    return joined.drop("_route")
+from marketmill.operators.skew import salted_join
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,5 +27,5 @@ def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataF
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """All incoming rows, plus the stored rows of every other key."""
-    kept = splittable_join(stored, incoming.select(key), key, "left_anti")
+    kept = salted_join(stored, incoming.select(key), key, "left_anti")
     return kept.select(stored.columns).unionByName(incoming.select(stored.columns))

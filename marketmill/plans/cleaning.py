@@ -13,7 +13,7 @@ from marketmill import schemas
 from marketmill.functions import parsing
 from marketmill.functions.measures import names_where, or_zero
 from marketmill.operators.dedup import keep_latest
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.skew import crowded_keys, salted_join
 
 Check = Callable[[Column], Column]
 
@@ -193,7 +193,8 @@ def key_conflicts(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     rows = typed(raw, rules).withColumn(rules.key, _key_if_valid(rules))
     # Few keys repeat, so they are found from the key alone before whole rows are compared.
     repeated = rows.groupBy(rules.key).count().where(F.col("count") > 1)
-    versions = splittable_join(rows, repeated, rules.key, "left_semi").groupBy(rules.schema.names).count()
+    crowded = [key.strip(" ") for key in crowded_keys(raw, rules.key)]
+    versions = salted_join(rows, repeated, rules.key, "left_semi", crowded).groupBy(rules.schema.names).count()
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
 from marketmill.operators.aggregates import side_by_side
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.skew import crowded_keys, salted_join
 
 ROUTE = ("courier", "origin_province", "dest_province")
 
@@ -45,9 +45,10 @@ def seller_delivery(transactions: DataFrame, shipments: DataFrame) -> DataFrame:
     """
     sold = transactions.where(m.is_completed()).groupBy("transaction_id", "seller_id")
     orders = sold.agg(F.min("order_date").alias("order_date"))
+    crowded = crowded_keys(transactions, "transaction_id")
     delivered = F.col("delivered_parcels") == F.col("parcels")
     return (
-        splittable_join(orders, _parcels_per_order(shipments), "transaction_id", "left")
+        salted_join(orders, _parcels_per_order(shipments), "transaction_id", "left", crowded)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("completed_orders"),

@@ -14,7 +14,7 @@ from marketmill.functions import measures as m
 from marketmill.functions.clock import seconds_between, utc_date
 from marketmill.functions.parsing import parse_iso_time, written_date
 from marketmill.operators.frames import union_all
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.skew import crowded_keys, salted_join
 from marketmill.schemas import ALL, FUNNEL_STAGES, PLATFORMS
 
 # The report column that counts each stage.
@@ -106,8 +106,8 @@ def user_funnel(events: DataFrame, day: date, platforms: Sequence[str] = (ALL, *
 
 def funnel_by_segment(events: DataFrame, user_segments: DataFrame) -> DataFrame:
     """The session funnel of each buyer segment, and under ``NONE`` that of everyone else."""
-    visits = _stages_seen(events, "user_id", "session_id")
-    labelled = splittable_join(visits, user_segments.select("user_id", "segment_label"), "user_id", "left")
+    visits, labels = _stages_seen(events, "user_id", "session_id"), user_segments.select("user_id", "segment_label")
+    labelled = salted_join(visits, labels, "user_id", "left", crowded_keys(events, "user_id"))
     per_user_or_session = (
         labelled.fillna({"segment_label": "NONE"})
         .groupingSets(
@@ -134,9 +134,10 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     first, *later = (timed.where(F.col("event_type") == stage) for stage in FUNNEL_STAGES)
     started = first.groupBy("session_id").agg(F.min("event_time").alias("started_at")).dropna()
     reached = [started.withColumn("reached_at", F.col("started_at"))]
+    crowded = crowded_keys(events, "session_id")
     for stage_events in later:
         reached.append(
-            splittable_join(stage_events, reached[-1], "session_id")
+            salted_join(stage_events, reached[-1], "session_id", "inner", crowded)
             .where(F.col("event_time") >= F.col("reached_at"))
             .groupBy("session_id", "started_at")
             .agg(F.min("event_time").alias("reached_at"))

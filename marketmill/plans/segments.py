@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions import measures as m
-from marketmill.operators.joins import splittable_join
 from marketmill.operators.ranking import top_per_group
+from marketmill.operators.skew import crowded_keys, salted_join
 from marketmill.schemas import ALL
 
 DEFAULT_LIST_LENGTH = 20
@@ -54,9 +54,9 @@ def revenue_matrix(transactions: DataFrame, scores: DataFrame, segments: DataFra
     sales = transactions.where(m.is_completed())
     seller_labels = scores.select("seller_id", F.col("segment_label").alias("seller_segment"))
     buyer_labels = segments.select(F.col("user_id").alias("buyer_id"), F.col("segment_label").alias("user_segment"))
-    with_seller = splittable_join(sales, seller_labels, "seller_id", "left")
+    with_seller = salted_join(sales, seller_labels, "seller_id", "left")
     return (
-        splittable_join(with_seller, buyer_labels, "buyer_id", "left")
+        salted_join(with_seller, buyer_labels, "buyer_id", "left", crowded_keys(sales, "buyer_id"))
         .fillna("UNKNOWN", ["seller_segment", "user_segment"])
         .groupBy("seller_segment", "user_segment")
         .agg(m.distinct_orders().alias("order_count"), m.distinct_buyers().alias("unique_buyers"), m.gmv().alias("gmv"))

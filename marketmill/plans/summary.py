@@ -11,7 +11,8 @@ from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
 from marketmill.operators.aggregates import side_by_side
 from marketmill.operators.frames import union_all
-from marketmill.operators.joins import dates_of_keys, splittable_join
+from marketmill.operators.joins import dates_of_keys
+from marketmill.operators.skew import salted_join
 from marketmill.plans.sales import REPORT_LIMIT
 
 GROUP = ("order_date", "category", "buyer_province", "payment_method")
@@ -101,7 +102,7 @@ def daily_summary(
 
 def replaced_parcels(parcels: DataFrame, new_parcels: DataFrame) -> DataFrame:
     """What the summary has counted of the stored parcels that an upload replaces."""
-    replaced = splittable_join(parcels, new_parcels.select("shipment_id"), "shipment_id", "left_semi")
+    replaced = salted_join(parcels, new_parcels.select("shipment_id"), "shipment_id", "left_semi")
     return replaced.select(*_PARCEL_COLUMNS)
 
 

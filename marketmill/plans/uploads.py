@@ -16,6 +16,7 @@ from marketmill import schemas
 from marketmill.functions import parsing
 from marketmill.functions.csv_text import csv_fields, csv_lines
 from marketmill.functions.measures import or_zero
+from marketmill.operators.skew import shuffle_tasks
 
 # The types that discovery can find, in order of preference, and whether a value fits each.
 _FITS_TYPE = {
@@ -53,8 +54,7 @@ def _lines(files: DataFrame, about_header: Column) -> DataFrame:
         )
 
     large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = unparsed(files.where(~large)).union(unparsed(files.where(large)).repartition(tasks))
+    lines = unparsed(files.where(~large)).union(unparsed(files.where(large)).repartition(shuffle_tasks(files)))
     return lines.withColumn("fields", csv_fields(F.col("record")))
 
 

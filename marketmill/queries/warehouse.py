@@ -9,7 +9,7 @@ from marketmill.jobs import clean, layout, load, merge, tables
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.conform import rule_violations
 from marketmill.operators.frames import union_all
-from marketmill.operators.joins import splittable_join
+from marketmill.operators.skew import salted_join
 from marketmill.plans import cleaning, fulfilment
 from marketmill.queries.inputs import cleaned_upload, raw_upload, read_tables
 from marketmill.queries.periods import HOLIDAY_SEASON, Period
@@ -66,7 +66,7 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = merge.stored_by_date(spark, rules, new_folder(spark, "orders"))
     target.overwrite(read_table(spark, data_dir, "transactions"))
     actions = merge.upsert(target, cleaned_upload(spark, data_dir, rules), rules.key)
-    return splittable_join(target.read(), actions, rules.key, "left").fillna({"merge_action": "kept"})
+    return salted_join(target.read(), actions, rules.key, "left").fillna({"merge_action": "kept"})
 
 
 def sellers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

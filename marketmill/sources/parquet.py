@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marketmill import schemas
 from marketmill.operators.conform import select_declared
+from marketmill.operators.skew import fits_one_task
 from marketmill.sources.files import opening
 
 DAY_FOLDERS = ("_year", "_month", "_day")
@@ -51,14 +52,6 @@ def write_parquet(rows: DataFrame, path: str, *folders: str) -> None:
     writer.partitionBy(*folders).parquet(path)
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is well within what it would give a single task anyway."""
-    spark = rows.sparkSession
-    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= task_bytes / 2
-
-
 def spread_over_folders(rows: DataFrame, *folders: str) -> DataFrame:
     """Distribute rows so that each output folder gets few, well-sized files.
 
@@ -66,7 +59,7 @@ def spread_over_folders(rows: DataFrame, *folders: str) -> DataFrame:
     small output into a single task, which then opens hundreds of files one after another. The folders of
     such an output are dealt out to all cores instead.
     """
-    if _fits_one_task(rows):
+    if fits_one_task(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
     return rows.hint("rebalance", *folders)
 

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         local_cores=8,
         settings={
             "spark.sql.shuffle.partitions": "3",
-            "spark.shuffle.compress": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -8,13 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmill.errors import InvalidRequest
-from marketmill.operators.aggregates import Distinct, aggregate, crowded_values
+from marketmill.operators.aggregates import Distinct, aggregate
 from marketmill.operators.cube import exact_cube
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import on_dates
-from marketmill.operators.joins import join_groups, splittable_join
+from marketmill.operators.joins import join_groups
 from marketmill.operators.ranking import equal_group, global_rank, top_per_group
 from marketmill.operators.scaling import min_max_scale, z_score
+from marketmill.operators.skew import crowded_keys, salted_join
 from marketmill.schemas import DATE, DOUBLE, INT, TEXT, schema_of
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import TODAY, days_ago, frame
@@ -66,16 +67,21 @@ def test_separate_distinct_counts_equal_one_aggregate(table):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
-def test_crowded_values_are_found_among_many_rare_ones(spark):
+def test_crowded_keys_are_found_in_a_table_that_is_too_large_for_one_task(spark, settings):
     rows = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
-    assert sorted(crowded_values(rows, "key", share=0.01)) == [-2, -1]
-    assert crowded_values(rows.limit(0), "key", share=0.01) == []
+    assert crowded_keys(rows, "key") == []
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    assert sorted(crowded_keys(rows, "key")) == [-2, -1]
+    assert crowded_keys(rows.where("key < -2"), "key") == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_splittable_join_equals_a_plain_join(table, how):
+@pytest.mark.parametrize("crowded", [[], ["a", "p", "absent"]])
+def test_salted_join_equals_a_plain_join(table, settings, how, crowded):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = table.where(F.isnull("key") | (F.col("key") < "f")).groupBy("key").count()
-    assert_same_rows(rows_of(splittable_join(table, lookup, "key", how)), rows_of(table.join(lookup, "key", how)))
+    salted = salted_join(table.repartition(7), lookup, "key", how, crowded)
+    assert_same_rows(rows_of(salted), rows_of(table.join(lookup, "key", how)))
 
 
 def test_join_groups_keeps_the_null_group(table):

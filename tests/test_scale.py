@@ -15,15 +15,14 @@ ROWS = 48_000
 # In each of these columns one value gets a third of the rows, and all other rows get a value of their own.
 HOT_IDS = ("transaction_id", "shipment_id", "seller_id", "buyer_id", "product_id", "event_id", "user_id", "session_id")
 
-# The thresholds of adaptive execution, shrunk as much as the tables are. Nothing is small enough to broadcast.
+# Tasks are shrunk as much as the tables are. Nothing is broadcast, and Spark does not split joins by itself.
 MINIATURE_CLUSTER = {
     "spark.sql.shuffle.partitions": 24,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.enabled": False,
 }
 
 

@@ -124,17 +124,18 @@ def test_a_summary_refresh_replaces_all_rows_or_reports_its_error(spark, warehou
 
 
 @pytest.mark.parametrize("buckets", [1, 5])
-def test_fulfilment_is_the_same_from_any_number_of_buckets(spark, warehouse, awkward_dir, buckets):
+def test_fulfilment_is_the_same_from_any_number_of_buckets(spark, warehouse, awkward_dir, settings, buckets):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     stored = read_tables(spark, awkward_dir, "transactions", "shipments")
     layout.store_bucketed(warehouse, *stored, buckets)
     assert_same_rows(rows_of(layout.stored_fulfilment(warehouse)), rows_of(order_fulfilment(*stored)))
 
 
 def test_bucketed_tables_shuffle_only_their_crowded_ids(spark, warehouse, event_log, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     ids = [*(f"t{number}" for number in range(2000)), *["crowded"] * 1000]
     orders = frame(spark, schemas.TRANSACTIONS, map(order, ids))
     layout.store_bucketed(warehouse, orders, frame(spark, schemas.SHIPMENTS, (parcel(transaction_id=i) for i in ids)))
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     with event_log.watch() as activity:
         assert len(layout.stored_fulfilment(warehouse).collect()) == 2001
     assert activity.most_rows_shuffled_to_a_task() < 50
