@@ -79,7 +79,8 @@ def province_heatmap(transactions: DataFrame) -> DataFrame:
 def top_sellers(transactions: DataFrame, sellers: DataFrame, limit: int = 10) -> DataFrame:
     """The known sellers with the highest completed revenue.
 
-    The leaders are picked by a plain sum first, so that only their orders go into the distinct counts.
+    The leaders are picked by a plain sum first, so that only their orders go into the distinct counts. They
+    are at most ``limit`` rows, which makes them safe to broadcast.
     """
     sales = transactions.where(m.is_completed())
     best_first = [F.desc("total_revenue"), "seller_id"]
@@ -99,7 +100,7 @@ def top_sellers(transactions: DataFrame, sellers: DataFrame, limit: int = 10) ->
         "unique_customers": m.distinct_buyers(),
     }
     return (
-        sales.join(leaders, "seller_id")
+        sales.join(F.broadcast(leaders), "seller_id")
         .groupBy(*profile, "seller_rating")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select(*profile, *figures, "seller_rating")
@@ -118,7 +119,7 @@ def sales_by_seller(transactions: DataFrame, first: date, last: date, limit: int
     best_first = [F.desc("gmv"), F.asc_nulls_last("dimension")]
     leaders = sales.groupBy("dimension").agg(m.gmv().alias("gmv")).orderBy(*best_first).limit(limit)
     return (
-        join_groups(sales, leaders, ["dimension"], "left_semi")
+        join_groups(sales, F.broadcast(leaders), ["dimension"], "left_semi")
         .groupBy("dimension")
         .agg(m.distinct_orders().alias("order_count"), m.gmv().alias("gmv"), m.mean_order_value().alias("aov"))
         .orderBy(*best_first)
