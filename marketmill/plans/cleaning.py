@@ -193,6 +193,7 @@ def key_conflicts(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     rows = typed(raw, rules).withColumn(rules.key, _key_if_valid(rules))
     # Few keys repeat, so they are found from the key alone before whole rows are compared.
     repeated = rows.groupBy(rules.key).count().where(F.col("count") > 1)
+    # Searching the raw keys spares parsing the upload once more.
     crowded = [key.strip(" ") for key in crowded_keys(raw, rules.key)]
     versions = salted_join(rows, repeated, rules.key, "left_semi", crowded).groupBy(rules.schema.names).count()
 
