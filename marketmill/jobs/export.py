@@ -21,7 +21,7 @@ def analyst_query(spark: SparkSession, statement: str, parameters: Mapping[str,
     """The rows of an analyst's SQL query. ``:name`` markers are bound to values, never pasted as text.
 
     Spark runs a statement such as DROP or INSERT the moment it sees it. DESCRIBE QUERY accepts nothing but
-    a single query, so everything else is refused first.
+    a single query, so everything else is refused first. That guards against mistakes and is no access control.
     """
     bound = dict(parameters or {})
     try:

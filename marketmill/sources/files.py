@@ -39,6 +39,10 @@ class Folder:
         """Whether the named entry exists or, without a name, the folder itself."""
         return self._system.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.isFile(self._entry())
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         if not self.exists():

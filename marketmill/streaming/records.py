@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import schemas
+from marketmill.sources.files import Folder, opening
 from marketmill.sources.scratch import new_folder
 from marketmill.streaming.job import StreamJob
 
@@ -17,9 +18,12 @@ def record_stream(spark: SparkSession, path: str, batch_bytes: int | None = DEFA
     reader = spark.readStream.schema(schemas.STREAM_RECORDS)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # A file stream refuses the path of a single file but accepts a pattern that matches it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    with opening("stream records", path):
+        return reader.parquet(path)
 
 
 def replay_in_arrival_order(records: DataFrame, job: StreamJob, batches: int = 3) -> None:

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketmill import schemas
-from marketmill.errors import InvalidRequest
+from marketmill.errors import InvalidRequest, UnreadableInput
 from marketmill.plans import cleaning, live
 from marketmill.queries import sql_definition
 from marketmill.sources.csv import stream_uploads
@@ -64,6 +64,24 @@ def _crashing_after_each_write(job_class):
     return Crashing
 
 
+def test_a_missing_stream_folder_is_named(spark, tmp_path):
+    with pytest.raises(UnreadableInput, match="absent"):
+        record_stream(spark, f"{tmp_path}/absent")
+    with pytest.raises(UnreadableInput, match="absent"):
+        stream_uploads(spark, f"{tmp_path}/absent", schemas.TRANSACTIONS)
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    inbox = tmp_path / "records, retained"
+    for number in range(3):
+        write_parquet_file(inbox / f"{number}.parquet", schemas.STREAM_RECORDS, [record(_purchase(2), number)])
+    job = HourlyCounters(spark, f"{tmp_path}/table")
+    query = job.start(record_stream(spark, str(inbox), batch_bytes=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert by_key(job.read(), "sk", "metric_value") == {"GMV": 6, "ORDER_COUNT": 3, "ACTIVE_USERS": 3}
+
+
 def test_each_fault_gets_the_first_reason_that_applies(spark):
     payloads = {
         "encoding": ["e30", "e3 0=", "e30=\n", "e30==", "-_-_", "====", encoded(b"\xff{}")],
