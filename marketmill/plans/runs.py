@@ -24,7 +24,7 @@ MAX_RUNS_LISTED = 20
 def _step_history(events: DataFrame, named_failures: bool, block_size: int) -> DataFrame:
     """One row per run and step: its final ``state``, whether it ``is_current``, and its ``seconds``.
 
-    A failure names no step and belongs to the one entered last. A window over a whole run would find that
+    A failure that names no step belongs to the one entered last. A window over a whole run would find that
     step but put an endless run into one task. So failures are matched within blocks of ``block_size``
     positions first. Only the few rows that sum up each block meet in one place, where failures from the
     start of a block get the step that an earlier block left current.

@@ -64,13 +64,24 @@ class PartitionedTable:
 
     def recover(self) -> int | None:
         """Finish an interrupted ``rewrite``, and return the ``batch_id`` of the last one."""
-        started, finished = self._noted(_STARTED), self._noted(_FINISHED)
-        if started and started != finished:
-            self._publish(started)
-        return (started or finished).get("batch")
+        if change := self._unfinished_change():
+            self._publish(change)
+        return self._noted(_FINISHED).get("batch")
+
+    def pending_rows(self) -> DataFrame | None:
+        """The complete new rows of a ``rewrite`` that has not finished swapping them in."""
+        change = self._unfinished_change()
+        return self._staged(change) if change else None
+
+    def _unfinished_change(self) -> dict:
+        started = self._noted(_STARTED)
+        return {} if started == self._noted(_FINISHED) else started
+
+    def _staged(self, change: dict) -> DataFrame:
+        return read_parquet(self.spark, f"{self.path}/{change['staged']}", self.schema)
 
     def _publish(self, change: dict) -> None:
-        self._swap_in(read_parquet(self.spark, f"{self.path}/{change['staged']}", self.schema), change["folders"])
+        self._swap_in(self._staged(change), change["folders"])
         self._folder.write_text(_FINISHED, json.dumps(change))
 
     def _swap_in(self, rows: DataFrame, folders: Iterable[str]) -> None:
@@ -97,7 +108,7 @@ class PartitionedTable:
 
 
 class Snapshot:
-    """A table that is always replaced as a whole. The old rows stay readable until the new are written."""
+    """A table that is always replaced as a whole. After any failure it reads as all old rows or all new ones."""
 
     _COLUMN, _CURRENT = "snapshot", "current"
 
@@ -107,7 +118,8 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read([self._CURRENT]).drop(self._COLUMN)
+        pending = self._table.pending_rows()
+        return (self._table.read([self._CURRENT]) if pending is None else pending).drop(self._COLUMN)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the snapshot with rows that are not read from it."""

@@ -87,6 +87,21 @@ def test_a_snapshot_merge_tells_what_changed_and_survives_a_failure(spark, tmp_p
     assert by_key(snapshot.read(), "seller_id", "province") == {"a": None, "b": "", "c": None, "d": "NORTH"}
 
 
+def test_a_snapshot_stays_whole_when_its_swap_dies(spark, tmp_path, monkeypatch):
+    def die_after_emptying_the_folder(table, rows, folders):
+        rows.limit(0).drop(table.partition_column).write.mode("overwrite").parquet(f"{table.path}/{folders[0]}")
+        raise OSError("connection lost")
+
+    snapshot = Snapshot(spark, str(tmp_path), schemas.SELLERS)
+    snapshot.overwrite(frame(spark, schemas.SELLERS, [seller("a")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_swap_in", die_after_emptying_the_folder)
+        merge.upsert_snapshot(snapshot, frame(spark, schemas.SELLERS, [seller("b")]), "seller_id")
+    assert set(by_key(snapshot.read(), "seller_id", "tier")) == {"a", "b"}
+    merge.upsert_snapshot(snapshot, frame(spark, schemas.SELLERS, [seller("c")]), "seller_id")
+    assert set(by_key(snapshot.read(), "seller_id", "tier")) == {"a", "b", "c"}
+
+
 def test_a_load_can_be_submitted_again_and_rewrites_no_other(spark, tmp_path):
     table = merge.stored_by_load(spark, schemas.SHIPMENTS, str(tmp_path))
     parcels = frame(spark, schemas.SHIPMENTS, [parcel()])
