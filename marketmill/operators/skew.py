@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # How often a key with the sought share is expected in the sample that finds it.
 _EXPECTED_SIGHTINGS = 200
 
+# A key beyond the heaviest 200 holds under half a percent of the rows, and is left to adaptive execution.
+_MOST_SALTED_KEYS = 200
+_FEWEST_SALTED_ROWS = 500
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of partitions into which the rows' session shuffles."""
@@ -35,6 +39,12 @@ def crowded_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
     return [row[0] for row in sightings.where(F.col("count") > crowd * fraction / 2).collect()]
 
 
+def heaviest_keys(counts: DataFrame, key: str, count: str = "count") -> list:
+    """The keys worth salting, from an aggregate that already holds the number of rows of each key."""
+    heavy = counts.where(F.isnotnull(key) & (F.col(count) >= _FEWEST_SALTED_ROWS))
+    return [row[0] for row in heavy.select(key, count).orderBy(F.desc(count)).take(_MOST_SALTED_KEYS)]
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, crowded: Sequence | None = None) -> DataFrame:
     """Join many facts to one lookup row per key, such that no key ends up in one task.
 
