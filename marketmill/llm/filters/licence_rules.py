@@ -73,7 +73,7 @@ _WORDING = {
 GRANT = (
     r"(?<!\bnot |\bnot be |\bnever |\bno longer |n t )"
     "(?:(?:(?:re)?licensed|released|distributed|published|available|provided|offered|shared) under"
-    "|modify it under|subject to the terms of|governed by|covered by|spdx license identifier|^license)"
+    "|modify it under|subject to the terms of|governed by|covered by|spdx license identifier|(?<=^ )license)"
 )
 
 
@@ -163,6 +163,7 @@ RULES = (
     LicenceRule("LGPL-3.0-only", "weak_copyleft", "LGPL_3_TITLE COPYRIGHT? GNU_VERBATIM"),
     LicenceRule("AGPL-3.0-only", "copyleft", "AGPL_3_TITLE COPYRIGHT? GNU_VERBATIM"),
     *(LicenceRule(licence, family, f"UNDER_{licence}") for licence, (family, _) in _NAMES.items()),
+    LicenceRule("Public-Domain", "public_domain", "PUBLIC_DOMAIN"),
 )
 
 # Open licences often begin with these words too, so this rule holds only where no other does.

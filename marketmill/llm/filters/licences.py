@@ -46,7 +46,8 @@ def _legal_sentences(text: Column, legal_words: Sequence[str]) -> Column:
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     """The known sentences in one sentence, by position. Headers without stops run several together."""
-    places = F.array(*(F.regexp_instr(sentence, F.lit(rf"(?<!\S)(?:{pattern})(?!\S)")) for pattern in known.values()))
+    padded = F.concat(F.lit(" "), sentence, F.lit(" "))
+    places = F.array(*(F.regexp_instr(padded, F.lit(f" (?:{pattern}) ")) for pattern in known.values()))
     names = F.split(F.lit(" ".join(known)), " ")
     placed = F.zip_with(places, names, lambda place, name: F.struct(place.alias("place"), name.alias("name")))
     found = F.sort_array(F.filter(placed, lambda item: item["place"] > 0))["name"]
