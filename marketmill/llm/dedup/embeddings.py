@@ -136,7 +136,7 @@ def find_similar_vectors(
     vectors always do, repeated rows among them, and rows with the same id are in the same component.
     """
     if not 0 < threshold <= 1 or tile_size < 1:
-        raise InvalidRequest(f"need a cosine above 0 and up to 1 and a positive tile size, not {threshold}, {tile_size}")
+        raise InvalidRequest(f"need a cosine in (0, 1] and a positive tile size, not {threshold} and {tile_size}")
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("vector"),

@@ -211,7 +211,8 @@ def _join(
         more = verified(_second_seats(divided, crowded, tile_bytes))
         components = connected_components(components.union(more.select("doc_id", "other_doc_id")), workspace)
         links = links.union(more)
-    return NearDuplicates(with_components(candidates.select("row", "doc_id", "n_shingles"), components, "doc_id"), links)
+    rows = with_components(candidates.select("row", "doc_id", "n_shingles"), components, "doc_id")
+    return NearDuplicates(rows, links)
 
 
 def find_near_duplicates(

@@ -73,7 +73,8 @@ def _suspects(blocks: DataFrame, window: int, shards: int) -> DataFrame:
         routes[common] = _smallest_phrase_hashes(hashes, starts[common], window)
 
         places = arrays.ranges(0, _stretches(starts, texts, routes)[1])
-        firsts, counts = _stretches(starts, texts, routes, places // np.where(common, window, _MOST_WINDOWS_PER_PASSAGE))
+        parts = places // np.where(common, window, _MOST_WINDOWS_PER_PASSAGE)
+        firsts, counts = _stretches(starts, texts, routes, parts)
         found = pa.table(
             {
                 "block": block["block"].take(texts[firsts]),
@@ -128,7 +129,7 @@ def _symbols(words: Words) -> tuple[str, int]:
 
 
 def _occurrences(words: Words, n_documents: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Search the first texts for all later ones. Yields a document, the passages found and the words they end before."""
+    """Search the first texts for all later ones. Yields a document, the passages found and the word after each."""
     symbols, width = _symbols(words)
     texts = [symbols[start:stop] for start, stop in pairwise((words.offsets * width).tolist())]
     documents, passages = texts[:n_documents], texts[n_documents:]
@@ -216,7 +217,7 @@ def find_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
-    """The rows with all their columns and the text that ``find_repeated_passages`` leaves, unless it took every word."""
+    """The rows with all their columns and the text that ``find_repeated_passages`` leaves, unless it took all."""
     found = _deduplicated(documents, window, other_columns())
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     return found.where(~emptied).select(restored(documents.columns))

@@ -74,7 +74,7 @@ class Likelihood:
 
         totals = partitions[self._chains]
         excess = np.exp(forward[:, 1] + backward[:, 1] - totals) - labels
-        pairs = np.exp(forward[inner - 1, :, None] + moves[inner] + backward[inner, None, :] - totals[inner, None, None])
+        pairs = np.exp(forward[inner - 1, :, None] + moves[inner] + (backward - totals[:, None])[inner, None, :])
         pairs[np.arange(len(inner)), labels[inner - 1], labels[inner]] -= 1
         by_kind = [pairs[self._edges[inner] == kind].sum(axis=0) for kind in range(EDGE_KINDS)]
         observed = own[:, 1] @ labels + links[inner, labels[inner - 1], labels[inner]].sum()
@@ -104,7 +104,7 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
 
 
 def fit_chain_model(chains: Sequence[Observations], labellings: Sequence[Sequence[bool]], penalty: float) -> ChainModel:
-    """The model of greatest likelihood on chains of a block or more, less ``penalty`` times half the squared weights."""
+    """The likeliest model of chains of a block or more, at a cost of ``penalty`` times half the squared weights."""
     likelihood = Likelihood(chains, labellings)
 
     def penalised(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -15,7 +15,7 @@ _ROLE_WORDS = {
     "notice": "cookie cookies consent gdpr notice alert modal popup overlay dialog paywall disclaimer",
     "form": "form fieldset newsletter subscribe signup login search",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toc skip toolbar",
-    "aside": "aside sidebar side rail widget complementary related recommended popular trending teaser share social tags",
+    "aside": "aside sidebar side rail widget complementary related recommended popular trending share social tags",
     "footer": "footer foot contentinfo copyright legal colophon bottom",
     "header": "header masthead banner topbar top logo brand",
     "byline": "byline meta author dateline",

@@ -53,7 +53,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def _labels(blocks: Sequence[LeafBlock], main_text: str) -> list[bool]:
-    """Align the blocks with the lines of the main text, so that a menu item that repeats a heading is not taken for it."""
+    """Align the blocks with the main text's lines, so that a menu item that repeats a heading is not taken for it."""
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
     labels = [False] * len(blocks)
     matcher = SequenceMatcher(a=[block.text for block in blocks], b=lines, autojunk=False)
@@ -65,8 +65,8 @@ def _labels(blocks: Sequence[LeafBlock], main_text: str) -> list[bool]:
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, text="html"):
         pages = zip(map(parse_page, block["html"].to_pylist()), block["main_text"].to_pylist())
-        rows = [{**observe(page)._asdict(), "labels": _labels(page.blocks, text)} for page, text in pages if page.blocks]
-        if rows:
+        rows = [dict(observe(page)._asdict(), labels=_labels(page.blocks, text)) for page, text in pages]
+        if rows := [row for row in rows if row["labels"]]:
             yield pa.RecordBatch.from_pylist(rows)
 
 

@@ -83,10 +83,11 @@ def _version(number: str) -> str:
 
 
 def _gnu_names() -> dict[str, tuple[str, str]]:
+    public = "general public license"
     kinds = {
-        "GPL": ("copyleft", "(?<!lesser |library |affero )(?:general public license(?: gpl)?|gpl)", ("2.0", "3.0")),
-        "LGPL": ("weak_copyleft", "(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)", ("2.0", "2.1", "3.0")),
-        "AGPL": ("copyleft", "(?:affero general public license(?: agpl)?|agpl)", ("3.0",)),
+        "GPL": ("copyleft", f"(?<!lesser |library |affero )(?:{public}(?: gpl)?|gpl)", ("2.0", "3.0")),
+        "LGPL": ("weak_copyleft", f"(?:(?:lesser|library) {public}(?: lgpl)?|lgpl)", ("2.0", "2.1", "3.0")),
+        "AGPL": ("copyleft", f"(?:affero {public}(?: agpl)?|agpl)", ("3.0",)),
     }
     later = r"(?:\+|(?: of the license)? or (?:at your option )?(?:any )?(?:later|newer))"
     names = {}
@@ -134,7 +135,9 @@ _NAMES = {
     **_creative_commons_names(),
 }
 
-SENTENCES = _WORDING | {f"UNDER_{licence}": f"{GRANT} (?:\\S+ ){{0,12}}?{name}" for licence, (_, name) in _NAMES.items()}
+SENTENCES = _WORDING | {
+    f"UNDER_{licence}": rf"{GRANT} (?:\S+ ){{0,12}}?{name}" for licence, (_, name) in _NAMES.items()
+}
 
 # A rule takes its sentences away from all later ones, so a text comes before the shorter ones that it contains.
 RULES = (

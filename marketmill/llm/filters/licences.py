@@ -51,8 +51,11 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     names = F.split(F.lit(" ".join(known)), " ")
     placed = F.zip_with(places, names, lambda place, name: F.struct(place.alias("place"), name.alias("name")))
     found = F.sort_array(F.filter(placed, lambda item: item["place"] > 0))["name"]
-    unknown = F.array(F.lit(UNKNOWN))
-    return given(found, lambda ids: F.when((F.size(ids) == 0) & sentence.rlike(_ABOUT_LICENSING), unknown).otherwise(ids))
+
+    def or_unknown(ids: Column) -> Column:
+        return F.when((F.size(ids) == 0) & sentence.rlike(_ABOUT_LICENSING), F.array(F.lit(UNKNOWN))).otherwise(ids)
+
+    return given(found, or_unknown)
 
 
 def _sequence_pattern(rule: LicenceRule) -> str:

@@ -76,7 +76,8 @@ class KatzModel:
         layout = Layout.of(documents)
         with Workspace(spark) as workspace:
             with Workspace(spark) as brief:
-                blocks = brief.store(vocabulary.tokenized(documents, layout.block_bytes, layout.shards), layout.by_block)
+                tokenized = vocabulary.tokenized(documents, layout.block_bytes, layout.shards)
+                blocks = brief.store(tokenized, layout.by_block)
                 words = vocabulary.count_vocabulary(blocks, layout.shards)
                 words = stored(words, layout.by_shard, f"{folder.path}/vocabulary")
                 corpus = workspace.store(vocabulary.encoded(blocks, words), layout.by_block)
@@ -123,4 +124,5 @@ class KatzModel:
             rows = scored.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "log_counts", "score")))
             baseline = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
             perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
-            return stored(rows.select("doc_id", "n_tokens", "n_known", baseline.alias("unigram_score"), "score", perplexity))
+            scores = baseline.alias("unigram_score"), "score", perplexity
+            return stored(rows.select("doc_id", "n_tokens", "n_known", *scores))

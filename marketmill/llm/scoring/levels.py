@@ -90,7 +90,7 @@ class Level:
         return counts * np.array(self.discounts)[np.minimum(counts, len(self.discounts)) - 1]
 
     def distinct(self, grams: Grams) -> tuple[list[np.ndarray], np.ndarray]:
-        """The shard and ids of the distinct n-grams, in the order of their cells, and each n-gram's place among them."""
+        """The shard and ids of the distinct n-grams, in the order of their cells, and each n-gram's place there."""
         hashes = _context_hashes(grams)
         spread, _ = self.find_crowded(hashes)
         hashes[spread] = arrays.hashed(hashes[spread], grams[-1][spread]).view(np.int64)
@@ -142,7 +142,7 @@ class LevelTable(NamedTuple):
     rows: DataFrame
 
     def look_up(self, askers: DataFrame, key: str, grams_in: Callable[[pa.Table], Grams]) -> DataFrame:
-        """The cells from which each row of ``askers`` can ``read_answers`` about its n-grams, by ``block`` = its key."""
+        """The cells from which each row of ``askers`` can ``read_answers``. Their ``block`` is that row's key."""
         level = self.level
 
         def ask(row: pa.Table) -> pa.Table:
@@ -153,7 +153,7 @@ class LevelTable(NamedTuple):
 
 
 def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) -> DataFrame:
-    """Per shard: its n-grams, how many have each low count, and the hashes of those that occur more than ``crowd`` times."""
+    """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
 
     def count_block(block: pa.Table) -> pa.Table:
         distinct, places = level.distinct(grams_of(block, level.order)[1:])
@@ -173,7 +173,8 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
             }
         )
 
-    partial_counts = corpus.select("block", "n_tokens", "packed").groupBy("block").applyInArrow(count_block, cells.SCHEMA)
+    blocks = corpus.select("block", "n_tokens", "packed")
+    partial_counts = blocks.groupBy("block").applyInArrow(count_block, cells.SCHEMA)
     return partial_counts.groupBy("shard").applyInArrow(add_up, _COUNTS)
 
 

@@ -55,7 +55,8 @@ def _fields(message: bytes, numbers: dict[str, int]) -> Iterator[tuple[str, int
 
 def without_normalisation(model_file: bytes) -> bytes:
     """The same model for text that is normalised already. A field that is appended overrides an earlier one."""
-    cleared = {"precompiled_charsmap": _LENGTH_DELIMITED, "add_dummy_prefix": _VARINT, "remove_extra_whitespaces": _VARINT}
+    flags = dict.fromkeys(["add_dummy_prefix", "remove_extra_whitespaces"], _VARINT)
+    cleared = {"precompiled_charsmap": _LENGTH_DELIMITED, **flags}
     spec = b"".join(bytes([_NORMALIZER[name] * 8 + wire_type, 0]) for name, wire_type in cleared.items())
     return model_file + bytes([_MODEL["normalizer_spec"] * 8 + _LENGTH_DELIMITED, len(spec)]) + spec
 

@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, by_key, rows_of
 TRAINING = with_odd_rows(
     [*(prose(seed, 80, 3000) for seed in range(90)), *(prose(-seed, 40).replace(" ", " of The ") for seed in range(60))]
 )
-SCORED = [*TRAINING[::4], *((1000 + seed, prose(f"new {seed}", 10**seed)) for seed in range(5)), (2000, "of the unseen")]
+SCORED = [*TRAINING[::4], *((1000 + n, prose(f"new {n}", 10**n)) for n in range(5)), (2000, "of the unseen")]
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])

@@ -17,7 +17,7 @@ ENDORSEMENT = """ * 3. Neither the name of the holder nor the names of its contr
  *    promote products derived from this software without specific prior written permission.
 """
 ADVERTISING = " * All advertising materials mentioning features or use of this software must display this line.\n"
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software, to use it. "
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 GNU = """# This program is free software; you can redistribute it and/or modify it
 # under the terms of the GNU {}General Public License as published by the Free
