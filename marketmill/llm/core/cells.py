@@ -6,14 +6,17 @@ where a row of its own would cost dozens.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketmill.llm.core import arrays
+from marketmill.llm.core.blocks import meet
 
 SCHEMA = "block long, shard long, packed binary"
 
@@ -102,3 +105,17 @@ def answer(cells: pa.Table, sizes: Sequence[int], *columns: np.ndarray) -> pa.Ta
 def answers(cells: pa.Table) -> list[np.ndarray]:
     """The columns that all shards passed to ``answer`` for one block, in the order in which it asked."""
     return _stacked([unpack(packed) for packed in cells.sort_by("shard")["packed"].to_pylist()])
+
+
+def consult(
+    table: DataFrame, asked: DataFrame, reply: Callable[[pa.Table, pa.Table], pa.Table], copies: int = 1
+) -> DataFrame:
+    """Let each stored shard ``reply`` to the cells for it, and return those replies.
+
+    A table that gets far more questions than it has keys is consulted in several ``copies``, each by some blocks.
+    """
+    if copies > 1:
+        first_copy = F.col("shard") * copies
+        table = table.withColumn("shard", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+        asked = asked.withColumn("shard", first_copy + F.pmod(F.xxhash64("block"), F.lit(copies)))
+    return meet(table, asked, "shard", lambda shard, cells: reply(shard, cells) if len(cells) else cells, SCHEMA)

@@ -1,7 +1,7 @@
 """Training a Katz backoff model on a corpus, and scoring documents with it.
 
 Nothing is pruned: the model holds every n-gram of its training text, in tables that grow with it and that are never
-broadcast or shuffled. A token is scored by its longest n-gram that was seen, times the backoff weights of the longer
+broadcast. A token is scored by its longest n-gram that was seen, times the backoff weights of the longer
 contexts. The mass that discounting frees among single words goes to the one token that stands for all unknown words.
 """
 
@@ -112,6 +112,8 @@ class KatzModel:
         """
         spark, layout = documents.sparkSession, Layout.of(documents)
         order, shards = len(self.tables), self.tables[0].level.shards
+        copies = math.ceil(layout.shards / (2 * shards))
+        tables = [table._replace(copies=copies) for table in self.tables]
         with Workspace(spark) as workspace:
 
             def store(rows: DataFrame) -> DataFrame:
@@ -119,8 +121,8 @@ class KatzModel:
 
             with Workspace(spark) as brief:
                 blocks = brief.store(vocabulary.tokenized(documents, layout.block_bytes, shards), layout.by_block)
-                corpus = store(vocabulary.encoded(blocks, self.words))
-            scored = _back_off(corpus, lambda block: vocabulary.grams_of(block, order), self.tables, store)
+                corpus = store(vocabulary.encoded(blocks, self.words, copies))
+            scored = _back_off(corpus, lambda block: vocabulary.grams_of(block, order), tables, store)
             rows = scored.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "log_counts", "score")))
             baseline = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
             perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")

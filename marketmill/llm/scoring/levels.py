@@ -9,6 +9,7 @@ N-grams are lists of id columns, the predicted token last.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -113,8 +114,6 @@ def _stored_grams(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _answer(level: Level, shard: pa.Table, asked: pa.Table) -> pa.Table:
-    if not len(asked):
-        return asked
     sought, sizes = cells.questions(asked)
     counts, denominators, values = np.zeros(sum(sizes), np.int64), np.ones(sum(sizes)), np.zeros(sum(sizes))
     if len(shard):
@@ -136,10 +135,11 @@ def _answer(level: Level, shard: pa.Table, asked: pa.Table) -> pa.Table:
 
 
 class LevelTable(NamedTuple):
-    """An order of the model with its rows, which are bucketed by shard."""
+    """An order of the model with its rows, which are bucketed by shard and consulted in so many ``copies``."""
 
     level: Level
     rows: DataFrame
+    copies: int = 1
 
     def look_up(self, askers: DataFrame, key: str, grams_in: Callable[[pa.Table], Grams]) -> DataFrame:
         """The cells from which each row of ``askers`` can ``read_answers``. Their ``block`` is that row's key."""
@@ -149,7 +149,7 @@ class LevelTable(NamedTuple):
             return cells.ask(row[key][0].as_py(), *level.distinct(grams_in(row))[0])
 
         asked = askers.groupBy(key).applyInArrow(ask, cells.SCHEMA)
-        return meet(self.rows, asked, "shard", lambda shard, questions: _answer(level, shard, questions), cells.SCHEMA)
+        return cells.consult(self.rows, asked, partial(_answer, level), self.copies)
 
 
 def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) -> DataFrame:
@@ -160,10 +160,10 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
         return cells.ask(block["block"][0].as_py(), *distinct, np.bincount(places))
 
     def add_up(asked: pa.Table) -> pa.Table:
-        (*grams, partial), _ = cells.questions(asked)
+        (*grams, in_blocks), _ = cells.questions(asked)
         examples, places = arrays.distinct_rows(*grams)
         grams, counts = [column[examples] for column in grams], np.zeros(len(examples), np.int64)
-        np.add.at(counts, places, partial)
+        np.add.at(counts, places, in_blocks)
         return pa.table(
             {
                 "shard": asked["shard"][:1],

@@ -67,12 +67,10 @@ def count_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     return terms.term_cells(blocks).groupBy("shard").applyInArrow(number, SCHEMA)
 
 
-def encoded(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encoded(blocks: DataFrame, vocabulary: DataFrame, copies: int = 1) -> DataFrame:
     """``tokenized`` blocks in the vocabulary's ids, with a ``score`` of zero."""
 
     def look_up(known: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(asked):
-            return asked
         tokens, _, sizes = terms.read_terms(asked)
         found = known.select(["id", "count"]).take(pc.index_in(tokens.dictionary, known["token"])).take(tokens.indices)
         ids, counts = found["id"].fill_null(UNKNOWN), found["count"].fill_null(0)
@@ -94,7 +92,7 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
             }
         )
 
-    replies = meet(vocabulary, terms.term_cells(blocks), "shard", look_up, cells.SCHEMA)
+    replies = cells.consult(vocabulary, terms.term_cells(blocks), look_up, copies)
     return meet(blocks.drop("terms"), replies, "block", translate, ENCODED)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from marketmill.errors import InvalidRequest, UnreadableInput
+from marketmill.llm.core.blocks import Layout
 from marketmill.llm.scoring.katz import KatzModel
 from marketmill.llm.scoring.levels import good_turing_discounts
 from tests.llm import brute_force
@@ -26,6 +27,16 @@ def test_scores_of_a_reopened_model_equal_the_recursion(spark, tmp_path, order):
     assert_same_rows(rows_of(scores), [(doc_id, *expected.scores(text)) for doc_id, text in SCORED])
 
 
+def test_a_corpus_far_larger_than_the_model_is_scored_by_copies_of_its_shards(spark, monkeypatch):
+    model = KatzModel.train(documents(spark, TRAINING[:20]), order=2)
+    monkeypatch.setattr("marketmill.llm.core.blocks.BLOCK_BYTES", 1000)
+    rows = documents(spark, SCORED)
+    assert Layout.of(rows).shards > 2 * model.tables[0].level.shards
+    expected = brute_force.Katz((text for _, text in TRAINING[:20]), order=2)
+    scores = model.score(rows).drop("perplexity")
+    assert_same_rows(rows_of(scores), [(doc_id, *expected.scores(text)) for doc_id, text in SCORED])
+
+
 def test_the_recursion_gives_every_context_a_total_of_one():
     model = brute_force.Katz((text for _, text in TRAINING), order=3)
     tokens = [*model.following[()], brute_force.UNKNOWN]
