@@ -21,6 +21,10 @@ class NotEnoughData(MarketmillError):
     """The input is too small for the result to mean anything."""
 
 
+class NotConverged(MarketmillError):
+    """An iterative fit used up its rounds before it settled."""
+
+
 class StepFailed(MarketmillError):
     """A step of a batch run failed for good."""
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.errors import NotConverged
 from marketmill.operators.frames import cached
 from marketmill.operators.joins import join_groups
 
@@ -53,11 +54,13 @@ def refine(
     max_iterations: int,
     tolerance: float = 0.0,
     refill_empty: bool = False,
+    must_converge: bool = False,
 ) -> dict[int, Centres]:
     """Move the centres of each k to the means of their points, again and again.
 
     A clustering is done once that would lower its squared error by no more than the share ``tolerance``.
     A centre without points stays where it is or, with ``refill_empty``, jumps to the worst-served point.
+    With ``must_converge``, a clustering that is not done after ``max_iterations`` raises ``NotConverged``.
     """
     centres, moving = dict(starts), sorted(starts)
     totals = [
@@ -82,6 +85,8 @@ def refine(
                     moving.remove(k)
                     continue
                 centres[k] = moved
+    if moving and must_converge:
+        raise NotConverged(f"k-means for k in {moving} still moves after {max_iterations} rounds")
     return centres
 
 

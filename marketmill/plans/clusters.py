@@ -47,12 +47,13 @@ def refined_segments(transactions: DataFrame, max_iterations: int = 20) -> DataF
 
 
 def compare_cluster_counts(
-    transactions: DataFrame, counts: Iterable[int] = range(2, 9), tolerance: float = 0.001
+    transactions: DataFrame, counts: Iterable[int] = range(2, 9), tolerance: float = 0.001, max_iterations: int = 300
 ) -> DataFrame:
     """Centres, sizes and squared errors for each number of clusters, to see where more stop paying.
 
     Each k starts from k equal groups in score order, so nothing is random and the result is never worse
-    than those groups. A k above the number of different points is left out.
+    than those groups. A k above the number of different points is left out. Raises ``NotConverged`` if
+    ``max_iterations`` do not suffice.
     """
     ranked, total = rank_buyers(rfm_scores(transactions))
     points = ranked.select(*COORDINATES)
@@ -63,7 +64,9 @@ def compare_cluster_counts(
     ]
     members = F.inline(F.array(*memberships).cast("array<struct<k: int, cluster_id: bigint>>"))
     starts = _group_means(ranked.select(*COORDINATES, members))
-    fitted = kmeans.refine(points, COORDINATES, starts, max_iterations=300, tolerance=tolerance, refill_empty=True)
+    fitted = kmeans.refine(
+        points, COORDINATES, starts, max_iterations, tolerance, refill_empty=True, must_converge=True
+    )
 
     # The last digits of a mean depend on the order of summation; without them reruns agree exactly.
     clusterings = [[[round(x, 9) for x in centre] for centre in centres] for centres in fitted.values()]

@@ -91,7 +91,7 @@ def quality(predictions: DataFrame) -> dict[str, float | None]:
         if report.repurchased_share in (None, 0, 1):
             return None
         scored = predictions.select(score.cast("double").alias("rawPrediction"), outcome.alias("label"))
-        return BinaryClassificationEvaluator().evaluate(scored)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
 
     return {
         **report.asDict(),

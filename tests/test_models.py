@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketmill import schemas
-from marketmill.errors import UnreadableInput
+from marketmill.errors import NotConverged, UnreadableInput
 from marketmill.jobs.features import score_repurchase, train_repurchase_model
 from marketmill.operators import kmeans
 from marketmill.plans import clusters, repurchase
@@ -77,6 +77,12 @@ def test_there_are_never_more_clusters_than_different_buyers(spark, amounts, cou
     assert all(row.user_count for row in found)
 
 
+def test_a_search_that_does_not_settle_fails(spark):
+    orders = read_table(spark, data_folder("sf0.001"), "transactions")
+    with pytest.raises(NotConverged, match="after 1 rounds"):
+        clusters.compare_cluster_counts(orders, [3], max_iterations=1)
+
+
 def test_a_tie_goes_to_the_first_centre_and_an_unused_centre_stays(spark):
     points = spark.range(0, 3).selectExpr("double(id) AS x")
     assert kmeans.refine(points, ["x"], {3: [[0.0], [2.0], [99.0]]}, 5) == {3: [[0.5], [2.0], [99.0]]}
@@ -86,6 +92,13 @@ def _area_under_roc(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
+def test_the_reported_area_under_the_curve_is_exact(spark):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id / 5000 AS probability", "id AS recency_days")
+    predictions = rows.selectExpr("*", "pmod(hash(recency_days), 5000) < recency_days AS repurchased")
+    scores, _, outcomes = map(np.array, zip(*rows_of(predictions)))
+    assert repurchase.quality(predictions)["auc"] == pytest.approx(_area_under_roc(scores, outcomes), abs=1e-12)
+
+
 def test_predictions_cover_every_buyer_known_at_the_cutoff(spark, data_dir):
     rows = rows_of(buyers.buyer_repurchase_model(spark, data_dir))
     assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, sql_definition("repurchase_outcomes")))
