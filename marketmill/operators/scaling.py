@@ -4,40 +4,36 @@ Each operator reads its input twice, once for the statistics, and never shuffles
 an input that is costly to compute. ``columns`` maps each column to the name of its scaled form.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.operators.joins import join_groups
-
 
 def _number(name: str) -> Column:
     return F.col(name).cast("double")
 
 
 def min_max_scale(rows: DataFrame, columns: Mapping[str, str], within: str | None = None) -> DataFrame:
-    """Scale to the range 0 to 1, over all rows or ``within`` each value of a column.
+    """Scale to the range 0 to 1, over all rows or ``within`` each value of a column that has few.
 
     A column whose values are all equal scales to 0. Nulls stay null.
     """
-    bounds = {}
-    for name in columns:
+
+    def bounds(name: str) -> Column:
         low, high = F.min(_number(name)), F.max(_number(name))
-        bounds[f"_low_{name}"] = low
-        bounds[f"_span_{name}"] = F.when(high > low, high - low).otherwise(1.0)
-    aggregates = [bound.alias(name) for name, bound in bounds.items()]
-
-    if within:
-        bounded = join_groups(rows, rows.groupBy(within).agg(*aggregates), [within])
-    else:
-        found = rows.agg(*aggregates).first()
-        bounded = rows.withColumns({name: F.lit(found[name]).cast("double") for name in bounds})
-    scaled = {
-        target: (_number(name) - F.col(f"_low_{name}")) / F.col(f"_span_{name}")
-        for name, target in columns.items()
-    }
-    return bounded.withColumns(scaled).drop(*bounds)
+        return F.array(low, F.when(high > low, high - low).otherwise(1.0)).alias(name)
+
+    group = F.to_json(F.array(within)) if within else F.lit("all")
+    found = rows.groupBy(group.alias("_group")).agg(*map(bounds, columns)).collect()
+
+    def scaled(name: str) -> Column:
+        by_group = json.dumps({row["_group"]: row[name] for row in found})
+        own = F.from_json(F.lit(by_group), "map<string, array<double>>")[group]
+        return (_number(name) - own[0]) / own[1]
+
+    return rows.withColumns({target: scaled(name) for name, target in columns.items()})
 
 
 def z_score(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
