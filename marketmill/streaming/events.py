@@ -20,6 +20,9 @@ PAYLOAD = schemas.as_text(schemas.USER_EVENTS)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All up to the next number outside a string, and that number, unless it stands where only a name may.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+
 
 def _with_text(records: DataFrame) -> DataFrame:
     """Add the payload's ``text``, null unless the payload is padded base64 of valid UTF-8.
@@ -38,12 +41,23 @@ def _with_fields(texts: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of
     an array whose second is a seal, the record's own hash: trailing content breaks the array or the seal.
+    The parser would also pass fractions through a double. So numbers are parsed as strings between two seals,
+    and come out as they were written.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "text", F.lit(',{"event_id":"'), seal, F.lit('"}]'))
-    parsed = texts.withColumn("values", F.from_json(sealed, T.ArrayType(PAYLOAD), _STRICT_JSON))
-    intact = (F.size("values") == 2) & (F.get("values", 1)["event_id"] == seal)
-    return parsed.withColumn("fields", F.when(intact, F.get("values", 0)))
+    seal, quote = F.col("seal"), F.lit('"')
+    quoted = F.regexp_replace("text", F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, quote))
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"event_id":"'), seal, F.lit('"}]'))
+
+    def as_written(name: str) -> Column:
+        value = F.get("values", 0)[name]
+        return F.replace(F.replace(F.replace(value, F.concat(quote, seal)), F.concat(seal, quote)), seal).alias(name)
+
+    intact = (F.size("values") == 2) & (F.get("values", 1)["event_id"] == seal) & F.isnotnull(F.get("values", 0))
+    return (
+        texts.withColumn("seal", F.concat(F.lit("<"), F.xxhash64("payload").cast("string"), F.lit(">")))
+        .withColumn("values", F.from_json(sealed, T.ArrayType(PAYLOAD), _STRICT_JSON))
+        .withColumn("fields", F.when(intact, F.struct(*map(as_written, PAYLOAD.names))))
+    )
 
 
 def _judged(records: DataFrame) -> DataFrame:
