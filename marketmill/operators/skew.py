@@ -1,12 +1,15 @@
 """Finding the keys that hold a large share of a table, and spreading their rows over many tasks."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How often a key with the sought share is expected in the sample that finds it.
-_EXPECTED_SIGHTINGS = 200
+# The share of the rows that is sampled, and how often a key must show in the sample to be worth salting.
+_SAMPLED_SHARE = 0.01
+_FEWEST_SIGHTINGS = 5
 
 # A key beyond the heaviest 200 holds under half a percent of the rows, and is left to adaptive execution.
 _MOST_SALTED_KEYS = 200
@@ -18,25 +21,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is well within what it would give a single task anyway."""
-    spark = rows.sparkSession
-    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= task_bytes / 2
-
-
 def crowded_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
-    """The keys that fill about ``share`` of a large table or more; at most about ``2 / share`` of them.
+    """The keys with some hundred rows that fill about ``share`` of a table or more; at most ``2 / share`` of them.
 
-    They are found in a sample of the key column. That only decides how rows travel, never a result.
+    They are found in one scan, from a sample of the key column. That only decides how rows travel, never a result.
     """
-    if fits_one_task(rows):
-        return []
-    crowd = share * rows.count()
-    fraction = min(_EXPECTED_SIGHTINGS / max(crowd, 1), 1.0)
-    sightings = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    return [row[0] for row in sightings.where(F.col("count") > crowd * fraction / 2).collect()]
+    sightings = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
+    leaders = sightings.orderBy(F.desc("count")).take(math.ceil(2 / share) + 1)
+    least = max([_FEWEST_SIGHTINGS, *(count * share / 2 for _, count in leaders)])
+    return [value for value, count in leaders if value is not None and count >= least]
 
 
 def heaviest_keys(counts: DataFrame, key: str, count: str = "count") -> list:
@@ -61,3 +54,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, crowded
     every_salt = F.explode_outer(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))
     joined = facts.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
+
+
+def apart_from_buckets(rows: DataFrame, key: str, crowded: Sequence[str]) -> list[DataFrame]:
+    """The rows of a bucketed table with ordinary text keys and, if there are any, those with the crowded ones.
+
+    One task reads a whole bucket. The first part skips the row groups that hold nothing but a crowded key. In the
+    second the key is a computed copy, which makes Spark ignore the buckets and read file splits in parallel.
+    """
+    if not crowded:
+        return [rows]
+    ordinary = reduce(DataFrame.where, (~F.col(key).eqNullSafe(value) for value in crowded), rows)
+    return [ordinary, rows.where(F.col(key).isin(list(crowded))).withColumn(key, F.concat_ws("", key))]

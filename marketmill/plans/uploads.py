@@ -16,7 +16,7 @@ from marketmill import schemas
 from marketmill.functions import parsing
 from marketmill.functions.csv_text import csv_fields, csv_lines
 from marketmill.functions.measures import or_zero
-from marketmill.operators.skew import shuffle_tasks
+from marketmill.operators.frames import computed_once
 
 # The types that discovery can find, in order of preference, and whether a value fits each.
 _FITS_TYPE = {
@@ -27,8 +27,8 @@ _FITS_TYPE = {
     "timestamp": lambda text: parsing.parse_iso_time(text).isNotNull(),
 }
 
-# The records of a file above this size are shuffled before they are parsed.
-LARGE_FILE_BYTES = 2**20
+# So many records travel together to the task that parses them.
+_RECORDS_PER_CHUNK = 1000
 
 
 def _dataset() -> Column:
@@ -39,22 +39,19 @@ def _lines(files: DataFrame, about_header: Column) -> DataFrame:
     """One row per record with its ``fields``, and one per file with null ``fields`` for the file itself.
 
     Each has the ``object_key`` and ``about_header``, which is worked out once per file from the ``header``
-    fields. Most files are parsed by the task that reads them. The lines of a large one are dealt out to all
-    tasks, so that it holds none of them up.
+    fields. The task that reads a file only cuts it into chunks of lines, so a large one is parsed by many.
     """
-
-    def unparsed(chosen: DataFrame) -> DataFrame:
-        records = F.array_append(F.slice("lines", 2, F.size("lines")), F.lit(None).cast("string"))
-        return (
-            chosen.withColumn("lines", csv_lines(F.col("csv_text")))
-            .withColumn("header", csv_fields(F.get("lines", 0)))
-            .select("object_key", about_header, records.alias("records"))
-            .withColumn("record", F.explode_outer("records"))
-            .drop("records")
-        )
-
-    large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    lines = unparsed(files.where(~large)).union(unparsed(files.where(large)).repartition(shuffle_tasks(files)))
+    records = F.array_append(F.slice("lines", 2, F.size("lines")), F.lit(None).cast("string"))
+    starts = F.sequence(F.lit(1), F.size("records"), F.lit(_RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_CHUNK))
+    split = files.withColumn("lines", csv_lines(F.col("csv_text")))
+    lines = (
+        computed_once(split, header=csv_fields(F.get("lines", 0)), records=records)
+        .select("object_key", about_header, F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        .hint("rebalance", "object_key", "chunk_no")
+        .withColumn("record", F.explode_outer("chunk"))
+        .drop("chunk_no", "chunk")
+    )
     return lines.withColumn("fields", csv_fields(F.col("record")))
 
 

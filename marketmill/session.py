@@ -33,6 +33,8 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
         "spark.sql.shuffle.partitions": str(cores),
+        # Even a small write has hundreds of day folders to fill, which should not be left to one core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
@@ -51,6 +53,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("marketmill").config(map=chosen).getOrCreate()
 
 
+def with_own_views(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster, catalog and settings, whose temporary views replace none of the given one's."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in those of the settings that the session leaves unset."""

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from marketmill import schemas
 from marketmill.operators.conform import select_declared
-from marketmill.operators.skew import fits_one_task
 from marketmill.sources.files import opening
 
 DAY_FOLDERS = ("_year", "_month", "_day")
@@ -53,14 +52,7 @@ def write_parquet(rows: DataFrame, path: str, *folders: str) -> None:
 
 
 def spread_over_folders(rows: DataFrame, *folders: str) -> DataFrame:
-    """Distribute rows so that each output folder gets few, well-sized files.
-
-    Rebalancing joins small folders in one task and splits a crowded one over many. It would also put a
-    small output into a single task, which then opens hundreds of files one after another. The folders of
-    such an output are dealt out to all cores instead.
-    """
-    if fits_one_task(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    """Distribute rows so that small output folders share a task and a crowded one is split over many."""
     return rows.hint("rebalance", *folders)
 
 

@@ -67,11 +67,11 @@ def test_separate_distinct_counts_equal_one_aggregate(table):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
-def test_crowded_keys_are_found_in_a_table_that_is_too_large_for_one_task(spark, settings):
+def test_crowded_keys_are_found_in_one_scan(spark, event_log):
     rows = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
-    assert crowded_keys(rows, "key") == []
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
-    assert sorted(crowded_keys(rows, "key")) == [-2, -1]
+    with event_log.watch() as activity:
+        assert sorted(crowded_keys(rows, "key")) == [-2, -1]
+    assert activity.rows_read_from_files() == 200_000
     assert crowded_keys(rows.where("key < -2"), "key") == []
 
 
