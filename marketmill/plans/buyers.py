@@ -22,13 +22,14 @@ def dated_sales(transactions: DataFrame) -> DataFrame:
     return transactions.where(m.is_completed() & F.isnotnull("order_date"))
 
 
-def rfm_scores(transactions: DataFrame) -> DataFrame:
+def rfm_scores(transactions: DataFrame, latest: date | None = None) -> DataFrame:
     """Each buyer's recency, frequency and spend, their z-scores and the combined ``rfm_score``.
 
     Recency counts the days back from the latest sale of anyone; the other two cover the look-back period.
+    A caller that knows the date of that sale spares a scan by passing it as ``latest``.
     """
     sales = dated_sales(transactions)
-    age = F.datediff(F.lit(latest_date(sales, "order_date")).cast("date"), "order_date")
+    age = F.datediff(F.lit(latest or latest_date(sales, "order_date")).cast("date"), "order_date")
     recent = age <= m.LOOK_BACK_DAYS
     buyers = (
         sales.where(F.isnotnull("buyer_id"))
@@ -72,9 +73,9 @@ def with_segments(scores: DataFrame) -> DataFrame:
     return _labelled(ranked, equal_group(F.col("rank"), total, len(BUYER_SEGMENTS)))
 
 
-def user_segments(transactions: DataFrame) -> DataFrame:
+def user_segments(transactions: DataFrame, latest: date | None = None) -> DataFrame:
     """Every buyer's RFM figures and segment."""
-    scores = rfm_scores(transactions).drop(*SCALED.values())
+    scores = rfm_scores(transactions, latest).drop(*SCALED.values())
     return with_segments(scores).select(schemas.USER_SEGMENTS.names)
 
 

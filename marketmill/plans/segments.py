@@ -7,6 +7,7 @@ from marketmill.functions import measures as m
 from marketmill.operators.ranking import top_per_group
 from marketmill.operators.skew import crowded_keys, salted_join
 from marketmill.schemas import ALL
+from marketmill.sources.scratch import checkpointed
 
 DEFAULT_LIST_LENGTH = 20
 MAX_LIST_LENGTH = 100
@@ -54,11 +55,12 @@ def revenue_matrix(transactions: DataFrame, scores: DataFrame, segments: DataFra
     sales = transactions.where(m.is_completed())
     seller_labels = scores.select("seller_id", F.col("segment_label").alias("seller_segment"))
     buyer_labels = segments.select(F.col("user_id").alias("buyer_id"), F.col("segment_label").alias("user_segment"))
-    with_seller = salted_join(sales, seller_labels, "seller_id", "left")
-    return (
-        salted_join(with_seller, buyer_labels, "buyer_id", "left", crowded_keys(sales, "buyer_id"))
+    crowded = crowded_keys(sales.select(F.explode(F.array("seller_id", "buyer_id")).alias("party")), "party", 0.005)
+    with_seller = salted_join(sales, seller_labels, "seller_id", "left", crowded)
+    cells = checkpointed(
+        salted_join(with_seller, buyer_labels, "buyer_id", "left", crowded)
         .fillna("UNKNOWN", ["seller_segment", "user_segment"])
         .groupBy("seller_segment", "user_segment")
         .agg(m.distinct_orders().alias("order_count"), m.distinct_buyers().alias("unique_buyers"), m.gmv().alias("gmv"))
-        .withColumn("gmv_share_pct", m.percent(F.col("gmv"), sales.agg(m.gmv()).scalar()))
     )
+    return cells.withColumn("gmv_share_pct", m.percent(F.col("gmv"), cells.agg(m.money_sum("gmv")).scalar()))

@@ -54,9 +54,9 @@ def _with_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def _measured(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
+def _measured(transactions: DataFrame, sellers: DataFrame, latest: date | None = None) -> DataFrame:
     """Seller profiles with all measures as of the latest order date; no rows if there is no such date."""
-    as_of = F.lit(latest_date(transactions, "order_date")).cast("date")
+    as_of = F.lit(latest or latest_date(transactions, "order_date")).cast("date")
     totals = transactions.groupBy("seller_id").agg(
         F.count("*").alias("all_orders"),
         F.count_if(m.is_completed()).alias("completed_orders"),
@@ -82,9 +82,12 @@ def score_inputs(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
     return _measured(transactions, sellers).select("seller_id", *_COUNTS, "completion_rate", *_SUMS, "growth_rate")
 
 
-def seller_scores(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Every seller's scores from 0 to 1 and segment, as of the latest order date; no rows without one."""
-    measured = _measured(transactions, sellers).select("seller_id", "seller_name", "tier", *_SCORE_OF)
+def seller_scores(transactions: DataFrame, sellers: DataFrame, latest: date | None = None) -> DataFrame:
+    """Every seller's scores from 0 to 1 and segment, as of the latest order date; no rows without one.
+
+    A caller that knows that date spares a scan by passing it as ``latest``.
+    """
+    measured = _measured(transactions, sellers, latest).select("seller_id", "seller_name", "tier", *_SCORE_OF)
     return _scored(measured).select(schemas.SELLER_SCORES.names)
 
 

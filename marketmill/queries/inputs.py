@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketmill.functions.measures import is_completed
 from marketmill.jobs.parallel import run_together
 from marketmill.plans import buyers, cleaning, sellers
 from marketmill.plans.cleaning import CleaningRules
@@ -34,5 +36,7 @@ def retained_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_and_segments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The seller scores and the buyer segments, computed side by side and not stored."""
     orders, profiles = read_tables(spark, data_dir, "transactions", "sellers")
-    jobs = [partial(sellers.seller_scores, orders, profiles), partial(buyers.user_segments, orders)]
-    return run_together(spark, jobs)
+    day = F.col("order_date")
+    latest_order, latest_sale = orders.agg(F.max(day), F.max(F.when(is_completed(), day))).first()
+    scoring = partial(sellers.seller_scores, orders, profiles, latest_order)
+    return run_together(spark, [scoring, partial(buyers.user_segments, orders, latest_sale)])

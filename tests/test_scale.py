@@ -115,3 +115,14 @@ def test_filters_and_column_choices_reach_the_files(spark, event_log, name, push
     for scan in scans:
         assert pushed in scan["PushedFilters"]
         assert unread not in scan["ReadSchema"]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [("upload_schema_discovery", "upload_files", 1), ("segment_gmv_matrix", "transactions", 5)],
+)
+def test_a_table_is_read_no_more_often_than_needed(spark, event_log, name, table, scans):
+    rows = read_table(spark, data_folder("sf0.01"), table).count()
+    with event_log.watch() as activity:
+        all_queries()[name](spark, data_folder("sf0.01")).collect()
+    assert activity.rows_read_from_files() // rows == scans
