@@ -1,6 +1,8 @@
 """Hourly metrics of decoded shop events. The aggregates work on a stream and on a batch alike."""
 
+import json
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill import schemas
 from marketmill.errors import InvalidRequest
 from marketmill.functions import measures as m
-from marketmill.functions.clock import seconds_between, shifted, utc_hour_start
+from marketmill.functions.clock import instant_at, shifted, utc_hour_start
 from marketmill.operators.frames import distinct_dates, on_dates
 from marketmill.sources.scratch import checkpointed
 
@@ -18,9 +20,12 @@ COUNTER_LIFETIME = timedelta(hours=48)
 # The counters of each hour, by report column. ACTIVE_USERS counts events of any type, not people.
 COUNTERS = {"gmv": "GMV", "order_count": "ORDER_COUNT", "active_users": "ACTIVE_USERS"}
 
-# The bands of the lateness profile, and the hours from event to arrival at which each begins.
+# The bands of the lateness profile, and how many hours the stream is past an event's hour where each begins.
 LATENESS_BANDS = {"under_1h": 0, "1h_to_6h": 1, "6h_to_24h": 6, "24h_to_48h": 24, "48h_or_more": 48}
 
+# No time zone's clock is further ahead of UTC.
+_GREATEST_OFFSET = timedelta(hours=14)
+
 
 def is_purchase() -> Column:
     """Whether an event is a purchase."""
@@ -74,15 +79,34 @@ def utc_hourly_metrics(events: DataFrame) -> DataFrame:
     return events.groupBy(hour_start).agg(*event_totals(), F.count_distinct("user_id").alias("distinct_users"))
 
 
+def event_clock() -> Column:
+    """How far an event moves the stream's clock: to the start of its written hour, if any clock could show that."""
+    written = instant_at(F.col("event_date"), F.col("event_hour"))
+    return F.least(written, shifted(F.col("arrived_at"), _GREATEST_OFFSET))
+
+
 def lateness_profile(events: DataFrame) -> DataFrame:
-    """Each shard's events and revenue by how late they arrived, which tells what an allowed delay loses.
+    """Each shard's events and revenue by how far the stream's clock was past the end of their hour when they arrived.
 
-    Events stamped after their arrival are in the band ``future``.
+    A job that allows some delay loses no more than the bands from that delay upwards, and never an ``on_time`` event.
+    The clock is the greatest ``event_clock`` up to the minute of arrival. It runs within each day on totals per minute,
+    starting from the greatest of the days before.
     """
-    hours_late = seconds_between(F.col("event_time"), F.col("arrived_at")) / 3600
-    band = m.threshold_label(hours_late, LATENESS_BANDS, "future").alias("lateness")
+    clock, minute = F.unix_seconds(event_clock()), F.floor(F.unix_seconds("arrived_at") / 60)
+    keys = {"day": F.floor(minute / 1440), "minute": minute, "hour_end": (F.floor(clock / 3600) + 1) * 3600}
+    totals = events.withColumns(keys).groupBy("shard", *keys).agg(F.max(clock).alias("clock"), *event_totals())
+    totals = checkpointed(totals)
+    daily = dict(sorted(totals.groupBy("day").max("clock").collect()))
+    openings = json.dumps(dict(zip(list(daily)[1:], accumulate(daily.values(), max))))
+    opening = F.from_json(F.lit(openings), "map<string, bigint>")[F.col("day").cast("string")]
+    reached = F.greatest(opening, F.max("clock").over(Window.partitionBy("day").orderBy("minute")))
     share = m.percent(F.col("event_count"), F.sum("event_count").over(Window.partitionBy("shard")))
-    return events.groupBy("shard", band).agg(*event_totals()).withColumn("share_pct", share)
+    return (
+        totals.withColumn("hours_late", (reached - F.col("hour_end")) / 3600)
+        .groupBy("shard", m.threshold_label(F.col("hours_late"), LATENESS_BANDS, "on_time").alias("lateness"))
+        .agg(m.money_sum("gmv").alias("gmv"), *(F.sum(name).alias(name) for name in ("order_count", "event_count")))
+        .withColumn("share_pct", share)
+    )
 
 
 def _counter_sum(column: str) -> Column:

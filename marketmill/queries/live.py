@@ -14,20 +14,11 @@ from marketmill.streaming.counters import ActiveUsers, HourlyCounters, Watermark
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
 from marketmill.streaming.expiry import ExpiringCounters
 from marketmill.streaming.job import StreamJob
-from marketmill.streaming.records import record_stream, replay_in_arrival_order
-
-
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_stream(spark, table_path(data_dir, "stream_records"))
+from marketmill.streaming.records import follow
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    job.catch_up(_stream(job.spark, data_dir))
-    return job.read()
-
-
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay_in_arrival_order(read_table(job.spark, data_dir, "stream_records"), job)
+    follow(job, table_path(data_dir, "stream_records")).awaitTermination()
     return job.read()
 
 
@@ -43,14 +34,14 @@ def realtime_metrics_lookup(spark: SparkSession, data_dir: str, day: date = DAY,
 
 def stream_metric_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that are still alive when each expires 48 hours after its last update."""
-    return _replayed(ExpiringCounters(spark, new_folder(spark, "counters")), data_dir).drop("metric_date")
+    return _caught_up(ExpiringCounters(spark, new_folder(spark, "counters")), data_dir).drop("metric_date")
 
 
 def stream_metrics_bounded_lateness(
     spark: SparkSession, data_dir: str, delay: timedelta = timedelta(hours=48)
 ) -> DataFrame:
     """Hourly totals kept with bounded state, counting events that are up to ``delay`` late."""
-    return _replayed(WatermarkedMetrics(spark, new_folder(spark, "metrics"), delay), data_dir)
+    return _caught_up(WatermarkedMetrics(spark, new_folder(spark, "metrics"), delay), data_dir)
 
 
 def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +67,7 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are diverted as unreadable while the others go on to the archive."""
     archive = EventArchive(spark, new_folder(spark, "events"))
-    archive.catch_up(_stream(spark, data_dir))
+    _caught_up(archive, data_dir)
     return archive.dead_letters()
 
 

@@ -1,8 +1,10 @@
 """Paths and small control files on whichever file system Spark uses."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,10 +22,18 @@ def opening(content: str, path: str) -> Iterator[None]:
         raise UnreadableInput(f"cannot read {content} at {path}: {error}") from error
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing. Only a file has a size."""
+
+    name: str
+    size: int | None
+
+
 class Folder:
     """A folder of any Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,21 +53,40 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._system.isFile(self._entry())
 
+    def size(self, name: str = "") -> int:
+        """The bytes in all files of the named entry or, without a name, of the folder; 0 if it is absent."""
+        return self._system.getContentSummary(self._entry(name)).getLength() if self.exists(name) else 0
+
+    def entries(self, name: str = "") -> list[Entry]:
+        """What lies directly in the folder, or in the named one inside it."""
+        statuses = self._system.listStatus(self._entry(name))
+        return [Entry(status.getPath().getName(), status.getLen() if status.isFile() else None) for status in statuses]
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system."""
+        target.create()
+        if not self._system.rename(self._entry(name), target._entry(name)):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         if not self.exists():
             self._system.mkdirs(self._entry())
 
-    def read_text(self, name: str) -> str:
-        """The text of a small file, empty if there is no such file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file, empty if there is no such file."""
         if not self.exists(name):
-            return ""
+            return b""
         stream = self._system.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The text of a small file, empty if there is no such file."""
+        return self.read_bytes(name).decode()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, or replace its text."""
         stream = self._system.create(self._entry(name), True)
@@ -66,13 +95,26 @@ class Folder:
         finally:
             stream.close()
 
+    def read_note(self, name: str) -> dict:
+        """What ``write_note`` stored; nothing if the note is missing or was cut off while being written."""
+        try:
+            return json.loads(self.read_text(name))
+        except json.JSONDecodeError:
+            return {}
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Keep some facts as a small JSON file."""
+        self.write_text(name, json.dumps(content))
+
 
 class StagingFolder(Folder):
-    """A new folder with a random name, hidden from Spark's readers. No other folder can be discarded."""
+    """A folder that this run fills, hidden from Spark's readers. No other folder can be discarded.
+
+    It has a new random name, unless the run is about to write over one with a fixed ``name``.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.name = f"_staged-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        super().__init__(spark, f"{parent}/{name or f'_staged-{uuid.uuid4().hex}'}")
 
     def discard(self) -> None:
         """Remove the folder and what was staged in it."""

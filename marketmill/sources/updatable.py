@@ -2,11 +2,12 @@
 
 That overwrite swaps one partition after another, so a job that dies among them could lose rows it was
 moving. The new rows are therefore staged and noted before they are published, and the next writer finishes
-a noted change first. A table takes one writer at a time; any Parquet reader can read it.
+a noted change first. Every change is staged in the same place, so a failed one leaves no copy beyond the next.
+A table takes one writer at a time; any Parquet reader can read it.
 """
 
-import json
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from marketmill.sources.parquet import NULL_PARTITION, read_parquet, spread_over
 
 PartitionValue = date | int | str | None
 
+_STAGED = "_staged"
 _STARTED = "_started_change.json"
 _FINISHED = "_finished_change.json"
 
@@ -51,55 +53,65 @@ class PartitionedTable:
 
         A listed partition without rows ends up empty. After an interruption, do the same again.
         """
-        self._swap_in(rows, map(self._folder_name, partitions))
-
-    def rewrite(self, rows: DataFrame, partitions: Collection[PartitionValue], batch_id: int | None = None) -> None:
-        """Like ``overwrite_partitions``, for rows that derive from the table. Call ``recover`` before reading it."""
-        staging = StagingFolder(self.spark, self.path)
+        self._swap_in(self._arranged(rows), map(self._folder_name, partitions))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they are distributed, without touching a stored file."""
+        rows.to(self.schema).write.mode("append").partitionBy(self.partition_column).parquet(self.path)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[PartitionValue],
+        progress: object = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Like ``overwrite_partitions``, for rows that derive from the table. Call ``recover`` before reading it.
+
+        ``progress`` is any JSON value that is to change together with the rows. ``arrange`` deals them out to the
+        writing tasks, each of which makes one file per partition.
+        """
+        staging = StagingFolder(self.spark, self.path, _STAGED)
         write_parquet(rows.to(self.schema), staging.path)
-        change = {"staged": staging.name, "folders": list(map(self._folder_name, partitions)), "batch": batch_id}
-        self._folder.write_text(_STARTED, json.dumps(change))
-        self._publish(change)
+        change = {"id": uuid.uuid4().hex, "folders": list(map(self._folder_name, partitions)), "progress": progress}
+        self._folder.write_note(_STARTED, change)
+        self._publish(change, arrange or self._arranged)
         staging.discard()
 
-    def recover(self) -> int | None:
-        """Finish an interrupted ``rewrite``, and return the ``batch_id`` of the last one."""
+    def recover(self) -> object:
+        """Finish an interrupted ``rewrite``, and return the ``progress`` of the last one."""
         if change := self._unfinished_change():
-            self._publish(change)
-        return self._noted(_FINISHED).get("batch")
+            self._publish(change, self._arranged)
+        return self._folder.read_note(_FINISHED).get("progress")
 
-    def pending_rows(self) -> DataFrame | None:
-        """The complete new rows of a ``rewrite`` that has not finished swapping them in."""
-        change = self._unfinished_change()
-        return self._staged(change) if change else None
+    def read_settled(self) -> DataFrame:
+        """All rows as they will be once an unfinished ``rewrite`` is through, for readers that must not write."""
+        if not (change := self._unfinished_change()):
+            return self.read()
+        value = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NULL_PARTITION))
+        untouched = ~F.concat(F.lit(f"{self.partition_column}="), value).isin(change["folders"])
+        return self.read().where(untouched).union(self._staged())
 
     def _unfinished_change(self) -> dict:
-        started = self._noted(_STARTED)
-        return {} if started == self._noted(_FINISHED) else started
+        started = self._folder.read_note(_STARTED)
+        return {} if started == self._folder.read_note(_FINISHED) else started
 
-    def _staged(self, change: dict) -> DataFrame:
-        return read_parquet(self.spark, f"{self.path}/{change['staged']}", self.schema)
+    def _staged(self) -> DataFrame:
+        return read_parquet(self.spark, f"{self.path}/{_STAGED}", self.schema)
 
-    def _publish(self, change: dict) -> None:
-        self._swap_in(self._staged(change), change["folders"])
-        self._folder.write_text(_FINISHED, json.dumps(change))
+    def _publish(self, change: dict, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        self._swap_in(arrange(self._staged()), change["folders"])
+        self._folder.write_note(_FINISHED, change)
 
     def _swap_in(self, rows: DataFrame, folders: Iterable[str]) -> None:
         filled = Observation()
-        observed = self._arranged(rows).observe(filled, F.collect_set(F.array(self.partition_column)).alias("values"))
+        observed = rows.observe(filled, F.collect_set(F.array(self.partition_column)).alias("values"))
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_column).parquet(self.path)
         for name in set(folders) - {self._folder_name(value) for (value,) in filled.get["values"]}:
             if self._folder.exists(name):
                 write_parquet(no_rows(self.spark, self.schema).drop(self.partition_column), f"{self.path}/{name}")
 
-    def _noted(self, name: str) -> dict:
-        """A noted change; nothing if the note is missing or was cut off while being written."""
-        try:
-            return json.loads(self._folder.read_text(name))
-        except json.JSONDecodeError:
-            return {}
-
     def _folder_name(self, value: PartitionValue) -> str:
         return f"{self.partition_column}={NULL_PARTITION if value is None else value}"
 
@@ -118,18 +130,17 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        pending = self._table.pending_rows()
-        return (self._table.read([self._CURRENT]) if pending is None else pending).drop(self._COLUMN)
+        return self._table.read_settled().drop(self._COLUMN)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the snapshot with rows that are not read from it."""
         self.recover()
         self.rewrite(rows)
 
-    def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def rewrite(self, rows: DataFrame, progress: object = None) -> None:
         """Replace the snapshot with rows that may derive from it. Call ``recover`` before reading it."""
-        self._table.rewrite(rows.withColumn(self._COLUMN, F.lit(self._CURRENT)), [self._CURRENT], batch_id)
+        self._table.rewrite(rows.withColumn(self._COLUMN, F.lit(self._CURRENT)), [self._CURRENT], progress)
 
-    def recover(self) -> int | None:
-        """Finish an interrupted ``rewrite``, and return the ``batch_id`` of the last one."""
+    def recover(self) -> object:
+        """Finish an interrupted ``rewrite``, and return the ``progress`` of the last one."""
         return self._table.recover()

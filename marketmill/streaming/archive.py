@@ -1,36 +1,104 @@
 """The append-only record of the stream: typed events by date, and dead letters."""
 
-from pyspark.sql import DataFrame
+import json
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketmill import schemas
-from marketmill.sources.parquet import read_parquet
+from marketmill.errors import InvalidRequest, UnreadableInput
+from marketmill.functions.measures import money_sum
+from marketmill.operators.frames import cached, distinct_dates
+from marketmill.sources.files import Folder
+from marketmill.sources.updatable import PartitionedTable
 from marketmill.streaming.events import decode_records
 from marketmill.streaming.job import StreamJob
 
-_EVENT, _DEAD_LETTER = "event", "dead_letter"
-_STORED = schemas.extended(schemas.STREAM_EVENTS, payload=schemas.TEXT, reason=schemas.TEXT, kind=schemas.TEXT)
+TARGET_FILE_BYTES = 128 * 2**20
+
+_LAST_BEGUN = "_last_batch.json"
+_EVENTS = schemas.extended(schemas.STREAM_EVENTS, batch_id=schemas.BIGINT)
+_DEAD_LETTERS = schemas.extended(schemas.STREAM_RECORDS, batch_id=schemas.BIGINT, reason=schemas.TEXT)
+
+
+def _dealt_into_files(files_per_day: dict[date, int], rows: DataFrame) -> DataFrame:
+    listed = json.dumps({day.isoformat(): files for day, files in files_per_day.items()})
+    files = F.from_json(F.lit(listed), "map<string, int>")[F.col("event_date").cast("string")]
+    own_file = F.pmod(F.xxhash64("sequence_no", "shard"), files)
+    return rows.repartition(sum(files_per_day.values()), "event_date", own_file)
 
 
 class EventArchive(StreamJob):
     """Readable records go to ``kind=event`` in folders by ``event_date``, the others to ``kind=dead_letter``.
 
-    One query writes both, so a record is decoded once and Spark's file sink commits it to exactly one of them.
+    Every row carries the number of its batch. A batch that was begun before takes the place of whatever it had stored,
+    wherever ``compact`` has moved that since. Stop the stream to compact; the archive takes one writer at a time.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._folder = Folder(spark, path)
+        self._events = PartitionedTable(spark, f"{path}/kind=event", _EVENTS, "event_date")
+        self._letters = PartitionedTable(spark, f"{path}/kind=dead_letter", _DEAD_LETTERS, "reason")
+
+    def write_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Decode a batch once, and store each of its records in exactly one of the two places."""
+        repeated = self._folder.read_note(_LAST_BEGUN).get("batch") == batch_id
+        if not repeated:
+            self._folder.write_note(_LAST_BEGUN, {"batch": batch_id})
+        with cached(decode_records(records).withColumn("batch_id", F.lit(batch_id))) as decoded:
+            for table, chosen in ((self._events, F.isnull("reason")), (self._letters, F.isnotnull("reason"))):
+                rows = decoded.where(chosen).to(table.schema)
+                table.recover()
+                if not repeated:
+                    table.append(rows)
+                elif touched := distinct_dates(rows, table.partition_column):
+                    table.rewrite(table.read(touched).where(F.col("batch_id") != batch_id).union(rows), touched)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        kind = F.when(F.isnull("reason"), _EVENT).otherwise(_DEAD_LETTER)
-        writer = decode_records(stream).withColumn("kind", kind).writeStream
-        return writer.format("parquet").partitionBy("kind", "event_date").option("path", self.path)
+        return stream.writeStream.foreachBatch(self.write_batch)
 
     def read(self) -> DataFrame:
-        return self._stored(_EVENT).select(schemas.STREAM_EVENTS.names)
+        self._require_archive()
+        return self._events.read_settled().drop("batch_id")
 
     def dead_letters(self) -> DataFrame:
         """Each unreadable record once and unchanged, with the ``reason`` and the number of its ``deliveries``."""
-        letters = self._stored(_DEAD_LETTER).groupBy(*schemas.STREAM_RECORDS.names, "reason")
+        self._require_archive()
+        letters = self._letters.read_settled().groupBy(*schemas.STREAM_RECORDS.names, "reason")
         return letters.agg(F.count("*").alias("deliveries"))
 
-    def _stored(self, kind: str) -> DataFrame:
-        return read_parquet(self.spark, self.path, _STORED).where(F.col("kind") == kind)
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the days that have more files than their size calls for. After a failure, just run it again."""
+        if file_bytes < 1:
+            raise InvalidRequest(f"files must have a positive size, not {file_bytes}")
+        self._require_archive()
+        self._events.recover()
+        needed = F.ceil(F.col("stored_bytes") / file_bytes)
+        # Merged files are smaller than their parts, so a day may then fit into fewer still.
+        while loose := dict(self._files().where(F.col("file_count") > needed).select("event_date", needed).collect()):
+            self._events.rewrite(self._events.read(loose), loose, arrange=partial(_dealt_into_files, loose))
+
+    def inventory(self) -> DataFrame:
+        """Per ``event_date``: its rows, different records, amount and last arrival, and its files and their bytes."""
+        days = self.read().groupBy("event_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("sequence_no", "shard").alias("distinct_records"),
+            money_sum("amount").alias("total_amount"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        return days.join(self._files(), "event_date", "left")
+
+    def _files(self) -> DataFrame:
+        Folder(self.spark, self._events.path).create()
+        rows = self.spark.read.schema(_EVENTS).option("basePath", self._events.path).parquet(self._events.path)
+        files = rows.select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
+        totals = F.count("*").alias("file_count"), F.sum("file_size").alias("stored_bytes")
+        return files.groupBy("event_date").agg(*totals)
+
+    def _require_archive(self) -> None:
+        if not self._folder.exists():
+            raise UnreadableInput(f"no event archive at {self.path}")

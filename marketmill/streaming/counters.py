@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import schemas
-from marketmill.functions.clock import instant_at, micros, shifted
+from marketmill.functions.clock import micros
 from marketmill.functions.measures import money_sum
 from marketmill.functions.sketches import estimated_distinct
 from marketmill.plans import live
 from marketmill.schemas import BIGINT, DATE, INSTANT, INT, MONEY_TOTAL, schema_of
 from marketmill.streaming.live_table import LiveTable
 
-# No time zone's clock is further ahead of UTC.
-_GREATEST_OFFSET = timedelta(hours=14)
-
 
 class HourlyCounters(LiveTable):
     """The live counters by ``pk`` and ``sk``. Every readable record counts, however late; none expires."""
@@ -55,15 +52,15 @@ class WatermarkedMetrics(LiveTable):
         metric_date=DATE, metric_hour=INT, open_hour=INSTANT, gmv=MONEY_TOTAL, order_count=BIGINT, event_count=BIGINT
     )
     keys = ("metric_date", "metric_hour", "open_hour")
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta = timedelta(hours=48)):
         super().__init__(spark, path)
         self.delay = delay
 
     def changes(self, events: DataFrame) -> DataFrame:
-        written = instant_at(F.col("event_date"), F.col("event_hour"))
         return (
-            events.withColumn("clock", F.least(written, shifted(F.col("arrived_at"), _GREATEST_OFFSET)))
+            events.withColumn("clock", live.event_clock())
             .withWatermark("clock", f"{micros(self.delay)} microseconds")
             .groupBy(F.window("clock", "1 hour"), *live.hour_keys())
             .agg(*live.event_totals())

@@ -51,21 +51,26 @@ def advance_counters(stored: DataFrame, events: DataFrame) -> DataFrame:
 class ExpiringCounters(StreamJob):
     """The counters that are alive by the stream's own clock, ``arrived_at``, which batches must follow.
 
-    The stored table is also the running state, so a counter that expires leaves nothing behind.
+    The stored table is also the running state, so a counter that expires leaves nothing behind. The clock is
+    stored with it and never moves back.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._alive = Snapshot(spark, path, schemas.LIVE_COUNTERS)
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         """Apply one batch, unless it was applied before. Unreadable records move the clock as well."""
-        if self._alive.recover() == batch_id:
+        progress = self._alive.recover() or {}
+        if progress.get("batch") == batch_id:
             return
-        now = records.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        if now is not None:
+        latest = records.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        if latest is not None:
+            now = max(latest, progress.get("clock", latest))
             counters = advance_counters(self._alive.read(), decode_events(records))
-            self._alive.rewrite(counters.where(F.unix_micros("expires_at") > now), batch_id)
+            self._alive.rewrite(counters.where(F.unix_micros("expires_at") > now), {"batch": batch_id, "clock": now})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.write_batch)

@@ -18,6 +18,9 @@ class StreamJob(ABC):
 
     state_settings: Mapping[str, str] = {}
 
+    # Whether the result is right only if no batch holds a record that arrived before those of an earlier batch.
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

@@ -1,17 +1,22 @@
 """Sources of stream records. Any streaming DataFrame with ``schemas.STREAM_RECORDS`` serves as well."""
 
-from itertools import pairwise
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketmill import schemas
-from marketmill.sources.files import Folder, opening
-from marketmill.sources.scratch import new_folder
+from marketmill.sources.files import Folder, StagingFolder, opening
+from marketmill.sources.parquet import spread_over_folders, write_parquet
 from marketmill.streaming.job import StreamJob
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+_HOUR = "arrival_hour"
+_SORTED_BATCH = "_batch.json"
+
 
 def record_stream(spark: SparkSession, path: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The records in a Parquet file or folder, as a stream with batches of at most ``batch_bytes``."""
@@ -26,17 +31,62 @@ def record_stream(spark: SparkSession, path: str, batch_bytes: int | None = DEFA
         return reader.parquet(path)
 
 
-def replay_in_arrival_order(records: DataFrame, job: StreamJob, batches: int = 3) -> None:
-    """Feed retained records to a new job, in batches that cover equal spans of ``arrived_at``.
+class InArrivalOrder(StreamJob):
+    """Feeds another job in order of ``arrived_at``, however the records are spread over files.
 
-    A folder's files come in no particular order, which matters to jobs that expire or close hours.
+    Whatever is new is sorted into hours in one pass, under ``_arrivals`` in the job's folder. The hours are then
+    released to the job in order, as many at a time as fit ``batch_bytes`` and at least one. A restart goes on from
+    the first hour that the job has not finished. A run removes the sorted copies that it made, and no others.
     """
-    arrived_at = F.col("arrived_at")
-    first, last = records.agg(F.unix_micros(F.min(arrived_at)), F.unix_micros(F.max(arrived_at))).first()
-    if first is None:
-        return
-    cuts = sorted({first + (last + 1 - first) * place // batches for place in range(batches + 1)})
-    inbox = new_folder(records.sparkSession, "replay")
-    for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
-        records.where((arrived_at >= start) & (arrived_at < end)).write.mode("append").parquet(inbox)
-        job.catch_up(record_stream(job.spark, inbox, batch_bytes=None))
+
+    def __init__(self, job: StreamJob, batch_bytes: int = DEFAULT_BATCH_BYTES):
+        super().__init__(job.spark, f"{job.path}/_arrivals")
+        self._job, self._batch_bytes = job, batch_bytes
+        self._sorted, self._released = (Folder(job.spark, f"{self.path}/{name}") for name in ("sorted", "released"))
+
+    def write_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Sort a backlog, unless an earlier attempt did, and let the job take all of it."""
+        self._released.create()
+        reader = self.spark.readStream.schema(schemas.STREAM_RECORDS).option("recursiveFileLookup", True)
+        released = reader.parquet(self._released.path)
+        resumed = self._sorted.read_note(_SORTED_BATCH).get("batch") == batch_id
+        if resumed:
+            self._job.catch_up(released)
+        else:
+            by_hour = records.withColumn(_HOUR, F.floor(F.unix_seconds("arrived_at") / 3600))
+            write_parquet(spread_over_folders(by_hour, _HOUR), self._sorted.path, _HOUR)
+            self._sorted.write_note(_SORTED_BATCH, {"batch": batch_id})
+        for hours in self._batches():
+            batch = StagingFolder(self.spark, self._released.path, uuid.uuid4().hex)
+            for hour in hours:
+                self._sorted.move(hour, batch)
+            self._job.catch_up(released)
+            if not resumed:
+                batch.discard()
+
+    def _batches(self) -> Iterator[list[str]]:
+        waiting = [name for name, _ in self._sorted.entries() if name.startswith(_HOUR)]
+        hours, total = [], 0
+        for hour in sorted(waiting, key=lambda name: int(name.partition("=")[2])):
+            size = self._sorted.size(hour)
+            if hours and total + size > self._batch_bytes:
+                yield hours
+                hours, total = [], 0
+            hours, total = [*hours, hour], total + size
+        if hours:
+            yield hours
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.write_batch)
+
+    def read(self) -> DataFrame:
+        return self._job.read()
+
+
+def follow(
+    job: StreamJob, path: str, interval: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> StreamingQuery:
+    """Start a job on the records of a file or folder, in bounded batches and in arrival order if it needs that."""
+    if job.needs_arrival_order:
+        return InArrivalOrder(job, batch_bytes).start(record_stream(job.spark, path, batch_bytes=None), interval)
+    return job.start(record_stream(job.spark, path, batch_bytes), interval)

@@ -13,17 +13,19 @@ from marketmill.plans import cleaning, live
 from marketmill.queries import sql_definition
 from marketmill.sources.csv import stream_uploads
 from marketmill.sources.parquet import read_table
+from marketmill.sources.updatable import PartitionedTable
 from marketmill.streaming.archive import EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
 from marketmill.streaming.events import decode_events, decode_records
 from marketmill.streaming.expiry import ExpiringCounters
-from marketmill.streaming.records import record_stream
+from marketmill.streaming.records import follow, record_stream
 from marketmill.streaming.uploads import UploadIngest
 from tests.support.compare import assert_matches_sql, by_key, rows_of
 from tests.support.rows import (
     NOON,
     TODAY,
+    data_files,
     days_ago,
     encoded,
     event,
@@ -82,6 +84,75 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     assert by_key(job.read(), "sk", "metric_value") == {"GMV": 6, "ORDER_COUNT": 3, "ACTIVE_USERS": 3}
 
 
+@pytest.fixture
+def sharded_backlog(tmp_path):
+    """One file per shard, each reaching over four days. Only the last record of all is more than 48 hours late."""
+    for shard, start in enumerate((2, 0)):
+        arrivals = [(hours, hours) for hours in (start, start + 100)] + [(2, 110)] * shard
+        records = [record(_purchase(1, hours), shard=shard, arrived_at=hours_on(at)) for hours, at in arrivals]
+        write_parquet_file(tmp_path / "in" / f"{shard}.parquet", schemas.STREAM_RECORDS, records)
+    return f"{tmp_path}/in"
+
+
+def test_a_split_backlog_closes_no_hour_early_even_across_a_crash(spark, sharded_backlog, tmp_path):
+    crashing = _crashing_after_each_write(WatermarkedMetrics)(spark, f"{tmp_path}/table")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        follow(crashing, sharded_backlog, batch_bytes=1).awaitTermination()
+    job = WatermarkedMetrics(spark, f"{tmp_path}/table")
+    follow(job, sharded_backlog, batch_bytes=1).awaitTermination()
+    assert by_key(job.read(), "metric_hour", "gmv") == {12: 1, 14: 1, 16: 1, 18: 1}
+
+
+def test_a_split_backlog_expires_the_same_counters_as_one_batch(spark, sharded_backlog, tmp_path):
+    found = []
+    for batch_bytes in (1, 2**30):
+        job = ExpiringCounters(spark, f"{tmp_path}/table-{batch_bytes}")
+        follow(job, sharded_backlog, batch_bytes=batch_bytes).awaitTermination()
+        found.append(by_key(job.read().where("sk = 'GMV'"), "pk", "metric_value"))
+        assert not data_files(f"{job.path}/_arrivals")
+    assert found == [dict.fromkeys(["METRIC#2024-06-15#14", "METRIC#2024-06-19#16", "METRIC#2024-06-19#18"], 1)] * 2
+
+
+def test_the_clock_of_the_expiring_counters_never_moves_back(feed):
+    job = feed(ExpiringCounters, [record("?", arrived_at=hours_on(72))], [record(_purchase(1))])
+    assert job.read().count() == 0
+
+
+def test_the_lateness_profile_bounds_what_a_delay_loses(spark, tmp_path):
+    # Every event arrives the moment it happens, but the shoppers' clocks differ.
+    times = [f"{TODAY}T{time}" for time in ("19:00:00+07:00", "13:00:00Z", "07:00:00-07:00", "18:00:00+03:00")]
+    records = [record(event(event_timestamp=time), arrived_at=hours_on(hours)) for hours, time in enumerate(times)]
+    profile = live.lateness_profile(decode_events(frame(spark, schemas.STREAM_RECORDS, records)))
+    assert by_key(profile, "lateness", "event_count") == {"on_time": 1, "1h_to_6h": 1, "6h_to_24h": 1, "under_1h": 1}
+    job = WatermarkedMetrics(spark, f"{tmp_path}/table", delay=timedelta(hours=6))
+    follow(job, write_parquet_file(tmp_path / "in", schemas.STREAM_RECORDS, records), batch_bytes=1).awaitTermination()
+    assert by_key(job.read(), "metric_hour", "active_users") == {19: 1, 13: 1, 18: 1}
+
+
+def test_numbers_are_read_as_they_are_written(spark):
+    expected = {
+        '{"amount":2.6749999999999998}': ("2.67", None, None),
+        '{"amount": 1.00499999999999999999}': ("1.00", None, None),
+        '{"event_id": 0.10000000000000000001}': ("0.00", "0.10000000000000000001", None),
+        '{"amount": 9999999999.9949999, "event_id": 12345678.5}': ("9999999999.99", "12345678.5", None),
+        '{"amount": -1E+2, "event_id": 1e400}': ("-100.00", "1e400", None),
+        '{"amount": 1, "amount": 2, "event_id": "a \\"7\\": -1 \\\\"}': ("2.00", 'a "7": -1 \\', None),
+        '{"event_id": [1.10,{"amount":2e0},"3"]}': ("0.00", '[1.10,{"amount":2e0},"3"]', None),
+        f'{{"ignored": [{"9" * 1100}], "long": "{"x1" * 100_000}"}}': ("0.00", None, None),
+        '{"amount": 9999999999.995}': (None, None, "amount"),
+        **dict.fromkeys(["{1: 2}", '{"a": 01}', '{"a": 1.}', '{"a": -}', '{"a": 1 2}', "7"], (None, None, "json")),
+    }
+    records = frame(spark, schemas.STREAM_RECORDS, (record(text, number) for number, text in enumerate(expected)))
+    decoded = decode_records(records).withColumn("amount", F.col("amount").cast("string"))
+    assert by_key(decoded, "sequence_no", "amount", "event_id", "reason") == dict(enumerate(expected.values()))
+
+
+def test_nesting_beyond_the_depth_that_spark_parses_is_a_dead_letter(spark):
+    records = [record(f'{{"ignored": {"[" * depth}{"]" * depth}}}', depth) for depth in (990, 1100)]
+    decoded = decode_records(frame(spark, schemas.STREAM_RECORDS, records))
+    assert by_key(decoded, "sequence_no", "reason") == {990: None, 1100: "json"}
+
+
 def test_each_fault_gets_the_first_reason_that_applies(spark):
     payloads = {
         "encoding": ["e30", "e3 0=", "e30=\n", "e30==", "-_-_", "====", encoded(b"\xff{}")],
@@ -144,6 +215,26 @@ def test_the_archive_takes_each_record_once_across_restarts(feed, tmp_path):
     assert (tmp_path / f"table/kind=event/event_date={TODAY}").is_dir()
 
 
+def test_compaction_survives_a_crash_and_a_batch_that_comes_again(feed, tmp_path, monkeypatch):
+    def die_after_emptying_the_day(table, rows, folders):
+        rows.limit(0).drop(table.partition_column).write.mode("overwrite").parquet(f"{table.path}/{folders[0]}")
+        raise OSError("connection lost")
+
+    archive = feed(EventArchive, [record({}, 1), record(_purchase(1, hours=-24), 2)], [record({}, 3), record({}, 3)])
+    compact_day, rows = data_files(tmp_path / f"table/kind=event/event_date={days_ago(1)}"), rows_of(archive.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_swap_in", die_after_emptying_the_day)
+        archive.compact()
+    assert sorted(rows_of(archive.read())) == sorted(rows)
+    archive.compact()
+    assert by_key(archive.inventory(), "event_date", "row_count", "file_count") == {TODAY: (3, 1), days_ago(1): (1, 1)}
+
+    (tmp_path / "table/_checkpoint/commits/1").unlink()
+    feed(EventArchive, [record({}, 4)]).compact()
+    assert sorted(row[0] for row in rows_of(archive.read())) == [1, 2, 3, 3, 4]
+    assert compact_day < data_files(tmp_path / "table") and len(data_files(tmp_path / "table")) == 2
+
+
 def test_unbounded_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, tmp_path):
     records = write_parquet_file(tmp_path / "records.parquet", schemas.STREAM_RECORDS, [record(event())])
     before = spark.conf.getAll
