@@ -1,12 +1,16 @@
 """UTF-8 CSV files with a header line."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill import schemas
+from marketmill.errors import UnreadableInput
 from marketmill.operators.conform import select_declared
-from marketmill.sources.files import Folder, opening
+from marketmill.sources.files import Entry, Folder, opening
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 DIALECT = {
@@ -17,6 +21,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's readers skip such paths. The session's own process reads those files instead, up to so many bytes in all.
+_SKIPPED_NAME = r"(?:^|/)[_.]|\._COPYING_$"
+_MOST_OVERLOOKED_BYTES = 64 * 2**20
+
+_LARGEST_FILE = 2**31 - 16
+
 
 def _reader_options(multi_line: bool) -> dict:
     # Without enforceSchema, a file with another header fails the read instead of filling the wrong columns.
@@ -43,15 +53,41 @@ def stream_uploads(
         return reader.option("maxFilesPerTrigger", files_per_batch).csv(path)
 
 
+def _landed_files(root: Folder, folder: str = "") -> Iterator[Entry]:
+    """All files by relative path, but for the markers and checksums that Hadoop's writers leave."""
+    for name, size in root.entries(folder):
+        if size is None:
+            yield from _landed_files(root, f"{folder}{name}/")
+        elif name != "_SUCCESS" and not name.endswith(".crc"):
+            yield Entry(folder + name, size)
+
+
+def _overlooked_files(root: Folder) -> list[tuple[str, bytes]]:
+    """The files that Spark's readers pass over: the empty ones, and those with a name that starts with _ or a point."""
+    landed = list(_landed_files(root))
+    if huge := [key for key, size in landed if size > _LARGEST_FILE]:
+        raise UnreadableInput(f"{huge[0]} in {root.path} is too large for one row; read it with read_upload")
+    overlooked = [(key, size) for key, size in landed if not size or re.search(_SKIPPED_NAME, key)]
+    if sum(size for _, size in overlooked) > _MOST_OVERLOOKED_BYTES:
+        raise UnreadableInput(f"too much in {root.path} has names that start with _ or a point, which Spark skips")
+    return [(key, root.read_bytes(key)) for key, _ in overlooked]
+
+
 def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``: its relative path as ``object_key`` and its ``csv_text``.
 
-    This feeds ``plans.uploads``, for many files of moderate size whose headers differ.
+    This feeds ``plans.uploads``, for many files of moderate size whose headers differ. No file is left out; one
+    that cannot be read raises ``UnreadableInput``.
     """
+    folder = Folder(spark, root)
     with opening("landed files", root):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    key = F.substr("path", F.lit(len(Folder(spark, root).qualified_path()) + 2))
-    return files.select(key.alias("object_key"), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+        overlooked = _overlooked_files(folder)
+    key = F.substr("path", F.lit(len(folder.qualified_path()) + 2))
+    files = files.where(~key.rlike(_SKIPPED_NAME)).select(key.alias("object_key"), "content")
+    if overlooked:
+        files = files.union(spark.createDataFrame(overlooked, files.schema))
+    return files.select("object_key", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

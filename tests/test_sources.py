@@ -75,6 +75,17 @@ def test_the_landing_area_is_keyed_by_relative_path(spark, tmp_path):
     assert by_key(files, "object_key", "csv_text") == {"sellers/day one.csv": "a\n\N{REPLACEMENT CHARACTER}"}
 
 
+def test_the_landing_area_lists_empty_and_underscore_named_files(spark, tmp_path, monkeypatch):
+    landed = {"a.csv": "a", "empty.csv": "", "_b.csv": "b", "_late/c.csv": "c", "_day=1/d.csv": "d", ".e.csv": "e"}
+    for key, text in (landed | {"_SUCCESS": ""}).items():
+        (tmp_path / key).parent.mkdir(exist_ok=True)
+        (tmp_path / key).write_text(text)
+    assert by_key(read_landing_area(spark, str(tmp_path)), "object_key", "csv_text") == landed
+    monkeypatch.setattr("marketmill.sources.csv._LARGEST_FILE", 0)
+    with pytest.raises(UnreadableInput, match="csv in .* is too large"):
+        read_landing_area(spark, str(tmp_path))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
