@@ -13,7 +13,7 @@ def attach(warehouse: Warehouse, processed: bool = False) -> Warehouse:
     """
     warehouse.create_namespaces()
     for table in tables.ALL:
-        warehouse.create(table)
+        warehouse.serve(table)
     for view in views.VIEWS:
         if not warehouse.has("analytics", view):
             views.publish_view(warehouse, view)

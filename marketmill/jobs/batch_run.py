@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill import schemas
-from marketmill.errors import NotEnoughData, StepFailed
+from marketmill.errors import StepFailed
 from marketmill.functions.measures import or_zero
 from marketmill.jobs import clean, features, load, summary, tables
 from marketmill.jobs.attach import attach
@@ -162,13 +162,11 @@ class BatchRun:
             outcome.check()
 
     def _refresh_summary(self) -> None:
-        orders, parcels = self._warehouse.read(tables.TRANSACTIONS), self._warehouse.read(tables.SHIPMENTS)
-        summary.refresh_summary(self._warehouse, orders, parcels).check()
+        summary.refresh_from_staging(self._warehouse).check()
 
     def _score_sellers(self) -> None:
         orders, profiles = self._cleaned["transactions"], self._cleaned["sellers"]
-        if not features.score_sellers(self._spark, orders, profiles, self._features["seller_scores"]):
-            raise NotEnoughData("the upload has no dated order to score sellers by")
+        features.score_sellers(self._spark, orders, profiles, self._features["seller_scores"])
 
     def _segment_buyers(self) -> None:
         features.segment_buyers(self._spark, self._cleaned["transactions"], self._features["user_segments"])

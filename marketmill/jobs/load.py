@@ -1,7 +1,7 @@
 """Loading Parquet folders into the warehouse's staging and feature tables.
 
-A load replaces the table's rows, so repeating it doubles nothing. Rows that the table cannot take are kept
-under ``refused/`` in the warehouse, with their reasons.
+A load replaces the table's rows, so repeating it doubles nothing, and one that fails leaves them as they were.
+Rows that the table cannot take are kept beside it with their reasons.
 """
 
 import logging
@@ -11,15 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketmill import schemas
 from marketmill.jobs import tables
 from marketmill.jobs.parallel import run_together
-from marketmill.operators.conform import TableDefinition, split_by_rules
+from marketmill.operators.conform import TableDefinition
 from marketmill.operators.frames import union_all
-from marketmill.sources.catalog import Warehouse
-from marketmill.sources.parquet import read_checked, read_parquet, write_parquet
+from marketmill.sources.catalog import Warehouse, bucket_count
+from marketmill.sources.files import Folder
+from marketmill.sources.parquet import read_checked
 
 log = logging.getLogger(__name__)
 
@@ -53,37 +52,26 @@ def outcome_of(table: TableDefinition, work: Callable[[], None]) -> Outcome:
     return Outcome(table)
 
 
-def _refused_path(warehouse: Warehouse, table: TableDefinition) -> str:
-    return warehouse.path("refused", table.namespace, table.name)
-
-
-def refill(warehouse: Warehouse, table: TableDefinition, rows: DataFrame) -> None:
-    """Empty an existing table and load its columns by name. A missing column fails before the emptying."""
-    accepted, refused = split_by_rules(rows, table)
-    warehouse.replace_rows(table, accepted)
-    write_parquet(refused.hint("rebalance"), _refused_path(warehouse, table))
-
-
-def refused_rows(warehouse: Warehouse, table: TableDefinition) -> DataFrame:
-    """The rows that the table's last load refused, with their ``reasons``."""
-    schema = schemas.extended(table.schema, reasons=T.ArrayType(schemas.TEXT))
-    return read_parquet(warehouse.spark, _refused_path(warehouse, table), schema)
-
-
 def _stored_counts(warehouse: Warehouse, table: TableDefinition) -> DataFrame:
     """One row with ``loaded_rows`` and ``refused_rows``, counted in what was stored."""
     loaded = warehouse.read(table).select(F.lit(True).alias("loaded"))
-    return loaded.union(refused_rows(warehouse, table).select(F.lit(False))).agg(
+    return loaded.union(warehouse.read_refused(table).select(F.lit(False))).agg(
         F.count_if("loaded").alias("loaded_rows"), F.count_if(~F.col("loaded")).alias("refused_rows")
     )
 
 
 def load_staging(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Outcome]:
-    """Load each staging table from the cleaned folder under its name. One failure stops no other load."""
+    """Load each staging table from the cleaned folder under its name. One failure stops no other load.
+
+    Tables with the same key get the same number of buckets, which follows the larger source.
+    """
+    sizes = {table.name: Folder(warehouse.spark, sources[table.name]).size() for table in tables.STAGING}
 
     def load(table: TableDefinition) -> None:
+        size = max(sizes[other.name] for other in tables.STAGING if other.bucket_key == table.bucket_key)
         warehouse.create(table)
-        refill(warehouse, table, read_checked(warehouse.spark, sources[table.name], table.schema))
+        rows = read_checked(warehouse.spark, sources[table.name], table.schema)
+        warehouse.replace_rows(table, rows, bucket_count(size))
 
     warehouse.create_namespaces()
     return run_together(warehouse.spark, [partial(outcome_of, table, partial(load, table)) for table in tables.STAGING])
@@ -111,18 +99,10 @@ def staging_report(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
 def reload_feature_tables(warehouse: Warehouse, sources: Mapping[str, str]) -> DataFrame:
     """Recreate both feature tables from the folders under their names, and return their row counts.
 
-    Both folders are checked before either table is dropped. Any failure is raised.
+    Both folders are checked before either table changes. Any failure is raised.
     """
-
-    def reload(table: TableDefinition, rows: DataFrame) -> None:
-        warehouse.drop(table.namespace, table.name)
-        warehouse.create(table)
-        refill(warehouse, table, rows)
-
-    reloads = [
-        partial(reload, table, read_checked(warehouse.spark, sources[table.name], table.schema))
-        for table in tables.FEATURES
-    ]
+    offers = [(table, read_checked(warehouse.spark, sources[table.name], table.schema)) for table in tables.FEATURES]
+    reloads = [partial(warehouse.replace_rows, *offer, recreate=True) for offer in offers]
     warehouse.create_namespaces()
     run_together(warehouse.spark, reloads)
     return union_all(

@@ -1,5 +1,6 @@
 """Keeping the stored daily summaries up to date."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from marketmill.jobs import tables
 from marketmill.jobs.load import Outcome, outcome_of
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.frames import distinct_dates, on_dates
-from marketmill.operators.joins import replace_by_key
+from marketmill.operators.joins import replace_by_key, roughly_among
 from marketmill.plans import summary
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_parquet, write_parquet
@@ -19,18 +20,24 @@ from marketmill.sources.updatable import PartitionedTable
 
 
 def refresh_summary(
-    warehouse: Warehouse, transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True
+    warehouse: Warehouse, transactions: DataFrame, shipments: DataFrame, crowded: Sequence[str] = ()
 ) -> Outcome:
-    """Rebuild ``reporting.daily_summary`` in full."""
+    """Rebuild ``reporting.daily_summary`` in full. If that fails, the table keeps its earlier rows."""
 
     def refresh() -> None:
         warehouse.create_namespaces()
-        warehouse.create(tables.DAILY_SUMMARY)
-        warehouse.replace_rows(tables.DAILY_SUMMARY, summary.daily_summary(transactions, shipments, count_per_parcel))
+        warehouse.replace_rows(tables.DAILY_SUMMARY, summary.daily_summary(transactions, shipments, crowded=crowded))
 
     return outcome_of(tables.DAILY_SUMMARY, refresh)
 
 
+def refresh_from_staging(warehouse: Warehouse) -> Outcome:
+    """Rebuild the summary from the staging tables, whose buckets spare its join the shuffle."""
+    staged = (tables.TRANSACTIONS, tables.SHIPMENTS)
+    crowded = sorted({key for table in staged for key in warehouse.version(table).crowded})
+    return refresh_summary(warehouse, *map(warehouse.read, staged), crowded)
+
+
 def summary_by_date(spark: SparkSession, path: str) -> PartitionedTable:
     """The daily summary with one folder per order date, so that single dates can be refreshed."""
     return PartitionedTable(spark, path, schemas.DAILY_SUMMARY, "order_date")
@@ -47,9 +54,10 @@ def refresh_touched_dates(
     new_orders, new_parcels = run_together(table.spark, uploads)
     replaced = checkpointed(summary.replaced_parcels(parcels, new_parcels))
     dates = distinct_dates(summary.touched_dates(orders, new_orders, new_parcels, replaced), "order_date")
-    touched_orders = replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id")
+    touched = checkpointed(replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id"))
     all_parcels = parcels.unionByName(new_parcels.select(parcels.columns))
-    table.overwrite_partitions(summary.daily_summary(touched_orders, all_parcels, withdrawn=replaced), dates)
+    their_parcels = roughly_among(all_parcels, touched, "transaction_id")
+    table.overwrite_partitions(summary.daily_summary(touched, their_parcels, withdrawn=replaced), dates)
     return dates
 
 

@@ -29,18 +29,18 @@ def _limits(schema: T.StructType, max_bytes: dict[str, int]) -> dict[str, int]:
     return {column.name: max_bytes[column.name] for column in schema if column.dataType == schemas.TEXT}
 
 
-def _staging(name: str, sort_key: str, required: tuple[str, ...]) -> TableDefinition:
+def _staging(name: str, bucket_key: str, sort_key: str, required: tuple[str, ...]) -> TableDefinition:
     schema = schemas.TABLES[name]
-    return TableDefinition("staging", name, schema, sort_key, required, _limits(schema, STAGING_MAX_BYTES))
+    return TableDefinition("staging", name, schema, sort_key, required, _limits(schema, STAGING_MAX_BYTES), bucket_key)
 
 
 def _features(name: str, schema: T.StructType, sort_key: str, required: tuple[str, ...]) -> TableDefinition:
     return TableDefinition("analytics", name, schema, sort_key, required, _limits(schema, FEATURE_MAX_BYTES))
 
 
-TRANSACTIONS = _staging("transactions", sort_key="order_date", required=("transaction_id", "order_date"))
-SHIPMENTS = _staging("shipments", sort_key="pickup_date", required=("shipment_id",))
-SELLERS = _staging("sellers", sort_key="join_date", required=("seller_id",))
+TRANSACTIONS = _staging("transactions", "transaction_id", "order_date", required=("transaction_id", "order_date"))
+SHIPMENTS = _staging("shipments", "transaction_id", "pickup_date", required=("shipment_id",))
+SELLERS = _staging("sellers", "seller_id", "join_date", required=("seller_id",))
 STAGING = (TRANSACTIONS, SHIPMENTS, SELLERS)
 
 SELLER_SCORES = _features("seller_scores", schemas.SELLER_SCORES, sort_key="composite_score", required=("seller_id",))

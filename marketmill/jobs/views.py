@@ -59,7 +59,5 @@ def publish_view(warehouse: Warehouse, view: str, **relations: str) -> DataFrame
     It reads the staging tables, unless ``transactions`` or ``sellers`` name other relations.
     """
     staged = {table: warehouse.name("staging", table) for table in ("transactions", "sellers")}
-    name = warehouse.name("analytics", view)
     warehouse.create_namespaces()
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {VIEWS[view].format_map(staged | relations)}")
-    return warehouse.spark.table(name)
+    return warehouse.create_view(view, VIEWS[view].format_map(staged | relations))

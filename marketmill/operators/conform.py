@@ -25,7 +25,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A warehouse table: where it belongs, what it accepts and how its files are sorted."""
+    """A warehouse table: where it belongs, what it accepts, and how its files are sorted and bucketed."""
 
     namespace: str
     name: str
@@ -33,6 +33,7 @@ class TableDefinition:
     sort_key: str
     required: tuple[str, ...] = ()
     max_bytes: Mapping[str, int] = field(default_factory=dict)
+    bucket_key: str | None = None
 
     def rules(self) -> list[Rule]:
         """The not-null rules, then the length rules. Lengths are in UTF-8 bytes."""
@@ -69,13 +70,13 @@ def select_declared(rows: DataFrame, schema: T.StructType, source: str, widen: b
     return rows.to(schema)
 
 
-def split_by_rules(rows: DataFrame, table: TableDefinition) -> tuple[DataFrame, DataFrame]:
-    """The rows that the table accepts, and the others with their ``reasons``. No value is cut short."""
+def with_verdicts(rows: DataFrame, table: TableDefinition) -> DataFrame:
+    """The declared columns, whether the table has ``refused`` the row and, if so, the ``reasons``. Nothing is cut."""
     offered = select_declared(rows, table.schema, f"rows for {table.name}")
     broken = {f"{rule.column}:{rule.name}": rule.broken for rule in table.rules()}
     refused = F.array_contains(F.array(F.lit(False), *broken.values()), True)
-    reasons = names_where(broken).cast("array<string>")
-    return offered.where(~refused), offered.where(refused).withColumn("reasons", reasons)
+    reasons = F.when(refused, names_where(broken).cast("array<string>"))
+    return offered.withColumns({"reasons": reasons, "refused": refused})
 
 
 def rule_violations(rows: DataFrame, table: TableDefinition) -> DataFrame:

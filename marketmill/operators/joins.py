@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from marketmill.operators.skew import salted_join
 
+# A filter has 32 bits for each key, so 3% of all other keys pass. It stops growing at 16 MB, and then lets more pass.
+_KEYS_PER_FILTER_WORD = 2
+_MOST_FILTER_WORDS = 2**21
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two aggregates on their grouping columns, where null is a group like any other."""
@@ -15,13 +19,27 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def roughly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows with one of the keys and few others, found without a shuffle by a bitmap of the keys' hashes.
+
+    It goes before an exact join of a large table with keys that may or may not be few enough to broadcast.
+    """
+    n_words = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
+    word, bit = F.shiftright(slot, 6).cast("int"), (slot % 64).cast("int")
+    ones = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    zeros = keys.sparkSession.range(n_words, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    words = ones.union(zeros).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
+
+
 def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataFrame:
     """Each of the keys that the rows hold, once for every ``day`` on which they hold it, null included.
 
     Every task reduces a key to its set of days, which the calendar bounds, and the join reuses that shuffle.
-    If the keys are few enough to broadcast, Spark filters the rows by them first.
     """
-    days = rows.groupBy(key).agg(F.collect_set(F.struct(day)).alias("_days"))
+    days = roughly_among(rows, keys, key).groupBy(key).agg(F.collect_set(F.struct(day)).alias("_days"))
     return days.join(keys.select(key), key, "left_semi").select(key, F.inline_outer("_days"))
 
 

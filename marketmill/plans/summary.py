@@ -1,5 +1,6 @@
 """The daily summary of orders and parcels, and the reports that are served from it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from marketmill.functions import measures as m
 from marketmill.functions.sketches import distinct_sketch, sketch_estimate
 from marketmill.operators.aggregates import side_by_side
 from marketmill.operators.frames import union_all
-from marketmill.operators.joins import dates_of_keys
-from marketmill.operators.skew import salted_join
+from marketmill.operators.joins import dates_of_keys, roughly_among
+from marketmill.operators.skew import apart_from_buckets, salted_join
 from marketmill.plans.sales import REPORT_LIMIT
+from marketmill.sources.scratch import checkpointed
 
 GROUP = ("order_date", "category", "buyer_province", "payment_method")
 DEFAULT_PERIOD_DAYS = 30
@@ -29,11 +31,13 @@ def _summarised_orders(transactions: DataFrame) -> DataFrame:
     return known_status.withColumnRenamed("province", "buyer_province")
 
 
-def _parcel_totals(shipments: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-    """The sums over each order's shipments rows, less those over its ``withdrawn`` ones."""
+def _signed_parcels(shipments: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
     signed = shipments.select(*_PARCEL_COLUMNS, F.lit(1).alias("sign"))
-    if withdrawn is not None:
-        signed = signed.union(withdrawn.select(*_PARCEL_COLUMNS, F.lit(-1)))
+    return signed if withdrawn is None else signed.union(withdrawn.select(*_PARCEL_COLUMNS, F.lit(-1)))
+
+
+def _parcel_totals(signed: DataFrame) -> DataFrame:
+    """The sums over each order's shipments rows, less those over its withdrawn ones."""
     sign, cost, days = F.col("sign"), F.col("shipping_cost"), F.datediff("actual_arrival", "pickup_date")
 
     def rows_with(value: Column) -> Column:
@@ -67,13 +71,18 @@ def _with_parcels(orders: DataFrame, parcel_totals: DataFrame) -> DataFrame:
 
 
 def daily_summary(
-    transactions: DataFrame, shipments: DataFrame, count_per_parcel: bool = True, withdrawn: DataFrame | None = None
+    transactions: DataFrame,
+    shipments: DataFrame,
+    count_per_parcel: bool = True,
+    withdrawn: DataFrame | None = None,
+    crowded: Sequence[str] = (),
 ) -> DataFrame:
     """Orders and their parcels by date, category, buyer province and payment method.
 
     The standard summary measures pairs of order row and parcel, so an order sent in two parcels counts
     twice in revenue. ``count_per_parcel=False`` counts it once. ``withdrawn`` are rows of the shipments that
     no longer count; subtracting them spares the shuffle of all shipments that an anti-join would take.
+    Tables that are bucketed alike are joined without a shuffle, but for their ``crowded`` order ids.
     """
     orders = _summarised_orders(transactions)
     order_rows, weight = F.col("order_rows"), F.col("parcels") if count_per_parcel else F.lit(1)
@@ -82,8 +91,10 @@ def daily_summary(
     def over_pairs(parcel_total: str) -> Column:
         return F.sum(order_rows * F.col(parcel_total))
 
+    sides = (orders, _signed_parcels(shipments, withdrawn))
+    parts = zip(*(apart_from_buckets(rows, "transaction_id", crowded) for rows in sides))
     totals = (
-        _with_parcels(orders, _parcel_totals(shipments, withdrawn))
+        union_all(_with_parcels(own_orders, _parcel_totals(own_parcels)) for own_orders, own_parcels in parts)
         .groupBy(*GROUP)
         .agg(
             F.count("transaction_id").alias("order_count"),
@@ -102,7 +113,8 @@ def daily_summary(
 
 def replaced_parcels(parcels: DataFrame, new_parcels: DataFrame) -> DataFrame:
     """What the summary has counted of the stored parcels that an upload replaces."""
-    replaced = salted_join(parcels, new_parcels.select("shipment_id"), "shipment_id", "left_semi")
+    ids = new_parcels.select("shipment_id")
+    replaced = salted_join(checkpointed(roughly_among(parcels, ids, "shipment_id")), ids, "shipment_id", "left_semi")
     return replaced.select(*_PARCEL_COLUMNS)
 
 
@@ -151,7 +163,7 @@ def weighted_sales_report(
     orders = _summarised_orders(transactions).where(F.col("order_date").between(first, last))
     parcels, gmv, reported_gmv = F.col("parcels"), m.money_sum("gmv"), m.money_sum("reported_gmv")
     return (
-        _with_parcels(orders, _parcel_totals(shipments))
+        _with_parcels(orders, _parcel_totals(_signed_parcels(shipments)))
         .groupBy(*GROUP)
         .agg(
             F.count("transaction_id").alias("order_count"),

@@ -50,22 +50,22 @@ def seller_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_tables_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate both feature tables from freshly written scores and segments, and count their rows."""
-    warehouse = Warehouse.scratch(spark)
-    jobs = {"seller_scores": _score_sellers, "user_segments": _segment_buyers}
-    folders = {name: warehouse.path("features", name) for name in jobs}
-    run_together(spark, [partial(job, spark, data_dir, folders[name]) for name, job in jobs.items()])
-    return load.reload_feature_tables(warehouse, folders)
+    with Warehouse.scratch(spark) as warehouse:
+        jobs = {"seller_scores": _score_sellers, "user_segments": _segment_buyers}
+        folders = {name: warehouse.path("features", name) for name in jobs}
+        run_together(spark, [partial(job, spark, data_dir, folders[name]) for name, job in jobs.items()])
+        return load.reload_feature_tables(warehouse, folders)
 
 
 def feature_table_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment table of the stored orders, after it is emptied and refilled from the upload alone."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.create_namespaces()
-    warehouse.create(tables.USER_SEGMENTS)
-    orders = (read_table(spark, data_dir, "transactions"), cleaned_upload(spark, data_dir, cleaning.TRANSACTIONS))
-    for content in run_together(spark, [partial(buyers.user_segments, source) for source in orders]):
-        warehouse.replace_rows(tables.USER_SEGMENTS, content)
-    return warehouse.read(tables.USER_SEGMENTS)
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.create_namespaces()
+        warehouse.create(tables.USER_SEGMENTS)
+        orders = (read_table(spark, data_dir, "transactions"), cleaned_upload(spark, data_dir, cleaning.TRANSACTIONS))
+        for content in run_together(spark, [partial(buyers.user_segments, source) for source in orders]):
+            warehouse.replace_rows(tables.USER_SEGMENTS, content)
+        return warehouse.read(tables.USER_SEGMENTS)
 
 
 def seller_recommendations(

@@ -10,6 +10,7 @@ from marketmill.jobs.export import analyst_query, export_csv
 from marketmill.plans import fulfilment, sales
 from marketmill.queries.inputs import read_tables
 from marketmill.queries.periods import MONTH, YEAR, Period
+from marketmill.session import with_own_views
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_table, table_path
 from marketmill.sources.scratch import new_folder
@@ -94,7 +95,8 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _published(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     relations = {name: views.parquet_relation(table_path(data_dir, name)) for name in ("transactions", "sellers")}
-    return views.publish_view(Warehouse.scratch(spark), view, **relations)
+    with Warehouse.scratch(spark) as warehouse:
+        return views.publish_view(warehouse, view, **relations)
 
 
 def seller_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,7 @@ def adhoc_sql_export(
 
     By default it sets each province's spending beside its shipping cost, new sellers and browsing buyers.
     """
+    own = with_own_views(spark)
     for name in schemas.UPLOADED:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return export_csv(analyst_query(spark, statement, parameters), new_folder(spark, "results"))
+        read_table(own, data_dir, name).createTempView(name)
+    return export_csv(analyst_query(own, statement, parameters), new_folder(spark, "results"))

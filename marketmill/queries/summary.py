@@ -18,9 +18,9 @@ def _orders_and_parcels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the reporting table of orders and parcels by date, category, province and payment method."""
-    warehouse = Warehouse.scratch(spark)
-    summary_jobs.refresh_summary(warehouse, *_orders_and_parcels(spark, data_dir)).check()
-    return warehouse.read(tables.DAILY_SUMMARY)
+    with Warehouse.scratch(spark) as warehouse:
+        summary_jobs.refresh_summary(warehouse, *_orders_and_parcels(spark, data_dir)).check()
+        return warehouse.read(tables.DAILY_SUMMARY)
 
 
 def daily_summary_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

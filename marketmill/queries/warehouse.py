@@ -33,18 +33,18 @@ def _cleaned_folders(warehouse: Warehouse, data_dir: str) -> dict[str, str]:
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the cleaned folders as tables, and count the rows that the catalog serves for each day."""
-    warehouse = Warehouse.scratch(spark)
-    folders = _cleaned_folders(warehouse, data_dir)
-    warehouse.create_namespaces()
-    run_together(spark, [partial(warehouse.register, table, folder) for table, folder in folders.items()])
-    return union_all(map(warehouse.partition_counts, folders))
+    with Warehouse.scratch(spark) as warehouse:
+        folders = _cleaned_folders(warehouse, data_dir)
+        warehouse.create_namespaces()
+        run_together(spark, [partial(warehouse.register, table, folder) for table, folder in folders.items()])
+        return union_all(map(warehouse.partition_counts, folders))
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned folders into the staging tables, and report loaded and refused rows per table."""
-    warehouse = Warehouse.scratch(spark)
-    outcomes = load.load_staging(warehouse, _cleaned_folders(warehouse, data_dir))
-    return load.staging_report(warehouse, outcomes).drop("error")
+    with Warehouse.scratch(spark) as warehouse:
+        outcomes = load.load_staging(warehouse, _cleaned_folders(warehouse, data_dir))
+        return load.staging_report(warehouse, outcomes).drop("error")
 
 
 def staging_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,6 @@ def partitioned_range_read(spark: SparkSession, data_dir: str, period: Period =
 
 def order_shipment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket orders and shipments by their shared key, and derive each order's fulfilment from there."""
-    warehouse = Warehouse.scratch(spark)
-    layout.store_bucketed(warehouse, *read_tables(spark, data_dir, "transactions", "shipments"))
-    return layout.stored_fulfilment(warehouse)
+    with Warehouse.scratch(spark) as warehouse:
+        layout.store_bucketed(warehouse, *read_tables(spark, data_dir, "transactions", "shipments"))
+        return layout.stored_fulfilment(warehouse)

@@ -1,38 +1,81 @@
-"""Named tables in Spark's catalog. All are external, so dropping one never touches its files."""
+"""Named tables in Spark's catalog. All are external, so dropping one never touches its files.
 
+A warehouse table has two folders. New rows are written to the one that is not served and noted there when they are
+complete, and only then does the catalog switch. So a table changes whole or not at all, and a query that is running
+keeps its files until the load after next.
+"""
+
+import math
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketmill import schemas
 from marketmill.errors import MarketmillError, UnreadableInput
-from marketmill.operators.conform import TableDefinition, select_declared
+from marketmill.operators.conform import TableDefinition, with_verdicts
+from marketmill.operators.skew import crowded_keys
 from marketmill.sources.files import Folder
-from marketmill.sources.parquet import folder_date
+from marketmill.sources.parquet import folder_date, read_parquet, spread_over_folders, write_parquet
 from marketmill.sources.scratch import new_folder
 
 NAMESPACES = ("processed", "staging", "analytics", "reporting")
 
+BUCKET_BYTES = 256 * 2**20
+_FEWEST_BUCKETS = 8
+
+_VERSION = "_version.json"
+_ACCEPTED, _REFUSED = "refused=false", "refused=true"
+
+
+def bucket_count(table_bytes: int) -> int:
+    """The least power of two that keeps buckets within ``BUCKET_BYTES``. It seldom changes from load to load."""
+    return 2 ** math.ceil(math.log2(max(table_bytes / BUCKET_BYTES, _FEWEST_BUCKETS)))
+
+
+class Version(NamedTuple):
+    """One content of a table, from 1; 0 is a table that was never loaded. ``crowded`` keys would swamp a bucket."""
+
+    number: int = 0
+    buckets: int = _FEWEST_BUCKETS
+    crowded: Sequence[str] = ()
+
 
 class Warehouse:
     """The ``NAMESPACES`` and their tables, stored under ``root``.
 
-    ``prefix`` goes before each namespace's name, so that several warehouses can share a catalog.
+    ``prefix`` goes before each namespace's name and ``suffix`` after each table's, so that several warehouses can
+    share a catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", suffix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.suffix = suffix
+        self._declared: dict[str, str] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared folder, whose names collide with no other."""
-        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A new, empty warehouse in the shared folder. All such share one set of namespaces.
+
+        Its tables leave the catalog when the block ends; DataFrames that were taken from them stay readable.
+        """
+        warehouse = cls(spark, new_folder(spark, "warehouse"), "scratch_", f"_{uuid.uuid4().hex[:12]}")
+        try:
+            yield warehouse
+        finally:
+            for name, kind in warehouse._declared.items():
+                spark.sql(f"DROP {kind} IF EXISTS {name}")
 
     def name(self, namespace: str, table: str) -> str:
         """The table's name in SQL."""
-        return f"`{self.prefix}{namespace}`.`{table}`"
+        return f"`{self.prefix}{namespace}`.`{table}{self.suffix}`"
 
     def path(self, *parts: str) -> str:
         """A path under the warehouse's root."""
@@ -44,14 +87,25 @@ class Warehouse:
             self._declare(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{namespace}`", self.path(namespace))
 
     def create(self, table: TableDefinition) -> None:
-        """Declare a table if it is absent. Files that an earlier session left in its folder are served."""
+        """Declare a table if it is absent. What an earlier session loaded into it is served."""
         columns = ", ".join(
             f"{column.name} {column.dataType.simpleString()}{' NOT NULL' * (column.name in table.required)}"
             for column in table.schema
         )
-        name = self.name(table.namespace, table.name)
+        name, version = self.name(table.namespace, table.name), self.version(table)
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-        self._declare(statement, self.path(table.namespace, table.name))
+        if table.bucket_key:
+            statement += f" CLUSTERED BY ({table.bucket_key}) SORTED BY ({table.sort_key})"
+            statement += f" INTO {version.buckets} BUCKETS"
+        self._declare(statement, f"{self._folder(table, version.number).path}/{_ACCEPTED}")
+        self._declared[name] = "TABLE"
+
+    def create_view(self, view: str, query: str) -> DataFrame:
+        """Define or redefine an ``analytics`` view, and return its rows."""
+        name = self.name("analytics", view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self._declared[name] = "VIEW"
+        return self.spark.table(name)
 
     def has(self, namespace: str, table: str) -> bool:
         """Whether the catalog knows a table or view."""
@@ -61,23 +115,73 @@ class Warehouse:
         """Forget a table if it exists. Refuses a managed table, whose files Spark would delete."""
         name = self.name(namespace, table)
         if self.has(namespace, table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise MarketmillError(f"{name} exists and is not an external table")
+            self._require_external(name)
             self.spark.sql(f"DROP TABLE {name}")
 
     def read(self, table: TableDefinition) -> DataFrame:
         """The rows of a declared table."""
         return self.spark.table(self.name(table.namespace, table.name))
 
-    def replace_rows(self, table: TableDefinition, rows: DataFrame) -> None:
-        """Empty a table and fill it with the declared columns of the rows, keeping its definition.
+    def version(self, table: TableDefinition) -> Version:
+        """The last version of a table that was written completely."""
+        versions = (Version(**self._folder(table, number).read_note(_VERSION)) for number in range(2))
+        return max(versions, key=lambda version: version.number)
+
+    def read_stored(self, table: TableDefinition) -> DataFrame:
+        """A table's rows without the catalog. Raises ``UnreadableInput``, naming it, if it was never loaded."""
+        return read_parquet(self.spark, f"{self._loaded_folder(table).path}/{_ACCEPTED}", table.schema)
+
+    def read_refused(self, table: TableDefinition) -> DataFrame:
+        """The rows that the table's last complete load refused, with their ``reasons``."""
+        schema = schemas.extended(table.schema, reasons=T.ArrayType(schemas.TEXT))
+        return read_parquet(self.spark, f"{self._loaded_folder(table).path}/{_REFUSED}", schema)
 
-        A missing column fails before anything is emptied.
+    def replace_rows(
+        self, table: TableDefinition, rows: DataFrame, buckets: int = _FEWEST_BUCKETS, recreate: bool = False
+    ) -> None:
+        """Make the declared columns of the rows a table's content, and keep those that break its rules aside.
+
+        After any failure the table still has its earlier rows. It stays declared unless it is to be ``recreate``d or
+        gets another number of ``buckets``.
         """
-        name = self.name(table.namespace, table.name)
-        declared = select_declared(rows, table.schema, f"rows for {name}")
-        Folder(self.spark, self.path(table.namespace, table.name)).create()
-        declared.sortWithinPartitions(table.sort_key).write.insertInto(name, overwrite=True)
+        judged, served = with_verdicts(rows, table), self.version(table)
+        folder, crowded = self._folder(table, served.number + 1), []
+        if key := table.bucket_key:
+            crowded = crowded_keys(rows, key)
+            # Rows are dealt out by bucket and those of a crowded key apart, which gives them files of their own.
+            places = {"_bucket": F.pmod(F.hash(key), buckets), "_crowded": F.when(F.col(key).isin(crowded), F.col(key))}
+            placed = spread_over_folders(judged.withColumns(places), *places).drop(*places)
+            self.write_bucketed(placed, f"{table.name}_loading", folder.path, "refused", (buckets, key), table.sort_key)
+            self.drop("staging", f"{table.name}_loading")
+        else:
+            write_parquet(judged.sortWithinPartitions("refused", table.sort_key), folder.path, "refused")
+        for part in (_ACCEPTED, _REFUSED):
+            Folder(self.spark, f"{folder.path}/{part}").create()
+        folder.write_note(_VERSION, Version(served.number + 1, buckets, crowded)._asdict())
+        self.serve(table, recreate)
+
+    def serve(self, table: TableDefinition, recreate: bool = False) -> None:
+        """Point the catalog at the table's last version."""
+        name, version = self.name(table.namespace, table.name), self.version(table)
+        if self.has(table.namespace, table.name):
+            described = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+            if not recreate and int(described.get("Num Buckets", version.buckets)) == version.buckets:
+                self._require_external(name)
+                self._declare(f"ALTER TABLE {name} SET", f"{self._folder(table, version.number).path}/{_ACCEPTED}")
+                return
+            self.drop(table.namespace, table.name)
+        self.create(table)
+
+    def write_bucketed(
+        self, rows: DataFrame, table: str, path: str, folders: str, buckets: tuple[int, str], sort_key: str
+    ) -> None:
+        """Replace a ``staging`` table at a path, in folders by one column and in so many buckets of another."""
+        name = self.name("staging", table)
+        self.drop("staging", table)
+        writer = rows.write.mode("overwrite").partitionBy(folders).bucketBy(*buckets).sortBy(sort_key)
+        location = Folder(self.spark, path).qualified_path()
+        writer.saveAsTable(name, format="parquet", path=location, partitionOverwriteMode="static")
+        self._declared[name] = "TABLE"
 
     def register(self, table: str, path: str) -> None:
         """Serve a Parquet folder as a ``processed`` table, without copying it.
@@ -89,6 +193,7 @@ class Warehouse:
         name = self.name("processed", table)
         self.drop("processed", table)
         self._declare(f"CREATE TABLE {name} USING parquet", path)
+        self._declared[name] = "TABLE"
         if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
             self.spark.catalog.recoverPartitions(name)
 
@@ -98,6 +203,18 @@ class Warehouse:
         counts = served.groupBy(folder_date().alias("partition_date")).agg(F.count("*").alias("row_count"))
         return counts.select(F.lit(table).alias("table_name"), "*")
 
+    def _folder(self, table: TableDefinition, version: int) -> Folder:
+        return Folder(self.spark, self.path(table.namespace, table.name, f"copy-{version % 2}"))
+
+    def _loaded_folder(self, table: TableDefinition) -> Folder:
+        if not (number := self.version(table).number):
+            raise UnreadableInput(f"the warehouse at {self.root} has no table {table.namespace}.{table.name}")
+        return self._folder(table, number)
+
+    def _require_external(self, name: str) -> None:
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise MarketmillError(f"{name} exists and is not an external table")
+
     def _declare(self, statement: str, path: str) -> None:
         # The catalog would resolve a relative path against its own folder, not the one that files are written from.
         self.spark.sql(f"{statement} LOCATION :path", {"path": Folder(self.spark, path).qualified_path()})

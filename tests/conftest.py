@@ -57,9 +57,9 @@ def event_log(spark):
 
 @pytest.fixture
 def warehouse(spark):
-    empty = Warehouse.scratch(spark)
-    empty.create_namespaces()
-    return empty
+    with Warehouse.scratch(spark) as empty:
+        empty.create_namespaces()
+        yield empty
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,9 @@ class Activity:
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
+    def rows_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
+
     def rows_read_from_files(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
 

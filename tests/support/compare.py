@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from marketmill import schemas
@@ -16,6 +17,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "varchar[]": "array<
 
 def data_folder(name: str) -> str:
     """A folder of tables under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -43,11 +43,11 @@ def _totals(run: BatchRun) -> dict:
 
 
 def test_without_a_valid_request_nothing_is_written(spark, uploads, requests):
-    warehouse = Warehouse.scratch(spark)
-    run = BatchRun(warehouse, uploads, run_id=1)
-    assert not run.start(requests.where("request_id = 1"))
-    assert _totals(run) == {}
-    assert not Path(warehouse.root).exists()
+    with Warehouse.scratch(spark) as warehouse:
+        run = BatchRun(warehouse, uploads, run_id=1)
+        assert not run.start(requests.where("request_id = 1"))
+        assert _totals(run) == {}
+        assert not Path(warehouse.root).exists()
 
 
 def test_a_failed_run_is_resumed_by_a_new_session(spark, warehouse, uploads, requests, monkeypatch):

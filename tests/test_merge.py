@@ -60,6 +60,21 @@ def test_a_merge_that_died_while_swapping_folders_loses_no_row(spark, stored, tm
     restarted = merge.stored_by_date(spark, cleaning.TRANSACTIONS, str(tmp_path))
     merge.upsert(restarted, upload, KEY)
     assert by_key(restarted.read(), KEY, "order_date") == MERGED
+    assert not list(tmp_path.glob("_staged*"))
+
+
+def test_a_one_row_upload_shuffles_neither_all_keys_nor_all_parcels(spark, tmp_path, settings, event_log):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    history, size = History(spark, str(tmp_path)), 10_000
+    older = (order(f"t{number}", order_date=days_ago(1)) for number in range(1, size))
+    parcels = (parcel(f"h{n}", transaction_id=f"t{n}", pickup_date=days_ago(min(n, 1))) for n in range(size))
+    history.orders.overwrite(_orders(spark, order("t0"), *older))
+    history.parcels.overwrite(frame(spark, schemas.SHIPMENTS, parcels))
+    corrected = frame(spark, schemas.SHIPMENTS, [parcel("h0", transaction_id="t0", shipping_cost=7)])
+    with event_log.watch() as activity:
+        history.apply(_orders(spark, order("t0", total_amount=99)), corrected, frame(spark, schemas.SELLERS, []))
+    assert activity.rows_shuffled() < size / 10
+    assert by_key(history.daily_summary.read(), "order_date", "gmv", "total_shipping_cost") == {TODAY: (99, 7)}
 
 
 def test_an_empty_upload_writes_nothing(spark, stored, tmp_path):

@@ -1,16 +1,20 @@
 """Registering, loading, publishing and querying the warehouse's tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketmill import schemas
 from marketmill.errors import InvalidRequest, MarketmillError, SchemaMismatch, UnreadableInput
 from marketmill.jobs import layout, load, tables, views
 from marketmill.jobs.attach import attach
 from marketmill.jobs.export import analyst_query, export_csv
-from marketmill.jobs.summary import refresh_summary
+from marketmill.jobs.summary import refresh_from_staging, refresh_summary
 from marketmill.operators.conform import rule_violations
 from marketmill.plans.fulfilment import order_fulfilment
+from marketmill.plans.summary import daily_summary
+from marketmill.queries import sales
 from marketmill.queries.inputs import read_tables
+from marketmill.sources import catalog
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import write_by_day
 from tests.support.compare import assert_same_rows, by_key, rows_of
@@ -37,7 +41,7 @@ def test_staging_refuses_rows_by_bytes_and_loading_again_doubles_nothing(warehou
         "shipments": ("FINISHED", 1, 0),
         "sellers": ("FINISHED", 1, 0),
     }
-    refused = by_key(load.refused_rows(warehouse, tables.TRANSACTIONS), "transaction_id", "reasons")
+    refused = by_key(warehouse.read_refused(tables.TRANSACTIONS), "transaction_id", "reasons")
     assert refused == {"é" * 19: ["order_date:not_null", "transaction_id:max_length"]}
     assert warehouse.read(tables.TRANSACTIONS).columns == schemas.TRANSACTIONS.names
 
@@ -51,16 +55,76 @@ def test_one_failed_staging_load_stops_no_other(warehouse, cleaned, tmp_path):
     assert f"{tmp_path}/absent" in error
 
 
+def test_a_failed_load_or_refresh_leaves_rows_and_views_as_they_were(spark, warehouse, cleaned, tmp_path):
+    def served(reader: Warehouse) -> list:
+        held = [*map(reader.read, tables.ALL), *(spark.table(reader.name("analytics", view)) for view in views.VIEWS)]
+        return [*map(rows_of, held), rows_of(reader.read_refused(tables.TRANSACTIONS))]
+
+    load.load_staging(attach(warehouse), cleaned)
+    refresh_from_staging(warehouse).check()
+    before = served(warehouse)
+
+    write_parquet_file(tmp_path / "damaged/a.parquet", schemas.TRANSACTIONS, [order("new")])
+    # A made-up corrupt file.
+    (tmp_path / "damaged/b.parquet").write_text("not Parquet")
+    outcomes = load.load_staging(warehouse, cleaned | {"transactions": f"{tmp_path}/damaged"})
+    assert [outcome.status for outcome in outcomes] == ["FAILED", "FINISHED", "FINISHED"]
+    summary = warehouse.read(tables.DAILY_SUMMARY)
+    half_failing = summary.union(summary.withColumn("aov", F.raise_error("disk full")))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_rows(tables.DAILY_SUMMARY, half_failing)
+    assert before[0] and served(warehouse) == before
+    assert served(attach(Warehouse(spark, warehouse.root, f"{warehouse.prefix}reopened_"))) == before
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_sources(spark, warehouse, cleaned, monkeypatch):
+    assert [catalog.bucket_count(size) for size in (0, 3 * 2**30, 100 * 10**12)] == [8, 16, 2**19]
+    load.load_staging(attach(warehouse), cleaned)
+    monkeypatch.setattr(catalog, "BUCKET_BYTES", 200)
+    load.load_staging(warehouse, cleaned)
+    assert warehouse.version(tables.TRANSACTIONS).buckets == warehouse.version(tables.SHIPMENTS).buckets > 8
+    assert warehouse.read(tables.SHIPMENTS).where("transaction_id = 't1'").count() == 1
+    assert spark.table(warehouse.name("analytics", "seller_revenue")).count() == 1
+
+
+def test_the_summary_of_the_staging_tables_shuffles_only_crowded_ids(spark, warehouse, event_log, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = [*(f"t{number}" for number in range(4000)), *["crowded"] * 2000]
+    orders = frame(spark, schemas.TRANSACTIONS, map(order, ids))
+    parcels = frame(spark, schemas.SHIPMENTS, (parcel(transaction_id=key) for key in [*ids[:4005], None]))
+    warehouse.replace_rows(tables.TRANSACTIONS, orders)
+    warehouse.replace_rows(tables.SHIPMENTS, parcels)
+    assert warehouse.version(tables.TRANSACTIONS).crowded == ["crowded"]
+    with event_log.watch() as activity:
+        refresh_from_staging(warehouse).check()
+    assert activity.rows_shuffled() < 100
+    assert_same_rows(rows_of(warehouse.read(tables.DAILY_SUMMARY)), rows_of(daily_summary(orders, parcels)))
+
+
+def test_ready_made_queries_leave_the_catalog_and_the_session_as_they_were(spark, awkward_dir):
+    def listed() -> list:
+        return [spark.catalog.listDatabases(), spark.catalog.listTables("scratch_analytics")]
+
+    first = sales.province_heatmap_view(spark, awkward_dir)
+    before = listed()
+    assert_same_rows(rows_of(sales.province_heatmap_view(spark, awkward_dir)), rows_of(first))
+    assert listed() == before
+    own = spark.newSession()
+    own.range(3).createTempView("sellers")
+    sales.adhoc_sql_export(own, awkward_dir)
+    assert own.table("sellers").columns == ["id"]
+
+
 def test_refilling_matches_columns_by_name_and_widens_numbers(spark, warehouse):
     warehouse.create(tables.USER_SEGMENTS)
-    load.refill(warehouse, tables.USER_SEGMENTS, frame(spark, schemas.USER_SEGMENTS, [BUYER | {"user_id": "old"}]))
+    warehouse.replace_rows(tables.USER_SEGMENTS, frame(spark, schemas.USER_SEGMENTS, [BUYER | {"user_id": "old"}]))
     new = frame(spark, schemas.USER_SEGMENTS, [BUYER])
     shuffled = new.withColumns({"frequency": new.frequency.cast("int"), "note": new.user_id})
-    load.refill(warehouse, tables.USER_SEGMENTS, shuffled.select(shuffled.columns[::-1]))
+    warehouse.replace_rows(tables.USER_SEGMENTS, shuffled.select(shuffled.columns[::-1]))
     assert rows_of(warehouse.read(tables.USER_SEGMENTS)) == [tuple(BUYER.values())]
 
     with pytest.raises(SchemaMismatch, match="monetary is missing"):
-        load.refill(warehouse, tables.USER_SEGMENTS, new.drop("monetary"))
+        warehouse.replace_rows(tables.USER_SEGMENTS, new.drop("monetary"))
     assert warehouse.read(tables.USER_SEGMENTS).count() == 1
 
 
