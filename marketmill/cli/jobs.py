@@ -8,6 +8,7 @@ from marketmill.errors import InvalidRequest
 from marketmill.jobs import features
 from marketmill.jobs.batch_run import BatchRun
 from marketmill.jobs.clean import quarantine, write_cleaned
+from marketmill.jobs.dashboard import store_shop_events
 from marketmill.jobs.incremental import History
 from marketmill.plans import cleaning
 from marketmill.plans.requests import BUCKET_PREFIX, KEY_PREFIXES
@@ -15,11 +16,11 @@ from marketmill.plans.uploads import read_records
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.csv import read_landing_area, read_upload, stream_uploads
 from marketmill.sources.parquet import read_checked
-from marketmill.streaming.archive import EventArchive
+from marketmill.streaming.archive import TARGET_FILE_BYTES, EventArchive
 from marketmill.streaming.counters import ActiveUsers, HourlyCounters, WatermarkedMetrics
 from marketmill.streaming.distinct import DeduplicatedMetrics, SessionFunnel
 from marketmill.streaming.expiry import ExpiringCounters
-from marketmill.streaming.records import record_stream
+from marketmill.streaming.records import follow
 from marketmill.streaming.uploads import UploadIngest
 
 DATASETS = {rules.name: rules for rules in (*cleaning.BATCH_UPLOAD, cleaning.USER_EVENTS)}
@@ -37,6 +38,7 @@ _DATASET = argument("dataset", "what the files hold", choices=DATASETS)
 _CSV_FILES = argument("source", "folder of CSV files with a header")
 _ORDERS = argument("transactions", "Parquet folder of typed orders")
 _OUTPUT = argument("output", "Parquet folder to replace")
+_WAREHOUSE = argument("warehouse", "root folder of the warehouse")
 _TABLE = argument("table", "folder to keep up to date; it also holds the progress that a restart continues from")
 _MULTI_LINE = argument("--multi-line", "allow line breaks in quoted fields", action="store_true")
 _EVERY = argument("--every", "keep running at an interval such as '1 minute'; otherwise stop when caught up")
@@ -84,7 +86,7 @@ def segment_buyers(spark: SparkSession, transactions: str, output: str, estimate
 @command(
     argument("requests", "Parquet folder of ingest requests"),
     argument("uploads", "folder with the CSV folders transactions, shipments and sellers"),
-    argument("warehouse", "root folder of the warehouse"),
+    _WAREHOUSE,
     argument("--run-id", "number of the run; an unfinished run with it is resumed", type=int, required=True),
     argument("--bucket-prefix", "what a request's bucket must start with", default=BUCKET_PREFIX),
     argument("--key-prefixes", "what a request's key may start with", nargs="+", default=KEY_PREFIXES),
@@ -110,6 +112,12 @@ def merge_upload(spark: SparkSession, cleaned: str, history: str) -> None:
     History(spark, history).apply(*upload)
 
 
+@command(argument("events", "Parquet folder of exported shop events"), _WAREHOUSE)
+def store_events(spark: SparkSession, events: str, warehouse: str) -> None:
+    """Replace the shop events from which a warehouse's dashboard takes its funnel."""
+    store_shop_events(Warehouse(spark, warehouse), read_checked(spark, events, schemas.USER_EVENTS))
+
+
 @command(
     argument("job", "what to keep", choices=STREAM_JOBS),
     argument("records", "folder in which Parquet files of stream records arrive"),
@@ -118,7 +126,16 @@ def merge_upload(spark: SparkSession, cleaned: str, history: str) -> None:
 )
 def stream(spark: SparkSession, job: str, records: str, table: str, every: str | None) -> None:
     """Keep a table up to date from the live event stream."""
-    STREAM_JOBS[job](spark, table).start(record_stream(spark, records), every).awaitTermination()
+    follow(STREAM_JOBS[job](spark, table), records, every).awaitTermination()
+
+
+@command(
+    argument("table", "folder kept by the archive stream, which must be stopped"),
+    argument("--file-bytes", "size of the new files (default: %(default)s)", type=int, default=TARGET_FILE_BYTES),
+)
+def compact_archive(spark: SparkSession, table: str, file_bytes: int) -> None:
+    """Merge the small files of each day in the event archive."""
+    EventArchive(spark, table).compact(file_bytes)
 
 
 @command(_DATASET, _CSV_FILES, _TABLE, _MULTI_LINE, _EVERY)
@@ -128,4 +145,14 @@ def ingest(spark: SparkSession, dataset: str, source: str, table: str, multi_lin
     UploadIngest(spark, table, DATASETS[dataset]).start(landed, every).awaitTermination()
 
 
-COMMANDS = (run_batch, clean, score_sellers, segment_buyers, merge_upload, stream, ingest)
+COMMANDS = (
+    run_batch,
+    clean,
+    score_sellers,
+    segment_buyers,
+    merge_upload,
+    store_events,
+    stream,
+    compact_archive,
+    ingest,
+)

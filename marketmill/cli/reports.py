@@ -13,6 +13,7 @@ from marketmill.cli.command import Argument, Command, argument, command
 from marketmill.errors import UnreadableInput
 from marketmill.jobs import tables
 from marketmill.jobs.attach import attach
+from marketmill.jobs.dashboard import serve_dashboard
 from marketmill.jobs.export import analyst_query
 from marketmill.jobs.run_log import read_run_events
 from marketmill.operators.conform import TableDefinition
@@ -56,7 +57,7 @@ def _binding(text: str) -> tuple[str, str]:
 
 
 def _stored(spark: SparkSession, warehouse: str, table: TableDefinition) -> DataFrame:
-    return read_checked(spark, Warehouse(spark, warehouse).path(table.namespace, table.name), table.schema)
+    return Warehouse(spark, warehouse).read_stored(table)
 
 
 def _run_events(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -130,6 +131,17 @@ def counters(spark: SparkSession, table: str, day: date, hour: int | None) -> Da
     return live.look_up(read_checked(spark, table, schemas.LIVE_COUNTERS), day, hour)
 
 
+@report(
+    _WAREHOUSE,
+    _DAY,
+    argument("hour", "hour of the live counters, 0 to 23", type=int),
+    argument("--period", "first and last sales date (default: 30 days to the day)", nargs=2, type=date.fromisoformat),
+)
+def dashboard(spark: SparkSession, warehouse: str, day: date, hour: int, period: tuple[date, date] | None) -> DataFrame:
+    """Every figure of the dashboard for a day and hour, from the warehouse's stored tables."""
+    return serve_dashboard(Warehouse(spark, warehouse), day, hour, period)
+
+
 @report(argument("table", "folder kept by the archive stream"))
 def dead_letters(spark: SparkSession, table: str) -> DataFrame:
     """The stream records that could not be read, and why."""
@@ -185,6 +197,7 @@ COMMANDS = (
     segment_sizes,
     funnel,
     counters,
+    dashboard,
     dead_letters,
     recent_runs,
     run_status,

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,43 @@ class DashboardSources:
     user_segments: DataFrame
 
 
+def _widgets(
+    sources: DashboardSources, day: date, hour: int, first: date | None, last: date | None
+) -> dict[str, DataFrame]:
+    """The report behind each widget. Its first column is the label and the others are measures."""
+    return {
+        "realtime": live.look_up(sources.counters, day, hour).drop("metric_date"),
+        "sales": sales_report(sources.daily_summary, "category", first, last),
+        "funnel": funnels.user_funnel(sources.user_events, day, [schemas.ALL]),
+        "seller_segments": segments.seller_segment_summary(sources.seller_scores),
+        "user_segments": segments.user_segment_summary(sources.user_segments),
+    }
+
+
 def widget_figures(
     sources: DashboardSources, day: date, hour: int, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """One figure per widget and label: live and funnel for the ``day``, sales from ``first`` to ``last``."""
-    realtime = live.look_up(sources.counters, day, hour)
-    funnel = funnels.user_funnel(sources.user_events, day, [schemas.ALL])
+    reports = _widgets(sources, day, hour, first, last)
     labelled_figures = {
-        "realtime": realtime.unpivot([], list(live.COUNTERS), "label", "figure"),
-        "sales": sales_report(sources.daily_summary, "category", first, last).select("dimension", "gmv"),
-        "funnel": funnel.unpivot([], list(funnels.STAGE_COLUMNS.values()), "label", "figure"),
-        "seller_segments": segments.seller_segment_summary(sources.seller_scores).drop("avg_score"),
-        "user_segments": segments.user_segment_summary(sources.user_segments).drop("avg_monetary"),
+        "realtime": reports["realtime"].unpivot([], list(live.COUNTERS), "label", "figure"),
+        "sales": reports["sales"].select("dimension", "gmv"),
+        "funnel": reports["funnel"].unpivot([], list(funnels.STAGE_COLUMNS.values()), "label", "figure"),
+        "seller_segments": reports["seller_segments"].drop("avg_score"),
+        "user_segments": reports["user_segments"].drop("avg_monetary"),
     }
     return union_all(
         figures.toDF("label", "figure").withColumn("widget", F.lit(widget)).to(SCHEMA)
         for widget, figures in labelled_figures.items()
     )
+
+
+def widget_measures(sources: DashboardSources, day: date, hour: int, first: date, last: date) -> DataFrame:
+    """Every measure of every widget's report, as one ``figure`` per ``widget``, ``label`` and ``measure``."""
+
+    def measures(widget: str, report: DataFrame) -> DataFrame:
+        label, *names = report.columns
+        keys = [F.lit(day).alias("dashboard_date"), F.lit(widget).alias("widget"), F.col(label).alias("label")]
+        return report.unpivot(keys, [F.col(name).cast("double").alias(name) for name in names], "measure", "figure")
+
+    return union_all(starmap(measures, _widgets(sources, day, hour, first, last).items()))

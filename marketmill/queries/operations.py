@@ -1,14 +1,24 @@
 """What the operators' screens show: batch runs and the dashboard."""
 
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.jobs import tables
+from marketmill.jobs.dashboard import live_counters, serve_dashboard, store_shop_events
+from marketmill.jobs.parallel import run_together
+from marketmill.operators.frames import union_all
 from marketmill.plans import dashboard, live, runs, summary
 from marketmill.plans.requests import validate_requests
 from marketmill.queries.inputs import read_tables, retained_events, scores_and_segments
-from marketmill.queries.periods import DAY, HOUR, YEAR
-from marketmill.sources.parquet import read_table
+from marketmill.queries.periods import DASHBOARDS, DAY, HOUR, YEAR, Period
+from marketmill.sources.catalog import Warehouse
+from marketmill.sources.parquet import read_table, table_path
 from marketmill.sources.scratch import new_folder
 from marketmill.sources.updatable import Snapshot
+from marketmill.streaming.records import follow
 
 
 def run_step_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +61,21 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, new_folder(spark, "dashboard"), dashboard.SCHEMA)
     snapshot.overwrite(dashboard.widget_figures(sources, DAY, HOUR, *YEAR))
     return snapshot.read()
+
+
+def dashboard_from_warehouse(
+    spark: SparkSession, data_dir: str, requests: Iterable[tuple[date, int, Period | None]] = DASHBOARDS
+) -> DataFrame:
+    """Fill a warehouse once, then serve the dashboard for several days, hours and periods from its tables alone."""
+    orders, parcels, events = read_tables(spark, data_dir, "transactions", "shipments", "user_events")
+    features = zip(tables.FEATURES, scores_and_segments(spark, data_dir))
+    contents = [(tables.DAILY_SUMMARY, summary.daily_summary(orders, parcels)), *features]
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.create_namespaces()
+        loads = [
+            lambda: follow(live_counters(warehouse), table_path(data_dir, "stream_records")).awaitTermination(),
+            partial(store_shop_events, warehouse, events),
+            *(partial(warehouse.replace_rows, *content) for content in contents),
+        ]
+        run_together(spark, loads)
+        return union_all(serve_dashboard(warehouse, *request) for request in requests)

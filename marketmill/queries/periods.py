@@ -9,3 +9,6 @@ YEAR = (date(2024, 1, 1), date(2024, 12, 31))
 HOLIDAY_SEASON = (date(2023, 12, 20), date(2024, 2, 10))
 
 Period = tuple[date, date]
+
+# The day, hour and sales period of each dashboard that is served. Without a period, sales end on the day.
+DASHBOARDS = ((DAY, HOUR, YEAR), (date(2024, 6, 12), 20, None), (date(2024, 6, 19), 9, None))

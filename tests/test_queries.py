@@ -38,6 +38,7 @@ NEED_BUYERS = {
     "feature_tables_reload",
     "feature_table_truncate_reload",
     "dashboard_snapshot",
+    "dashboard_from_warehouse",
 }
 
 
