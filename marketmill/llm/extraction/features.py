@@ -51,10 +51,15 @@ class Observations(NamedTuple):
 
 
 class Ancestry(NamedTuple):
-    """The tags and roles of an element and all around it, and the nearest of those roles."""
+    """The block tags and the roles of an element and all around it, and the nearest of those roles.
 
-    traits: frozenset[str]
-    role: str
+    ``boxes`` counts the generic containers among them, in which pages wrap what is not part of the text's own flow.
+    """
+
+    tags: frozenset[str] = frozenset()
+    roles: frozenset[str] = frozenset()
+    role: str | None = None
+    boxes: int = 0
 
 
 def _role(element: Element) -> str | None:
@@ -70,17 +75,41 @@ def _container(element: Element) -> Element:
     return element.block.parent.block if element.block.parent else element.block
 
 
-def ancestries(page: Page, marked: dict[Element, str]) -> dict[Element, Ancestry]:
-    """The ancestry of every element. Those inside a ``marked`` one get its mark as a trait."""
-    found = {None: Ancestry(frozenset(), "none")}
+def _frames(page: Page, headline: int | None) -> set[Element]:
+    """The elements around both the headline and most of the other text, such as a form that wraps the whole page."""
+    if headline is None:
+        return set()
+    sizes = Counter()
+    for at, (text, link_share, element) in enumerate(page.blocks):
+        sizes[element] += len(text) * (1 - link_share) * (at != headline)
+    for element in reversed(page.elements):
+        sizes[element.parent] += sizes[element]
+    frames, element = set(), page.blocks[headline].element
+    while element := element.parent:
+        if 2 * sizes[element] > sizes[None]:
+            frames.add(element)
+    return frames
+
+
+def ancestries(page: Page, headline: int | None = None) -> dict[Element | None, Ancestry]:
+    """The ancestry of every element. Whatever a frame around the headline is called, it is no form or sidebar."""
+    found, frames = {None: Ancestry()}, _frames(page, headline)
+    for element in page.elements:
+        tags, roles, nearest, boxes = found[element.parent]
+        if element.block is element and element.tag not in tags:
+            tags = tags | {element.tag}
+        role = _role(element)
+        if role and (element not in frames or role in ("content", "header")):
+            roles, nearest = roles | {role}, role
+        found[element] = Ancestry(tags, roles, nearest, boxes + (element.tag == "div"))
+    return found
+
+
+def _inside(page: Page, outer: Element | None) -> set[Element | None]:
+    found = {outer}
     for element in page.elements:
-        outer, role = found[element.parent], _role(element)
-        own = {f"tag:{element.tag}"} if element.block is element else set()
-        if role:
-            own.add(f"role:{role}")
-        if element in marked:
-            own.add(marked[element])
-        found[element] = Ancestry(outer.traits if own <= outer.traits else outer.traits | own, role or outer.role)
+        if outer and element.parent in found:
+            found.add(element)
     return found
 
 
@@ -88,8 +117,7 @@ def _densest_container(page: Page, ancestry: dict[Element, Ancestry]) -> Element
     """The element with the most prose close below it, leaving aside what the markup calls something else."""
     prose = Counter()
     for text, link_share, element in page.blocks:
-        named_otherwise = any(trait.startswith("role:") for trait in ancestry[element].traits - {"role:content"})
-        weight = len(text) * (1 - link_share) * (0.01 if named_otherwise else 1)
+        weight = len(text) * (1 - link_share) * (0.01 if ancestry[element].roles - {"content"} else 1)
         holder = element.block if element.block.tag in _CELLS else _container(element)
         for distance in range(_FARTHEST_CREDITED_ANCESTOR):
             prose[holder] += weight / 3**distance
@@ -109,11 +137,15 @@ def _headline(page: Page) -> int | None:
     return best if best is not None and likeness(best)[0] else None
 
 
+def _is_furniture(text: str) -> bool:
+    return len(text) <= _LONGEST_FURNITURE and bool(_FURNITURE.search(text.lower()))
+
+
 def _text_features(block: LeafBlock) -> list[str]:
     text = block.text
     size, links = min((text.count(" ") + 1).bit_length(), 8), bisect(_SHARE_BOUNDS, block.link_share)
     features = [f"words:{size}", f"links:{links}", f"links:{links}&long:{size > 3}", f"stop:{text[-1] in '.!?。'}"]
-    if len(text) <= _LONGEST_FURNITURE and _FURNITURE.search(text.lower()):
+    if _is_furniture(text):
         features.append("furniture")
     return features
 
@@ -126,24 +158,38 @@ def _edge(one: Element, other: Element) -> int:
     return distance
 
 
+def _landmarks(page: Page, ancestry: dict[Element, Ancestry], headline: int | None) -> dict[str, Element | None]:
+    """The densest container, that of the first prose after the headline, and the one that holds both of those."""
+    landmarks = {"densest": _densest_container(page, ancestry)}
+    for text, link_share, element in page.blocks[headline + 1 :] if headline is not None else ():
+        if link_share < _SHARE_BOUNDS[1] and ancestry[element].roles <= {"content"} and not _is_furniture(text):
+            headed = common_ancestor(page.blocks[headline].element, element)
+            return landmarks | {"lead": _container(element), "headed": headed}
+    return landmarks
+
+
 def observe(page: Page) -> Observations:
     """The features of all blocks of a page."""
     headline = _headline(page)
-    ancestry = ancestries(page, {})
-    marked = {_densest_container(page, ancestry): "densest"}
-    if headline is not None:
-        following = page.blocks[min(headline + 1, len(page.blocks) - 1)]
-        section = common_ancestor(page.blocks[headline].element, following.element)
-        marked[section] = "densest&headed" if section in marked else "headed"
-    ancestry = ancestries(page, marked)
+    ancestry = ancestries(page, headline)
+    landmarks = [(name, outer, _inside(page, outer)) for name, outer in _landmarks(page, ancestry, headline).items()]
     names_content = any(found.role == "content" for found in ancestry.values())
+    alike = Counter((block.element.block.parent, block.element.block.names) for block in page.blocks)
 
     features = []
     for at, block in enumerate(page.blocks):
-        traits, role = ancestry[block.element]
+        own, (tags, roles, role, _) = block.element.block, ancestry[block.element]
+        boxes = ancestry[own if own.names and alike[own.parent, own.names] < 3 else own.parent].boxes
         place = "unknown" if headline is None else "before" if at < headline else "after" if at > headline else "at"
-        roles = "+".join(sorted(trait for trait in traits if trait.startswith("role:")))
-        context = [f"own:{block.element.block.tag}", f"nearest:{role}", f"headline:{place}", f"{roles}&{names_content}"]
-        features.append([*traits, *context, *_text_features(block)])
+        within = [f"{name}:{min(boxes - ancestry[outer].boxes, 2)}" for name, outer, held in landmarks if own in held]
+        features.append(
+            [
+                *(f"tag:{tag}" for tag in tags),
+                *(f"role:{role}" for role in roles),
+                *(f"own:{own.tag}", f"nearest:{role}", f"roles:{'+'.join(sorted(roles))}&{names_content}"),
+                *(f"headline:{place}", f"{place}&{'+'.join(within)}", *within),
+                *_text_features(block),
+            ]
+        )
     edges = [_edge(one.element, other.element) for one, other in pairwise(page.blocks)]
     return Observations(features, [0, *edges][: len(features)])

@@ -30,12 +30,11 @@ def sample_pages(pages: DataFrame, count: int) -> DataFrame:
 
 def _declared_main_text(html: str) -> str:
     page = parse_page(html)
-    ancestry = ancestries(page, {})
+    ancestry = ancestries(page)
 
     def is_declared(block: LeafBlock) -> bool:
-        traits = ancestry[block.element].traits
-        tolerated = {"role:content", "role:header"} if block.element.block.tag == "h1" else {"role:content"}
-        return "tag:article" in traits and not any(trait.startswith("role:") for trait in traits - tolerated)
+        tolerated = {"content", "header"} if block.element.block.tag == "h1" else {"content"}
+        return "article" in ancestry[block.element].tags and ancestry[block.element].roles <= tolerated
 
     return "\n".join(block.text for block in filter(is_declared, page.blocks))
 

@@ -87,6 +87,13 @@ def test_held_out_pages_come_out_exactly(spark, model):
     assert sum(found[seed] == main_text for seed, (_, main_text) in pages.items()) >= 0.97 * len(pages)
 
 
+def test_a_wrapper_around_the_article_is_no_form_or_sidebar():
+    html, _ = _labelled_page(1, n_paragraphs=5)
+    plain, wrapped = (observe(parse_page(start + html)) for start in ("<div>", "<form class=content-sidebar-wrap>"))
+    for one, other in zip(plain.features, wrapped.features):
+        assert {name for name in one if name.startswith("role")} == {name for name in other if name.startswith("role")}
+
+
 def test_odd_long_and_deep_pages(spark, model):
     long_html, long_text = _labelled_page(1, n_paragraphs=5000)
     story = f"\N{ROCKET} {prose(0, 50)}."
