@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill import schemas
 from marketmill.jobs import views
 from marketmill.jobs.export import analyst_query, export_csv
-from marketmill.plans import fulfilment, sales
+from marketmill.plans import fulfilment, products, sales
 from marketmill.queries.inputs import read_tables
 from marketmill.queries.periods import MONTH, YEAR, Period
 from marketmill.session import with_own_views
@@ -93,6 +93,11 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return fulfilment.seller_delivery(*read_tables(spark, data_dir, "transactions", "shipments"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten others that most of its buyers also bought."""
+    return products.bought_together(read_table(spark, data_dir, "transactions"))
+
+
 def _published(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     relations = {name: views.parquet_relation(table_path(data_dir, name)) for name in ("transactions", "sellers")}
     with Warehouse.scratch(spark) as warehouse:

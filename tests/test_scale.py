@@ -87,6 +87,7 @@ def test_a_plain_window_would_be_caught(spark, skewed_dir, settings, event_log):
         "funnel_by_user_segment",
         "ordered_session_funnel",
         "product_conversion",
+        "products_bought_together",
         "run_step_states",
     ],
 )

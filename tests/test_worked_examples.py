@@ -147,6 +147,16 @@ def test_buying_another_product_still_abandons_a_cart(run):
     assert sorted(found) == [("p1", 2, 2, 1, 1, 50, 20), ("p2", 0, 0, 1, 0, None, 0)]
 
 
+def test_products_need_two_shared_buyers_of_whom_one_may_buy_everything(run):
+    baskets = {"robot": "abcd", "b1": "aab", "b2": "abc", "": "cd", None: "cd"}
+    orders = [order(buyer_id=buyer, product_id=product) for buyer, basket in baskets.items() for product in basket]
+    assert sorted(row[:5] for row in run("products_bought_together", transactions=orders)) == [
+        *[("a", 1, "b", 3, 3), ("a", 2, "c", 2, 3)],
+        *[("b", 1, "a", 3, 3), ("b", 2, "c", 2, 3)],
+        *[("c", 1, "a", 2, 2), ("c", 2, "b", 2, 2)],
+    ]
+
+
 def test_segments_divide_the_funnel_and_the_revenue(run):
     events = [*(event(user_id="b4", session_id=visit) for visit in "abc"), event("PURCHASE", user_id="b4")]
     events += [event("CHECKOUT", user_id=None), event("CHECKOUT", user_id="visitor")]
