@@ -1,7 +1,7 @@
 """Fitting rows to a table's fixed definition: columns, types, required values and text lengths."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,10 @@ class TableDefinition:
     max_bytes: Mapping[str, int] = field(default_factory=dict)
     bucket_key: str | None = None
 
+    def without_limits(self) -> "TableDefinition":
+        """The same table, taking texts of any length."""
+        return replace(self, max_bytes={})
+
     def rules(self) -> list[Rule]:
         """The not-null rules, then the length rules. Lengths are in UTF-8 bytes."""
         not_null = [Rule(column, "not_null", None, F.isnull(column)) for column in self.required]

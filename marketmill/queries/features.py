@@ -64,7 +64,7 @@ def feature_table_truncate_reload(spark: SparkSession, data_dir: str) -> DataFra
         warehouse.create(tables.USER_SEGMENTS)
         orders = (read_table(spark, data_dir, "transactions"), cleaned_upload(spark, data_dir, cleaning.TRANSACTIONS))
         for content in run_together(spark, [partial(buyers.user_segments, source) for source in orders]):
-            warehouse.replace_rows(tables.USER_SEGMENTS, content)
+            warehouse.replace_rows(tables.USER_SEGMENTS.without_limits(), content)
         return warehouse.read(tables.USER_SEGMENTS)
 
 

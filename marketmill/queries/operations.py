@@ -68,7 +68,7 @@ def dashboard_from_warehouse(
 ) -> DataFrame:
     """Fill a warehouse once, then serve the dashboard for several days, hours and periods from its tables alone."""
     orders, parcels, events = read_tables(spark, data_dir, "transactions", "shipments", "user_events")
-    features = zip(tables.FEATURES, scores_and_segments(spark, data_dir))
+    features = zip((table.without_limits() for table in tables.FEATURES), scores_and_segments(spark, data_dir))
     contents = [(tables.DAILY_SUMMARY, summary.daily_summary(orders, parcels)), *features]
     with Warehouse.scratch(spark) as warehouse:
         warehouse.create_namespaces()

@@ -16,7 +16,7 @@ from marketmill.queries.periods import HOLIDAY_SEASON, Period
 from marketmill.sources import parquet
 from marketmill.sources.catalog import Warehouse
 from marketmill.sources.parquet import read_table
-from marketmill.sources.scratch import new_folder
+from marketmill.sources.scratch import checkpointed, new_folder
 from marketmill.sources.updatable import Snapshot
 
 
@@ -37,7 +37,7 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
         folders = _cleaned_folders(warehouse, data_dir)
         warehouse.create_namespaces()
         run_together(spark, [partial(warehouse.register, table, folder) for table, folder in folders.items()])
-        return union_all(map(warehouse.partition_counts, folders))
+        return checkpointed(union_all(map(warehouse.partition_counts, folders)))
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def order_shipment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket orders and shipments by their shared key, and derive each order's fulfilment from there."""
     with Warehouse.scratch(spark) as warehouse:
         layout.store_bucketed(warehouse, *read_tables(spark, data_dir, "transactions", "shipments"))
-        return layout.stored_fulfilment(warehouse)
+        return checkpointed(layout.stored_fulfilment(warehouse))

@@ -64,7 +64,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Iterator["Warehouse"]:
         """A new, empty warehouse in the shared folder. All such share one set of namespaces.
 
-        Its tables leave the catalog when the block ends; DataFrames that were taken from them stay readable.
+        Its tables leave the catalog when the block ends; DataFrames of those without partitions stay readable.
         """
         warehouse = cls(spark, new_folder(spark, "warehouse"), "scratch_", f"_{uuid.uuid4().hex[:12]}")
         try:
