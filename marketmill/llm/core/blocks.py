@@ -126,12 +126,11 @@ def meet(
     return resident.groupBy(key).cogroup(arriving.groupBy(key)).applyInArrow(work, schema)
 
 
-def joined_in_place(blocks: DataFrame, values: DataFrame) -> DataFrame:
+def joined_in_place(blocks: DataFrame, values: DataFrame, layout: Layout) -> DataFrame:
     """Add to stored blocks the columns of ``values``, which has exactly one row for each ``row``."""
     added = [name for name in values.columns if name != "row"]
-    lists = values.groupBy(F.shiftright("row", _PLACE_BITS).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("row", *added))).alias("values")
-    )
+    placed = values.withColumn("block", F.shiftright("row", _PLACE_BITS)).repartition(layout.buckets, "block")
+    lists = placed.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("row", *added))).alias("values"))
     own = F.get("values", F.col("row").bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
     joined = blocks.join(lists.hint("shuffle_hash"), "block")
     return joined.select(*blocks.columns, *(own[name].alias(name) for name in added))

@@ -248,4 +248,4 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
         kept = leaders.drop("doc_id").union(components.where(F.isnull("doc_id")).select("row"))
         marks = kept.toDF("row").withColumn("kept", F.lit(True))
         verdicts = stored(texts.select("row").join(marks, "row", "left"))
-    return blocks.joined_in_place(texts, verdicts).where("kept").select(blocks.restored(documents.columns))
+    return blocks.joined_in_place(texts, verdicts, layout).where("kept").select(blocks.restored(documents.columns))

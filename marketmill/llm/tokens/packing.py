@@ -143,7 +143,7 @@ def pack_documents(
             yield from with_row_numbers(block, cut).to_batches()
 
     pieces = stored(ids_and_texts(documents).mapInArrow(encode_and_cut, _PIECES), layout.by_block)
-    return joined_in_place(pieces, _placements(pieces, capacity, pieces_per_shard)).drop("block", "row")
+    return joined_in_place(pieces, _placements(pieces, capacity, pieces_per_shard), layout).drop("block", "row")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
