@@ -28,13 +28,16 @@ NAMESPACES = ("processed", "staging", "analytics", "reporting")
 BUCKET_BYTES = 256 * 2**20
 _FEWEST_BUCKETS = 8
 
+# Spark refuses more than 100,000 by default.
+_MOST_BUCKETS = 2**16
+
 _VERSION = "_version.json"
 _ACCEPTED, _REFUSED = "refused=false", "refused=true"
 
 
 def bucket_count(table_bytes: int) -> int:
     """The least power of two that keeps buckets within ``BUCKET_BYTES``. It seldom changes from load to load."""
-    return 2 ** math.ceil(math.log2(max(table_bytes / BUCKET_BYTES, _FEWEST_BUCKETS)))
+    return min(2 ** math.ceil(math.log2(max(table_bytes / BUCKET_BYTES, _FEWEST_BUCKETS))), _MOST_BUCKETS)
 
 
 class Version(NamedTuple):

@@ -78,7 +78,7 @@ def test_a_failed_load_or_refresh_leaves_rows_and_views_as_they_were(spark, ware
 
 
 def test_the_number_of_buckets_follows_the_size_of_the_sources(spark, warehouse, cleaned, monkeypatch):
-    assert [catalog.bucket_count(size) for size in (0, 3 * 2**30, 100 * 10**12)] == [8, 16, 2**19]
+    assert [catalog.bucket_count(size) for size in (0, 3 * 2**30, 10**12, 10**14)] == [8, 16, 2**12, 2**16]
     load.load_staging(attach(warehouse), cleaned)
     monkeypatch.setattr(catalog, "BUCKET_BYTES", 200)
     load.load_staging(warehouse, cleaned)
