@@ -134,7 +134,7 @@ def test_large_landed_files_give_the_same_results_as_small_ones(spark, awkward_d
         return list(map(rows_of, (records, uploads.discover_schemas(files), uploads.audit_files(files, requests))))
 
     as_small = results()
-    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 400)
+    monkeypatch.setattr(uploads, "_RECORDS_PER_CHUNK", 2)
     for found, expected in zip(results(), as_small):
         assert_same_rows(found, expected)
 
