@@ -133,7 +133,8 @@ def find_similar_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. So does a row with
     a null label or id; the latter is kept, with a null component. Vectors of different lengths never link. Equal
-    vectors always do, repeated rows among them, and rows with the same id are in the same component.
+    vectors always do, repeated rows among them, and rows with the same id are in the same component. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1 or tile_size < 1:
         raise InvalidRequest(f"need a cosine in (0, 1] and a positive tile size, not {threshold} and {tile_size}")

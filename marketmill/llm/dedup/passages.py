@@ -212,12 +212,16 @@ def find_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
 
     A null text is empty. Repeats within a document stay, and so do those between rows with the same id. A row with a
     null id loses nothing and makes no other lose anything.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _deduplicated(documents, window)
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
-    """The rows with all their columns and the text that ``find_repeated_passages`` leaves, unless it took all."""
+    """The rows with all their columns and the text that ``find_repeated_passages`` leaves, unless it took all.
+
+    A row that had no words stays, a null text as empty. The other columns may have any names.
+    """
     found = _deduplicated(documents, window, other_columns())
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     return found.where(~emptied).select(restored(documents.columns))

@@ -88,7 +88,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Per row: ``page_id``, ``url``, the ``text`` of the blocks that the model takes for the article, and ``n_chars``.
 
     Blocks keep their order, one per line. The whole page is read, however long, deep or malformed. The text is empty
-    if the html is null or empty or has no article. Rows do not affect one another, and other columns are ignored.
+    if the html is null or empty or has no article. Rows do not affect one another, so they may be repeated and their
+    id and url null. A tie leaves a block out, other columns are ignored, and no rows give no rows.
     """
 
     def main_text(html: str) -> str:

@@ -94,7 +94,9 @@ def scan_licences(
     ``licences`` holds the distinct identifiers in alphabetical order and ``family`` the most restrictive of their
     families. Without a licence it is ``unknown`` if the text has legal sentences, and else ``none``; so it is for a
     null or empty text. ``unknown_sentences`` speak of licensing in words that no pattern covers, and want review.
-    The whole text is read, and rows do not affect one another.
+
+    Rows do not affect one another, so they and their ids may be repeated or null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = documents.select("doc_id", text_or_empty().alias("text"))
     rows = computed_once(rows, legal=_legal_sentences(F.col("text"), legal_words))

@@ -1,6 +1,6 @@
 """Quality rules: plain statistics of each text, and the lines that a host repeats across its documents.
 
-Only Spark's own functions are used. The texts are read once into small profiles with a hash per line, and all
+Only Spark's own functions are used. The texts are reduced to small profiles with a hash per line, and all
 counting and joining is done on those.
 """
 
@@ -158,7 +158,8 @@ def judge_documents(
     lines from 0. A document is ``kept`` unless it fails outright or is depleted.
 
     A null or empty text has no words and fails. Null hosts are one host. Rows that are equal in id, host and text
-    count as one document, and each gets its verdict.
+    count as one document, and each gets its verdict. A value exactly at a limit passes.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     verdicts = _verdicts(documents, host, rules)
     rows = _identified(documents, host).select("identity")
@@ -169,7 +170,10 @@ def judge_documents(
 def filter_documents(
     documents: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns and without their boilerplate lines."""
+    """The rows that ``judge_documents`` keeps, with all their columns and without their boilerplate lines.
+
+    Repeated rows all stay or all go, and the other columns may have any names.
+    """
     verdicts = _verdicts(documents, host, rules)
     kept = verdicts.where("kept").select("identity", "removed_lines")
     rows = _identified(documents, host, other_columns())

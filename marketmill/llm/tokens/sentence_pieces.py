@@ -115,7 +115,9 @@ def encode_documents(documents: DataFrame, model_path: str, verify: bool = True,
     With ``verify`` there follow ``parity``, whether the sentencepiece library gives the same ids, and ``round_trip``,
     whether they decode to the text. They do not where the model normalises it, or where it holds the space mark.
 
-    A null or empty text has no ids. The names of control pieces are ordinary text. Rows do not affect one another.
+    A null or empty text has no ids. The names of control pieces are ordinary text. Rows do not affect one another,
+    so they and their ids may be repeated or null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     model_file = documents.sparkSession.sparkContext.broadcast(chunks.read_vocabulary(model_path))
     PieceModel.parse(model_file.value)

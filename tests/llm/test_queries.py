@@ -13,7 +13,7 @@ from marketmill.llm import queries
 from marketmill.llm.filters.quality import STATISTICS
 from marketmill.llm.tokens.chunks import tokenizer_file
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, lifelike, prose
+from tests.llm.corpora import documents, edited, lifelike, prose, with_odd_rows
 from tests.support.compare import assert_same_rows, data_folder, rows_of
 
 
@@ -77,6 +77,19 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_rows"), [("quality_rules", 4), ("near_duplicates", 15), ("repeated_passages", 16), ("packing", 16)]
+)
+def test_every_stage_takes_odd_long_and_repeated_rows(spark, stage, n_rows):
+    listed = with_odd_rows([prose(0, 100), prose(1, 100_000)])
+    docs = documents(spark, listed, [None] * len(listed)).selectExpr("*", "string(NULL) AS `a.b c`", "0L AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    if stage == "packing":
+        assert result.where("piece = 0").count() == n_rows
+    else:
+        assert result.dtypes == docs.dtypes and result.count() == n_rows
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, event_log):
     clean, quoted = {number: prose(number, 300) for number in range(8)}, prose("quoted", 60)
     planted = [
