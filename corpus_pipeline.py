@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, drop near copies, cut repeated passages, pack.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents that they are given.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents that they are given,
+whatever other columns are among them. Texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,34 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats, and drop short, repetitive and depleted documents."""
+    """Take out the lines that a source repeats, and drop short, repetitive and depleted documents.
+
+    A null or empty text is short. Null sources are one source, and repeated rows count once and share their verdict.
+    """
     return _remeasured(filter_documents(docs, host="source"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles or more.
+
+    Of repeated rows one stays. A row without words or without an id is in no group and stays.
+    """
     return remove_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 13 words or more that an earlier document has, and drop documents of which nothing is left."""
+    """Cut every run of 13 words or more that an earlier document has, and drop documents of which nothing is left.
+
+    Earlier means a smaller id, so rows with the same id or a null one take nothing from each other. Empty texts stay.
+    """
     return _remeasured(remove_repeated_passages(docs, window=13))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its token ids, a place in a training sequence."""
+    """Tokenize the documents and give each piece, with its token ids, a place in a training sequence.
+
+    Every row is packed, repeated or not, and a null or empty text is the end token alone.
+    """
     return packed_pieces(docs)
 
 
