@@ -28,14 +28,18 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the stretches in which no column changes."""
+def _changes(columns: Sequence[np.ndarray]) -> np.ndarray:
     changes = np.zeros(len(columns[0]), bool)
     changes[:1] = True
     for column in columns:
         changes[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(changes)
-    return starts, np.diff(starts, append=len(changes))
+    return changes
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches in which no column changes."""
+    starts = np.flatnonzero(_changes(columns))
+    return starts, np.diff(starts, append=len(columns[0]))
 
 
 def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -44,9 +48,40 @@ def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(weights)]))
 
 
+def _sort_digits(columns: Sequence[np.ndarray], free_bits: int) -> list[np.ndarray]:
+    """The bits that the columns use, least significant first, in as few words as hold them above ``free_bits``."""
+    digits, used = [np.zeros(len(columns[0]), np.uint64)], free_bits
+    for column in reversed(columns):
+        values = column.astype(np.int64, copy=False).view(np.uint64)
+        digits[-1] |= values << np.uint64(used)
+        room, used = 64 - used, used + int(values.max(initial=0)).bit_length()
+        while used > 64:
+            digits.append(values >> np.uint64(room) << np.uint64(free_bits))
+            room, used = room + 64 - free_bits, used - 64 + free_bits
+    return digits
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct row, ascending as unsigned numbers, and each row's place among those.
+
+    This is a radix sort whose digits carry their position, since a plain sort is much faster than ``argsort``.
+    """
+    order = positions = np.arange(len(columns[0]))
+    position_bits = len(positions).bit_length()
+    digits = _sort_digits(columns, position_bits)
+    for digit in digits:
+        keys = digit[order]
+        keys |= positions.view(np.uint64)
+        keys.sort()
+        order = order[keys.view(np.int64) & (2**position_bits - 1)]
+    changes = _changes([keys >> np.uint64(position_bits), *(digit[order] for digit in digits[:-1])])
+    positions[order] = np.cumsum(changes) - 1
+    return order[changes], positions
+
+
 def dense_ranks(values: np.ndarray) -> np.ndarray:
     """Each value's place among the distinct values."""
-    return np.unique(values, return_inverse=True)[1]
+    return distinct_rows(values)[1]
 
 
 def combined(*columns: np.ndarray) -> np.ndarray:
@@ -62,14 +97,6 @@ def combined(*columns: np.ndarray) -> np.ndarray:
     return keys
 
 
-def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct row, in ascending order of the rows, and each row's place among those."""
-    ranks = dense_ranks(combined(*columns))
-    positions = np.empty(int(ranks.max(initial=-1)) + 1, np.int64)
-    positions[ranks] = np.arange(len(ranks))
-    return positions, ranks
-
-
 def hashed(*columns: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of each row of integer columns."""
     hashes = np.full(len(columns[0]), _GOLDEN_RATIO)

@@ -16,21 +16,21 @@ from marketmill.llm.core import arrays, cells
 COLUMN = "terms array<struct<shard: long, packed: binary>>"
 
 
-def index_terms(terms: pa.Array, indexes: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
-    """Put distinct terms in shard order. Returns the indexes into that order and the value of ``COLUMN``."""
+def index_terms(terms: pa.Array, counts: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """Put distinct terms and their counts in shard order. Returns their new indexes and the value of ``COLUMN``."""
     owners = arrays.bucket_of(arrays.hashed_strings(terms), shards)
     order = np.argsort(owners, kind="stable")
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
     data, offsets = arrays.bytes_of(terms.take(order))
-    counts = np.bincount(indexes, minlength=len(terms))[order]
+    counts = counts[order]
     starts, _ = arrays.runs(owners[order])
     packed = [
         cells.pack(data[offsets[start] : offsets[stop]], np.diff(offsets[start : stop + 1]), counts[start:stop])
         for start, stop in pairwise([*starts, len(terms)])
     ]
     fields = [pa.array(owners[order][starts]), pa.array(packed, pa.binary())]
-    return places[indexes], arrays.lists_of(pa.StructArray.from_arrays(fields, ["shard", "packed"]), [len(starts)])
+    return places, arrays.lists_of(pa.StructArray.from_arrays(fields, ["shard", "packed"]), [len(starts)])
 
 
 def term_cells(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from marketmill.llm.dedup.passages import find_repeated_passages
 from marketmill.llm.dedup.sketches import Similarity
 from marketmill.llm.filters.licences import scan_licences
 from marketmill.llm.filters.quality import judge_documents
-from marketmill.llm.scoring.katz import KatzModel
+from marketmill.llm.scoring.katz import train_and_score
 from marketmill.llm.tokens.chunks import tokenizer_file
 from marketmill.llm.tokens.counts import count_tokens
 from marketmill.llm.tokens.packing import pack_documents
@@ -65,10 +65,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a trigram model of six sevenths of them. A row without an id is not held out."""
-    documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = KatzModel.train(documents.where(~held_out), order=3)
-    return model.score(documents).select(
+    model, scores = train_and_score(read_documents(spark, data_dir), training=~held_out, order=3)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

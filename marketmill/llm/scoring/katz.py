@@ -5,14 +5,14 @@ broadcast. A token is scored by its longest n-gram that was seen, times the back
 contexts. The mass that discounting frees among single words goes to the one token that stands for all unknown words.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.errors import InvalidRequest, UnreadableInput
@@ -67,34 +67,14 @@ class KatzModel:
         Counts up to ``cutoff`` are discounted. A null or empty text is an end mark alone, and a repeated row counts
         again. A model of no documents knows only the unknown token, and gives every text a score of 0.
         """
-        if order < 1 or cutoff < 0:
-            raise InvalidRequest(f"the order must be positive and the cutoff not negative, not {order} and {cutoff}")
-        spark = documents.sparkSession
-        folder = Folder(spark, path or new_folder(spark, "language-model"))
-        if folder.exists():
-            raise InvalidRequest(f"there is something at {folder.path} already")
-        layout = Layout.of(documents)
-        with Workspace(spark) as workspace:
-            with Workspace(spark) as brief:
-                tokenized = vocabulary.tokenized(documents, layout.block_bytes, layout.shards)
-                blocks = brief.store(tokenized, layout.by_block)
-                words = vocabulary.count_vocabulary(blocks, layout.shards)
-                words = stored(words, layout.by_shard, f"{folder.path}/vocabulary")
-                corpus = workspace.store(vocabulary.encoded(blocks, words), layout.by_block)
-            n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-            paths = [f"{folder.path}/order-{number}" for number in range(1, order + 1)]
-            tables = levels.train_levels(corpus, n_tokens, cutoff + 1, layout.shards, layout.by_shard, paths)
-        sizes = {"n_tokens": n_tokens, "n_distinct": n_distinct, "buckets": layout.buckets}
-        folder.write_text(_DESCRIPTION, json.dumps({**sizes, "levels": [asdict(table.level) for table in tables]}))
-        return cls(words, tables, n_tokens, n_distinct)
+        with Workspace(documents.sparkSession) as workspace:
+            return _trained(documents, F.lit(True), Layout.of(documents), path, order, cutoff, workspace)[0]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """Reopen a trained model. Raises ``UnreadableInput`` if there is none or its training did not finish."""
-        text = Folder(spark, path).read_text(_DESCRIPTION)
-        if not text:
+        if not (description := Folder(spark, path).read_note(_DESCRIPTION)):
             raise UnreadableInput(f"there is no finished language model at {path}")
-        description = json.loads(text)
         buckets = Buckets("shard", description["buckets"])
         tables = [
             LevelTable(Level(**level), read_buckets(spark, f"{path}/order-{level['order']}", levels.SCHEMA, buckets))
@@ -111,20 +91,59 @@ class KatzModel:
         A null or empty text is an end mark alone. Rows do not affect one another, so ids may be null or repeated.
         """
         spark, layout = documents.sparkSession, Layout.of(documents)
-        order, shards = len(self.tables), self.tables[0].level.shards
+        shards = self.tables[0].level.shards
         copies = math.ceil(layout.shards / (2 * shards))
-        tables = [table._replace(copies=copies) for table in self.tables]
         with Workspace(spark) as workspace:
-
-            def store(rows: DataFrame) -> DataFrame:
-                return workspace.store(rows, layout.by_block)
-
             with Workspace(spark) as brief:
-                blocks = brief.store(vocabulary.tokenized(documents, layout.block_bytes, shards), layout.by_block)
-                corpus = store(vocabulary.encoded(blocks, self.words, copies))
-            scored = _back_off(corpus, lambda block: vocabulary.grams_of(block, order), tables, store)
-            rows = scored.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "log_counts", "score")))
-            baseline = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-            perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
-            scores = baseline.alias("unigram_score"), "score", perplexity
-            return stored(rows.select("doc_id", "n_tokens", "n_known", *scores))
+                blocks = vocabulary.tokenized(documents, F.lit(False), layout.block_bytes, shards)
+                encoded = vocabulary.encoded(brief.store(blocks, layout.by_block), self.words, copies)
+                corpus = workspace.store(encoded, layout.by_block)
+            return _scores(self, corpus, copies, partial(workspace.store, buckets=layout.by_block))
+
+
+def _trained(
+    documents: DataFrame,
+    training: Column,
+    layout: Layout,
+    path: str | None,
+    order: int,
+    cutoff: int,
+    workspace: Workspace,
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the ``training`` rows, and all rows as blocks of its ids."""
+    if order < 1 or cutoff < 0:
+        raise InvalidRequest(f"the order must be positive and the cutoff not negative, not {order} and {cutoff}")
+    spark = documents.sparkSession
+    folder = Folder(spark, path or new_folder(spark, "language-model"))
+    if folder.exists():
+        raise InvalidRequest(f"there is something at {folder.path} already")
+    with Workspace(spark) as brief:
+        blocks = vocabulary.tokenized(documents, training, layout.block_bytes, layout.shards)
+        blocks = brief.store(blocks, layout.by_block)
+        words = stored(vocabulary.count_vocabulary(blocks, layout.shards), layout.by_shard, f"{folder.path}/vocabulary")
+        corpus = workspace.store(vocabulary.encoded(blocks, words), layout.by_block)
+    n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    paths = [f"{folder.path}/order-{number}" for number in range(1, order + 1)]
+    tables = levels.train_levels(corpus, n_tokens, cutoff + 1, layout.shards, layout.by_shard, paths)
+    sizes = {"n_tokens": n_tokens, "n_distinct": n_distinct, "buckets": layout.buckets}
+    folder.write_note(_DESCRIPTION, {**sizes, "levels": [asdict(table.level) for table in tables]})
+    return KatzModel(words, tables, n_tokens, n_distinct), corpus
+
+
+def _scores(model: KatzModel, corpus: DataFrame, copies: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tables = [table._replace(copies=copies) for table in model.tables]
+    scored = _back_off(corpus, partial(vocabulary.grams_of, order=len(tables)), tables, store)
+    rows = scored.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "log_counts", "score")))
+    baseline = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return stored(rows.select("doc_id", "n_tokens", "n_known", baseline.alias("unigram_score"), "score", perplexity))
+
+
+def train_and_score(
+    documents: DataFrame, training: Column, path: str | None = None, order: int = 3, cutoff: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """``KatzModel.train`` on the rows where ``training`` is true and the scores of all, tokenizing them only once."""
+    layout = Layout.of(documents)
+    with Workspace(documents.sparkSession) as workspace:
+        model, corpus = _trained(documents, training, layout, path, order, cutoff, workspace)
+        return model, _scores(model, corpus, 1, partial(workspace.store, buckets=layout.by_block))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,15 +61,9 @@ def _context_hashes(grams: Grams) -> np.ndarray:
     return arrays.hashed(*grams[:-1]).view(np.int64) if len(grams) > 1 else np.zeros(len(grams[0]), np.int64)
 
 
-def _context_keys(grams: Grams) -> np.ndarray:
-    return arrays.combined(*grams[:-1]) if len(grams) > 1 else np.zeros(len(grams[0]), np.int64)
-
-
-def _find(ordered: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the sought values are among the ordered ones, and where those are."""
-    places = np.searchsorted(ordered, sought)
-    found = (places < len(ordered)) & (np.append(ordered, 0)[places] == sought)
-    return found, places[found]
+def _contexts(ordered: Grams) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams of each context start, and how many they are."""
+    return arrays.runs(np.zeros(len(ordered[0]), bool), *ordered[:-1])
 
 
 @dataclass(frozen=True)
@@ -84,7 +79,8 @@ class Level:
 
     def find_crowded(self, context_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which contexts are crowded, and their places in ``crowded``."""
-        return _find(np.array(self.crowded, np.int64), context_hashes)
+        places = pc.index_in(context_hashes, pa.array(self.crowded, pa.int64()))
+        return places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         """What the n-grams with these counts keep of them."""
@@ -108,30 +104,34 @@ class Level:
         return seen[places], values[places]
 
 
-def _stored_grams(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    gaps, *others, counts = cells.unpack_row(shard, "grams")
-    return [np.cumsum(gaps), *others], counts
+def _stored_columns(shard: pa.Table) -> list[np.ndarray]:
+    """A shard's n-grams and then their counts."""
+    gaps, *others = cells.unpack_row(shard, "grams")
+    return [np.cumsum(gaps), *others]
 
 
 def _answer(level: Level, shard: pa.Table, asked: pa.Table) -> pa.Table:
-    sought, sizes = cells.questions(asked)
-    counts, denominators, values = np.zeros(sum(sizes), np.int64), np.ones(sum(sizes)), np.zeros(sum(sizes))
+    """Merge the stored n-grams with the sought ones, and work out the value of each of them once."""
+    grams, sizes = cells.questions(asked)
+    stored_counts = stored_denominators = stored_weights = np.zeros(0, np.int64)
     if len(shard):
-        grams, stored_counts = _stored_grams(shard)
-        stored_denominators, weights = cells.unpack_row(shard, "contexts")
-        keys = _context_keys([np.append(*pair) for pair in zip(grams, sought)])
-        starts, lengths = arrays.runs(keys[: len(stored_counts)])
-        known, contexts = _find(keys[starts], keys[len(stored_counts) :])
-        denominators[known], values[known] = stored_denominators[contexts], weights[contexts]
-        keys = arrays.combined(np.append(arrays.owners(lengths), contexts), np.append(grams[-1], sought[-1][known]))
-        seen, places = _find(keys[: len(stored_counts)], keys[len(stored_counts) :])
-        counts[np.flatnonzero(known)[seen]] = stored_counts[places]
-    crowded, places = level.find_crowded(_context_hashes(sought))
-    denominators[crowded] = np.array(level.crowded_denominators)[places]
-    values[crowded] = np.array(level.crowded_weights)[places]
-    seen = counts > 0
-    values[seen] = np.log10(level.discounted(counts[seen]) / denominators[seen])
-    return cells.answer(asked, sizes, seen, values)
+        *grams, stored_counts = map(np.append, _stored_columns(shard), [*grams, stored_counts])
+        stored_denominators, stored_weights = cells.unpack_row(shard, "contexts")
+    examples, places = arrays.distinct_rows(*grams)
+    grams = [column[examples] for column in grams]
+    held, sought = np.split(places, [len(stored_counts)])
+
+    starts, lengths = _contexts(grams)
+    contexts = arrays.owners(lengths)
+    known = contexts[held][arrays.runs(contexts[held])[0]]
+    denominators, weights = np.ones(len(starts)), np.zeros(len(starts))
+    denominators[known], weights[known] = stored_denominators, stored_weights
+    crowded, at = level.find_crowded(_context_hashes([column[starts] for column in grams]))
+    denominators[crowded], weights[crowded] = np.array([level.crowded_denominators, level.crowded_weights])[:, at]
+
+    seen, values = np.zeros(len(contexts), bool), weights[contexts]
+    seen[held], values[held] = True, np.log10(level.discounted(stored_counts) / denominators[contexts[held]])
+    return cells.answer(asked, sizes, seen[sought], values[sought])
 
 
 class LevelTable(NamedTuple):
@@ -156,7 +156,9 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
     """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
 
     def count_block(block: pa.Table) -> pa.Table:
-        distinct, places = level.distinct(grams_of(block, level.order)[1:])
+        owners, *grams = grams_of(block, level.order)
+        learnt = block["training"][0].values.to_numpy(zero_copy_only=False)[owners]
+        distinct, places = level.distinct([column[learnt] for column in grams])
         return cells.ask(block["block"][0].as_py(), *distinct, np.bincount(places))
 
     def add_up(asked: pa.Table) -> pa.Table:
@@ -173,7 +175,7 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
             }
         )
 
-    blocks = corpus.select("block", "n_tokens", "packed")
+    blocks = corpus.select("block", "training", "n_tokens", "packed")
     partial_counts = blocks.groupBy("block").applyInArrow(count_block, cells.SCHEMA)
     return partial_counts.groupBy("shard").applyInArrow(add_up, _COUNTS)
 
@@ -183,12 +185,12 @@ def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> Data
     lower_level = lower and lower.level
 
     def weigh(shard: pa.Table, replies: pa.Table | None) -> pa.Table:
-        grams, seen = _stored_grams(shard)
+        *grams, seen = _stored_columns(shard)
         below = np.zeros(len(seen))
         if lower_level:
             replies = replies.select(["answering", "packed"]).rename_columns(["shard", "packed"])
             below = 10 ** lower_level.read_answers(grams[1:], replies)[1]
-        starts, _ = arrays.runs(_context_keys(grams))
+        starts, _ = _contexts(grams)
         sums = [np.add.reduceat(column, starts) for column in (seen, seen - level.discounted(seen), below)]
         hashes = _context_hashes([column[starts] for column in grams])
         crowded, _ = level.find_crowded(hashes)
@@ -200,7 +202,7 @@ def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> Data
     counts, schema = counts.select("shard", "grams"), f"{SCHEMA}, {_PARTIAL_SUMS}"
     if not lower:
         return counts.groupBy("shard").applyInArrow(lambda shard: weigh(shard, None), schema)
-    replies = lower.look_up(counts, "shard", lambda shard: _stored_grams(shard)[0][1:])
+    replies = lower.look_up(counts, "shard", lambda shard: _stored_columns(shard)[1:-1])
     return meet(counts, replies.toDF("shard", "answering", "packed"), "shard", weigh, schema)
 
 

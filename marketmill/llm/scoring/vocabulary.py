@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from marketmill.llm.core import arrays, cells, terms
 from marketmill.llm.core.blocks import ids_and_texts, meet, numbered_blocks
@@ -21,44 +21,46 @@ SCHEMA = "shard long, token string, id long, count long"
 
 # Per document, ``log_counts`` sums log10(count + 1) over its tokens. ``packed`` holds all their ids.
 ENCODED = (
-    "block long, doc_id array<long>, n_tokens array<long>, n_known array<long>, log_counts array<double>, "
-    "score array<double>, packed binary"
+    "block long, doc_id array<long>, training array<boolean>, n_tokens array<long>, n_known array<long>, "
+    "log_counts array<double>, score array<double>, packed binary"
 )
 
 # White space is in no word, so no word is taken for the end mark.
 _END_MARK = "\n"
 
 
-def tokenized(documents: DataFrame, block_bytes: int, shards: int) -> DataFrame:
-    """One row per block, whose tokens are indexes into its own terms. Store it by block."""
+def tokenized(documents: DataFrame, training: Column, block_bytes: int, shards: int) -> DataFrame:
+    """One row per block, whose tokens are indexes into its own terms. Only ``training`` rows add to their counts."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, table in numbered_blocks(batches, block_bytes):
             words = Words(pc.ascii_lower(table["text"]))
             tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_MARK])])
             ended = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-            indexes, term_cells = terms.index_terms(tokens, ended, shards)
+            learnt = ended[np.repeat(table["training"].to_numpy(), words.counts + 1)]
+            places, term_cells = terms.index_terms(tokens, np.bincount(learnt, minlength=len(tokens)), shards)
             yield pa.record_batch(
                 {
                     "block": [block],
                     "doc_id": arrays.lists_of(table["doc_id"].combine_chunks(), [len(table)]),
-                    "packed": [cells.pack(words.counts + 1, indexes)],
+                    "training": arrays.lists_of(table["training"].combine_chunks(), [len(table)]),
+                    "packed": [cells.pack(words.counts + 1, places[ended])],
                     "terms": term_cells,
                 }
             )
 
-    schema = f"block long, doc_id array<long>, packed binary, {terms.COLUMN}"
-    return ids_and_texts(documents).mapInArrow(tokenize, schema)
+    schema = f"block long, doc_id array<long>, training array<boolean>, packed binary, {terms.COLUMN}"
+    return ids_and_texts(documents, training.eqNullSafe(True).alias("training")).mapInArrow(tokenize, schema)
 
 
 def count_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
-    """Every token of ``tokenized`` blocks with its id and count."""
+    """Every training token of ``tokenized`` blocks with its id and count."""
 
     def number(asked: pa.Table) -> pa.Table:
         tokens, counts, _ = terms.read_terms(asked)
         totals = np.zeros(len(tokens.dictionary), np.int64)
         np.add.at(totals, tokens.indices.to_numpy(), counts)
-        table = pa.table({"token": tokens.dictionary, "count": totals})
+        table = pa.table({"token": tokens.dictionary, "count": totals}).filter(totals > 0)
         table = table.sort_by([("count", "descending"), ("token", "ascending")])
         shard = np.full(len(table), asked["shard"][0].as_py())
         ids = _FIRST_WORD + np.arange(len(table)) * shards + shard
@@ -82,8 +84,7 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame, copies: int = 1) -> DataFr
         starts = arrays.offsets_of(lengths)[:-1]
         return pa.table(
             {
-                "block": block["block"],
-                "doc_id": block["doc_id"],
+                **{name: block[name] for name in ("block", "doc_id", "training")},
                 "n_tokens": [lengths],
                 "n_known": [np.add.reduceat((counts > 0)[indexes], starts, dtype=np.int64)],
                 "log_counts": [np.add.reduceat(np.log10(counts + 1)[indexes], starts)],

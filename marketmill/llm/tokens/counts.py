@@ -65,9 +65,10 @@ def _require_independent_pre_tokens(tokenizer: Tokenizer, path: str) -> None:
 def _frequencies(block: int, documents: pa.Table, pre_tokens: pa.ListArray, shards: int) -> pa.RecordBatch:
     """A block as one row, which holds how often each document has each of the block's pre-tokens."""
     encoded = pre_tokens.flatten().dictionary_encode()
-    indexes, term_cells = terms.index_terms(encoded.dictionary, encoded.indices.to_numpy(), shards)
+    indexes = encoded.indices.to_numpy()
+    places, term_cells = terms.index_terms(encoded.dictionary, np.bincount(indexes), shards)
     owners = arrays.owners(arrays.list_lengths(pre_tokens))
-    pairs, frequencies = np.unique(owners * len(encoded.dictionary) + indexes, return_counts=True)
+    pairs, frequencies = np.unique(owners * len(encoded.dictionary) + places[indexes], return_counts=True)
     sizes = pc.binary_length(documents["text"]).to_numpy().astype(np.int64)
     return pa.record_batch(
         {
