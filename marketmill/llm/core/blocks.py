@@ -44,10 +44,11 @@ class Layout:
         weight = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + _ROW_BYTES
         size = documents.agg(F.sum(weight)).first()[0] or 1
         cores = documents.sparkSession.sparkContext.defaultParallelism
+        most_buckets = int(documents.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return cls(
             block_bytes=min(BLOCK_BYTES, math.ceil(size / cores)),
             shards=max(cores, math.ceil(size / (2 * BLOCK_BYTES))),
-            buckets=max(cores, math.ceil(size / (4 * BLOCK_BYTES))),
+            buckets=min(max(cores, math.ceil(size / (4 * BLOCK_BYTES))), most_buckets),
         )
 
     @property
@@ -96,10 +97,15 @@ def numbered_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[t
     return enumerate(in_blocks(batches, limit), TaskContext.get().partitionId() << _BLOCK_BITS)
 
 
+def row_numbers(blocks: np.ndarray | int, places: np.ndarray) -> np.ndarray:
+    """The numbers, unique in the corpus, of the rows at these places in these blocks."""
+    return (blocks << _PLACE_BITS) + places
+
+
 def with_row_numbers(block: int, table: pa.Table) -> pa.Table:
-    """Append ``block`` and a ``row`` number that is unique in the corpus."""
+    """Append the ``block`` and each ``row`` number."""
     table = table.append_column("block", pa.array(np.full(len(table), block)))
-    return table.append_column("row", pa.array(np.arange(len(table)) + (block << _PLACE_BITS)))
+    return table.append_column("row", pa.array(row_numbers(block, np.arange(len(table)))))
 
 
 def cut_into_blocks(texts: DataFrame, layout: Layout) -> DataFrame:

@@ -1,121 +1,140 @@
 """Questions from blocks to the shards that own their keys, and the answers.
 
-A cell is one Spark row with everything that one block has for one shard, as compressed columns. A block asks about
-each key once, so a key that fills the corpus reaches its shard once per block. A key costs a few bytes of shuffle
-where a row of its own would cost dozens.
+A block asks about each key once, so a key that fills the corpus reaches its shard once per block. What one sender has
+for one recipient is a letter, a few columns of numbers. Letters travel in cells: Spark rows that hold the compressed
+columns of all that go the same way. A key thus costs a few bytes of shuffle where a row of its own would cost dozens.
+
+With thousands of shards a letter holds only a handful of keys. So no task splits its letters more than ``FAN_OUT``
+ways, and relays sort them further, each like a digit of a radix sort. Cells stay large at any size, at the price of
+one more shuffle for each such factor.
 """
 
-import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.core import arrays
 from marketmill.llm.core.blocks import meet
+from marketmill.llm.core.codec import pack, unpack
 
-SCHEMA = "block long, shard long, packed binary"
-
-# A column's type code, whether the next column holds indexes into it, its bytes in use per value, and its length.
-_HEADER = "<c?BQ"
-
-# Wider values are mostly probabilities or row numbers, of which a cell holds few distinct ones.
-_WIDEST_WITHOUT_DICTIONARY = 4
-
-
-def _width(column: np.ndarray) -> int:
-    return (int(column.view(f"<u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
-
-
-def _planes(column: np.ndarray, is_dictionary: bool = False) -> Iterator[bytes]:
-    width = _width(column)
-    yield struct.pack(_HEADER, column.dtype.char.encode(), is_dictionary, width, len(column))
-    for plane in column.view(np.uint8).reshape(-1, column.itemsize).T[:width]:
-        yield plane.tobytes()
-
+SCHEMA = "address long, sender long, packed binary"
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress numeric columns of any lengths, each byte position of a column with its own statistics."""
-    planes = []
-    for column in map(np.ascontiguousarray, columns):
-        if _width(column) > _WIDEST_WITHOUT_DICTIONARY:
-            dictionary, column = np.unique(column, return_inverse=True)
-            planes.extend(_planes(dictionary, is_dictionary=True))
-        planes.extend(_planes(column))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
-    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*parts, stream.flush()])
+FAN_OUT = 256
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The inverse of ``pack``."""
-    data = zstandard.decompress(packed)
-    columns, position, dictionary = [], 0, None
-    while position < len(data):
-        code, is_dictionary, width, length = struct.unpack_from(_HEADER, data, position)
-        position += struct.calcsize(_HEADER)
-        column = np.zeros(length, code.decode())
-        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T[:width]:
-            plane[:] = np.frombuffer(data, np.uint8, length, position)
-            position += length
-        if not is_dictionary:
-            columns.append(column if dictionary is None else dictionary[column])
-        dictionary = column if is_dictionary else None
-    return columns
+class Letters(NamedTuple):
+    """Letter ``i`` has the next ``sizes[c, i]`` values of each column ``c``."""
 
+    recipients: np.ndarray
+    senders: np.ndarray
+    sizes: np.ndarray
+    columns: Sequence[np.ndarray]
 
-def unpack_row(table: pa.Table, name: str = "packed") -> list[np.ndarray]:
-    """The columns packed into a table's only row."""
-    return unpack(table[name][0].as_py())
+    @classmethod
+    def read(cls, cells: pa.Table) -> "Letters":
+        """All letters in some cells."""
+        headers, *columns = zip(*map(unpack, cells.sort_by("sender")["packed"].to_pylist()))
+        header = np.hstack([part.reshape(2 + len(columns), -1) for part in headers])
+        return cls(header[0], header[1], header[2:], list(map(np.concatenate, columns)))
 
+    def sorted_by(self, keys: np.ndarray) -> "Letters":
+        """The same letters in ascending order of a key for each."""
+        if np.all(keys[1:] >= keys[:-1]):
+            return self
+        order = np.argsort(keys, kind="stable")
+        places = (arrays.ranges(arrays.offsets_of(sizes)[order], sizes[order]) for sizes in self.sizes)
+        columns = list(map(np.take, self.columns, places))
+        return Letters(self.recipients[order], self.senders[order], self.sizes[:, order], columns)
 
-def _cells(blocks: Iterable[int], shards: Iterable[int], packed: list[bytes]) -> pa.Table:
-    return pa.table({"block": blocks, "shard": shards, "packed": pa.array(packed, pa.binary())})
 
+def questions(cells: pa.Table) -> Letters:
+    """What all blocks passed to ``Exchange.ask`` for one shard."""
+    letters = Letters.read(cells)
+    keys, sizes = letters.columns[0], letters.sizes[0]
+    np.cumsum(keys, out=keys)
+    keys[sizes[0] :] -= np.repeat(keys[np.cumsum(sizes[:-1]) - 1], sizes[1:])
+    return letters
 
-def _stacked(parts: Sequence[list[np.ndarray]]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parts)]
 
+def answers(cells: pa.Table) -> Sequence[np.ndarray]:
+    """The columns that all shards passed to ``Exchange.answer`` for one block, in the order in which it asked."""
+    letters = Letters.read(cells)
+    return letters.sorted_by(letters.senders).columns
 
-def ask(block: int, shards: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """A block's cells, from rows in ascending order of shard and key."""
-    starts, lengths = arrays.runs(shards)
-    parts = map(slice, starts, starts + lengths)
-    packed = [pack(np.diff(keys[part], prepend=0), *(column[part] for column in columns)) for part in parts]
-    return _cells(np.full(len(starts), block), shards[starts], packed)
 
+@dataclass(frozen=True)
+class Exchange:
+    """The way between blocks and so many ``shards``.
 
-def questions(cells: pa.Table) -> tuple[list[np.ndarray], list[int]]:
-    """The columns that all blocks passed to ``ask`` for one shard, and the number of rows in each cell."""
-    parts = [[np.cumsum(gaps), *columns] for gaps, *columns in map(unpack, cells["packed"].to_pylist())]
-    return _stacked(parts), [len(part[0]) for part in parts]
-
-
-def answer(cells: pa.Table, sizes: Sequence[int], *columns: np.ndarray) -> pa.Table:
-    """A shard's cells in reply, from columns with one value for each question."""
-    parts = pairwise(arrays.offsets_of(sizes))
-    packed = [pack(*(column[start:stop] for column in columns)) for start, stop in parts]
-    return _cells(cells["block"], cells["shard"], packed)
-
-
-def answers(cells: pa.Table) -> list[np.ndarray]:
-    """The columns that all shards passed to ``answer`` for one block, in the order in which it asked."""
-    return _stacked([unpack(packed) for packed in cells.sort_by("shard")["packed"].to_pylist()])
-
-
-def consult(
-    table: DataFrame, asked: DataFrame, reply: Callable[[pa.Table, pa.Table], pa.Table], copies: int = 1
-) -> DataFrame:
-    """Let each stored shard ``reply`` to the cells for it, and return those replies.
-
-    A table that gets far more questions than it has keys is consulted in several ``copies``, each by some blocks.
+    Stored shards that get far more questions than they have keys answer in several ``copies``, each to some blocks.
     """
-    if copies > 1:
-        first_copy = F.col("shard") * copies
-        table = table.withColumn("shard", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
-        asked = asked.withColumn("shard", first_copy + F.pmod(F.xxhash64("block"), F.lit(copies)))
-    return meet(table, asked, "shard", lambda shard, cells: reply(shard, cells) if len(cells) else cells, SCHEMA)
+
+    shards: int
+    copies: int = 1
+
+    def send(self, block: int, shards: np.ndarray, sizes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+        """The cells with a block's letters to these shards."""
+        senders = np.full(len(shards), block)
+        recipients = shards * self.copies + arrays.bucket_of(arrays.hashed(~senders), self.copies)
+        return self._cells(Letters(recipients, senders, sizes, columns), block, FAN_OUT)
+
+    def ask(self, block: int, shards: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """A block's cells, from rows in ascending order of shard and key."""
+        starts, sizes = arrays.runs(shards)
+        gaps = np.diff(keys, prepend=0)
+        gaps[starts] = keys[starts]
+        return self.send(block, shards[starts], np.tile(sizes, (1 + len(columns), 1)), [gaps, *columns])
+
+    def answer(self, asked: Letters, *columns: np.ndarray) -> pa.Table:
+        """A shard's cells in reply, from columns with one value for each question."""
+        letters = Letters(asked.senders, asked.recipients, np.tile(asked.sizes[-1], (len(columns), 1)), columns)
+        return self._cells(letters, asked.recipients[0], FAN_OUT)
+
+    def delivered(self, cells: DataFrame, key: str) -> DataFrame:
+        """The cells after all relays, with their recipient as the column ``key``."""
+        parties, addresses = self.shards * self.copies, FAN_OUT
+        while addresses < parties:
+            relay = F.pmod(F.xxhash64("sender"), F.lit(-(-parties // addresses))) * addresses + F.col("address")
+            addresses *= FAN_OUT
+            relays = cells.withColumn("relay", relay).groupBy("relay")
+            cells = relays.applyInArrow(self._relay(addresses), SCHEMA)
+        return cells.withColumnRenamed("address", key)
+
+    def serve(self, asked: DataFrame, reply: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Let each shard ``reply`` to the cells for it. Returns the replies by ``block``."""
+        return self.delivered(self.delivered(asked, "shard").groupBy("shard").applyInArrow(reply, SCHEMA), "block")
+
+    def consult(self, table: DataFrame, asked: DataFrame, reply: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Like ``serve``, for shards that ``reply`` from their rows of a stored table."""
+
+        def reply_if_asked(shard: pa.Table, cells: pa.Table) -> pa.Table:
+            return reply(shard, cells) if len(cells) else cells.rename_columns({"shard": "address"})
+
+        if self.copies > 1:
+            first_copy = F.col("shard") * self.copies
+            table = table.withColumn("shard", F.explode(F.sequence(first_copy, first_copy + self.copies - 1)))
+        return self.delivered(meet(table, self.delivered(asked, "shard"), "shard", reply_if_asked, SCHEMA), "block")
+
+    def _relay(self, addresses: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda cells: self._cells(Letters.read(cells), cells["relay"][0].as_py(), addresses)
+
+    def _cells(self, letters: Letters, sender: int, addresses: int) -> pa.Table:
+        """One cell per address. With enough addresses each recipient has its own, and otherwise many share one."""
+        targets = letters.recipients
+        if addresses < self.shards * self.copies:
+            targets = arrays.bucket_of(arrays.hashed(targets), addresses)
+        (recipients, senders, sizes, columns), targets = letters.sorted_by(targets), np.sort(targets)
+        header, offsets = np.vstack([recipients, senders, sizes]), list(map(arrays.offsets_of, sizes))
+        starts, _ = arrays.runs(targets)
+        packed = [
+            pack(header[:, start:stop].ravel(), *(column[at[start] : at[stop]] for column, at in zip(columns, offsets)))
+            for start, stop in pairwise([*starts, len(targets)])
+        ]
+        cells = targets[starts], np.full(len(starts), sender), pa.array(packed, pa.binary())
+        return pa.table(list(cells), ["address", "sender", "packed"])

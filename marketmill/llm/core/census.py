@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketmill.llm.core import arrays, cells
+from marketmill.llm.core.blocks import row_numbers
 
 _KEY_BITS = 32
 _KEY_MASK = 2**_KEY_BITS - 1
@@ -27,6 +28,7 @@ def take_census(blocks: DataFrame, hashes_of: HashesOfTexts, shards: int) -> Dat
 
     ``hashes_of`` takes a block's texts and returns their hashes and the index of each hash's text.
     """
+    exchange = cells.Exchange(shards)
 
     def report(block: pa.Table) -> pa.Table:
         block = block.sort_by("row")
@@ -37,21 +39,20 @@ def take_census(blocks: DataFrame, hashes_of: HashesOfTexts, shards: int) -> Dat
         starts, lengths = arrays.runs(keys)
         first, last = np.minimum.reduceat(texts, starts), np.maximum.reduceat(texts, starts)
         keys, sightings = keys[starts], np.where(first == last, 1, lengths)
-        asked = cells.ask(block["block"][0].as_py(), keys >> _KEY_BITS, keys & _KEY_MASK, sightings, first)
-        return asked.append_column("first_row", pa.repeat(block["row"][0], len(asked)))
+        return exchange.ask(block["block"][0].as_py(), keys >> _KEY_BITS, keys & _KEY_MASK, sightings, first)
 
     def tally(reports: pa.Table) -> pa.Table:
-        (keys, sightings, texts), sizes = cells.questions(reports)
-        rows = texts + np.repeat(reports["first_row"].to_numpy(), sizes)
+        asked = cells.questions(reports)
+        keys, sightings, texts = asked.columns
+        rows = row_numbers(np.repeat(asked.senders, asked.sizes[0]), texts)
         order = np.argsort(keys)
         starts, lengths = arrays.runs(keys[order])
         sightings[order] = np.repeat(np.add.reduceat(sightings[order], starts), lengths)
         rows[order] = np.repeat(np.minimum.reduceat(rows[order], starts), lengths)
-        return cells.answer(reports, sizes, sightings, np.where(sightings > 1, rows, 0))
+        return exchange.answer(asked, sightings, np.where(sightings > 1, rows, 0))
 
     texts = blocks.select("block", "row", "text")
-    reports = texts.groupBy("block").applyInArrow(report, f"{cells.SCHEMA}, first_row long")
-    return reports.groupBy("shard").applyInArrow(tally, cells.SCHEMA)
+    return exchange.serve(texts.groupBy("block").applyInArrow(report, cells.SCHEMA), tally)
 
 
 def read_census(hashes: np.ndarray, replies: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:

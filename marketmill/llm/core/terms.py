@@ -1,45 +1,39 @@
 """Blocks whose documents are indexes into a list of distinct terms, and the shards that own those terms.
 
 Such a block is one row. Its terms are stored as ready-made cells, so that a shard can work something out once per
-term and answer all blocks with ``cells.answer``. The answers then line up with the block's indexes.
+term and answer all blocks with ``Exchange.answer``. The answers then line up with the block's indexes.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.core import arrays, cells
+from marketmill.llm.core import arrays
+from marketmill.llm.core.cells import Exchange, Letters
 
-COLUMN = "terms array<struct<shard: long, packed: binary>>"
+COLUMN = "terms array<struct<address: long, sender: long, packed: binary>>"
 
 
-def index_terms(terms: pa.Array, counts: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+def index_terms(block: int, terms: pa.Array, counts: np.ndarray, exchange: Exchange) -> tuple[np.ndarray, pa.Array]:
     """Put distinct terms and their counts in shard order. Returns their new indexes and the value of ``COLUMN``."""
-    owners = arrays.bucket_of(arrays.hashed_strings(terms), shards)
-    order = np.argsort(owners, kind="stable")
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
+    owners = arrays.bucket_of(arrays.hashed_strings(terms), exchange.shards)
+    order, places = arrays.distinct_rows(owners, np.arange(len(terms)))
     data, offsets = arrays.bytes_of(terms.take(order))
-    counts = counts[order]
-    starts, _ = arrays.runs(owners[order])
-    packed = [
-        cells.pack(data[offsets[start] : offsets[stop]], np.diff(offsets[start : stop + 1]), counts[start:stop])
-        for start, stop in pairwise([*starts, len(terms)])
-    ]
-    fields = [pa.array(owners[order][starts]), pa.array(packed, pa.binary())]
-    return places, arrays.lists_of(pa.StructArray.from_arrays(fields, ["shard", "packed"]), [len(starts)])
+    starts, n_terms = arrays.runs(owners[order])
+    sizes = np.array([offsets[starts + n_terms] - offsets[starts], n_terms, n_terms])
+    cells = exchange.send(block, owners[order][starts], sizes, [data, np.diff(offsets), counts[order]])
+    listed = pa.StructArray.from_arrays([column.combine_chunks() for column in cells.columns], cells.column_names)
+    return places, arrays.lists_of(listed, [len(cells)])
 
 
 def term_cells(blocks: DataFrame) -> DataFrame:
     """The cells of all blocks."""
-    return blocks.select("block", F.inline("terms"))
+    return blocks.select(F.inline("terms"))
 
 
-def read_terms(asked: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, list[int]]:
-    """A shard's terms as the blocks listed them, how often each occurs in its block, and the size of each cell."""
-    data, lengths, counts = zip(*map(cells.unpack, asked["packed"].to_pylist()))
-    terms = arrays.strings_of(np.concatenate(data), arrays.offsets_of(np.concatenate(lengths)))
-    return terms.dictionary_encode(), np.concatenate(counts), [len(part) for part in counts]
+def read_terms(cells: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, Letters]:
+    """A shard's terms as the blocks listed them, the count of each in its block, and the letters to answer."""
+    letters = Letters.read(cells)
+    data, lengths, counts = letters.columns
+    return arrays.strings_of(data, arrays.offsets_of(lengths)).dictionary_encode(), counts, letters

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.errors import InvalidRequest, UnreadableInput
-from marketmill.llm.core import cells
+from marketmill.llm.core import cells, codec
 from marketmill.llm.core.blocks import Layout, meet
 from marketmill.llm.core.storage import Buckets, Workspace, read_buckets, stored
 from marketmill.llm.scoring import levels, vocabulary
@@ -44,11 +44,11 @@ def _back_off(
         scores = block["score"][0].values.to_numpy()
         block = block.drop_columns(["score", "packed"])
         block = block.append_column("score", [[scores + np.bincount(owners, values, len(scores))]])
-        return block.append_column("packed", [[cells.pack(*(column[~seen] for column in (owners, *grams[1:])))]])
+        return block.append_column("packed", [[codec.pack(*(column[~seen] for column in (owners, *grams[1:])))]])
 
     replies = tables[-1].look_up(blocks.select("block", "n_tokens", "packed"), "block", lambda row: pending(row)[1:])
     settled = store(meet(blocks, replies, "block", settle, vocabulary.ENCODED))
-    return _back_off(settled, cells.unpack_row, tables[:-1], store)
+    return _back_off(settled, codec.unpack_row, tables[:-1], store)
 
 
 @dataclass(frozen=True)
@@ -92,13 +92,13 @@ class KatzModel:
         """
         spark, layout = documents.sparkSession, Layout.of(documents)
         shards = self.tables[0].level.shards
-        copies = math.ceil(layout.shards / (2 * shards))
+        exchange = cells.Exchange(shards, copies=math.ceil(layout.shards / (2 * shards)))
         with Workspace(spark) as workspace:
             with Workspace(spark) as brief:
-                blocks = vocabulary.tokenized(documents, F.lit(False), layout.block_bytes, shards)
-                encoded = vocabulary.encoded(brief.store(blocks, layout.by_block), self.words, copies)
+                blocks = vocabulary.tokenized(documents, F.lit(False), layout.block_bytes, exchange)
+                encoded = vocabulary.encoded(brief.store(blocks, layout.by_block), self.words, exchange)
                 corpus = workspace.store(encoded, layout.by_block)
-            return _scores(self, corpus, copies, partial(workspace.store, buckets=layout.by_block))
+            return _scores(self, corpus, exchange.copies, partial(workspace.store, buckets=layout.by_block))
 
 
 def _trained(
@@ -117,11 +117,11 @@ def _trained(
     folder = Folder(spark, path or new_folder(spark, "language-model"))
     if folder.exists():
         raise InvalidRequest(f"there is something at {folder.path} already")
+    exchange = cells.Exchange(layout.shards)
     with Workspace(spark) as brief:
-        blocks = vocabulary.tokenized(documents, training, layout.block_bytes, layout.shards)
-        blocks = brief.store(blocks, layout.by_block)
-        words = stored(vocabulary.count_vocabulary(blocks, layout.shards), layout.by_shard, f"{folder.path}/vocabulary")
-        corpus = workspace.store(vocabulary.encoded(blocks, words), layout.by_block)
+        blocks = brief.store(vocabulary.tokenized(documents, training, layout.block_bytes, exchange), layout.by_block)
+        words = stored(vocabulary.count_vocabulary(blocks, exchange), layout.by_shard, f"{folder.path}/vocabulary")
+        corpus = workspace.store(vocabulary.encoded(blocks, words, exchange), layout.by_block)
     n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     paths = [f"{folder.path}/order-{number}" for number in range(1, order + 1)]
     tables = levels.train_levels(corpus, n_tokens, cutoff + 1, layout.shards, layout.by_shard, paths)

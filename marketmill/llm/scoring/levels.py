@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.core import arrays, cells
+from marketmill.llm.core import arrays, cells, codec
 from marketmill.llm.core.blocks import meet
 from marketmill.llm.core.storage import Buckets, Workspace, stored
 from marketmill.llm.scoring.vocabulary import START, grams_of
@@ -106,17 +106,18 @@ class Level:
 
 def _stored_columns(shard: pa.Table) -> list[np.ndarray]:
     """A shard's n-grams and then their counts."""
-    gaps, *others = cells.unpack_row(shard, "grams")
+    gaps, *others = codec.unpack_row(shard, "grams")
     return [np.cumsum(gaps), *others]
 
 
-def _answer(level: Level, shard: pa.Table, asked: pa.Table) -> pa.Table:
+def _answer(level: Level, exchange: cells.Exchange, shard: pa.Table, questions: pa.Table) -> pa.Table:
     """Merge the stored n-grams with the sought ones, and work out the value of each of them once."""
-    grams, sizes = cells.questions(asked)
+    asked = cells.questions(questions)
+    grams, asked = asked.columns, asked._replace(columns=[])
     stored_counts = stored_denominators = stored_weights = np.zeros(0, np.int64)
     if len(shard):
         *grams, stored_counts = map(np.append, _stored_columns(shard), [*grams, stored_counts])
-        stored_denominators, stored_weights = cells.unpack_row(shard, "contexts")
+        stored_denominators, stored_weights = codec.unpack_row(shard, "contexts")
     examples, places = arrays.distinct_rows(*grams)
     grams = [column[examples] for column in grams]
     held, sought = np.split(places, [len(stored_counts)])
@@ -131,7 +132,7 @@ def _answer(level: Level, shard: pa.Table, asked: pa.Table) -> pa.Table:
 
     seen, values = np.zeros(len(contexts), bool), weights[contexts]
     seen[held], values[held] = True, np.log10(level.discounted(stored_counts) / denominators[contexts[held]])
-    return cells.answer(asked, sizes, seen[sought], values[sought])
+    return exchange.answer(asked, seen[sought], values[sought])
 
 
 class LevelTable(NamedTuple):
@@ -142,34 +143,35 @@ class LevelTable(NamedTuple):
     copies: int = 1
 
     def look_up(self, askers: DataFrame, key: str, grams_in: Callable[[pa.Table], Grams]) -> DataFrame:
-        """The cells from which each row of ``askers`` can ``read_answers``. Their ``block`` is that row's key."""
-        level = self.level
+        """The cells from which each row of ``askers`` can ``read_answers``, under that row's ``key``."""
+        level, exchange = self.level, cells.Exchange(self.level.shards, self.copies)
 
         def ask(row: pa.Table) -> pa.Table:
-            return cells.ask(row[key][0].as_py(), *level.distinct(grams_in(row))[0])
+            return exchange.ask(row[key][0].as_py(), *level.distinct(grams_in(row))[0])
 
         asked = askers.groupBy(key).applyInArrow(ask, cells.SCHEMA)
-        return cells.consult(self.rows, asked, partial(_answer, level), self.copies)
+        return exchange.consult(self.rows, asked, partial(_answer, level, exchange)).withColumnRenamed("block", key)
 
 
 def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) -> DataFrame:
     """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
+    exchange = cells.Exchange(level.shards)
 
     def count_block(block: pa.Table) -> pa.Table:
         owners, *grams = grams_of(block, level.order)
         learnt = block["training"][0].values.to_numpy(zero_copy_only=False)[owners]
         distinct, places = level.distinct([column[learnt] for column in grams])
-        return cells.ask(block["block"][0].as_py(), *distinct, np.bincount(places))
+        return exchange.ask(block["block"][0].as_py(), *distinct, np.bincount(places))
 
     def add_up(asked: pa.Table) -> pa.Table:
-        (*grams, in_blocks), _ = cells.questions(asked)
+        *grams, in_blocks = cells.questions(asked).columns
         examples, places = arrays.distinct_rows(*grams)
         grams, counts = [column[examples] for column in grams], np.zeros(len(examples), np.int64)
         np.add.at(counts, places, in_blocks)
         return pa.table(
             {
                 "shard": asked["shard"][:1],
-                "grams": [cells.pack(np.diff(grams[0], prepend=0), *grams[1:], counts)],
+                "grams": [codec.pack(np.diff(grams[0], prepend=0), *grams[1:], counts)],
                 "count_of_counts": [np.bincount(counts[counts <= trusted_count], minlength=trusted_count + 1)[1:]],
                 "frequent": [arrays.hashed(*(column[counts > crowd] for column in grams)).view(np.int64)],
             }
@@ -177,7 +179,7 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
 
     blocks = corpus.select("block", "training", "n_tokens", "packed")
     partial_counts = blocks.groupBy("block").applyInArrow(count_block, cells.SCHEMA)
-    return partial_counts.groupBy("shard").applyInArrow(add_up, _COUNTS)
+    return exchange.delivered(partial_counts, "shard").groupBy("shard").applyInArrow(add_up, _COUNTS)
 
 
 def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> DataFrame:
@@ -188,7 +190,6 @@ def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> Data
         *grams, seen = _stored_columns(shard)
         below = np.zeros(len(seen))
         if lower_level:
-            replies = replies.select(["answering", "packed"]).rename_columns(["shard", "packed"])
             below = 10 ** lower_level.read_answers(grams[1:], replies)[1]
         starts, _ = _contexts(grams)
         sums = [np.add.reduceat(column, starts) for column in (seen, seen - level.discounted(seen), below)]
@@ -196,14 +197,14 @@ def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> Data
         crowded, _ = level.find_crowded(hashes)
         fields = [column[crowded] for column in (hashes, *sums)]
         shares = pa.StructArray.from_arrays(fields, ["context", "total", "freed", "covered"])
-        shard = shard.append_column("contexts", [[cells.pack(*_normalisers(*sums))]])
+        shard = shard.append_column("contexts", [[codec.pack(*_normalisers(*sums))]])
         return shard.append_column("crowded", arrays.lists_of(shares, [len(shares)]))
 
     counts, schema = counts.select("shard", "grams"), f"{SCHEMA}, {_PARTIAL_SUMS}"
     if not lower:
         return counts.groupBy("shard").applyInArrow(lambda shard: weigh(shard, None), schema)
     replies = lower.look_up(counts, "shard", lambda shard: _stored_columns(shard)[1:-1])
-    return meet(counts, replies.toDF("shard", "answering", "packed"), "shard", weigh, schema)
+    return meet(counts, replies, "shard", weigh, schema)
 
 
 def _with_crowded_sums(level: Level, rows: DataFrame) -> Level:

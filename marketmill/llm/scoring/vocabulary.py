@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from marketmill.llm.core import arrays, cells, terms
+from marketmill.llm.core import arrays, codec, terms
 from marketmill.llm.core.blocks import ids_and_texts, meet, numbered_blocks
+from marketmill.llm.core.cells import Exchange, answers
 from marketmill.llm.core.words import Words
 
 START, UNKNOWN, _FIRST_WORD = 0, 1, 2
@@ -29,7 +30,7 @@ ENCODED = (
 _END_MARK = "\n"
 
 
-def tokenized(documents: DataFrame, training: Column, block_bytes: int, shards: int) -> DataFrame:
+def tokenized(documents: DataFrame, training: Column, block_bytes: int, exchange: Exchange) -> DataFrame:
     """One row per block, whose tokens are indexes into its own terms. Only ``training`` rows add to their counts."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,13 +39,13 @@ def tokenized(documents: DataFrame, training: Column, block_bytes: int, shards:
             tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_MARK])])
             ended = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
             learnt = ended[np.repeat(table["training"].to_numpy(), words.counts + 1)]
-            places, term_cells = terms.index_terms(tokens, np.bincount(learnt, minlength=len(tokens)), shards)
+            places, term_cells = terms.index_terms(block, tokens, np.bincount(learnt, minlength=len(tokens)), exchange)
             yield pa.record_batch(
                 {
                     "block": [block],
                     "doc_id": arrays.lists_of(table["doc_id"].combine_chunks(), [len(table)]),
                     "training": arrays.lists_of(table["training"].combine_chunks(), [len(table)]),
-                    "packed": [cells.pack(words.counts + 1, places[ended])],
+                    "packed": [codec.pack(words.counts + 1, places[ended])],
                     "terms": term_cells,
                 }
             )
@@ -53,34 +54,34 @@ def tokenized(documents: DataFrame, training: Column, block_bytes: int, shards:
     return ids_and_texts(documents, training.eqNullSafe(True).alias("training")).mapInArrow(tokenize, schema)
 
 
-def count_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
+def count_vocabulary(blocks: DataFrame, exchange: Exchange) -> DataFrame:
     """Every training token of ``tokenized`` blocks with its id and count."""
 
-    def number(asked: pa.Table) -> pa.Table:
-        tokens, counts, _ = terms.read_terms(asked)
+    def number(cells: pa.Table) -> pa.Table:
+        tokens, counts, _ = terms.read_terms(cells)
         totals = np.zeros(len(tokens.dictionary), np.int64)
         np.add.at(totals, tokens.indices.to_numpy(), counts)
         table = pa.table({"token": tokens.dictionary, "count": totals}).filter(totals > 0)
         table = table.sort_by([("count", "descending"), ("token", "ascending")])
-        shard = np.full(len(table), asked["shard"][0].as_py())
-        ids = _FIRST_WORD + np.arange(len(table)) * shards + shard
+        shard = np.full(len(table), cells["shard"][0].as_py())
+        ids = _FIRST_WORD + np.arange(len(table)) * exchange.shards + shard
         return pa.table({"shard": shard, "token": table["token"], "id": ids, "count": table["count"]})
 
-    return terms.term_cells(blocks).groupBy("shard").applyInArrow(number, SCHEMA)
+    return exchange.delivered(terms.term_cells(blocks), "shard").groupBy("shard").applyInArrow(number, SCHEMA)
 
 
-def encoded(blocks: DataFrame, vocabulary: DataFrame, copies: int = 1) -> DataFrame:
+def encoded(blocks: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> DataFrame:
     """``tokenized`` blocks in the vocabulary's ids, with a ``score`` of zero."""
 
-    def look_up(known: pa.Table, asked: pa.Table) -> pa.Table:
-        tokens, _, sizes = terms.read_terms(asked)
+    def look_up(known: pa.Table, cells: pa.Table) -> pa.Table:
+        tokens, _, asked = terms.read_terms(cells)
         found = known.select(["id", "count"]).take(pc.index_in(tokens.dictionary, known["token"])).take(tokens.indices)
         ids, counts = found["id"].fill_null(UNKNOWN), found["count"].fill_null(0)
-        return cells.answer(asked, sizes, ids.to_numpy(), counts.to_numpy())
+        return exchange.answer(asked, ids.to_numpy(), counts.to_numpy())
 
     def translate(block: pa.Table, replies: pa.Table) -> pa.Table:
-        lengths, indexes = cells.unpack_row(block)
-        ids, counts = cells.answers(replies)
+        lengths, indexes = codec.unpack_row(block)
+        ids, counts = answers(replies)
         starts = arrays.offsets_of(lengths)[:-1]
         return pa.table(
             {
@@ -89,17 +90,17 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame, copies: int = 1) -> DataFr
                 "n_known": [np.add.reduceat((counts > 0)[indexes], starts, dtype=np.int64)],
                 "log_counts": [np.add.reduceat(np.log10(counts + 1)[indexes], starts)],
                 "score": [np.zeros(len(lengths))],
-                "packed": [cells.pack(ids[indexes])],
+                "packed": [codec.pack(ids[indexes])],
             }
         )
 
-    replies = cells.consult(vocabulary, terms.term_cells(blocks), look_up, copies)
+    replies = exchange.consult(vocabulary, terms.term_cells(blocks), look_up)
     return meet(blocks.drop("terms"), replies, "block", translate, ENCODED)
 
 
 def grams_of(block: pa.Table, order: int) -> list[np.ndarray]:
     """For each token of an ``encoded`` block: its document, the ``order - 1`` ids before it, and its own id."""
-    (ids,) = cells.unpack_row(block)
+    (ids,) = codec.unpack_row(block)
     owners = arrays.owners(block["n_tokens"][0].values.to_numpy())
     places = np.arange(len(ids)) + (owners + 1) * (order - 1)
     padded = np.full(places[-1] + 1, START)

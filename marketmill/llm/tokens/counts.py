@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from marketmill.errors import InvalidRequest
-from marketmill.llm.core import arrays, cells, terms
+from marketmill.llm.core import arrays, codec, terms
 from marketmill.llm.core.blocks import Layout, ids_and_texts, meet, numbered_blocks
+from marketmill.llm.core.cells import Exchange, answers
 from marketmill.llm.core.storage import Workspace, stored
 from marketmill.llm.tokens import chunks
 
@@ -62,11 +63,11 @@ def _require_independent_pre_tokens(tokenizer: Tokenizer, path: str) -> None:
         raise InvalidRequest(f"the tokenizer at {path} does not split texts into independent pre-tokens at spaces")
 
 
-def _frequencies(block: int, documents: pa.Table, pre_tokens: pa.ListArray, shards: int) -> pa.RecordBatch:
+def _frequencies(block: int, documents: pa.Table, pre_tokens: pa.ListArray, exchange: Exchange) -> pa.RecordBatch:
     """A block as one row, which holds how often each document has each of the block's pre-tokens."""
     encoded = pre_tokens.flatten().dictionary_encode()
     indexes = encoded.indices.to_numpy()
-    places, term_cells = terms.index_terms(encoded.dictionary, np.bincount(indexes), shards)
+    places, term_cells = terms.index_terms(block, encoded.dictionary, np.bincount(indexes), exchange)
     owners = arrays.owners(arrays.list_lengths(pre_tokens))
     pairs, frequencies = np.unique(owners * len(encoded.dictionary) + places[indexes], return_counts=True)
     sizes = pc.binary_length(documents["text"]).to_numpy().astype(np.int64)
@@ -74,17 +75,17 @@ def _frequencies(block: int, documents: pa.Table, pre_tokens: pa.ListArray, shar
         {
             "block": [block],
             "doc_id": arrays.lists_of(documents["doc_id"].combine_chunks(), [len(documents)]),
-            "packed": [cells.pack(sizes, np.diff(pairs, prepend=0), frequencies)],
+            "packed": [codec.pack(sizes, np.diff(pairs, prepend=0), frequencies)],
             "terms": term_cells,
         }
     )
 
 
 def _sums(block: pa.Table, replies: pa.Table) -> pa.Table:
-    sizes, gaps, frequencies = cells.unpack_row(block)
+    sizes, gaps, frequencies = codec.unpack_row(block)
     totals = np.zeros(len(sizes), np.int64)
     if len(replies):
-        (pieces,) = cells.answers(replies)
+        (pieces,) = answers(replies)
         owners, indexes = np.divmod(np.cumsum(gaps), len(pieces))
         np.add.at(totals, owners, frequencies * pieces[indexes])
     return pa.table({"doc_id": block["doc_id"][0].values, "n_bytes": sizes, "n_tokens": totals})
@@ -101,19 +102,20 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = spark.sparkContext.broadcast(chunks.read_vocabulary(tokenizer_path))
     _require_independent_pre_tokens(chunks.load_tokenizer(definition.value), tokenizer_path)
     layout = Layout.of(documents)
+    exchange = Exchange(layout.shards)
 
     def reduce_to_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pre_tokenize = _PreTokenizer(chunks.load_tokenizer(definition.value))
         for block, table in numbered_blocks(batches, layout.block_bytes):
-            yield _frequencies(block, table, pre_tokenize(table["text"]), layout.shards)
+            yield _frequencies(block, table, pre_tokenize(table["text"]), exchange)
 
-    def count_pieces(asked: pa.Table) -> pa.Table:
-        pre_tokens, _, sizes = terms.read_terms(asked)
+    def count_pieces(cells: pa.Table) -> pa.Table:
+        pre_tokens, _, asked = terms.read_terms(cells)
         counts = _piece_counts(chunks.load_tokenizer(definition.value), pre_tokens.dictionary)
-        return cells.answer(asked, sizes, counts[pre_tokens.indices.to_numpy()])
+        return exchange.answer(asked, counts[pre_tokens.indices.to_numpy()])
 
     with Workspace(spark) as workspace:
         frequencies = ids_and_texts(documents).mapInArrow(reduce_to_frequencies, _FREQUENCIES)
         blocks = workspace.store(frequencies, layout.by_block)
-        pieces = terms.term_cells(blocks).groupBy("shard").applyInArrow(count_pieces, cells.SCHEMA)
+        pieces = exchange.serve(terms.term_cells(blocks), count_pieces)
         return stored(meet(blocks.drop("terms"), pieces, "block", _sums, "doc_id long, n_bytes long, n_tokens long"))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketmill.llm.core import arrays, cells
+from marketmill.llm.core import arrays, cells, codec
 from marketmill.llm.core.blocks import in_blocks
 from marketmill.llm.core.components import connected_components
 from marketmill.llm.core.storage import Buckets, Workspace
@@ -25,7 +25,7 @@ examples = settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.floats(allow_nan=False)), st.lists(st.booleans()))
 def test_packed_columns_come_back_with_their_values_and_types(integers, doubles, flags):
     columns = [np.array(integers, np.int64), np.array(doubles, np.float64), np.array(flags, bool)]
-    unpacked = cells.unpack(cells.pack(*columns))
+    unpacked = codec.unpack(codec.pack(*columns))
     assert [(column.dtype, column.tolist()) for column in unpacked] == [(one.dtype, one.tolist()) for one in columns]
 
 
@@ -61,6 +61,28 @@ def test_blocks_hold_every_row_once_and_stay_bounded(sizes):
     assert all(block and sum(block[:-1]) < 500 and len(block) < 10 for block in blocks)
 
 
+def test_relays_keep_the_number_of_cells_linear_and_the_answers_in_order(spark, monkeypatch, event_log):
+    monkeypatch.setattr(cells, "FAN_OUT", 6)
+    exchange, shards = cells.Exchange(shards=200), np.repeat(np.arange(200), 2)
+
+    def ask(row: pa.Table) -> pa.Table:
+        return exchange.ask(row["id"][0].as_py(), shards, row["id"][0].as_py() + np.arange(400))
+
+    def reply(questions: pa.Table) -> pa.Table:
+        asked = cells.questions(questions)
+        return exchange.answer(asked, 1000 * asked.columns[0] + questions["shard"][0].as_py())
+
+    def compare(replies: pa.Table) -> pa.Table:
+        expected = 1000 * (replies["block"][0].as_py() + np.arange(400)) + shards
+        return pa.table({"right": [np.array_equal(cells.answers(replies)[0], expected)]})
+
+    asked = spark.range(0, 200 << 30, 1 << 30).groupBy("id").applyInArrow(ask, cells.SCHEMA)
+    with event_log.watch() as activity:
+        found = exchange.serve(asked, reply).groupBy("block").applyInArrow(compare, "right boolean").collect()
+    assert [row.right for row in found] == [True] * 200
+    assert activity.rows_shuffled() < 200 * 200 / 4
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     chance = random.Random(0)
     links = [

@@ -28,6 +28,7 @@ def test_scores_of_a_reopened_model_equal_the_recursion(spark, tmp_path, order):
 
 
 def test_a_corpus_far_larger_than_the_model_is_scored_by_copies_of_its_shards(spark, monkeypatch):
+    monkeypatch.setattr("marketmill.llm.core.cells.FAN_OUT", 7)
     model = KatzModel.train(documents(spark, TRAINING[:20]), order=2)
     monkeypatch.setattr("marketmill.llm.core.blocks.BLOCK_BYTES", 1000)
     rows = documents(spark, SCORED)
