@@ -148,6 +148,9 @@ class Warehouse:
         gets another number of ``buckets``.
         """
         judged, served = with_verdicts(rows, table), self.version(table)
+        if served.number:
+            # A catalog that missed another session's load still points at the folder that is about to be replaced.
+            self.serve(table)
         folder, crowded = self._folder(table, served.number + 1), []
         if key := table.bucket_key:
             crowded = crowded_keys(rows, key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketmill import schemas
+from marketmill.functions.measures import or_zero
 from marketmill.sources.files import Folder, StagingFolder, opening
 from marketmill.sources.parquet import spread_over_folders, write_parquet
 from marketmill.streaming.job import StreamJob
@@ -53,7 +54,7 @@ class InArrivalOrder(StreamJob):
         if resumed:
             self._job.catch_up(released)
         else:
-            by_hour = records.withColumn(_HOUR, F.floor(F.unix_seconds("arrived_at") / 3600))
+            by_hour = records.withColumn(_HOUR, or_zero(F.floor(F.unix_seconds("arrived_at") / 3600)))
             write_parquet(spread_over_folders(by_hour, _HOUR), self._sorted.path, _HOUR)
             self._sorted.write_note(_SORTED_BATCH, {"batch": batch_id})
         for hours in self._batches():

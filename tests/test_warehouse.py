@@ -77,6 +77,17 @@ def test_a_failed_load_or_refresh_leaves_rows_and_views_as_they_were(spark, ware
     assert served(attach(Warehouse(spark, warehouse.root, f"{warehouse.prefix}reopened_"))) == before
 
 
+def test_a_failed_load_after_one_by_another_session_keeps_the_table_readable(spark, warehouse):
+    other = attach(Warehouse(spark, warehouse.root, f"{warehouse.prefix}other_"))
+    buyers = frame(spark, schemas.USER_SEGMENTS, [BUYER])
+    warehouse.replace_rows(tables.USER_SEGMENTS, buyers)
+    other.replace_rows(tables.USER_SEGMENTS, buyers.union(buyers))
+    failing = other.read(tables.USER_SEGMENTS).withColumn("user_id", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_rows(tables.USER_SEGMENTS, failing)
+    assert warehouse.read(tables.USER_SEGMENTS).count() == 2
+
+
 def test_the_number_of_buckets_follows_the_size_of_the_sources(spark, warehouse, cleaned, monkeypatch):
     assert [catalog.bucket_count(size) for size in (0, 3 * 2**30, 10**12, 10**14)] == [8, 16, 2**12, 2**16]
     load.load_staging(attach(warehouse), cleaned)
