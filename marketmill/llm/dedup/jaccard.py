@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.core import arrays, blocks
+from marketmill.llm.core.blocks import Layout
 from marketmill.llm.core.census import read_census, take_census
 from marketmill.llm.core.components import connected_components, with_components
 from marketmill.llm.core.storage import Workspace, stored
@@ -32,7 +33,7 @@ TILE_BYTES = 2**20
 # What a member weighs besides its text, which bounds the number of short texts in a tile.
 _MEMBER_BYTES = 1024
 
-_CANDIDATES = "row long, doc_id long, n_shingles long, groups array<long>, typicality double, text string"
+_CANDIDATES = "block long, row long, doc_id long, n_shingles long, groups array<long>, typicality double, text string"
 _LINK_COLUMNS = ("doc_id", "other_doc_id", "n_shared", "n_union")
 
 
@@ -65,8 +66,7 @@ def _candidates(texts: DataFrame, similarity: Similarity, shards: int) -> DataFr
         n_keys = np.maximum(np.bincount(owners, minlength=len(block)), 1)
         return pa.table(
             {
-                "row": block["row"],
-                "doc_id": block["doc_id"],
+                **{name: block[name] for name in ("block", "row", "doc_id")},
                 "n_shingles": sets.sizes,
                 "groups": arrays.lists_of(first_rows[chosen], n_groups),
                 "typicality": np.bincount(owners, np.log(sightings), len(block)) / n_keys,
@@ -125,7 +125,7 @@ class _Verifier:
         return np.add.reduceat(found, arrays.offsets_of(sets.sizes[others])[:-1], dtype=np.int64)
 
 
-def _verified_links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(seats: DataFrame, candidates: DataFrame, similarity: Similarity, layout: Layout) -> DataFrame:
     """The links within tiles. A seat puts a ``row`` of some ``component_id`` into a ``tile``, as a ``probe`` or not."""
 
     def verify(task: pa.Table) -> pa.Table:
@@ -142,8 +142,10 @@ def _verified_links(seats: DataFrame, candidates: DataFrame, similarity: Similar
 
     cores = seats.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil((seats.agg(F.sum("weight")).first()[0] or 0) / blocks.BLOCK_BYTES))
-    texts = candidates.where(F.isnotnull("text")).select("row", "doc_id", "typicality", "text")
-    seated = seats.join(texts, "row").withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
+    own_seats = seats.groupBy("row").agg(F.collect_list(F.struct("tile", "component_id", "probe")).alias("seats"))
+    seated = blocks.joined_in_place(candidates, candidates.select("row").join(own_seats, "row", "left"), layout)
+    seated = seated.select("row", "doc_id", "typicality", "text", F.inline("seats"))
+    seated = seated.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
     schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
     return seated.repartitionById(tasks, "task").groupBy("task").applyInArrow(verify, schema).distinct()
 
@@ -187,9 +189,9 @@ def _second_seats(members: DataFrame, crowded: list, tile_bytes: int) -> DataFra
 
 
 def _join(
-    texts: DataFrame, similarity: Similarity, shards: int, tile_bytes: int, workspace: Workspace
+    texts: DataFrame, similarity: Similarity, layout: Layout, tile_bytes: int, workspace: Workspace
 ) -> NearDuplicates:
-    candidates = workspace.store(_candidates(texts, similarity, shards))
+    candidates = workspace.store(_candidates(texts, similarity, layout.shards), layout.by_block)
     described = ("typicality", "row", "doc_id", "weight")
     members = candidates.where(F.isnotnull("doc_id")).select(F.explode("groups").alias("group"), *described)
     groups = members.groupBy("group").agg(
@@ -202,7 +204,7 @@ def _join(
     members = salted_join(members, groups.select("group", "parts"), "group", "inner", crowded)
 
     def verified(seats: DataFrame) -> DataFrame:
-        return workspace.store(_verified_links(workspace.store(seats), candidates, similarity))
+        return workspace.store(_verified_links(workspace.store(seats), candidates, similarity, layout))
 
     links = verified(_first_seats(members, groups))
     components = connected_components(links.select("doc_id", "other_doc_id"), workspace)
@@ -227,10 +229,10 @@ def find_near_duplicates(
     A text that is null or has no words links with nothing, and neither does a row with a null id, whose component is
     null. Rows with the same id are in the same component. A pair exactly at the threshold is linked.
     """
-    layout = blocks.Layout.of(documents)
+    layout = Layout.of(documents)
     with Workspace(documents.sparkSession) as workspace:
         texts = workspace.store(blocks.cut_into_blocks(blocks.ids_and_texts(documents), layout), layout.by_block)
-        components, links = _join(texts, similarity, layout.shards, tile_bytes, workspace)
+        components, links = _join(texts, similarity, layout, tile_bytes, workspace)
         return NearDuplicates(stored(components.select("doc_id", "n_shingles", "component_id")), stored(links))
 
 
@@ -239,11 +241,11 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
 
     Rows with a null id all stay. A null text comes back empty.
     """
-    layout = blocks.Layout.of(documents)
+    layout = Layout.of(documents)
     rows = blocks.ids_and_texts(documents, blocks.other_columns())
     texts = stored(blocks.cut_into_blocks(rows, layout), layout.by_block)
     with Workspace(documents.sparkSession) as workspace:
-        components = _join(texts, similarity, layout.shards, TILE_BYTES, workspace).components
+        components = _join(texts, similarity, layout, TILE_BYTES, workspace).components
         leaders = components.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.min("row"))
         kept = leaders.drop("doc_id").union(components.where(F.isnull("doc_id")).select("row"))
         marks = kept.toDF("row").withColumn("kept", F.lit(True))
