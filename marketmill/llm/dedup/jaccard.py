@@ -1,39 +1,25 @@
 """An exact Jaccard self-join on word shingles by parity sketches, reduced to connected components.
 
-1. A census tells every document how common each segment of its sketch is. If it may differ from a partner in ``d``
-   shingles, the two share one of their ``d + 1`` rarest segments. Most documents share none of those and are done.
-2. The others join one group for each first holder of such a segment. Groups are cut into tiles of bounded size, in
-   which pairs are screened by the Hamming distance of their sketches and verified on the shingles themselves.
-3. The most typical member of a large group sits in all its tiles, so any number of copies connect in linear time.
-   Only what then lies outside the group's largest component is compared with the members of all other tiles.
-
-No link is missed. One between documents that are connected already is neither verified nor written.
+A large candidate group is cut into tiles, and its most typical member sits in all of them, so any number of copies
+connect in linear time. Only what then lies outside the group's largest component is compared with the members of all
+other tiles. No link is missed; one between documents that are connected already is neither verified nor written.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.core import arrays, blocks
+from marketmill.llm.core import blocks
 from marketmill.llm.core.blocks import Layout
-from marketmill.llm.core.census import read_census, take_census
 from marketmill.llm.core.components import connected_components, with_components
 from marketmill.llm.core.storage import Workspace, stored
-from marketmill.llm.dedup.sketches import ShingleSets, Similarity, segment_keys
+from marketmill.llm.dedup.sketches import Similarity
+from marketmill.llm.dedup.tiles import TILE_BYTES, Tile, every_part, examine_tiles, find_candidates, own_part, parts_for
 from marketmill.operators.skew import heaviest_keys, salted_join
 
-TILE_BYTES = 2**20
-
-# What a member weighs besides its text, which bounds the number of short texts in a tile.
-_MEMBER_BYTES = 1024
-
-_CANDIDATES = "block long, row long, doc_id long, n_shingles long, groups array<long>, typicality double, text string"
 _LINK_COLUMNS = ("doc_id", "other_doc_id", "n_shared", "n_union")
 
 
@@ -44,128 +30,24 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
-def _candidates(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
-    """Every document with the groups that it joins, and with its text if there are any."""
-
-    def keys_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        owners, segments, keys = segment_keys(ShingleSets(column, similarity.shingle_words), similarity)
-        return keys, np.repeat(owners, segments)
-
-    def choose_groups(block: pa.Table, replies: pa.Table) -> pa.Table:
-        sets = ShingleSets(block["text"], similarity.shingle_words)
-        owners, segments, keys = segment_keys(sets, similarity)
-        sightings, first_rows = read_census(keys, replies, shards)
-        by_rarity = np.argsort(arrays.combined(arrays.owners(segments), sightings, arrays.ranges(0, segments)))
-        needed = np.minimum(similarity.largest_difference(sets.sizes[owners]) + 1, segments)
-        rarest = by_rarity[arrays.ranges(arrays.offsets_of(segments)[:-1], needed)]
-        shared = rarest[sightings[rarest] > 1]
-
-        owners = np.repeat(owners, segments)
-        chosen = shared[arrays.distinct_rows(owners[shared], first_rows[shared])[0]]
-        n_groups = np.bincount(owners[chosen], minlength=len(block))
-        n_keys = np.maximum(np.bincount(owners, minlength=len(block)), 1)
-        return pa.table(
-            {
-                **{name: block[name] for name in ("block", "row", "doc_id")},
-                "n_shingles": sets.sizes,
-                "groups": arrays.lists_of(first_rows[chosen], n_groups),
-                "typicality": np.bincount(owners, np.log(sightings), len(block)) / n_keys,
-                "text": pc.if_else(pa.array(n_groups > 0), block["text"], None),
-            }
-        )
-
-    census = take_census(texts, keys_of, shards)
-    found = blocks.meet(texts.select("block", "row", "doc_id", "text"), census, "block", choose_groups, _CANDIDATES)
-    return found.withColumn("weight", F.octet_length("text").cast("long") + _MEMBER_BYTES)
-
-
-class _Verifier:
-    """Finds links among the texts of one task."""
-
-    def __init__(self, texts: pa.ChunkedArray, similarity: Similarity):
-        self._sets = ShingleSets(texts, similarity.shingle_words)
-        self._shared, self._total = similarity.ratio.as_integer_ratio()
-        self._segments = similarity.segments(similarity.band_tops(self._sets.sizes))
-        self._held = np.zeros(self._sets.n_distinct, bool)
-
-    def links(self, texts: np.ndarray, components: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Link each probe with every other component of a tile that it can reach, through one member of each.
-
-        Yields the places of the two in the tile, and the sizes of their intersection and union.
-        """
-        components, sizes = components.copy(), self._sets.sizes[texts]
-        segments = np.full(len(texts), self._segments[texts].min())
-        sketches = self._sets.sketches(texts, segments)[0].reshape(len(texts), -1)
-        waiting = np.ones(len(texts), bool)
-        for probe in np.flatnonzero(probes):
-            waiting[probe] = False
-            others = np.flatnonzero(waiting & (components != components[probe]))
-            if not len(others):
-                continue
-            distances = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
-            others = others[self._close(distances, sizes[others] + sizes[probe])]
-            if not len(others):
-                continue
-            both = sizes[others] + sizes[probe]
-            shared = self._intersections(texts[probe], texts[others])
-            linked = np.flatnonzero(self._close(both - 2 * shared, both))
-            reached, firsts = np.unique(components[others[linked]], return_index=True)
-            yield from ((probe, others[at], shared[at], both[at] - shared[at]) for at in linked[firsts])
-            components[np.isin(components, reached)] = components[probe]
-
-    def _close(self, differences: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
-        return differences * (self._total + self._shared) <= summed_sizes * (self._total - self._shared)
-
-    def _intersections(self, text: int, others: np.ndarray) -> np.ndarray:
-        sets = self._sets
-        own = sets.ids[sets.offsets[text] : sets.offsets[text + 1]]
-        self._held[own] = True
-        found = self._held[sets.ids[sets.places(others)]]
-        self._held[own] = False
-        return np.add.reduceat(found, arrays.offsets_of(sets.sizes[others])[:-1], dtype=np.int64)
-
-
-def _verified_links(seats: DataFrame, candidates: DataFrame, similarity: Similarity, layout: Layout) -> DataFrame:
-    """The links within tiles. A seat puts a ``row`` of some ``component_id`` into a ``tile``, as a ``probe`` or not."""
-
-    def verify(task: pa.Table) -> pa.Table:
-        task = task.sort_by([("tile", "ascending"), ("typicality", "descending"), ("row", "ascending")])
-        examples, texts = arrays.distinct_rows(task["row"].to_numpy())
-        verifier = _Verifier(task["text"].take(examples), similarity)
-        doc_ids, components, probes = (task[name].to_numpy() for name in ("doc_id", "component_id", "probe"))
-        links = []
-        for start, length in zip(*arrays.runs(task["tile"].to_numpy())):
-            tile = slice(start, start + length)
-            for one, other, *sizes in verifier.links(texts[tile], components[tile], probes[tile]):
-                links.append((*sorted(doc_ids[[start + one, start + other]]), *sizes))
-        return pa.table(list(np.array(links, np.int64).reshape(-1, len(_LINK_COLUMNS)).T), _LINK_COLUMNS)
-
-    cores = seats.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil((seats.agg(F.sum("weight")).first()[0] or 0) / blocks.BLOCK_BYTES))
-    own_seats = seats.groupBy("row").agg(F.collect_list(F.struct("tile", "component_id", "probe")).alias("seats"))
-    seated = blocks.joined_in_place(candidates, candidates.select("row").join(own_seats, "row", "left"), layout)
-    seated = seated.select("row", "doc_id", "typicality", "text", F.inline("seats"))
-    seated = seated.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
-    schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
-    return seated.repartitionById(tasks, "task").groupBy("task").applyInArrow(verify, schema).distinct()
-
-
-def _parts(members: Column, weight: Column, tile_bytes: int) -> Column:
-    return F.least(members, F.ceil(weight / tile_bytes))
-
-
-def _own_part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("row", "group"), F.col(parts))
-
-
-def _every_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+def _spanning_links(tile: Tile) -> Iterator[tuple[int, ...]]:
+    """Link each ``probe`` with every other component of a tile that it can reach, through one member of each."""
+    doc_ids, components, probes = (np.array(tile.seats[name]) for name in ("doc_id", "component_id", "probe"))
+    waiting = np.ones(len(doc_ids), bool)
+    for probe in np.flatnonzero(probes):
+        waiting[probe] = False
+        others = np.flatnonzero(waiting & (components != components[probe]))
+        if len(others):
+            others, shared, unions = tile.similar(probe, others)
+            reached, firsts = np.unique(components[others], return_index=True)
+            yield from ((*sorted(doc_ids[[probe, others[at]]]), shared[at], unions[at]) for at in firsts)
+            components = np.where(np.isin(components, reached), components[probe], components)
 
 
 def _first_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Each member in one tile of its group, and the group's most typical member in all of them."""
-    anchors = groups.where(F.col("parts") > 1).select("group", "anchor.*", _every_part("parts").alias("part"))
-    seats = members.withColumn("part", _own_part("parts")).select(anchors.columns).union(anchors)
+    anchors = groups.where(F.col("parts") > 1).select("group", "anchor.*", every_part("parts").alias("part"))
+    seats = members.withColumn("part", own_part("parts")).select(anchors.columns).union(anchors)
     tile = F.xxhash64("group", "part").alias("tile")
     return seats.select(tile, "row", "weight", F.col("doc_id").alias("component_id"), F.lit(True).alias("probe"))
 
@@ -174,7 +56,7 @@ def _second_seats(members: DataFrame, crowded: list, tile_bytes: int) -> DataFra
     """Tiles in which each member outside its group's largest component meets all members of the group."""
     shares = members.groupBy("group", "component_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
     largest = F.max(F.struct("weight", "count", "component_id"))
-    outside = _parts(F.sum("count") - largest["count"], F.sum("weight") - largest["weight"], tile_bytes)
+    outside = parts_for(F.sum("count") - largest["count"], F.sum("weight") - largest["weight"], tile_bytes)
     divided = shares.groupBy("group").agg(largest["component_id"].alias("largest"), outside.alias("probe_parts"))
     members = salted_join(members, divided.where(F.col("probe_parts") > 0), "group", "inner", crowded)
 
@@ -184,19 +66,19 @@ def _second_seats(members: DataFrame, crowded: list, tile_bytes: int) -> DataFra
         return placed.select(tile, "row", "weight", "component_id", F.lit(probe).alias("probe"))
 
     outsiders = members.where(F.col("component_id") != F.col("largest"))
-    probes = seats(outsiders, _own_part("probe_parts"), _every_part("parts"), probe=True)
-    return probes.union(seats(members, _every_part("probe_parts"), _own_part("parts"), probe=False))
+    probes = seats(outsiders, own_part("probe_parts"), every_part("parts"), probe=True)
+    return probes.union(seats(members, every_part("probe_parts"), own_part("parts"), probe=False))
 
 
 def _join(
     texts: DataFrame, similarity: Similarity, layout: Layout, tile_bytes: int, workspace: Workspace
 ) -> NearDuplicates:
-    candidates = workspace.store(_candidates(texts, similarity, layout.shards), layout.by_block)
+    candidates = workspace.store(find_candidates(texts, similarity, layout.shards), layout.by_block)
     described = ("typicality", "row", "doc_id", "weight")
     members = candidates.where(F.isnotnull("doc_id")).select(F.explode("groups").alias("group"), *described)
     groups = members.groupBy("group").agg(
         F.count("*").alias("count"),
-        _parts(F.count("*"), F.sum("weight"), tile_bytes).alias("parts"),
+        parts_for(F.count("*"), F.sum("weight"), tile_bytes).alias("parts"),
         F.max(F.struct(*described)).alias("anchor"),
     )
     groups = workspace.store(groups.where(F.col("count") > 1))
@@ -204,7 +86,8 @@ def _join(
     members = salted_join(members, groups.select("group", "parts"), "group", "inner", crowded)
 
     def verified(seats: DataFrame) -> DataFrame:
-        return workspace.store(_verified_links(workspace.store(seats), candidates, similarity, layout))
+        found = examine_tiles(workspace.store(seats), candidates, similarity, layout, _spanning_links, _LINK_COLUMNS)
+        return workspace.store(found.distinct())
 
     links = verified(_first_seats(members, groups))
     components = connected_components(links.select("doc_id", "other_doc_id"), workspace)
@@ -227,7 +110,8 @@ def find_near_duplicates(
     ``tile_bytes`` bounds how much text is compared at once and has no effect on the components.
 
     A text that is null or has no words links with nothing, and neither does a row with a null id, whose component is
-    null. Rows with the same id are in the same component. A pair exactly at the threshold is linked.
+    null. Rows with the same id are in the same component. A pair exactly at the threshold is linked. Texts of any
+    length are read whole, other columns are ignored, and no rows give no rows.
     """
     layout = Layout.of(documents)
     with Workspace(documents.sparkSession) as workspace:
@@ -239,7 +123,8 @@ def find_near_duplicates(
 def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of ``find_near_duplicates``, with all its columns: the first with the smallest id.
 
-    Rows with a null id all stay. A null text comes back empty.
+    Rows with a null id all stay. So do texts without words, a null one as empty, and of repeated rows one. Other
+    columns may have any names, and no rows give no rows.
     """
     layout = Layout.of(documents)
     rows = blocks.ids_and_texts(documents, blocks.other_columns())

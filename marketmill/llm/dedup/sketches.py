@@ -83,17 +83,27 @@ class ShingleSets:
         counts = np.maximum(lengths - width + 1, 0)
         starts, owners = arrays.ranges(firsts, counts), arrays.owners(counts)
         examples, ids = arrays.distinct_rows(window_ids(padded, width)[starts])
-        self.n_distinct = len(examples)
-        pairs = np.sort(owners * self.n_distinct + ids)
-        owners, self.ids = np.divmod(pairs[arrays.runs(pairs)[0]], max(self.n_distinct, 1))
+        pairs = np.sort(owners * len(examples) + ids)
+        owners, self.ids = np.divmod(pairs[arrays.runs(pairs)[0]], max(len(examples), 1))
         self.hashes = window_hashes(word_hashes[padded], width)[starts[examples]][self.ids]
         self.sizes = np.bincount(owners, minlength=len(lengths))
         self.offsets = arrays.offsets_of(self.sizes)
+        self._held = np.zeros(len(examples), bool)
 
     def places(self, texts: np.ndarray) -> np.ndarray:
         """Where the shingles of these texts are."""
         return arrays.ranges(self.offsets[texts], self.sizes[texts])
 
+    def intersections(self, text: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles each of the other texts shares with one."""
+        if not len(others):
+            return np.zeros(0, np.int64)
+        own = self.ids[self.offsets[text] : self.offsets[text + 1]]
+        self._held[own] = True
+        found = self._held[self.ids[self.places(others)]]
+        self._held[own] = False
+        return np.add.reduceat(found, arrays.offsets_of(self.sizes[others])[:-1], dtype=np.int64)
+
     def sketches(self, texts: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sketches of these texts, with so many segments each, laid end to end.
 

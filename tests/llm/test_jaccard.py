@@ -9,8 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marketmill.errors import InvalidRequest
-from marketmill.llm.dedup.jaccard import TILE_BYTES, find_near_duplicates, remove_near_duplicates
+from marketmill.llm.dedup.jaccard import find_near_duplicates, remove_near_duplicates
+from marketmill.llm.dedup.link_counts import count_links
 from marketmill.llm.dedup.sketches import ShingleSets, Similarity
+from marketmill.llm.dedup.tiles import TILE_BYTES
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
 from tests.llm.test_core import examples
@@ -42,6 +44,15 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, tile_bytes
         assert one < other and (shared, union) == (len(sets[one] & sets[other]), len(sets[one] | sets[other]))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = _corpus()
+    sets = [brute_force.shingles(text, 3) if doc_id is not None else set() for doc_id, text in rows]
+    counts = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = count_links(documents(spark, rows), Similarity(3, 0.8), tile_bytes=50_000)
+    assert_same_rows(rows_of(found), [(doc_id, count) for (doc_id, _), count in zip(rows, counts)])
+    assert count_links(documents(spark, [])).count() == 0
+
+
 def test_a_pair_exactly_at_the_threshold_links_in_every_size_band(spark):
     def text(family: int, size: int) -> str:
         return " ".join(f"{family}-{place}" for place in range(size))
