@@ -18,7 +18,7 @@ _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000▁" + "".join
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
 
 # It has a cut inside, so no chunk can contain it.
-_SEPARATOR = "\ue000 \ue001"
+SEPARATOR = "\ue000 \ue001"
 
 _CHUNKS_PER_STRING = 128
 _CHUNKS_PER_CALL = 2**14
@@ -82,6 +82,12 @@ def per_text(chunks: pa.ListArray, values: pa.ListArray) -> pa.ListArray:
     return arrays.lists_of(values.flatten(), np.diff(offsets))
 
 
+def split_at(ids: np.ndarray, separator: int) -> pa.ListArray:
+    """The lists of ids that each end with a separator."""
+    ends = ids == separator
+    return arrays.lists_of(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+
+
 class ChunkMemo:
     """Applies a costly function only to the chunks that it has not met lately."""
 
@@ -108,17 +114,16 @@ class ChunkEncoder:
     """Encodes many short chunks per string, kept apart by an added token. The tokenizer gains that token."""
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
         self._tokenizer = tokenizer
-        self._separator = tokenizer.token_to_id(_SEPARATOR)
+        self._separator = tokenizer.token_to_id(SEPARATOR)
 
     def __call__(self, chunks: Sequence[str]) -> pa.ListArray:
         """The ids of each chunk."""
         strings = [
-            _SEPARATOR.join(chunks[start : start + _CHUNKS_PER_STRING]) + _SEPARATOR
+            SEPARATOR.join(chunks[start : start + _CHUNKS_PER_STRING]) + SEPARATOR
             for start in range(0, len(chunks), _CHUNKS_PER_STRING)
         ]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        ends = ids == self._separator
-        return arrays.lists_of(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+        return split_at(ids, self._separator)

@@ -18,6 +18,7 @@ from marketmill.llm.core import arrays
 from marketmill.llm.core.blocks import Layout, ids_and_texts, joined_in_place, numbered_blocks, with_row_numbers
 from marketmill.llm.core.storage import stored
 from marketmill.llm.tokens import chunks
+from marketmill.llm.tokens.byte_pairs import fastest_encoder
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary, block long, row long"
 _ID_TYPE = np.dtype("<u4")
@@ -72,7 +73,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 class _Encoder:
     def __init__(self, definition: bytes):
-        self._memo = chunks.ChunkMemo(chunks.ChunkEncoder(chunks.load_tokenizer(definition)))
+        self._memo = chunks.ChunkMemo(fastest_encoder(definition))
 
     def __call__(self, texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
         cut = chunks.cut_before_spaces(texts)

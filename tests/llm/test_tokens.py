@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from marketmill.errors import InvalidRequest, UnreadableInput
 from marketmill.llm.tokens import chunks
+from marketmill.llm.tokens.byte_pairs import fastest_encoder
 from marketmill.llm.tokens.counts import count_tokens
 from marketmill.llm.tokens.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from tests.llm import brute_force
@@ -45,6 +46,15 @@ def test_a_tokenizer_that_joins_words_or_is_missing_is_refused(spark, tmp_path,
         operator(documents(spark, []), f"{tmp_path}/absent.json")
 
 
+def test_the_fast_encoder_equals_the_library_on_every_token_and_every_latin_character():
+    definition = chunks.read_vocabulary(chunks.tokenizer_file("byte_bpe_50k.json"))
+    tokenizer, encoder = chunks.load_tokenizer(definition), fastest_encoder(definition)
+    tokens = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())], False)
+    texts = [*tokens, *map(str.__add__, tokens, reversed(tokens)), *(f"a{chr(code) * 2} 1" for code in range(0x260))]
+    assert not isinstance(encoder, chunks.ChunkEncoder)
+    assert encoder(texts).to_pylist() == [encoding.ids for encoding in tokenizer.encode_batch_fast(texts)]
+
+
 def test_the_memo_computes_a_chunk_once_and_stays_right_when_it_forgets(monkeypatch):
     monkeypatch.setattr(chunks, "_MOST_REMEMBERED", 2)
     computed = Counter()
