@@ -128,7 +128,9 @@ def pack_documents(
     is its place in the document and ``offset`` its place in the sequence, which has no gaps. ``token_ids`` holds
     little-endian unsigned 32-bit numbers. Sharding costs about one sequence per ``pieces_per_shard``.
 
-    A null or empty text is ``end_id`` alone. Every row is packed, even with a null or repeated id.
+    A null or empty text is ``end_id`` alone. Every row is packed, even with a null or repeated id. Pieces of equal
+    length are placed in the order of their rows.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise InvalidRequest(f"a sequence must hold at least one token, not {capacity}")

@@ -5,11 +5,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.compare import data_folder
 
+# Generated examples are the same in every run, and may take their time.
+examples = settings(deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 ODD_TEXTS = [
     None,
     "",

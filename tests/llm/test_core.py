@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from marketmill.llm.core import arrays, cells, codec
@@ -16,10 +16,9 @@ from marketmill.llm.core.components import connected_components
 from marketmill.llm.core.storage import Buckets, Workspace
 from marketmill.llm.core.words import Words, window_ids
 from tests.llm import brute_force
+from tests.llm.corpora import examples
 from tests.support.compare import by_key
 
-examples = settings(deadline=None, database=None, derandomize=True)
-
 
 @examples
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.floats(allow_nan=False)), st.lists(st.booleans()))

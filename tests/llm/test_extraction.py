@@ -13,8 +13,7 @@ from marketmill.llm.extraction.crf import ChainModel, Likelihood
 from marketmill.llm.extraction.dom import parse_page
 from marketmill.llm.extraction.features import EDGE_KINDS, Observations, observe
 from marketmill.llm.extraction.main_text import extract_main_text, label_by_markup, train_extractor
-from tests.llm.corpora import prose, with_clashing_columns
-from tests.llm.test_core import examples
+from tests.llm.corpora import examples, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
 LABELLED, PAGES = "html string, main_text string", "page_id long, url string, html string"

@@ -14,8 +14,7 @@ from marketmill.llm.dedup.link_counts import count_links
 from marketmill.llm.dedup.sketches import ShingleSets, Similarity
 from marketmill.llm.dedup.tiles import TILE_BYTES
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, prose, with_odd_rows
-from tests.llm.test_core import examples
+from tests.llm.corpora import documents, edited, examples, prose, with_odd_rows
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
 

@@ -18,8 +18,7 @@ from marketmill.llm.tokens.byte_pairs import fastest_encoder
 from marketmill.llm.tokens.counts import count_tokens
 from marketmill.llm.tokens.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from tests.llm import brute_force
-from tests.llm.corpora import documents, jumbles, prose, with_odd_rows
-from tests.llm.test_core import examples
+from tests.llm.corpora import documents, examples, jumbles, prose, with_odd_rows
 from tests.support.compare import assert_same_rows, rows_of
 
 
