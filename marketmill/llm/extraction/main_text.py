@@ -21,10 +21,19 @@ from marketmill.llm.extraction.features import Observations, ancestries, observe
 
 _EXAMPLES = "features array<array<string>>, edges array<long>, labels array<boolean>"
 
+# Drawn beyond twice what is wanted, so that even a small sample does not come up short by chance.
+_SPARE_PAGES = 50
+
 
 def sample_pages(pages: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows, chosen by a hash of their html and spread over all cores."""
-    chosen = pages.where(F.length("html") > 0).orderBy(F.xxhash64("html")).limit(count)
+    """At most ``count`` rows with different html, chosen by its hash and spread over all cores.
+
+    A filter on the hash comes first, or every task would send its own ``count`` pages to the one that chooses.
+    """
+    filled, lot = pages.where(F.length("html") > 0), F.xxhash64("html") / 2.0**64 + 0.5
+    different = filled.agg(F.approx_count_distinct("html")).scalar()
+    drawn = filled.where(lot * different <= 2 * count + _SPARE_PAGES)
+    chosen = drawn.dropDuplicates(["html"]).orderBy(lot).limit(count)
     return chosen.repartition(pages.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -12,7 +12,7 @@ from marketmill.errors import NotEnoughData
 from marketmill.llm.extraction.crf import ChainModel, Likelihood
 from marketmill.llm.extraction.dom import parse_page
 from marketmill.llm.extraction.features import EDGE_KINDS, Observations, observe
-from marketmill.llm.extraction.main_text import extract_main_text, label_by_markup, train_extractor
+from marketmill.llm.extraction.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
 from tests.llm.corpora import examples, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
@@ -110,6 +110,12 @@ def test_markup_labels_only_the_pages_that_declare_their_article(spark):
     assert rows_of(label_by_markup(pages)) == [(declared, "b\nd")]
 
 
+def test_a_sample_has_different_pages_however_many_are_copies(spark):
+    pages = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 'copy' WHEN 1 THEN string(id) END AS html")
+    assert len(set(rows_of(sample_pages(pages, 40)))) == 40
+    assert sample_pages(pages, 5000).count() == 3001
+
+
 def test_training_needs_some_text(spark):
     with pytest.raises(NotEnoughData):
         train_extractor(spark.createDataFrame([("<p>", "")], LABELLED))
