@@ -10,6 +10,11 @@ import xxhash
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in 32 bits if they fit, which halves the memory that every later step moves."""
+    return values.astype(np.int32) if values.max(initial=0) < 2**31 else values
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -66,17 +71,20 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     This is a radix sort whose digits carry their position, since a plain sort is much faster than ``argsort``.
     """
-    order = positions = np.arange(len(columns[0]))
-    position_bits = len(positions).bit_length()
-    digits = _sort_digits(columns, position_bits)
-    for digit in digits:
-        keys = digit[order]
-        keys |= positions.view(np.uint64)
+    count = len(columns[0])
+    position_bits, positions = count.bit_length(), np.arange(count, dtype=np.uint64)
+    order, sorted_digits = None, []
+    for digit in _sort_digits(columns, position_bits):
+        keys = digit if order is None else digit[order]
+        keys |= positions
         keys.sort()
-        order = order[keys.view(np.int64) & (2**position_bits - 1)]
-    changes = _changes([keys >> np.uint64(position_bits), *(digit[order] for digit in digits[:-1])])
-    positions[order] = np.cumsum(changes) - 1
-    return order[changes], positions
+        moves = keys.view(np.int64) & (2**position_bits - 1)
+        keys >>= np.uint64(position_bits)
+        order = moves if order is None else order[moves]
+        sorted_digits = [keys, *(earlier[moves] for earlier in sorted_digits)]
+    changes, places = _changes(sorted_digits), np.empty(count, np.int32)
+    places[order] = np.cumsum(changes, dtype=np.int32)
+    return order[changes], np.subtract(places, 1, dtype=np.int64)
 
 
 def dense_ranks(values: np.ndarray) -> np.ndarray:

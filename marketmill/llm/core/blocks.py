@@ -5,6 +5,7 @@ what other tasks find out about a block is sent to it. Storing also fixes the nu
 retried task sees the same ones.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -127,9 +128,16 @@ def meet(
     schema: T.StructType | str,
 ) -> DataFrame:
     """Call ``work`` with the stored and the arriving rows of each block or shard."""
+
+    def work_on(own: pa.Table, arrived: pa.Table) -> pa.Table:
+        # Spark collects all garbage after each task. Without this, walking the imported libraries rivals the work.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return work(own, arrived)
+
     # New aliases keep the sides apart when one derives from the other.
     resident = resident.toDF(*resident.columns)
-    return resident.groupBy(key).cogroup(arriving.groupBy(key)).applyInArrow(work, schema)
+    return resident.groupBy(key).cogroup(arriving.groupBy(key)).applyInArrow(work_on, schema)
 
 
 def joined_in_place(blocks: DataFrame, values: DataFrame, layout: Layout) -> DataFrame:

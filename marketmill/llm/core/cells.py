@@ -57,8 +57,9 @@ def questions(cells: pa.Table) -> Letters:
     """What all blocks passed to ``Exchange.ask`` for one shard."""
     letters = Letters.read(cells)
     keys, sizes = letters.columns[0], letters.sizes[0]
-    np.cumsum(keys, out=keys)
-    keys[sizes[0] :] -= np.repeat(keys[np.cumsum(sizes[:-1]) - 1], sizes[1:])
+    starts = arrays.offsets_of(sizes)[:-1]
+    keys[starts[1:]] -= np.add.reduceat(keys, starts)[:-1]
+    np.cumsum(keys, dtype=keys.dtype, out=keys)
     return letters
 
 
@@ -87,7 +88,7 @@ class Exchange:
     def ask(self, block: int, shards: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
         """A block's cells, from rows in ascending order of shard and key."""
         starts, sizes = arrays.runs(shards)
-        gaps = np.diff(keys, prepend=0)
+        gaps = np.diff(keys, prepend=keys[:1])
         gaps[starts] = keys[starts]
         return self.send(block, shards[starts], np.tile(sizes, (1 + len(columns), 1)), [gaps, *columns])
 

@@ -89,6 +89,7 @@ class KatzModel:
         ``score`` is the log10 probability of the whole text with its end mark, and always finite. ``unigram_score`` is
         the same under add-one smoothed word counts, a baseline. ``n_known`` counts the tokens seen in training.
         A null or empty text is an end mark alone. Rows do not affect one another, so ids may be null or repeated.
+        Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         spark, layout = documents.sparkSession, Layout.of(documents)
         shards = self.tables[0].level.shards
@@ -124,7 +125,7 @@ def _trained(
         corpus = workspace.store(vocabulary.encoded(blocks, words, exchange), layout.by_block)
     n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     paths = [f"{folder.path}/order-{number}" for number in range(1, order + 1)]
-    tables = levels.train_levels(corpus, n_tokens, cutoff + 1, layout.shards, layout.by_shard, paths)
+    tables = levels.train_levels(corpus, words, n_tokens, cutoff + 1, layout, paths)
     sizes = {"n_tokens": n_tokens, "n_distinct": n_distinct, "buckets": layout.buckets}
     folder.write_note(_DESCRIPTION, {**sizes, "levels": [asdict(table.level) for table in tables]})
     return KatzModel(words, tables, n_tokens, n_distinct), corpus

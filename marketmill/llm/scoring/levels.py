@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.core import arrays, cells, codec
-from marketmill.llm.core.blocks import meet
-from marketmill.llm.core.storage import Buckets, Workspace, stored
+from marketmill.llm.core.blocks import Layout, meet
+from marketmill.llm.core.storage import Workspace, stored
 from marketmill.llm.scoring.vocabulary import START, grams_of
 
 # ``grams`` packs the sorted n-grams and their counts, ``contexts`` each context's denominator and log10 weight.
@@ -107,7 +107,7 @@ class Level:
 def _stored_columns(shard: pa.Table) -> list[np.ndarray]:
     """A shard's n-grams and then their counts."""
     gaps, *others = codec.unpack_row(shard, "grams")
-    return [np.cumsum(gaps), *others]
+    return [arrays.narrowed(np.cumsum(gaps)), *others]
 
 
 def _answer(level: Level, exchange: cells.Exchange, shard: pa.Table, questions: pa.Table) -> pa.Table:
@@ -116,7 +116,8 @@ def _answer(level: Level, exchange: cells.Exchange, shard: pa.Table, questions:
     grams, asked = asked.columns, asked._replace(columns=[])
     stored_counts = stored_denominators = stored_weights = np.zeros(0, np.int64)
     if len(shard):
-        *grams, stored_counts = map(np.append, _stored_columns(shard), [*grams, stored_counts])
+        *stored_grams, stored_counts = _stored_columns(shard)
+        grams = list(map(np.append, stored_grams, grams))
         stored_denominators, stored_weights = codec.unpack_row(shard, "contexts")
     examples, places = arrays.distinct_rows(*grams)
     grams = [column[examples] for column in grams]
@@ -153,8 +154,19 @@ class LevelTable(NamedTuple):
         return exchange.consult(self.rows, asked, partial(_answer, level, exchange)).withColumnRenamed("block", key)
 
 
-def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) -> DataFrame:
-    """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
+def _word_counts(words: DataFrame, level: Level) -> DataFrame:
+    """Cells with the counts of the first order, which the vocabulary has already."""
+    exchange = cells.Exchange(level.shards)
+
+    def pass_on(shard: pa.Table) -> pa.Table:
+        distinct, places = level.distinct([arrays.narrowed(shard["id"].to_numpy())])
+        return exchange.ask(shard["shard"][0].as_py(), *distinct, shard["count"].to_numpy()[np.argsort(places)])
+
+    return words.drop("token").groupBy("shard").applyInArrow(pass_on, cells.SCHEMA)
+
+
+def _block_counts(corpus: DataFrame, level: Level) -> DataFrame:
+    """Cells with each block's counts of the n-grams in its training documents."""
     exchange = cells.Exchange(level.shards)
 
     def count_block(block: pa.Table) -> pa.Table:
@@ -163,6 +175,13 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
         distinct, places = level.distinct([column[learnt] for column in grams])
         return exchange.ask(block["block"][0].as_py(), *distinct, np.bincount(places))
 
+    blocks = corpus.select("block", "training", "n_tokens", "packed")
+    return blocks.groupBy("block").applyInArrow(count_block, cells.SCHEMA)
+
+
+def _totals(partial_counts: DataFrame, shards: int, trusted_count: int, crowd: int) -> DataFrame:
+    """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
+
     def add_up(asked: pa.Table) -> pa.Table:
         *grams, in_blocks = cells.questions(asked).columns
         examples, places = arrays.distinct_rows(*grams)
@@ -177,9 +196,7 @@ def _counts(corpus: DataFrame, level: Level, trusted_count: int, crowd: int) ->
             }
         )
 
-    blocks = corpus.select("block", "training", "n_tokens", "packed")
-    partial_counts = blocks.groupBy("block").applyInArrow(count_block, cells.SCHEMA)
-    return exchange.delivered(partial_counts, "shard").groupBy("shard").applyInArrow(add_up, _COUNTS)
+    return cells.Exchange(shards).delivered(partial_counts, "shard").groupBy("shard").applyInArrow(add_up, _COUNTS)
 
 
 def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> DataFrame:
@@ -215,15 +232,16 @@ def _with_crowded_sums(level: Level, rows: DataFrame) -> Level:
 
 
 def train_levels(
-    corpus: DataFrame, n_tokens: int, trusted_count: int, shards: int, buckets: Buckets, paths: Sequence[str]
+    corpus: DataFrame, words: DataFrame, n_tokens: int, trusted_count: int, layout: Layout, paths: Sequence[str]
 ) -> list[LevelTable]:
     """Count, discount and normalise the orders from 1 upwards on ``encoded`` blocks, and write each to its path."""
-    tables, frequent = [], []
+    tables, frequent, shards, buckets = [], [], layout.shards, layout.by_shard
     for order, path in enumerate(paths, 1):
         opening = _context_hashes([np.array([START])] * order).item()
         level = Level(order, shards, crowded=sorted({opening, *frequent}))
         with Workspace(corpus.sparkSession) as workspace:
-            counts = workspace.store(_counts(corpus, level, trusted_count, n_tokens // (2 * shards)), buckets)
+            partial_counts = _block_counts(corpus, level) if tables else _word_counts(words, level)
+            counts = workspace.store(_totals(partial_counts, shards, trusted_count, n_tokens // (2 * shards)), buckets)
             low_counts = (F.coalesce(F.sum(F.get("count_of_counts", at)), F.lit(0)) for at in range(trusted_count))
             frequent, *count_of_counts = counts.agg(F.flatten(F.collect_list("frequent")), *low_counts).first()
             level = replace(level, discounts=good_turing_discounts(count_of_counts))

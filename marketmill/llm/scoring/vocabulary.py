@@ -45,7 +45,7 @@ def tokenized(documents: DataFrame, training: Column, block_bytes: int, exchange
                     "block": [block],
                     "doc_id": arrays.lists_of(table["doc_id"].combine_chunks(), [len(table)]),
                     "training": arrays.lists_of(table["training"].combine_chunks(), [len(table)]),
-                    "packed": [codec.pack(words.counts + 1, places[ended])],
+                    "packed": [codec.pack(words.counts + 1, arrays.narrowed(places)[ended])],
                     "terms": term_cells,
                 }
             )
@@ -90,7 +90,7 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> Dat
                 "n_known": [np.add.reduceat((counts > 0)[indexes], starts, dtype=np.int64)],
                 "log_counts": [np.add.reduceat(np.log10(counts + 1)[indexes], starts)],
                 "score": [np.zeros(len(lengths))],
-                "packed": [codec.pack(ids[indexes])],
+                "packed": [codec.pack(arrays.narrowed(ids)[indexes])],
             }
         )
 
@@ -103,6 +103,6 @@ def grams_of(block: pa.Table, order: int) -> list[np.ndarray]:
     (ids,) = codec.unpack_row(block)
     owners = arrays.owners(block["n_tokens"][0].values.to_numpy())
     places = np.arange(len(ids)) + (owners + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, START)
+    padded = np.full(places[-1] + 1, START, ids.dtype)
     padded[places] = ids
     return [owners, *(padded[places - back] for back in reversed(range(order)))]
