@@ -9,6 +9,9 @@ import xxhash
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# So many rows stay in a core's cache over several passes.
+_ROWS_IN_CACHE = 2**15
+
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in 32 bits if they fit, which halves the memory that every later step moves."""
@@ -56,33 +59,47 @@ def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def _sort_digits(columns: Sequence[np.ndarray], free_bits: int) -> list[np.ndarray]:
     """The bits that the columns use, least significant first, in as few words as hold them above ``free_bits``."""
     digits, used = [np.zeros(len(columns[0]), np.uint64)], free_bits
+    values = np.empty_like(digits[0])
     for column in reversed(columns):
-        values = column.astype(np.int64, copy=False).view(np.uint64)
-        digits[-1] |= values << np.uint64(used)
+        values.view(np.int64)[:] = column
+        unfilled, shift = digits[-1], np.uint64(used)
         room, used = 64 - used, used + int(values.max(initial=0)).bit_length()
         while used > 64:
-            digits.append(values >> np.uint64(room) << np.uint64(free_bits))
+            digits.append(values >> np.uint64(room))
+            digits[-1] <<= np.uint64(free_bits)
             room, used = room + 64 - free_bits, used - 64 + free_bits
+        values <<= shift
+        unfilled |= values
     return digits
 
 
-def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first position of each distinct row, ascending as unsigned numbers, and each row's place among those.
+def _radix_sort(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the rows as unsigned numbers, and which of them then differ from the one before.
 
-    This is a radix sort whose digits carry their position, since a plain sort is much faster than ``argsort``.
+    The digits carry their position, since a plain sort is much faster than ``argsort``.
     """
     count = len(columns[0])
-    position_bits, positions = count.bit_length(), np.arange(count, dtype=np.uint64)
-    order, sorted_digits = None, []
-    for digit in _sort_digits(columns, position_bits):
-        keys = digit if order is None else digit[order]
+    position_bits, positions = count.bit_length(), np.arange(count, dtype=np.uint32)
+    order, digits, sorted_digits = None, _sort_digits(columns, position_bits), []
+
+    def origins(keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (2**position_bits - 1)
+
+    while digits:
+        keys = digits.pop(0) if order is None else digits.pop(0).take(order)
         keys |= positions
         keys.sort()
-        moves = keys.view(np.int64) & (2**position_bits - 1)
+        sorted_digits = [*(earlier.take(origins(keys)) for earlier in sorted_digits), keys]
+        order = origins(sorted_digits[0])
+    for keys in sorted_digits:
         keys >>= np.uint64(position_bits)
-        order = moves if order is None else order[moves]
-        sorted_digits = [keys, *(earlier[moves] for earlier in sorted_digits)]
-    changes, places = _changes(sorted_digits), np.empty(count, np.int32)
+    return order, _changes(sorted_digits)
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct row, ascending as unsigned numbers, and each row's place among those."""
+    order, changes = _radix_sort(columns)
+    places = np.empty(len(order), np.int32)
     places[order] = np.cumsum(changes, dtype=np.int32)
     return order[changes], np.subtract(places, 1, dtype=np.int64)
 
@@ -108,17 +125,19 @@ def combined(*columns: np.ndarray) -> np.ndarray:
 def hashed(*columns: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of each row of integer columns."""
     hashes = np.full(len(columns[0]), _GOLDEN_RATIO)
-    for column in columns:
-        hashes += column.astype(np.uint64, copy=False)
-        for _ in range(2):
-            hashes *= _GOLDEN_RATIO
-            hashes ^= hashes >> np.uint64(29)
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        part = hashes[start : start + _ROWS_IN_CACHE]
+        for column in columns:
+            part += column[start : start + _ROWS_IN_CACHE].astype(np.uint64, copy=False)
+            for _ in range(2):
+                part *= _GOLDEN_RATIO
+                part ^= part >> np.uint64(29)
     return hashes
 
 
 def bucket_of(hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
     """A number below ``buckets`` that rises with the hash and depends only on its upper half."""
-    return ((hashes >> np.uint64(32)) * np.asarray(buckets, np.uint64) >> np.uint64(32)).astype(np.int64)
+    return ((hashes >> np.uint64(32)) * np.asarray(buckets, np.uint64) >> np.uint64(32)).view(np.int64)
 
 
 def hashed_strings(strings: pa.Array) -> np.ndarray:

@@ -30,6 +30,9 @@ _ROW_BYTES = 64
 _BLOCK_BITS = 16
 _PLACE_BITS = 24
 
+# More objects than a task makes, and fewer than importing the libraries does.
+_FEWEST_OBJECTS_FROZEN = 20_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -131,7 +134,7 @@ def meet(
 
     def work_on(own: pa.Table, arrived: pa.Table) -> pa.Table:
         # Spark collects all garbage after each task. Without this, walking the imported libraries rivals the work.
-        if not gc.get_freeze_count():
+        if len(gc.get_objects()) > _FEWEST_OBJECTS_FROZEN:
             gc.freeze()
         return work(own, arrived)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketmill.errors import InvalidRequest, UnreadableInput
 from marketmill.llm.core import cells, codec
 from marketmill.llm.core.blocks import Layout, meet
+from marketmill.llm.core.memory import reusing_memory
 from marketmill.llm.core.storage import Buckets, Workspace, read_buckets, stored
 from marketmill.llm.scoring import levels, vocabulary
 from marketmill.llm.scoring.levels import Level, LevelTable
@@ -38,13 +39,14 @@ def _back_off(
         return blocks
     level = tables[-1].level
 
+    @reusing_memory
     def settle(block: pa.Table, replies: pa.Table) -> pa.Table:
         owners, *grams = pending(block)
         seen, values = level.read_answers(grams, replies)
-        scores = block["score"][0].values.to_numpy()
+        scores, unseen = block["score"][0].values.to_numpy(), np.flatnonzero(~seen)
         block = block.drop_columns(["score", "packed"])
         block = block.append_column("score", [[scores + np.bincount(owners, values, len(scores))]])
-        return block.append_column("packed", [[codec.pack(*(column[~seen] for column in (owners, *grams[1:])))]])
+        return block.append_column("packed", [[codec.pack(*(column[unseen] for column in (owners, *grams[1:])))]])
 
     replies = tables[-1].look_up(blocks.select("block", "n_tokens", "packed"), "block", lambda row: pending(row)[1:])
     settled = store(meet(blocks, replies, "block", settle, vocabulary.ENCODED))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketmill.llm.core import arrays, cells, codec
 from marketmill.llm.core.blocks import Layout, meet
+from marketmill.llm.core.memory import reusing_memory
 from marketmill.llm.core.storage import Workspace, stored
 from marketmill.llm.scoring.vocabulary import START, grams_of
 
@@ -110,6 +111,7 @@ def _stored_columns(shard: pa.Table) -> list[np.ndarray]:
     return [arrays.narrowed(np.cumsum(gaps)), *others]
 
 
+@reusing_memory
 def _answer(level: Level, exchange: cells.Exchange, shard: pa.Table, questions: pa.Table) -> pa.Table:
     """Merge the stored n-grams with the sought ones, and work out the value of each of them once."""
     asked = cells.questions(questions)
@@ -147,6 +149,7 @@ class LevelTable(NamedTuple):
         """The cells from which each row of ``askers`` can ``read_answers``, under that row's ``key``."""
         level, exchange = self.level, cells.Exchange(self.level.shards, self.copies)
 
+        @reusing_memory
         def ask(row: pa.Table) -> pa.Table:
             return exchange.ask(row[key][0].as_py(), *level.distinct(grams_in(row))[0])
 
@@ -169,6 +172,7 @@ def _block_counts(corpus: DataFrame, level: Level) -> DataFrame:
     """Cells with each block's counts of the n-grams in its training documents."""
     exchange = cells.Exchange(level.shards)
 
+    @reusing_memory
     def count_block(block: pa.Table) -> pa.Table:
         owners, *grams = grams_of(block, level.order)
         learnt = block["training"][0].values.to_numpy(zero_copy_only=False)[owners]
@@ -182,6 +186,7 @@ def _block_counts(corpus: DataFrame, level: Level) -> DataFrame:
 def _totals(partial_counts: DataFrame, shards: int, trusted_count: int, crowd: int) -> DataFrame:
     """Per shard: its n-grams, how many have each low count, and the hashes of those with a count above ``crowd``."""
 
+    @reusing_memory
     def add_up(asked: pa.Table) -> pa.Table:
         *grams, in_blocks = cells.questions(asked).columns
         examples, places = arrays.distinct_rows(*grams)
@@ -203,6 +208,7 @@ def _weighted(counts: DataFrame, level: Level, lower: LevelTable | None) -> Data
     """The rows of ``SCHEMA``, each with its share of the sums of the crowded contexts."""
     lower_level = lower and lower.level
 
+    @reusing_memory
     def weigh(shard: pa.Table, replies: pa.Table | None) -> pa.Table:
         *grams, seen = _stored_columns(shard)
         below = np.zeros(len(seen))

@@ -5,6 +5,7 @@ table like any other. Frequent words get small ids, which is what makes n-grams
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from marketmill.llm.core import arrays, codec, terms
 from marketmill.llm.core.blocks import ids_and_texts, meet, numbered_blocks
 from marketmill.llm.core.cells import Exchange, answers
+from marketmill.llm.core.memory import reusing_memory
 from marketmill.llm.core.words import Words
 
 START, UNKNOWN, _FIRST_WORD = 0, 1, 2
@@ -33,22 +35,25 @@ _END_MARK = "\n"
 def tokenized(documents: DataFrame, training: Column, block_bytes: int, exchange: Exchange) -> DataFrame:
     """One row per block, whose tokens are indexes into its own terms. Only ``training`` rows add to their counts."""
 
+    @reusing_memory
+    def tokenize_block(block: int, table: pa.Table) -> pa.RecordBatch:
+        words = Words(pc.ascii_lower(table["text"]))
+        tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_MARK])])
+        ended = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
+        learnt = ended[np.repeat(table["training"].to_numpy(), words.counts + 1)]
+        places, term_cells = terms.index_terms(block, tokens, np.bincount(learnt, minlength=len(tokens)), exchange)
+        return pa.record_batch(
+            {
+                "block": [block],
+                "doc_id": arrays.lists_of(table["doc_id"].combine_chunks(), [len(table)]),
+                "training": arrays.lists_of(table["training"].combine_chunks(), [len(table)]),
+                "packed": [codec.pack(words.counts + 1, arrays.narrowed(places)[ended])],
+                "terms": term_cells,
+            }
+        )
+
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in numbered_blocks(batches, block_bytes):
-            words = Words(pc.ascii_lower(table["text"]))
-            tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_MARK])])
-            ended = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-            learnt = ended[np.repeat(table["training"].to_numpy(), words.counts + 1)]
-            places, term_cells = terms.index_terms(block, tokens, np.bincount(learnt, minlength=len(tokens)), exchange)
-            yield pa.record_batch(
-                {
-                    "block": [block],
-                    "doc_id": arrays.lists_of(table["doc_id"].combine_chunks(), [len(table)]),
-                    "training": arrays.lists_of(table["training"].combine_chunks(), [len(table)]),
-                    "packed": [codec.pack(words.counts + 1, arrays.narrowed(places)[ended])],
-                    "terms": term_cells,
-                }
-            )
+        return starmap(tokenize_block, numbered_blocks(batches, block_bytes))
 
     schema = f"block long, doc_id array<long>, training array<boolean>, packed binary, {terms.COLUMN}"
     return ids_and_texts(documents, training.eqNullSafe(True).alias("training")).mapInArrow(tokenize, schema)
@@ -79,6 +84,7 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> Dat
         ids, counts = found["id"].fill_null(UNKNOWN), found["count"].fill_null(0)
         return exchange.answer(asked, ids.to_numpy(), counts.to_numpy())
 
+    @reusing_memory
     def translate(block: pa.Table, replies: pa.Table) -> pa.Table:
         lengths, indexes = codec.unpack_row(block)
         ids, counts = answers(replies)
@@ -101,8 +107,9 @@ def encoded(blocks: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> Dat
 def grams_of(block: pa.Table, order: int) -> list[np.ndarray]:
     """For each token of an ``encoded`` block: its document, the ``order - 1`` ids before it, and its own id."""
     (ids,) = codec.unpack_row(block)
-    owners = arrays.owners(block["n_tokens"][0].values.to_numpy())
-    places = np.arange(len(ids)) + (owners + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, START, ids.dtype)
-    padded[places] = ids
-    return [owners, *(padded[places - back] for back in reversed(range(order)))]
+    lengths = block["n_tokens"][0].values.to_numpy()
+    grams, starts = [ids], arrays.offsets_of(lengths)[:-1]
+    while len(grams) < order:
+        grams.insert(0, np.roll(grams[0], 1))
+        grams[0][starts] = START
+    return [arrays.owners(lengths), *grams]
