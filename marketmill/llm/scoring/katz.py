@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from marketmill.errors import InvalidRequest, UnreadableInput
 from marketmill.llm.core import cells, codec
-from marketmill.llm.core.blocks import Layout, meet
+from marketmill.llm.core.blocks import BLOCK_BYTES, Layout, meet
 from marketmill.llm.core.memory import reusing_memory
 from marketmill.llm.core.storage import Buckets, Workspace, read_buckets, stored
 from marketmill.llm.scoring import levels, vocabulary
 from marketmill.llm.scoring.levels import Level, LevelTable
+from marketmill.session import default_settings
 from marketmill.sources.files import Folder
 from marketmill.sources.scratch import new_folder
 
@@ -31,6 +32,14 @@ _DESCRIPTION = "model.json"
 _Pending = Callable[[pa.Table], list[np.ndarray]]
 
 
+def _stored_tokens(
+    documents: DataFrame, training: Column, layout: Layout, exchange: cells.Exchange, workspace: Workspace
+) -> DataFrame:
+    """The ``tokenized`` blocks. Texts reach a worker a block at a time, so neither side builds a large buffer."""
+    with default_settings(documents.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}):
+        return workspace.store(vocabulary.tokenized(documents, training, layout.block_bytes, exchange), layout.by_block)
+
+
 def _back_off(
     blocks: DataFrame, pending: _Pending, tables: Sequence[LevelTable], store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -98,9 +107,8 @@ class KatzModel:
         exchange = cells.Exchange(shards, copies=math.ceil(layout.shards / (2 * shards)))
         with Workspace(spark) as workspace:
             with Workspace(spark) as brief:
-                blocks = vocabulary.tokenized(documents, F.lit(False), layout.block_bytes, exchange)
-                encoded = vocabulary.encoded(brief.store(blocks, layout.by_block), self.words, exchange)
-                corpus = workspace.store(encoded, layout.by_block)
+                blocks = _stored_tokens(documents, F.lit(False), layout, exchange, brief)
+                corpus = workspace.store(vocabulary.encoded(blocks, self.words, exchange), layout.by_block)
             return _scores(self, corpus, exchange.copies, partial(workspace.store, buckets=layout.by_block))
 
 
@@ -122,7 +130,7 @@ def _trained(
         raise InvalidRequest(f"there is something at {folder.path} already")
     exchange = cells.Exchange(layout.shards)
     with Workspace(spark) as brief:
-        blocks = brief.store(vocabulary.tokenized(documents, training, layout.block_bytes, exchange), layout.by_block)
+        blocks = _stored_tokens(documents, training, layout, exchange, brief)
         words = stored(vocabulary.count_vocabulary(blocks, exchange), layout.by_shard, f"{folder.path}/vocabulary")
         corpus = workspace.store(vocabulary.encoded(blocks, words, exchange), layout.by_block)
     n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
