@@ -6,12 +6,14 @@ Rows that the table cannot take are kept beside it with their reasons.
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill import schemas
 from marketmill.jobs import tables
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.conform import TableDefinition
@@ -60,20 +62,45 @@ def _stored_counts(warehouse: Warehouse, table: TableDefinition) -> DataFrame:
     )
 
 
+def _match_buckets(warehouse: Warehouse, table: TableDefinition, buckets: int) -> None:
+    """Lay a table's earlier rows out like its partners'. If that fails, joining them merely takes a shuffle."""
+    try:
+        warehouse.rebucket(table, buckets)
+    except Exception as error:
+        log.warning("%s.%s keeps its earlier buckets: %s", table.namespace, table.name, error)
+
+
 def load_staging(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Outcome]:
     """Load each staging table from the cleaned folder under its name. One failure stops no other load.
 
-    Tables with the same key get the same number of buckets, which follows the larger source.
+    Tables with the same key get the same number of buckets, which follows the rows and bytes of the larger source.
+    It never falls, and when it rises, the earlier rows of a table whose load failed are laid out anew to match.
     """
     sizes = {table.name: Folder(warehouse.spark, sources[table.name]).size() for table in tables.STAGING}
 
+    @cache
+    def offered(name: str) -> DataFrame:
+        return read_checked(warehouse.spark, sources[name], schemas.TABLES[name])
+
+    def needed_buckets(table: TableDefinition) -> int:
+        buckets = bucket_count()
+        # What cannot be read here is reported by its own load.
+        with suppress(Exception):
+            buckets = warehouse.version(table).buckets
+            buckets = max(buckets, bucket_count(sizes[table.name], offered(table.name).count()))
+        return buckets
+
     def load(table: TableDefinition) -> None:
-        size = max(sizes[other.name] for other in tables.STAGING if other.bucket_key == table.bucket_key)
+        buckets = max(count for other, count in zip(tables.STAGING, needed) if other.bucket_key == table.bucket_key)
         warehouse.create(table)
-        rows = read_checked(warehouse.spark, sources[table.name], table.schema)
-        warehouse.replace_rows(table, rows, bucket_count(size))
+        try:
+            warehouse.replace_rows(table, offered(table.name), buckets)
+        except Exception:
+            _match_buckets(warehouse, table, buckets)
+            raise
 
     warehouse.create_namespaces()
+    needed = run_together(warehouse.spark, [partial(needed_buckets, table) for table in tables.STAGING])
     return run_together(warehouse.spark, [partial(outcome_of, table, partial(load, table)) for table in tables.STAGING])
 
 

@@ -11,16 +11,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill import schemas
 from marketmill.errors import MarketmillError, UnreadableInput
 from marketmill.operators.conform import TableDefinition, with_verdicts
-from marketmill.operators.skew import crowded_keys
+from marketmill.operators.skew import crowded_keys, shuffle_tasks
 from marketmill.sources.files import Folder
-from marketmill.sources.parquet import folder_date, read_parquet, spread_over_folders, write_parquet
+from marketmill.sources.parquet import folder_date, read_parquet, write_parquet
 from marketmill.sources.scratch import new_folder
 
 NAMESPACES = ("processed", "staging", "analytics", "reporting")
@@ -28,6 +28,9 @@ NAMESPACES = ("processed", "staging", "analytics", "reporting")
 BUCKET_BYTES = 256 * 2**20
 _FEWEST_BUCKETS = 8
 
+# One task groups and joins a whole bucket, which takes over 1 kB of memory per row however well the files compress.
+BUCKET_ROWS = 500_000
+
 # Spark refuses more than 100,000 by default.
 _MOST_BUCKETS = 2**16
 
@@ -35,9 +38,19 @@ _VERSION = "_version.json"
 _ACCEPTED, _REFUSED = "refused=false", "refused=true"
 
 
-def bucket_count(table_bytes: int) -> int:
-    """The least power of two that keeps buckets within ``BUCKET_BYTES``. It seldom changes from load to load."""
-    return min(2 ** math.ceil(math.log2(max(table_bytes / BUCKET_BYTES, _FEWEST_BUCKETS))), _MOST_BUCKETS)
+def bucket_count(table_bytes: int = 0, table_rows: int = 0) -> int:
+    """The least power of two that keeps buckets within ``BUCKET_BYTES`` and ``BUCKET_ROWS``. It seldom changes."""
+    needed = max(table_bytes / BUCKET_BYTES, table_rows / BUCKET_ROWS, _FEWEST_BUCKETS)
+    return min(2 ** math.ceil(math.log2(needed)), _MOST_BUCKETS)
+
+
+def spread_over_buckets(rows: DataFrame, buckets: int, key: str, apart: Column) -> DataFrame:
+    """Distribute rows for writing by their bucket and their value of ``apart``. A large share is split over tasks.
+
+    A task writes a file for each bucket that it gets rows of, so there are no fewer partitions than buckets.
+    """
+    places = {"_bucket": F.pmod(F.hash(key), buckets), "_apart": apart}
+    return rows.withColumns(places).hint("rebalance", max(buckets, shuffle_tasks(rows)), *places).drop(*places)
 
 
 class Version(NamedTuple):
@@ -155,8 +168,7 @@ class Warehouse:
         if key := table.bucket_key:
             crowded = crowded_keys(rows, key)
             # Rows are dealt out by bucket and those of a crowded key apart, which gives them files of their own.
-            places = {"_bucket": F.pmod(F.hash(key), buckets), "_crowded": F.when(F.col(key).isin(crowded), F.col(key))}
-            placed = spread_over_folders(judged.withColumns(places), *places).drop(*places)
+            placed = spread_over_buckets(judged, buckets, key, apart=F.when(F.col(key).isin(crowded), F.col(key)))
             self.write_bucketed(placed, f"{table.name}_loading", folder.path, "refused", (buckets, key), table.sort_key)
             self.drop("staging", f"{table.name}_loading")
         else:
@@ -166,6 +178,12 @@ class Warehouse:
         folder.write_note(_VERSION, Version(served.number + 1, buckets, crowded)._asdict())
         self.serve(table, recreate)
 
+    def rebucket(self, table: TableDefinition, buckets: int) -> None:
+        """Give a table that was loaded so many buckets. Its rows and its refused rows stay the same."""
+        served = self.version(table)
+        if served.number and served.buckets != buckets:
+            self.replace_rows(table, self.read_stored(table).union(self.read_refused(table).drop("reasons")), buckets)
+
     def serve(self, table: TableDefinition, recreate: bool = False) -> None:
         """Point the catalog at the table's last version."""
         name, version = self.name(table.namespace, table.name), self.version(table)

@@ -98,6 +98,39 @@ def test_the_number_of_buckets_follows_the_size_of_the_sources(spark, warehouse,
     assert spark.table(warehouse.name("analytics", "seller_revenue")).count() == 1
 
 
+def test_a_source_that_compresses_well_gets_buckets_for_all_its_rows(spark, warehouse, cleaned, tmp_path):
+    copies = spark.range(4_000_001).crossJoin(F.broadcast(frame(spark, schemas.SELLERS, [{"seller_id": "s1"}])))
+    copies.drop("id").write.parquet(f"{tmp_path}/copies")
+    load.load_staging(warehouse, cleaned | {"sellers": f"{tmp_path}/copies"})
+    assert [warehouse.version(table).buckets for table in tables.STAGING] == [8, 8, 16]
+    assert warehouse.read(tables.SELLERS).count() == 4_000_001
+
+
+def test_orders_and_shipments_stay_bucketed_alike_when_one_load_fails(warehouse, cleaned, tmp_path, monkeypatch):
+    def orders() -> list:
+        return [rows_of(read(tables.TRANSACTIONS)) for read in (warehouse.read, warehouse.read_refused)]
+
+    monkeypatch.setattr(catalog, "BUCKET_ROWS", 2)
+    load.load_staging(warehouse, cleaned)
+    before = orders()
+    many = write_parquet_file(tmp_path / "many", schemas.SHIPMENTS, [parcel(transaction_id=f"t{n}") for n in range(40)])
+    for shipments in (many, cleaned["shipments"]):
+        sources = cleaned | {"transactions": f"{tmp_path}/absent", "shipments": shipments}
+        outcomes = load.load_staging(warehouse, sources)
+        assert [outcome.status for outcome in outcomes] == ["FAILED", "FINISHED", "FINISHED"]
+        assert f"{tmp_path}/absent" in str(outcomes[0].error)
+        assert [warehouse.version(table).buckets for table in tables.STAGING] == [32, 32, 8]
+        assert orders() == before
+
+
+def test_many_buckets_do_not_multiply_the_files_of_each(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    one = F.broadcast(frame(spark, schemas.SELLERS, [seller()]))
+    sellers = spark.range(4000, numPartitions=8).crossJoin(one).withColumn("seller_id", F.expr("md5(string(id))"))
+    warehouse.replace_rows(tables.SELLERS, sellers, buckets=32)
+    assert len(warehouse.read(tables.SELLERS).inputFiles()) < 3 * 32
+
+
 def test_the_summary_of_the_staging_tables_shuffles_only_crowded_ids(spark, warehouse, event_log, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     ids = [*(f"t{number}" for number in range(4000)), *["crowded"] * 2000]
