@@ -12,26 +12,21 @@ from pyspark.sql import functions as F
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.skew import crowded_keys
 from marketmill.plans.fulfilment import order_fulfilment
-from marketmill.sources.catalog import Warehouse, bucket_count
-from marketmill.sources.parquet import spread_over_folders
+from marketmill.sources.catalog import Warehouse, bucket_count, spread_over_buckets
 
 KEY = "transaction_id"
 ORDERS, SHIPMENTS = "transactions_by_order", "shipments_by_order"
 
-# About what an order or a parcel takes in Parquet, most of it for ids that do not compress.
-_ROW_BYTES = 128
-
 
 def store_bucketed(warehouse: Warehouse, orders: DataFrame, shipments: DataFrame, buckets: int | None = None) -> None:
     """Replace both tables. Unless told otherwise, the larger one decides on the number of buckets."""
-    buckets = buckets or bucket_count(_ROW_BYTES * max(orders.count(), shipments.count()))
+    buckets = buckets or bucket_count(table_rows=max(orders.count(), shipments.count()))
     # An id is crowded if it would fill a bucket on its own. Both routes give the same result for any id.
     crowded_ids = [key for rows in (orders, shipments) for key in crowded_keys(rows, KEY, 1 / max(buckets, 10))]
     crowded = F.when(F.col(KEY).isin(crowded_ids), 1).otherwise(0)
 
     def store(rows: DataFrame, table: str, sort_key: str) -> None:
-        placed = rows.withColumns({"crowded": crowded, "_bucket": F.pmod(F.hash(KEY), buckets)})
-        placed = spread_over_folders(placed, "crowded", "_bucket").drop("_bucket")
+        placed = spread_over_buckets(rows.withColumn("crowded", crowded), buckets, KEY, apart=F.col("crowded"))
         warehouse.write_bucketed(placed, table, warehouse.path("staging", table), "crowded", (buckets, KEY), sort_key)
 
     warehouse.create_namespaces()

@@ -239,6 +239,19 @@ def test_fulfilment_is_the_same_from_any_number_of_buckets(spark, warehouse, awk
     assert_same_rows(rows_of(layout.stored_fulfilment(warehouse)), rows_of(order_fulfilment(*stored)))
 
 
+def test_a_fulfilment_task_reads_no_more_rows_as_the_tables_grow(spark, warehouse, event_log, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(catalog, "BUCKET_ROWS", 100)
+    for count in (800, 3200):
+        ids = [f"t{number}" for number in range(count)]
+        parcels = frame(spark, schemas.SHIPMENTS, (parcel(transaction_id=key) for key in ids))
+        layout.store_bucketed(warehouse, frame(spark, schemas.TRANSACTIONS, map(order, ids)), parcels)
+        with event_log.watch() as activity:
+            assert by_key(layout.stored_fulfilment(warehouse), "transaction_id", "parcels") == dict.fromkeys(ids, 1)
+        assert activity.rows_shuffled() == 0
+        assert max(task["Input Metrics"]["Records Read"] for task in activity.tasks) < 300
+
+
 def test_bucketed_tables_shuffle_only_their_crowded_ids(spark, warehouse, event_log, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     ids = [*(f"t{number}" for number in range(2000)), *["crowded"] * 1000]
