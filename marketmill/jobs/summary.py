@@ -20,7 +20,7 @@ from marketmill.sources.updatable import PartitionedTable
 
 
 def refresh_summary(
-    warehouse: Warehouse, transactions: DataFrame, shipments: DataFrame, crowded: Sequence[str] = ()
+    warehouse: Warehouse, transactions: DataFrame, shipments: DataFrame, crowded: Sequence[str] | None = None
 ) -> Outcome:
     """Rebuild ``reporting.daily_summary`` in full. If that fails, the table keeps its earlier rows."""
 
@@ -56,7 +56,7 @@ def refresh_touched_dates(
     dates = distinct_dates(summary.touched_dates(orders, new_orders, new_parcels, replaced), "order_date")
     touched = checkpointed(replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id"))
     all_parcels = parcels.unionByName(new_parcels.select(parcels.columns))
-    their_parcels = roughly_among(all_parcels, touched, "transaction_id")
+    their_parcels = checkpointed(roughly_among(all_parcels.select(*summary.PARCEL_COLUMNS), touched, "transaction_id"))
     table.overwrite_partitions(summary.daily_summary(touched, their_parcels, withdrawn=replaced), dates)
     return dates
 

dashboard_from_warehouse: shuffle orders once for the summary's join

Symptom: Filling the warehouse shuffled 335 MB for 0.08 GB of input, 264 MB of it in the daily summary.
Evidence: Orders were grouped by id and summary group (67 MB), which removed under 2% of the rows, and then shuffled again by id for the join (67 MB).
Fix: Shuffle narrow order and parcel rows once by id, and take the figures per order over the sort that the join needs anyway. Only crowded ids, null included, are still reduced first; bucketed tables keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 1005 s, shuffle 3.02 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.03 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 495 -> 327 MB; at 6 GB of input CPU 2907 -> 2825 s, shuffle 18.07 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 5.74 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 537 -> 411 MB; with hot keys, at 1 GB of input CPU 960 -> 1057 s, shuffle 3.02 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.03 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 495 -> 327 MB.

@@ -32,6 +32,13 @@ def crowded_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
     return [value for value, count in leaders if value is not None and count >= least]
 
 
+def swamping_keys(rows: DataFrame, key: str) -> list[str | None]:
+    """The text keys, null among them, that would fill about one shuffle partition each or more."""
+    # The search reports no null, so nulls are counted together with the empty text.
+    found = crowded_keys(rows.fillna("", key), key, 1 / shuffle_tasks(rows))
+    return [*found, None] if "" in found else found
+
+
 def heaviest_keys(counts: DataFrame, key: str, count: str = "count") -> list:
     """The keys worth salting, from an aggregate that already holds the number of rows of each key."""
     heavy = counts.where(F.isnotnull(key) & (F.col(count) >= _FEWEST_SALTED_ROWS))
@@ -56,13 +63,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, crowded
     return joined.drop("_salt")
 
 
-def apart_from_buckets(rows: DataFrame, key: str, crowded: Sequence[str]) -> list[DataFrame]:
-    """The rows of a bucketed table with ordinary text keys and, if there are any, those with the crowded ones.
+def apart_from_buckets(
+    rows: DataFrame, key: str, crowded: Sequence[str | None], own_files: bool = True
+) -> list[DataFrame]:
+    """The rows of a table with ordinary text keys and, if there are any, those with the crowded ones.
 
     One task reads a whole bucket. The first part skips the row groups that hold nothing but a crowded key. In the
     second the key is a computed copy, which makes Spark ignore the buckets and read file splits in parallel.
+    An unbucketed table, where crowded keys have no ``own_files``, is merely filtered; there null may be one of them.
     """
     if not crowded:
         return [rows]
+    if not own_files:
+        listed = F.col(key).isin([value for value in crowded if value is not None])
+        is_crowded = F.coalesce(listed, F.lit(False)) | (F.isnull(key) & F.lit(None in crowded))
+        return [rows.where(~is_crowded), rows.where(is_crowded)]
     ordinary = reduce(DataFrame.where, (~F.col(key).eqNullSafe(value) for value in crowded), rows)
     return [ordinary, rows.where(F.col(key).isin(list(crowded))).withColumn(key, F.concat_ws("", key))]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill import schemas
@@ -13,7 +13,7 @@ from marketmill.functions.sketches import distinct_sketch, sketch_estimate
 from marketmill.operators.aggregates import side_by_side
 from marketmill.operators.frames import union_all
 from marketmill.operators.joins import dates_of_keys, roughly_among
-from marketmill.operators.skew import apart_from_buckets, salted_join
+from marketmill.operators.skew import apart_from_buckets, salted_join, swamping_keys
 from marketmill.plans.sales import REPORT_LIMIT
 from marketmill.sources.scratch import checkpointed
 
@@ -23,7 +23,8 @@ DEFAULT_PERIOD_DAYS = 30
 # The groupings that a sales report accepts, and the summary column behind each.
 REPORT_GROUPINGS = {"category": "category", "province": "buyer_province", "buyer_province": "buyer_province"}
 
-_PARCEL_COLUMNS = ("transaction_id", "shipping_cost", "pickup_date", "actual_arrival")
+# What the summary reads of each table.
+PARCEL_COLUMNS = ("transaction_id", "shipping_cost", "pickup_date", "actual_arrival")
 
 
 def _summarised_orders(transactions: DataFrame) -> DataFrame:
@@ -32,42 +33,79 @@ def _summarised_orders(transactions: DataFrame) -> DataFrame:
 
 
 def _signed_parcels(shipments: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-    signed = shipments.select(*_PARCEL_COLUMNS, F.lit(1).alias("sign"))
-    return signed if withdrawn is None else signed.union(withdrawn.select(*_PARCEL_COLUMNS, F.lit(-1)))
+    signed = shipments.select(*PARCEL_COLUMNS, F.lit(1).alias("sign"))
+    return signed if withdrawn is None else signed.union(withdrawn.select(*PARCEL_COLUMNS, F.lit(-1)))
 
 
-def _parcel_totals(signed: DataFrame) -> DataFrame:
-    """The sums over each order's shipments rows, less those over its withdrawn ones."""
+def _parcel_totals(signed: DataFrame, reduce_first: bool = True) -> DataFrame:
+    """The sums over each order's shipments rows, less those over its withdrawn ones.
+
+    Without ``reduce_first`` they are taken after the shuffle, over the sort by id that a join needs anyway.
+    """
     sign, cost, days = F.col("sign"), F.col("shipping_cost"), F.datediff("actual_arrival", "pickup_date")
+    by_id = Window.partitionBy("transaction_id").orderBy("sign")
+    whole_order = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def total(value: Column) -> Column:
+        return F.sum(value) if reduce_first else F.sum(value).over(whole_order)
 
     def rows_with(value: Column) -> Column:
-        return F.sum(F.when(value.isNotNull(), sign))
+        return total(F.when(value.isNotNull(), sign))
+
+    sums = [
+        total(sign).alias("parcels"),
+        total(sign * days).alias("delivery_days"),
+        rows_with(days).alias("timed_parcels"),
+        F.when(rows_with(cost) > 0, total(F.when(sign > 0, cost).otherwise(-cost))).alias("shipping_cost"),
+    ]
+    if reduce_first:
+        totals = signed.groupBy("transaction_id").agg(*sums)
+    else:
+        numbered = signed.select("transaction_id", *sums, F.row_number().over(by_id).alias("_place"))
+        totals = numbered.where(F.col("_place") == 1).drop("_place")
+    return totals.where(F.col("parcels") > 0)
+
+
+def _order_totals(orders: DataFrame) -> DataFrame:
+    """One row per order and ``GROUP`` with the totals of its order rows."""
+    return orders.groupBy("transaction_id", *GROUP).agg(
+        F.lit(True).alias("first_in_group"),
+        F.count("*").alias("order_rows"),
+        F.sum("total_amount").alias("amount"),
+        F.sum(F.when(m.is_completed(), F.col("total_amount"))).alias("completed_amount"),
+        F.max("created_at").alias("created_at"),
+    )
 
+
+def _single_order_rows(orders: DataFrame) -> DataFrame:
+    """The columns of ``_order_totals`` for every order row. One row per order and ``GROUP`` is ``first_in_group``."""
+    by_id = Window.partitionBy("transaction_id").orderBy(*GROUP)
+    amount, completed = F.col("total_amount").alias("amount"), m.is_completed().alias("completed")
     return (
-        signed.groupBy("transaction_id")
-        .agg(
-            F.sum(sign).alias("parcels"),
-            F.sum(sign * days).alias("delivery_days"),
-            rows_with(days).alias("timed_parcels"),
-            F.when(rows_with(cost) > 0, F.sum(F.when(sign > 0, cost).otherwise(-cost))).alias("shipping_cost"),
-        )
-        .where(F.col("parcels") > 0)
+        orders.select("transaction_id", *GROUP, "created_at", amount, completed)
+        .withColumn("first_in_group", F.row_number().over(by_id) == F.rank().over(by_id))
+        .withColumns({"order_rows": F.lit(1), "completed_amount": F.when(F.col("completed"), F.col("amount"))})
+        .drop("completed")
     )
 
 
-def _with_parcels(orders: DataFrame, parcel_totals: DataFrame) -> DataFrame:
-    """One row per order and ``GROUP`` with the totals of its order rows and of its parcels.
+def _with_parcels(orders: DataFrame, signed: DataFrame, reduce_first: bool = True) -> DataFrame:
+    """Orders with the totals of their parcels. The pairs of order row and parcel are never built.
 
-    Both sides are reduced before the join. The pairs of order row and parcel are thus never built, and an
-    id that fills a third of either table reaches the join as at most one row per group.
+    With ``reduce_first``, an id that fills a third of either table reaches the join as at most one row per group,
+    but orders that are not bucketed are shuffled twice. Without it they are shuffled once, and one task gets all
+    rows of an id, so none may be crowded.
     """
-    per_order = orders.groupBy("transaction_id", *GROUP).agg(
-        F.count("*").alias("order_rows"),
-        F.sum("total_amount").alias("amount"),
-        F.sum(F.when(m.is_completed(), F.col("total_amount"))).alias("completed_amount"),
-        F.max("created_at").alias("created_at"),
-    )
-    return per_order.join(parcel_totals, "transaction_id", "left").fillna({"parcels": 1})
+    own = _order_totals(orders) if reduce_first else _single_order_rows(orders)
+    return own.join(_parcel_totals(signed, reduce_first), "transaction_id", "left").fillna({"parcels": 1})
+
+
+def _joined_by_id(orders: DataFrame, signed: DataFrame, crowded: Sequence[str] | None) -> DataFrame:
+    """``_with_parcels`` for the ordinary ids and for the crowded ones, each in the way that shuffles less."""
+    key, bucketed = "transaction_id", crowded is not None
+    ids = crowded if bucketed else swamping_keys(orders.select(key).union(signed.select(key)), key)
+    ordinary, *apart = zip(*(apart_from_buckets(rows, key, ids, own_files=bucketed) for rows in (orders, signed)))
+    return union_all([_with_parcels(*ordinary, reduce_first=bucketed), *(_with_parcels(*sides) for sides in apart)])
 
 
 def daily_summary(
@@ -75,14 +113,16 @@ def daily_summary(
     shipments: DataFrame,
     count_per_parcel: bool = True,
     withdrawn: DataFrame | None = None,
-    crowded: Sequence[str] = (),
+    crowded: Sequence[str] | None = None,
 ) -> DataFrame:
     """Orders and their parcels by date, category, buyer province and payment method.
 
     The standard summary measures pairs of order row and parcel, so an order sent in two parcels counts
     twice in revenue. ``count_per_parcel=False`` counts it once. ``withdrawn`` are rows of the shipments that
     no longer count; subtracting them spares the shuffle of all shipments that an anti-join would take.
-    Tables that are bucketed alike are joined without a shuffle, but for their ``crowded`` order ids.
+
+    Tables that are bucketed alike come with their list of ``crowded`` order ids, and only those are shuffled for
+    the join. Without a list, this call scans the id column of both tables to find them.
     """
     orders = _summarised_orders(transactions)
     order_rows, weight = F.col("order_rows"), F.col("parcels") if count_per_parcel else F.lit(1)
@@ -91,13 +131,11 @@ def daily_summary(
     def over_pairs(parcel_total: str) -> Column:
         return F.sum(order_rows * F.col(parcel_total))
 
-    sides = (orders, _signed_parcels(shipments, withdrawn))
-    parts = zip(*(apart_from_buckets(rows, "transaction_id", crowded) for rows in sides))
     totals = (
-        union_all(_with_parcels(own_orders, _parcel_totals(own_parcels)) for own_orders, own_parcels in parts)
+        _joined_by_id(orders, _signed_parcels(shipments, withdrawn), crowded)
         .groupBy(*GROUP)
         .agg(
-            F.count("transaction_id").alias("order_count"),
+            F.count(F.when(F.col("first_in_group"), F.col("transaction_id"))).alias("order_count"),
             gmv.alias("gmv"),
             completed_gmv.alias("completed_gmv"),
             m.ratio(gmv, F.sum(order_rows * weight)).alias("aov"),
@@ -115,7 +153,7 @@ def replaced_parcels(parcels: DataFrame, new_parcels: DataFrame) -> DataFrame:
     """What the summary has counted of the stored parcels that an upload replaces."""
     ids = new_parcels.select("shipment_id")
     replaced = salted_join(checkpointed(roughly_among(parcels, ids, "shipment_id")), ids, "shipment_id", "left_semi")
-    return replaced.select(*_PARCEL_COLUMNS)
+    return replaced.select(*PARCEL_COLUMNS)
 
 
 def touched_dates(orders: DataFrame, new_orders: DataFrame, *changed_parcels: DataFrame) -> DataFrame:
@@ -163,7 +201,7 @@ def weighted_sales_report(
     orders = _summarised_orders(transactions).where(F.col("order_date").between(first, last))
     parcels, gmv, reported_gmv = F.col("parcels"), m.money_sum("gmv"), m.money_sum("reported_gmv")
     return (
-        _with_parcels(orders, _parcel_totals(_signed_parcels(shipments)))
+        _with_parcels(orders, _signed_parcels(shipments))
         .groupBy(*GROUP)
         .agg(
             F.count("transaction_id").alias("order_count"),

@@ -15,10 +15,10 @@ from marketmill.operators.frames import on_dates
 from marketmill.operators.joins import join_groups
 from marketmill.operators.ranking import equal_group, global_rank, top_per_group
 from marketmill.operators.scaling import min_max_scale, z_score
-from marketmill.operators.skew import crowded_keys, salted_join
+from marketmill.operators.skew import apart_from_buckets, crowded_keys, salted_join
 from marketmill.schemas import DATE, DOUBLE, INT, TEXT, schema_of
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import TODAY, days_ago, frame
+from tests.support.rows import TODAY, days_ago, frame, write_parquet_file
 
 SCHEMA = schema_of(key=TEXT, day=DATE, label=TEXT, size=INT)
 
@@ -67,6 +67,18 @@ def test_separate_distinct_counts_equal_one_aggregate(table):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+@pytest.mark.parametrize("count", [1, 3, 12])
+def test_ordinary_keys_are_read_without_the_files_of_crowded_ones(spark, tmp_path, event_log, count):
+    crowded = [f"hot{number}" for number in range(count)]
+    for number, keys in enumerate([["plain", "", None], *([key] * 100 for key in crowded)]):
+        write_parquet_file(tmp_path / f"{number}.parquet", SCHEMA, ({"key": key} for key in keys))
+    ordinary, apart = apart_from_buckets(spark.read.parquet(str(tmp_path)), "key", crowded)
+    with event_log.watch() as activity:
+        assert set(rows_of(ordinary.select("key"))) == {("plain",), ("",), (None,)}
+    assert activity.rows_read_from_files() == 3
+    assert apart.count() == 100 * count
+
+
 def test_crowded_keys_are_found_in_one_scan(spark, event_log):
     rows = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
     with event_log.watch() as activity:

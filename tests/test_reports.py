@@ -26,6 +26,36 @@ def test_an_order_with_two_parcels_counts_twice_unless_told_otherwise(spark, cou
     assert rows_of(figures) == [(2, gmv, aov, 4 / 3, 10)]
 
 
+def test_the_summary_shuffles_each_order_once_for_its_join(spark, settings, event_log):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = [f"t{number}" for number in range(3000)]
+    orders = _orders(spark, *map(order, ids))
+    parcels = frame(spark, schemas.SHIPMENTS, (parcel(transaction_id=key) for key in ids))
+    with event_log.watch() as activity:
+        found = by_key(summary.daily_summary(orders, parcels), "order_date", "order_count", "total_shipping_cost")
+    assert found == {TODAY: (3000, 6000)}
+    assert activity.rows_shuffled() < 2.1 * len(ids)
+
+
+@pytest.mark.parametrize("hot", ["t1", "", None])
+@pytest.mark.parametrize(("hot_orders", "hot_parcels"), [(1, 1), (3000, 1), (1, 3000)])
+def test_the_summary_of_repeated_empty_and_null_ids(spark, settings, event_log, hot, hot_orders, hot_parcels):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    others = [key for key in ("t1", "", None) if key != hot]
+    undated = (order(key, order_date=None, category=None) for key in ("t1", "t1", "", None))
+    orders = _orders(spark, *map(order, [hot] * hot_orders), *undated, *map(order, others))
+    parcels = frame(spark, schemas.SHIPMENTS, (parcel(transaction_id=key) for key in [hot] * hot_parcels + others))
+    with event_log.watch() as activity:
+        found = by_key(summary.daily_summary(orders, parcels), "order_date", "order_count", "gmv")
+
+    def pairs(key: str | None) -> int:
+        return hot_parcels if key == hot and key is not None else 1
+
+    undated_pairs = 2 * pairs("t1") + pairs("") + pairs(None)
+    assert found == {TODAY: (2, 10 * (hot_orders * pairs(hot) + 2)), None: (2, 10 * undated_pairs)}
+    assert activity.most_rows_shuffled_to_a_task() < 100
+
+
 def test_the_sales_report_defaults_to_the_last_31_dates(spark):
     rows = [{"order_date": days_ago(age), "buyer_province": str(age), "gmv": age} for age in (0, 30, 31)]
     stored = frame(spark, schemas.DAILY_SUMMARY, rows)
