daily_summary_incremental: shuffle only orders that an upload may replace

Symptom: Storing and refreshing the summary shuffled 718 MB for 0.06 GB of input.
Evidence: Besides the summary's own shuffles, dropping replaced orders took 72 MB: all 13 columns of all 666,905 orders on the touched dates went into an anti-join.
Fix: Keep the nine columns that the summary reads, and join only the orders that pass the existing size-bounded filter of the upload's ids. All others are kept without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1817 -> 1810 s, shuffle 6.24 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.45 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5662 -> 5274 s, shuffle 37.86 -> 23.13 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 8.60 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 537 -> 504 MB; with hot keys, at 1 GB of input CPU 1830 -> 1622 s, shuffle 6.21 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -54,7 +54,8 @@ def refresh_touched_dates(
     new_orders, new_parcels = run_together(table.spark, uploads)
     replaced = checkpointed(summary.replaced_parcels(parcels, new_parcels))
     dates = distinct_dates(summary.touched_dates(orders, new_orders, new_parcels, replaced), "order_date")
-    touched = checkpointed(replace_by_key(on_dates(orders, "order_date", dates), new_orders, "transaction_id"))
+    stored = on_dates(orders, "order_date", dates).select(*summary.ORDER_COLUMNS)
+    touched = checkpointed(replace_by_key(stored, new_orders, "transaction_id"))
     all_parcels = parcels.unionByName(new_parcels.select(parcels.columns))
     their_parcels = checkpointed(roughly_among(all_parcels.select(*summary.PARCEL_COLUMNS), touched, "transaction_id"))
     table.overwrite_partitions(summary.daily_summary(touched, their_parcels, withdrawn=replaced), dates)

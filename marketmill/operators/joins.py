@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.operators.skew import salted_join
+from marketmill.operators.skew import crowded_keys, salted_join
 
 # A filter has 32 bits for each key, so 3% of all other keys pass. It stops growing at 16 MB, and then lets more pass.
 _KEYS_PER_FILTER_WORD = 2
@@ -19,11 +19,8 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
-def roughly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows with one of the keys and few others, found without a shuffle by a bitmap of the keys' hashes.
-
-    It goes before an exact join of a large table with keys that may or may not be few enough to broadcast.
-    """
+def _may_be_among(keys: DataFrame, key: str) -> Column:
+    """True for all of the keys and few others, by a bitmap of the keys' hashes. It is never null."""
     n_words = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
     slot = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
     word, bit = F.shiftright(slot, 6).cast("int"), (slot % 64).cast("int")
@@ -31,7 +28,15 @@ def roughly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     zeros = keys.sparkSession.range(n_words, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
     words = ones.union(zeros).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
+    return F.getbit(F.get(bitmap, word), bit) == 1
+
+
+def roughly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows with one of the keys and few others, found without shuffling the rows.
+
+    It goes before an exact join of a large table with keys that may or may not be few enough to broadcast.
+    """
+    return rows.where(_may_be_among(keys, key))
 
 
 def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataFrame:
@@ -44,6 +49,8 @@ def dates_of_keys(rows: DataFrame, keys: DataFrame, key: str, day: str) -> DataF
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """All incoming rows, plus the stored rows of every other key."""
-    kept = salted_join(stored, incoming.select(key), key, "left_anti")
-    return kept.select(stored.columns).unionByName(incoming.select(stored.columns))
+    """All incoming rows, plus the stored rows of every other key. Only those that may be replaced are shuffled."""
+    keys = incoming.select(key)
+    in_doubt = _may_be_among(keys, key)
+    cleared = salted_join(stored.where(in_doubt), keys, key, "left_anti", crowded_keys(stored, key))
+    return stored.where(~in_doubt).unionByName(cleared).unionByName(incoming.select(stored.columns))

@@ -24,6 +24,17 @@ DEFAULT_PERIOD_DAYS = 30
 REPORT_GROUPINGS = {"category": "category", "province": "buyer_province", "buyer_province": "buyer_province"}
 
 # What the summary reads of each table.
+ORDER_COLUMNS = (
+    "transaction_id",
+    "order_date",
+    "category",
+    "province",
+    "payment_method",
+    "buyer_id",
+    "status",
+    "total_amount",
+    "created_at",
+)
 PARCEL_COLUMNS = ("transaction_id", "shipping_cost", "pickup_date", "actual_arrival")
 
 

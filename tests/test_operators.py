@@ -12,7 +12,7 @@ from marketmill.operators.aggregates import Distinct, aggregate
 from marketmill.operators.cube import exact_cube
 from marketmill.operators.dedup import keep_latest
 from marketmill.operators.frames import on_dates
-from marketmill.operators.joins import join_groups
+from marketmill.operators.joins import join_groups, replace_by_key
 from marketmill.operators.ranking import equal_group, global_rank, top_per_group
 from marketmill.operators.scaling import min_max_scale, z_score
 from marketmill.operators.skew import apart_from_buckets, crowded_keys, salted_join
@@ -67,6 +67,25 @@ def test_separate_distinct_counts_equal_one_aggregate(table):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def test_replacing_one_key_does_not_shuffle_all_stored_rows(spark, settings, event_log):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = frame(spark, SCHEMA, ({"key": f"k{number}", "size": 1} for number in range(5000)))
+    with event_log.watch() as activity:
+        merged = replace_by_key(stored, frame(spark, SCHEMA, [{"key": "k0", "size": 2}]), "key")
+        assert rows_of(merged.agg(F.count("*"), F.sum("size"))) == [(5000, 5001)]
+    assert activity.rows_shuffled() < 500
+
+
+@pytest.mark.parametrize("keys", [[], [None], ["", None, "k1", "k1", "new"]])
+def test_replacing_by_key_keeps_null_keys_and_the_repeats_of_other_keys(spark, keys):
+    held = [None, "", *(f"k{number}" for number in range(500))] * 2
+    stored = frame(spark, SCHEMA, ({"key": key, "label": "stored"} for key in held))
+    incoming = frame(spark, SCHEMA, ({"key": key, "label": "incoming"} for key in keys))
+    kept = [(key, None, "stored", None) for key in held if key is None or key not in keys]
+    expected = kept + [(key, None, "incoming", None) for key in keys]
+    assert_same_rows(rows_of(replace_by_key(stored, incoming, "key")), expected)
+
+
 @pytest.mark.parametrize("count", [1, 3, 12])
 def test_ordinary_keys_are_read_without_the_files_of_crowded_ones(spark, tmp_path, event_log, count):
     crowded = [f"hot{number}" for number in range(count)]
