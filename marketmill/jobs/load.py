@@ -5,12 +5,12 @@ Rows that the table cannot take are kept beside it with their reasons.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketmill import schemas
@@ -18,6 +18,7 @@ from marketmill.jobs import tables
 from marketmill.jobs.parallel import run_together
 from marketmill.operators.conform import TableDefinition
 from marketmill.operators.frames import union_all
+from marketmill.operators.skew import crowded_keys
 from marketmill.sources.catalog import Warehouse, bucket_count
 from marketmill.sources.files import Folder
 from marketmill.sources.parquet import read_checked
@@ -62,6 +63,26 @@ def _stored_counts(warehouse: Warehouse, table: TableDefinition) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The buckets and crowded keys that a table needs for its source, or the ``error`` of reading that."""
+
+    buckets: int
+    crowded: Sequence[str] = ()
+    error: Exception | None = None
+
+
+def _count_and_crowded_keys(rows: DataFrame, key: str) -> tuple[int, list[str]]:
+    """Both from one scan of the key column. Tasks that are redone may count twice, which can only add buckets."""
+    seen = Observation()
+    crowded = crowded_keys(rows.select(key).observe(seen, F.count("*").alias("rows")), key)
+    try:
+        return seen.get["rows"], crowded
+    except (KeyError, Py4JJavaError):
+        # Spark drops the observed count if the source is so small that the search samples none of its rows.
+        return rows.count(), crowded
+
+
 def _match_buckets(warehouse: Warehouse, table: TableDefinition, buckets: int) -> None:
     """Lay a table's earlier rows out like its partners'. If that fails, joining them merely takes a shuffle."""
     try:
@@ -82,25 +103,31 @@ def load_staging(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Outco
     def offered(name: str) -> DataFrame:
         return read_checked(warehouse.spark, sources[name], schemas.TABLES[name])
 
-    def needed_buckets(table: TableDefinition) -> int:
+    def needed_layout(table: TableDefinition) -> _Layout:
         buckets = bucket_count()
-        # What cannot be read here is reported by its own load.
-        with suppress(Exception):
+        try:
             buckets = warehouse.version(table).buckets
-            buckets = max(buckets, bucket_count(sizes[table.name], offered(table.name).count()))
-        return buckets
+            count, crowded = _count_and_crowded_keys(offered(table.name), table.bucket_key)
+        except Exception as error:
+            # What cannot be read here is reported by its own load.
+            return _Layout(buckets, error=error)
+        return _Layout(max(buckets, bucket_count(sizes[table.name], count)), crowded)
 
     def load(table: TableDefinition) -> None:
-        buckets = max(count for other, count in zip(tables.STAGING, needed) if other.bucket_key == table.bucket_key)
+        own = needed[table.name]
+        buckets = max(needed[other.name].buckets for other in tables.STAGING if other.bucket_key == table.bucket_key)
         warehouse.create(table)
         try:
-            warehouse.replace_rows(table, offered(table.name), buckets)
+            if own.error:
+                raise own.error
+            warehouse.replace_rows(table, offered(table.name), buckets, crowded=own.crowded)
         except Exception:
             _match_buckets(warehouse, table, buckets)
             raise
 
     warehouse.create_namespaces()
-    needed = run_together(warehouse.spark, [partial(needed_buckets, table) for table in tables.STAGING])
+    layouts = run_together(warehouse.spark, [partial(needed_layout, table) for table in tables.STAGING])
+    needed = {table.name: layout for table, layout in zip(tables.STAGING, layouts)}
     return run_together(warehouse.spark, [partial(outcome_of, table, partial(load, table)) for table in tables.STAGING])
 
 

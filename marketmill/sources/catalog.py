@@ -153,20 +153,25 @@ class Warehouse:
         return read_parquet(self.spark, f"{self._loaded_folder(table).path}/{_REFUSED}", schema)
 
     def replace_rows(
-        self, table: TableDefinition, rows: DataFrame, buckets: int = _FEWEST_BUCKETS, recreate: bool = False
+        self,
+        table: TableDefinition,
+        rows: DataFrame,
+        buckets: int = _FEWEST_BUCKETS,
+        recreate: bool = False,
+        crowded: Sequence[str] | None = None,
     ) -> None:
         """Make the declared columns of the rows a table's content, and keep those that break its rules aside.
 
         After any failure the table still has its earlier rows. It stays declared unless it is to be ``recreate``d or
-        gets another number of ``buckets``.
+        gets another number of ``buckets``. A caller that knows the ``crowded`` keys spares a scan by passing them.
         """
         judged, served = with_verdicts(rows, table), self.version(table)
         if served.number:
             # A catalog that missed another session's load still points at the folder that is about to be replaced.
             self.serve(table)
-        folder, crowded = self._folder(table, served.number + 1), []
+        folder = self._folder(table, served.number + 1)
         if key := table.bucket_key:
-            crowded = crowded_keys(rows, key)
+            crowded = crowded_keys(rows, key) if crowded is None else list(crowded)
             # Rows are dealt out by bucket and those of a crowded key apart, which gives them files of their own.
             placed = spread_over_buckets(judged, buckets, key, apart=F.when(F.col(key).isin(crowded), F.col(key)))
             self.write_bucketed(placed, f"{table.name}_loading", folder.path, "refused", (buckets, key), table.sort_key)
@@ -175,7 +180,7 @@ class Warehouse:
             write_parquet(judged.sortWithinPartitions("refused", table.sort_key), folder.path, "refused")
         for part in (_ACCEPTED, _REFUSED):
             Folder(self.spark, f"{folder.path}/{part}").create()
-        folder.write_note(_VERSION, Version(served.number + 1, buckets, crowded)._asdict())
+        folder.write_note(_VERSION, Version(served.number + 1, buckets, crowded or [])._asdict())
         self.serve(table, recreate)
 
     def rebucket(self, table: TableDefinition, buckets: int) -> None:

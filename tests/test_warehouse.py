@@ -46,6 +46,25 @@ def test_staging_refuses_rows_by_bytes_and_loading_again_doubles_nothing(warehou
     assert warehouse.read(tables.TRANSACTIONS).columns == schemas.TRANSACTIONS.names
 
 
+def test_a_load_scans_its_source_once_before_writing_it(warehouse, cleaned, tmp_path, event_log, monkeypatch):
+    monkeypatch.setattr(catalog, "BUCKET_ROWS", 500)
+    ids = [*(f"t{number}" for number in range(1999)), *["crowded"] * 2000, "", None]
+    source = write_parquet_file(tmp_path / "many", schemas.TRANSACTIONS, map(order, ids))
+    with event_log.watch() as activity:
+        outcomes = load.load_staging(warehouse, cleaned | {"transactions": source})
+    report = by_key(load.staging_report(warehouse, outcomes), "table_name", "loaded_rows", "refused_rows")
+    assert report["transactions"] == (4000, 1)
+    assert warehouse.version(tables.TRANSACTIONS) == (1, 16, ["crowded"])
+    assert activity.rows_read_from_files() // len(ids) == 2
+
+
+def test_an_empty_source_empties_its_table(warehouse, cleaned, tmp_path):
+    load.load_staging(warehouse, cleaned)
+    empty = write_parquet_file(tmp_path / "empty", schemas.SELLERS, [])
+    assert {outcome.status for outcome in load.load_staging(warehouse, cleaned | {"sellers": empty})} == {"FINISHED"}
+    assert warehouse.read(tables.SELLERS).count() == 0
+
+
 def test_one_failed_staging_load_stops_no_other(warehouse, cleaned, tmp_path):
     outcomes = load.load_staging(warehouse, cleaned | {"shipments": f"{tmp_path}/absent"})
     report = by_key(load.staging_report(warehouse, outcomes), "table_name", "status", "loaded_rows", "error")
